@@ -1,0 +1,98 @@
+"""Exact weighted statistics per group, none of which gathers a group's rows in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cartable.functions.rows import all_of
+
+
+def weighted_moments(
+    rows: DataFrame, by: Sequence[str], weight: str, x: str, y: str | None = None, totals: Sequence[str] = ()
+) -> DataFrame:
+    """Per group: `rows`, `weight`, `mean_x`, `mean_y`, `variance_x`, `variance_y`, `covariance` and plain `totals`.
+
+    Weights are positive whole numbers, and the variances divide by their sum. Sums of squares would lose
+    precision, and Spark's stable aggregates take no weight. So these run on the rows of equal weight, and
+    the few results per group are pooled. A column that is constant in a group has a variance of exactly 0.
+    """
+    variables = {"x": x, "y": y or x}
+    statistics = {"mean": F.avg, "variance": F.var_pop, "min": F.min, "max": F.max}
+    sums = [F.sum(name).alias(name) for name in totals]
+    strata = rows.groupBy(*by, F.col(weight).cast("long").alias("each")).agg(
+        F.count("*").alias("rows"),
+        F.covar_pop(*variables.values()).alias("covariance"),
+        *sums,
+        *(
+            aggregate(name).alias(f"{statistic}_{axis}")
+            for axis, name in variables.items()
+            for statistic, aggregate in statistics.items()
+        ),
+    )
+    mass, group = F.col("each") * F.col("rows"), Window.partitionBy(*by)
+    offsets = {
+        f"offset_{axis}": F.col(f"mean_{axis}")
+        - F.sum(mass * F.col(f"mean_{axis}")).over(group) / F.sum(mass).over(group)
+        for axis in variables
+    }
+
+    def pooled(value):
+        return F.sum(mass * value) / F.sum(mass)
+
+    varies = {axis: F.min(f"min_{axis}") < F.max(f"max_{axis}") for axis in variables}
+    covariance = pooled(F.col("covariance") + F.col("offset_x") * F.col("offset_y"))
+    results = [F.when(all_of(varies.values()), covariance).otherwise(0.0).alias("covariance")]
+    for axis in variables:
+        mean = pooled(F.col(f"mean_{axis}"))
+        variance = pooled(F.col(f"variance_{axis}") + F.col(f"offset_{axis}") ** 2)
+        results.append(F.when(varies[axis], mean).otherwise(F.min(f"min_{axis}")).alias(f"mean_{axis}"))
+        results.append(F.when(varies[axis], variance).otherwise(0.0).alias(f"variance_{axis}"))
+    sizes = (F.sum("rows").alias("rows"), F.sum(mass).alias("weight"))
+    return strata.withColumns(offsets).groupBy(*by).agg(*sizes, *results, *sums)
+
+
+def with_weight_below(histogram: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Add `weight_below`, the weight of the group's lower values, and `weight_total`, that of all of them.
+
+    The input has one row per group and value. The running sum is taken inside each unit interval of the
+    value and then over the intervals' totals, so the different values of a group are spread over tasks.
+    """
+    cells = histogram.withColumn("_interval", F.floor(value))
+    intervals = cells.groupBy(*by, "_interval").agg(F.sum(weight).alias(weight))
+    group = Window.partitionBy(*by)
+    # A struct compares nulls as equal, so a null group is a group like any other.
+    place = F.struct(*by, "_interval").alias("_place")
+    starts = intervals.select(
+        place,
+        (F.sum(weight).over(group.orderBy("_interval")) - F.col(weight)).alias("_start"),
+        F.sum(weight).over(group).alias("weight_total"),
+    )
+    inside = F.sum(weight).over(Window.partitionBy("_place").orderBy(value)) - F.col(weight)
+    return (
+        cells.select("*", place)
+        .join(starts, "_place")
+        .select(*histogram.columns, (F.col("_start") + inside).alias("weight_below"), "weight_total")
+    )
+
+
+def exact_quantiles(
+    histogram: DataFrame, by: Sequence[str], value: str, weight: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Per group, one column for each named fraction p: the value at position p(n-1), interpolated linearly.
+
+    The input has one row per group and value, which stands for `weight` equal observations.
+    """
+
+    def at(position):
+        return F.max(F.when(F.col("weight_below") <= position, F.col(value)))
+
+    def quantile(fraction):
+        position = (F.col("weight_total") - 1) * fraction
+        lower, upper = at(F.floor(position)), at(F.ceil(position))
+        return lower + F.max(position - F.floor(position)) * (upper - lower)
+
+    ranked = with_weight_below(histogram, by, value, weight)
+    return ranked.groupBy(*by).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))

@@ -1,0 +1,120 @@
+"""A delivery of index files, checked and loaded line by line.
+
+The input has one row per line: `file_name`, `line_no` and `line_text`. Each file brings its own column
+order, so its header is turned into a small layout row that every line looks up. No file is ever gathered.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartable.functions.delimited import split_fields
+from cartable.functions.numbers import INTEGER, matches_whole
+from cartable.functions.rows import once
+from cartable.functions.text import without_byte_order_mark
+from cartable.operators.conform import project_as
+from cartable.operators.joins import lookup
+from cartable.plans.standardise import COLLEGE, ECOLE, SOURCE_NAMES, standardise
+from cartable.sources.datasets import IPS_ECOLE, MISSPELLED_NAME
+
+COLLEGE_FILE_PREFIX = "ips/college"
+NAME_HEADER = "Nom de l'établissement"
+
+
+def check_headers(lines: DataFrame) -> DataFrame:
+    """Per file: what its header lacks, repeats or adds, whether it is accepted, and its number of other lines."""
+    body_sizes = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("body_lines"))
+    files = _with_layout(body_sizes.join(_header_lines(lines), "file_name", "left"))
+    required = F.lit(IPS_ECOLE.headers)
+    repeated = F.filter(required, lambda header: F.size(F.filter("names", lambda name: name == header)) > 1)
+    return files.select(
+        "file_name",
+        F.size("names").alias("field_count"),
+        F.size(F.array_except(required, "names")).alias("missing_count"),
+        F.size(repeated).alias("repeated_count"),
+        F.size(F.filter("names", lambda name: ~name.isin(IPS_ECOLE.headers))).alias("extra_count"),
+        "accepted",
+        "body_lines",
+    )
+
+
+def loadable_rows(lines: DataFrame) -> DataFrame:
+    """The sound lines of accepted files as raw index rows, with their file, line and level."""
+    level = F.when(F.col("file_name").startswith(COLLEGE_FILE_PREFIX), COLLEGE).otherwise(ECOLE)
+    values = (
+        F.nullif(F.get("fields", F.get("places", place) - 1), F.lit("")).alias(name)
+        for place, name in enumerate(IPS_ECOLE.columns)
+    )
+    return _judged(lines).where(F.isnull("reason")).select("file_name", "line_no", level.alias("niveau"), *values)
+
+
+def refused_lines(lines: DataFrame) -> DataFrame:
+    """Every non-empty body line that cannot be loaded, unchanged, with the first reason that applies."""
+    return _judged(lines).where(F.isnotnull("reason")).select("file_name", "line_no", "line_text", "reason")
+
+
+def delivered_index(loaded: DataFrame) -> DataFrame:
+    """Loaded rows in the standard, typed index schema."""
+    return standardise(project_as(loaded, {"niveau": "niveau", **SOURCE_NAMES}))
+
+
+def infer_types(loaded: DataFrame) -> DataFrame:
+    """Per file and column: how many values look like ints, decimals and text, and the type that fits all.
+
+    `zero_led_values` shows where reading the column as a number would strip the zeros off a code.
+    """
+    value = F.col("value")
+    kind = (
+        F.when(~matches_whole(value, r"-?[0-9]+(?:[.][0-9]+)?"), "text")
+        .when(matches_whole(value, INTEGER), "int")
+        .when(value.isNotNull(), "decimal")
+    )
+    values = loaded.unpivot("file_name", IPS_ECOLE.columns, "column_name", "value").withColumn("kind", kind)
+    counts = values.groupBy("file_name", "column_name").agg(
+        *(F.count_if(F.col("kind") == name).alias(f"{name}_values") for name in ("int", "decimal", "text")),
+        F.count_if((F.col("kind") == "int") & value.startswith("0") & (value != "0")).alias("zero_led_values"),
+    )
+    inferred = (
+        F.when(F.col("text_values") > 0, "string")
+        .when(F.col("decimal_values") > 0, "double")
+        .when(F.col("int_values") > 0, "int")
+        .otherwise("string")
+    )
+    return counts.withColumn("inferred_type", inferred)
+
+
+def _header_lines(lines: DataFrame) -> DataFrame:
+    text = without_byte_order_mark(F.col("line_text"))
+    return lines.where(F.col("line_no") == 1).select("file_name", text.alias("header_text"))
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Add `header`, its fields; `names`, those spelled right; `places`, from 1, of the required; `accepted`."""
+
+    def respelled(name: Column) -> Column:
+        return F.when(name == MISSPELLED_NAME.header, NAME_HEADER).otherwise(name)
+
+    fields = F.coalesce(split_fields(F.nullif("header_text", F.lit(""))), F.array())
+    required_found = F.sort_array(F.filter("names", lambda name: name.isin(IPS_ECOLE.headers)))
+    places = F.array(*(F.array_position("names", header).cast("int") for header in IPS_ECOLE.headers))
+    return (
+        files.withColumn("header", fields)
+        .withColumn("names", F.transform("header", respelled))
+        .withColumns({"places": places, "accepted": required_found == F.lit(sorted(IPS_ECOLE.headers))})
+    )
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """The non-empty body lines with their `fields`, their file's layout, and `reason` if they are refused."""
+    layouts = _with_layout(_header_lines(lines)).select("file_name", "header", "places", "accepted")
+    body = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+    reason = (
+        F.when(~F.col("accepted").eqNullSafe(True), "file_refused")
+        .when(F.isnull("fields"), "bad_quoting")
+        .when(F.size("fields") < F.size("header"), "too_few_fields")
+        .when(F.size("fields") > F.size("header"), "too_many_fields")
+        .when(F.col("fields") == F.col("header"), "repeated_header")
+    )
+    with_layout = lookup(body, layouts, ["file_name"], "left")
+    return with_layout.withColumn("fields", once(split_fields(F.col("line_text")))).withColumn("reason", reason)

@@ -1,0 +1,116 @@
+"""The index feed: JSON messages that correct, add and delete index records."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from cartable.functions.json_text import quote_numbers
+from cartable.functions.labels import social_band
+from cartable.functions.rows import all_present, any_of
+from cartable.functions.times import moment
+from cartable.operators.documents import top_level_fields, with_document
+from cartable.plans.records import INDEX_RANKING, KEY_AS_SHOWN, SCHOOL_YEAR, is_usable_record, with_year
+from cartable.plans.standardise import COLLEGE, ECOLE, SOURCE_NAMES, standardise
+from cartable.sources.datasets import IPS_COLLEGE, IPS_ECOLE, MISSPELLED_NAME
+from cartable.sources.keyed_table import KeyedTable
+from cartable.sources.lakehouse import Lakehouse
+
+RECORDS_TABLE = "silver_feed_records"
+QUARANTINE_TABLE = "quarantine_feed_payloads"
+
+UPSERT, DELETE = "upsert", "delete"
+
+# A topic is named after the source whose records it changes.
+TOPIC_LEVELS = {IPS_ECOLE: ECOLE, IPS_COLLEGE: COLLEGE}
+
+# Every field is read as text, because senders write figures as numbers or as strings.
+PAYLOAD_SCHEMA = StructType([StructField(name, StringType()) for name in (*IPS_ECOLE.columns, MISSPELLED_NAME.name)])
+
+
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Each message once. A redelivery repeats the whole row, so any copy will do."""
+    return messages.dropDuplicates(["message_id"])
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Add `niveau`, `is_valid` and the eleven typed record columns, which are null for a corrupt payload."""
+    documents = with_document(messages, quote_numbers(F.col("payload")), PAYLOAD_SCHEMA)
+    fields = {name: F.col("document")[source] for name, source in SOURCE_NAMES.items()}
+    fields["nom_etablissement"] = F.coalesce(fields["nom_etablissement"], F.col("document")[MISSPELLED_NAME.name])
+    level = F.coalesce(*(F.when(F.col("topic") == topic.name, level) for topic, level in TOPIC_LEVELS.items()))
+    parsed = documents.withColumns({"niveau": level, "is_valid": F.isnotnull("document"), **fields})
+    return standardise(parsed.drop("document"))
+
+
+def ingest_messages(lakehouse: Lakehouse, messages: DataFrame) -> DataFrame:
+    """Overwrite the table of valid records and the quarantine, and return one row per message from the two."""
+    parsed = parse_messages(messages).withColumn("payload", F.when(~F.col("is_valid"), F.col("payload")))
+    parsed = distinct_messages(parsed).persist()
+    try:
+        valid = lakehouse.publish(RECORDS_TABLE, parsed.where("is_valid").drop("payload"))
+        corrupt = lakehouse.publish(QUARANTINE_TABLE, parsed.where(~F.col("is_valid")).drop(*SOURCE_NAMES))
+    finally:
+        parsed.unpersist()
+    return valid.unionByName(corrupt, allowMissingColumns=True).drop("topic", "payload")
+
+
+def field_drift(messages: DataFrame) -> DataFrame:
+    """The fields and value types that each topic really sends, when they were seen, and if they are expected."""
+    expected = any_of(
+        (F.col("topic") == topic.name) & F.col("field_name").isin(topic.columns) for topic in TOPIC_LEVELS
+    )
+    return (
+        top_level_fields(distinct_messages(messages), F.col("payload"))
+        .groupBy("topic", "field_name", "json_type")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .withColumn("expected", expected)
+    )
+
+
+def usable_changes(messages: DataFrame) -> DataFrame:
+    """The messages that can change a school's year: dated deletes, and dated upserts of a usable record."""
+    acts = (F.col("op") == DELETE) | ((F.col("op") == UPSERT) & is_usable_record())
+    changes = with_year(parse_messages(messages)).where(all_present(["niveau", "emitted_at"]) & acts)
+    return changes.select(*SCHOOL_YEAR, "emitted_at", "message_id", "op", *INDEX_RANKING)
+
+
+def as_oldest_changes(schools: DataFrame) -> DataFrame:
+    """School-year records as undated upserts, which any message of the feed overrides."""
+    return schools.select(
+        *SCHOOL_YEAR,
+        F.lit(None).cast("timestamp_ntz").alias("emitted_at"),
+        F.lit(None).cast("long").alias("message_id"),
+        F.lit(UPSERT).alias("op"),
+        *INDEX_RANKING,
+    )
+
+
+def record_table(lakehouse: Lakehouse, name: str, buckets: int) -> KeyedTable:
+    """A table of the latest change per school and year.
+
+    A winning delete stays in it as a tombstone, so that an older upsert arriving late cannot revive the row.
+    """
+    return KeyedTable(lakehouse, name, SCHOOL_YEAR, ("emitted_at", "message_id"), ("annee",), buckets)
+
+
+def current_records(latest_changes: DataFrame) -> DataFrame:
+    """The records that are not deleted, with their band and the message that last changed them."""
+    live = latest_changes.where(F.col("op") == UPSERT)
+    return live.select(*KEY_AS_SHOWN, *INDEX_RANKING, social_band().alias("categorie_ips"), "message_id")
+
+
+def merge_backlog(table: KeyedTable, messages: DataFrame, batches: int = 2) -> None:
+    """Merge stored messages in order of arrival, one equal span of time after the other."""
+    first, last = messages.agg(F.min("received_at"), F.max("received_at")).first()
+    if first is None:
+        return
+    for batch in range(1, batches + 1):
+        until = moment(first + (last - first) * batch / batches)
+        table.merge(usable_changes(messages.where(F.col("received_at") <= until)))
+        messages = messages.where(F.col("received_at") > until)

@@ -1,0 +1,60 @@
+"""Applying a delivery that reissues whole school years."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartable.functions.text import folder_name, names_where
+from cartable.operators.copies import COPIES, expand_copies
+from cartable.plans.records import KEY_AS_SHOWN, SCHOOL_YEAR, is_usable_record, school_years, with_year
+from cartable.plans.standardise import RECORD_COLUMNS
+from cartable.sources.lakehouse import Lakehouse
+
+YEARLY_SILVER_TABLE = "silver_by_year"
+PARTITIONS = ("niveau", "rentree_folder")
+
+
+def store_yearly_silver(lakehouse: Lakehouse, counted_silver: DataFrame) -> None:
+    """Overwrite silver in a layout with one partition per level and school year."""
+    lakehouse.overwrite(YEARLY_SILVER_TABLE, _partitioned(counted_silver), PARTITIONS)
+
+
+def replace_years(lakehouse: Lakehouse, counted_silver: DataFrame) -> None:
+    """Replace the levels and years that the new rows have. The files of the others are not touched."""
+    lakehouse.replace_partitions(YEARLY_SILVER_TABLE, _partitioned(counted_silver), PARTITIONS)
+
+
+def read_yearly_silver(lakehouse: Lakehouse) -> DataFrame:
+    """The stored rows: their level and the eleven silver columns."""
+    return lakehouse.read(YEARLY_SILVER_TABLE).select("niveau", *RECORD_COLUMNS)
+
+
+def delivery_changes(index: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The school records that a delivery would add, remove or revise, in the levels and years that it holds."""
+    # Two levels times the four-digit years: this side is bounded whatever the size of the delivery.
+    reissued = F.broadcast(with_year(delivered).where(is_usable_record()).select("niveau", "annee").distinct())
+    old = school_years(with_year(index).join(reissued, ["niveau", "annee"], "left_semi"))
+    compared = sorted(set(old.columns) - set(SCHOOL_YEAR))
+    old, new = (
+        records.select(*SCHOOL_YEAR, F.struct(*compared).alias(side))
+        for side, records in (("old", old), ("new", school_years(delivered)))
+    )
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    changed_columns = names_where({name: F.col("old")[name] != F.col("new")[name] for name in compared})
+    differing = old.join(new, list(SCHOOL_YEAR), "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select(
+        *KEY_AS_SHOWN,
+        change.alias("change_type"),
+        F.when(change == "changed", changed_columns).alias("changed_columns"),
+        F.col("old.effectifs").alias("old_effectifs"),
+        F.col("new.effectifs").alias("new_effectifs"),
+        F.col("old.ips_indice").alias("old_ips"),
+        F.col("new.ips_indice").alias("new_ips"),
+    )
+
+
+def _partitioned(counted_silver: DataFrame) -> DataFrame:
+    folder = folder_name(F.col("rentree_scolaire")).alias("rentree_folder")
+    rows = expand_copies(counted_silver.select("niveau", *RECORD_COLUMNS, folder, COPIES))
+    return rows.hint("rebalance", *PARTITIONS)

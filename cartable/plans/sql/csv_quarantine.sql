@@ -1,0 +1 @@
+SELECT file_name, line_no, line_text, reason FROM {judged_lines} WHERE reason IS NOT NULL
