@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
+NESTING = 8
 STRING_MARK = "s"
 
 
 def quote_numbers(document: Column) -> Column:
-    """Put quotes around bare numbers, so that they are read as written and not as a reprinted double."""
-    up_to_number = rf'\G((?:[^"0-9-]++|"{STRING_BODY}")*+)({NUMBER})(?=\s*+[,}}\]])'
-    return F.regexp_replace(document, up_to_number, '$1"$2"')
+    """Quote an object's own bare numbers, so that they are read as written and not as reprinted doubles.
+
+    Nested values are stepped over. After one that is deeper than `NESTING`, numbers are left to the parser.
+    """
+    skipped = f'"{STRING_BODY}"'
+    for _ in range(NESTING):
+        skipped = rf'"{STRING_BODY}"|[\[{{](?:[^"\[\]{{}}]++|{skipped})*+[\]}}]'
+    up_to_number = rf'(?:\A\s*+\{{)?+(?:[^"\[{{0-9-]++|{skipped})*+'
+    return F.regexp_replace(document, rf"\G({up_to_number})({NUMBER})(?=\s*+[,}}])", '$1"$2"')
 
 
 def mark_strings(document: Column) -> Column:

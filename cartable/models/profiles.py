@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +17,11 @@ def school_profiles(pairs: DataFrame, profiles: int = 6, seed: int = 1) -> DataF
     The two sizes enter as logarithms, and all three coordinates are standardised so that they weigh the same.
     """
     latest = materialise(one_per_key(pairs, ["uai"], ["annee", "ips_indice", "nombre_eleves", "class_size"]))
-    if latest.isEmpty():
+    axes = (F.col("ips_indice"), F.log("nombre_eleves"), F.log("class_size"))
+    scales = latest.agg(*(F.struct(F.min(axis) < F.max(axis), F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    coordinates = [(axis - mean) / spread for axis, (varies, mean, spread) in zip(axes, scales) if varies]
+    if not coordinates:
         return latest.withColumn("profile", F.lit(0))
-    coordinates = F.array("ips_indice", F.log("nombre_eleves"), F.log("class_size"))
-    points = latest.withColumn("coordinates", array_to_vector(coordinates))
-    points = StandardScaler(withMean=True, inputCol="coordinates", outputCol="features").fit(points).transform(points)
+    points = latest.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = KMeans(k=profiles, seed=seed, maxIter=100, tol=0.01, predictionCol="profile").fit(points)
     return model.transform(points).select(*latest.columns, "profile")

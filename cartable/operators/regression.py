@@ -91,6 +91,6 @@ def two_way_slope(rows: DataFrame, x: str, y: str, group: str, period: str, peri
     indicators = np.diag(shared.sum(axis=1)) - shared
     period_effects = np.linalg.pinv(indicators, rcond=RANK_TOLERANCE, hermitian=True) @ by_x
     spread_left = xx.sum() - period_effects @ by_x
-    if spread_left <= RANK_TOLERANCE * xx.sum():
+    if not xx.any() or spread_left <= RANK_TOLERANCE * xx.sum():
         return None
     return float((xy.sum() - period_effects @ by_y) / spread_left)

@@ -17,11 +17,20 @@ from cartable.operators.conform import project_as
 from cartable.operators.joins import lookup
 from cartable.plans.standardise import COLLEGE, ECOLE, SOURCE_NAMES, standardise
 from cartable.sources.datasets import IPS_ECOLE, MISSPELLED_NAME
+from cartable.sources.lakehouse import Lakehouse
+from cartable.sources.lines import read_lines
+
+LINES_TABLE = "bronze_delivery_lines"
 
 COLLEGE_FILE_PREFIX = "ips/college"
 NAME_HEADER = "Nom de l'établissement"
 
 
+def store_delivery_lines(lakehouse: Lakehouse, folder: str) -> DataFrame:
+    """Overwrite the table of delivered lines with the files under a folder."""
+    return lakehouse.publish(LINES_TABLE, read_lines(lakehouse.spark, folder))
+
+
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file: what its header lacks, repeats or adds, whether it is accepted, and its number of other lines."""
     body_sizes = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") != 1).alias("body_lines"))

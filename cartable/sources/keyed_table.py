@@ -45,7 +45,10 @@ class KeyedTable:
         return (*self.split_by, f"bucket_of_{self.buckets}")
 
     def read(self) -> DataFrame:
-        return self.lakehouse.read(self.name)
+        rows = self.lakehouse.read(self.name)
+        if self.partition_by[-1] not in rows.columns:
+            raise ValueError(f"table {self.name} was stored with {rows.columns[-1]}, not {self.partition_by[-1]}")
+        return rows
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table afresh from rows that have each key once."""

@@ -18,6 +18,9 @@ FORMAT_SETTING = "spark.cartable.format"
 # Formats whose tables are plain folders of files. Any other, such as `iceberg`, manages its own commits.
 FILE_FORMATS = ("parquet", "orc")
 
+# What a finished batch write and a streaming write leave in such a folder.
+COMMIT_MARKS = ("_SUCCESS", "_spark_metadata")
+
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -107,7 +110,7 @@ class Lakehouse:
 
     def _register_stored(self, table: str) -> bool:
         """Put a committed folder back into a catalog that does not outlive its session."""
-        if not Folder(self.spark, self.path(table)).holds("_SUCCESS"):
+        if not any(map(Folder(self.spark, self.path(table)).holds, COMMIT_MARKS)):
             return False
         try:
             self.spark.catalog.createTable(self.full_name(table), self.path(table), self.table_format)
