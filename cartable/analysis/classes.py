@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartable.functions.aggregates import sum_if
 from cartable.functions.labels import NO_PRIORITY_STATUS, SOCIAL_BANDS, has_priority
-from cartable.functions.numbers import sum_if
-from cartable.functions.rows import one_row_each
+from cartable.functions.rows import all_present, one_row_each, year_after
 from cartable.plans.records import GRADES, SCHOOL, pair, with_class_size
 
 # The steps from one grade to the next that pupils take without changing school.
 GRADE_MOVES = (*pairwise(("cp", "ce1", "ce2", "cm1", "cm2")), *pairwise(("6e", "5e", "4e", "3e")))
 
+# The most pupils that a class should hold, and the grades whose classes are halved under priority education.
+CLASS_CEILING = 24
+HALVED_GRADES = ("eleves_cp", "eleves_ce1")
+
 
 def class_sizes(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
     """Pupils per class of the écoles of each year, académie and band."""
@@ -32,6 +37,30 @@ def class_sizes(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
     )
 
 
+def allocation(schools: DataFrame, enrolled: DataFrame, ceiling: int = CLASS_CEILING) -> DataFrame:
+    """Per year, académie and band: the classes that écoles have, need, lack and could spare.
+
+    Grades may share a class, so a school needs its places divided by the ceiling. A pupil of a halved grade takes
+    two places.
+    """
+    in_halved_grades = sum(F.greatest(name, F.lit(0)).cast("long") for name in HALVED_GRADES)
+    places = F.col("nombre_eleves") + F.when(has_priority(), in_halved_grades).otherwise(0)
+    needed = F.ceil(places / ceiling)
+    missing = needed - F.col("nombre_classes")
+    return (
+        with_class_size(pair(schools, enrolled))
+        .groupBy("annee", "academie", "categorie_ips")
+        .agg(
+            F.count("*").alias("schools"),
+            F.count_if(missing > 0).alias("schools_short"),
+            F.sum("nombre_classes").alias("total_classes"),
+            F.sum(needed).alias("classes_needed"),
+            sum_if(missing > 0, missing).alias("classes_missing"),
+            sum_if(missing < 0, -missing).alias("classes_spare"),
+        )
+    )
+
+
 def grade_mix(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
     """The pupils of each grade, and their share, per year, level and band. Negative counts are skipped."""
     group = ("annee", "niveau", "categorie_ips")
@@ -47,8 +76,9 @@ def grade_mix(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
 
 def class_changes(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
     """Classes opened and closed by `annee`, under the académie and band that schools had the year before."""
-    steps = _with_next_year(schools, with_class_size(enrolled))
-    classes, pupils = (F.col(f"next.{name}").cast("long") - F.col(name) for name in ("nombre_classes", "nombre_eleves"))
+    counts = ("nombre_classes", "nombre_eleves")
+    steps = _with_next_year(schools, with_class_size(enrolled), counts)
+    classes, pupils = (F.col(f"next.{name}").cast("long") - F.col(name) for name in counts)
     return steps.groupBy((F.col("annee") + 1).alias("annee"), "academie", "categorie_ips").agg(
         F.count("*").alias("schools"),
         sum_if(classes > 0, classes).alias("classes_opened"),
@@ -72,7 +102,7 @@ def cohorts(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
             "pupils_after": sum_if(followed, after),
         }
 
-    steps = _with_next_year(schools, enrolled)
+    steps = _with_next_year(schools, enrolled, [f"eleves_{grade}" for _, grade in GRADE_MOVES])
     moves = steps.groupBy("annee", "categorie_ips").agg(one_row_each(map(figures, GRADE_MOVES)))
     rate = F.col("pupils_after") / F.col("pupils_before")
     return moves.where(F.col("schools") > 0).withColumn("progression_rate", rate)
@@ -96,7 +126,7 @@ def priority_coverage(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
     )
 
 
-def _with_next_year(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
-    """The paired records of schools that are also enrolled a year later, with that record as `next`."""
-    year_before = F.try_subtract("annee", F.lit(1)).alias("annee")
-    return pair(pair(schools, enrolled), enrolled.select(*SCHOOL, year_before, F.struct("*").alias("next")))
+def _with_next_year(schools: DataFrame, enrolled: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """The paired records of schools that are also enrolled a year later, with that year's `counts` as `next`."""
+    records = pair(schools, enrolled, "right").withColumn("next", year_after(F.struct(*counts), SCHOOL))
+    return records.where(all_present(["categorie_ips", "next"]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.functions.numbers import sum_if
+from cartable.functions.aggregates import sum_if
 from cartable.functions.rows import one_row_each
 from cartable.operators.graph import chain_roots, connected_components
 from cartable.operators.joins import lookup

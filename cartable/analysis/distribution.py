@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartable.functions.aggregates import sum_if, weighted_variance
 from cartable.functions.labels import SOCIAL_BAND_CUTS, SOCIAL_BANDS, is_private
-from cartable.functions.numbers import sum_if
 from cartable.functions.rows import all_present, one_row_each
 from cartable.operators.copies import COPIES, as_counted
 from cartable.operators.joins import lookup
+from cartable.operators.ranks import exact_quantile, with_weight_below
 from cartable.operators.sketches import distinct_estimates
-from cartable.operators.statistics import exact_quantiles, weighted_moments, with_weight_below
 from cartable.plans.gold import enrich
 from cartable.plans.records import KEY_AS_SHOWN, pair
 
@@ -45,14 +45,17 @@ def band_shares(silver: DataFrame) -> DataFrame:
 def quantiles(silver: DataFrame) -> DataFrame:
     """The exact outer deciles, quartiles, median and sample standard deviation of the index per académie."""
     histogram = as_counted(silver).groupBy("academie", "ips_indice").agg(F.sum(COPIES).alias(COPIES))
-    rows = F.col("weight")
-    spread = weighted_moments(histogram, ["academie"], COPIES, "ips_indice").select(
-        "academie",
-        rows.alias("row_count"),
-        F.sqrt(F.col("variance_x") * F.try_divide(rows, rows - 1)).alias("ips_stddev"),
+    rows = F.sum(COPIES)
+    sample_variance = weighted_variance("ips_indice", COPIES) * F.try_divide(rows, rows - 1)
+    return (
+        with_weight_below(histogram, ["academie"], "ips_indice", COPIES)
+        .groupBy("academie")
+        .agg(
+            rows.alias("row_count"),
+            *(exact_quantile("ips_indice", fraction).alias(name) for name, fraction in QUANTILES.items()),
+            F.sqrt(sample_variance).alias("ips_stddev"),
+        )
     )
-    cuts = exact_quantiles(histogram, ["academie"], "ips_indice", COPIES, QUANTILES)
-    return cuts.join(spread, "academie").select("academie", "row_count", *QUANTILES, "ips_stddev")
 
 
 def estimated_deciles(index: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that report on the raw tables in `data_dir`.
 
-Each job asks for its school-year records only up to the last column it uses, which narrows scans and shuffles.
+Reports on silver count its repeats, like the gold marts. The others count each school once per year, and ask for
+those records only `up_to` the last column they use, which narrows scans and shuffles.
 """
 
 from __future__ import annotations
@@ -9,130 +10,215 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartable.analysis import classes, continuity, distribution, territory, trends
 from cartable.plans.data import SchoolData
+from cartable.plans.records import college_years_with_spread
 from cartable.sources.lakehouse import Lakehouse
 
 
 def totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the pupils per académie, département and school level."""
+    """Publish the silver rows, pupils and mean index per académie, département and school level."""
     totals = territory.totals(SchoolData.from_folder(spark, data_dir).silver, *territory.ZONE, "niveau")
     return Lakehouse.of_session(spark).publish("gold_totals_by_level", totals)
 
 
 def filter_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the académies and départements that each saved study area leaves in."""
+    """Total silver over the académies and départements that each saved study area leaves in.
+
+    The areas are the lists in `zone_lists`. A `drop` entry always wins, and a list without `keep` entries starts
+    from the whole country.
+    """
     data = SchoolData.from_folder(spark, data_dir)
     return territory.zones_by_study_area(territory.totals(data.silver, *territory.ZONE), data.table("zone_lists"))
 
 
 def territory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the drill-down table of schools, pupils and index, from the nation to the département."""
+    """Publish the drill-down table of schools, pupils and index, from the nation to the département.
+
+    Zones come from the official list. Schools with an unknown code go under `INCONNU`, so that every level of the
+    drill-down adds up to the same totals.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    rows = territory.rollup(data.school_years("code_departement"), data.table("departements"))
+    rows = territory.rollup(data.school_years(up_to="code_departement"), data.table("departements"))
     return Lakehouse.of_session(spark).publish("gold_territory_rollup", rows)
 
 
-def lowest_ips_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most disadvantaged schools of each département, level and year."""
-    return territory.most_disadvantaged(SchoolData.from_folder(spark, data_dir).school_years("nom_commune"))
+def lowest_ips_schools(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+    """List the most disadvantaged schools of each département, level and year, beside their group's mean index.
+
+    Of two schools with the same index, the larger comes first.
+    """
+    schools = SchoolData.from_folder(spark, data_dir).school_years(up_to="nom_commune")
+    return territory.most_disadvantaged(schools, count)
 
 
 def sector_ips_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the social gap between private and public schools per département, level and year."""
+    """Measure the social gap between private and public schools per département, level and year.
+
+    Each sector's index is weighted by pupils. The gap is null where a sector is absent.
+    """
     return territory.sector_gap(SchoolData.from_folder(spark, data_dir).school_years())
 
 
 def social_segregation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each département's social inequality into the parts between and within its communes."""
-    return territory.segregation(SchoolData.from_folder(spark, data_dir).school_years("code_insee"))
+    """Split the social inequality among each département's schools into the parts between and within communes.
+
+    The first follows from where families live; the second arises among the schools of one place.
+    """
+    return territory.segregation(SchoolData.from_folder(spark, data_dir).school_years(up_to="code_insee"))
+
+
+def college_segregation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per département and year, how much of the social variety among pupils lies between collèges.
+
+    `segregation_index` is 0 when every collège mirrors the département and 1 when none is mixed. It needs the
+    spread within each school, which only collèges report, and not in every year.
+    """
+    colleges = college_years_with_spread(SchoolData.from_folder(spark, data_dir).table("ips_college"))
+    return territory.pupil_segregation(colleges)
 
 
 def commune_level_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the social index of each commune's écoles with that of its collèges."""
-    return territory.level_gap(SchoolData.from_folder(spark, data_dir).school_years("nom_commune"))
+    """Compare the social index of each commune's écoles with that of its collèges, year by year.
+
+    A ratio well below 1 suggests that better-off pupils leave the commune after primary school.
+    """
+    return territory.level_gap(SchoolData.from_folder(spark, data_dir).school_years(up_to="nom_commune"))
 
 
 def band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the rows and pupils of each académie spread over the social bands."""
+    """Show how the silver rows and pupils of each académie spread over the social bands, empty bands included."""
     return distribution.band_shares(SchoolData.from_folder(spark, data_dir).silver)
 
 
 def ips_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact quantiles and spread of the social index per académie."""
+    """Give the exact outer deciles, quartiles, median and spread of the index over each académie's silver rows."""
     return distribution.quantiles(SchoolData.from_folder(spark, data_dir).silver)
 
 
 def approx_ips_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the deciles of the social index per level and school year, without a sort."""
+    """Estimate the deciles of the social index per level and school year, without a sort.
+
+    Each estimate is a value that occurs, within a thousandth of the true rank.
+    """
     return distribution.estimated_deciles(SchoolData.from_folder(spark, data_dir).index)
 
 
 def approx_school_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the numbers of different school names and identifiers, in bounded memory."""
+    """Estimate the numbers of different school names and identifiers in silver, per académie and nationally.
+
+    Memory is bounded, and the standard error is below 1%.
+    """
     return distribution.estimated_school_counts(SchoolData.from_folder(spark, data_dir).complete_index)
 
 
 def ips_decile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile schools by national tenth of the social index."""
+    """Profile the schools of each national tenth of the social index: size, index range and private share."""
     return distribution.decile_profile(SchoolData.from_folder(spark, data_dir).school_years())
 
 
 def poverty_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a poverty index and a poverty gap for each school and year."""
+    """Publish a poverty index and a poverty gap for each school and year, beside its priority status.
+
+    The index is the percentage of that year's pupils who attend a better-off school of the same level. The gap is
+    how far the school lies below the upper end of the low band.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    rows = distribution.poverty(data.school_years(), data.enrolment_years("education_prioritaire"))
+    rows = distribution.poverty(data.school_years(), data.enrolment_years(up_to="education_prioritaire"))
     return Lakehouse.of_session(spark).publish("gold_poverty_index", rows)
 
 
 def pupils_ips_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, per académie, how school size varies with the social index."""
+    """Estimate, per académie, how school size varies with the social index.
+
+    Returns the least-squares line over its silver rows and their correlation, null where the data leave them open.
+    """
     return trends.size_against_index(SchoolData.from_folder(spark, data_dir).silver)
 
 
 def yearly_pupil_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow pupil numbers from year to year per académie, level and social band."""
-    return trends.yearly_pupils(SchoolData.from_folder(spark, data_dir).school_years("academie"))
+    """Follow pupil numbers from year to year per académie, level and social band.
+
+    Growth is measured against the year just before, and is null after a gap.
+    """
+    return trends.yearly_pupils(SchoolData.from_folder(spark, data_dir).school_years(up_to="academie"))
+
+
+def ips_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the yearly change of each académie's pupil-weighted index.
+
+    Four effects add up to it: schools leaving the data, schools changing their index, pupils shifting between
+    schools, and schools entering the data.
+    """
+    return trends.index_change(SchoolData.from_folder(spark, data_dir).school_years(up_to="academie"))
 
 
 def band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the schools that change social band, appear or vanish from one year to the next."""
-    return trends.band_moves(SchoolData.from_folder(spark, data_dir).school_years("ips_indice"))
+    """Count the schools that keep or change their social band, appear or vanish from one year to the next."""
+    return trends.band_moves(SchoolData.from_folder(spark, data_dir).school_years(up_to="ips_indice"))
 
 
 def class_size_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the class sizes of écoles across social bands."""
+    """Compare the class sizes of écoles across social bands, per académie and year.
+
+    `class_size` is all pupils over all classes, so a large school weighs more than a small one.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    return classes.class_sizes(data.school_years("academie"), data.enrolment_years("nombre_classes"))
+    return classes.class_sizes(data.school_years(up_to="academie"), data.enrolment_years(up_to="nombre_classes"))
+
+
+def class_allocation_gap(spark: SparkSession, data_dir: str, *, ceiling: int = classes.CLASS_CEILING) -> DataFrame:
+    """Compare the classes that écoles have with those they need, per year, académie and social band.
+
+    A class holds at most `ceiling` pupils, and half as many in CP and CE1 under priority education. Missing and
+    spare classes are summed apart, because one school's surplus does not help another.
+    """
+    data = SchoolData.from_folder(spark, data_dir)
+    enrolled = data.enrolment_years(up_to="education_prioritaire")
+    return classes.allocation(data.school_years(up_to="academie"), enrolled, ceiling)
 
 
 def grade_mix_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how pupils spread over the grades in each social band."""
+    """Show how pupils spread over the grades in each social band, level and year."""
     data = SchoolData.from_folder(spark, data_dir)
-    return classes.grade_mix(data.school_years("ips_indice"), data.enrolment_years("eleves_ulis"))
+    return classes.grade_mix(data.school_years(up_to="ips_indice"), data.enrolment_years(up_to="eleves_ulis"))
 
 
 def class_changes_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the classes opened and closed each year, per académie and social band."""
+    """Count the classes opened and closed each year, per académie and social band.
+
+    `closed_while_growing` counts the écoles that lost a class although they gained pupils.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    return classes.class_changes(data.school_years("academie"), data.enrolment_years("nombre_classes"))
+    return classes.class_changes(data.school_years(up_to="academie"), data.enrolment_years(up_to="nombre_classes"))
 
 
 def cohort_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each cohort into its next grade, to see which social bands keep their pupils."""
+    """Follow each cohort into its next grade a year later, to see which social bands keep their pupils.
+
+    A rate above 1 means that the band's schools take in pupils along the way.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    return classes.cohorts(data.school_years("ips_indice"), data.enrolment_years("eleves_3e"))
+    return classes.cohorts(data.school_years(up_to="ips_indice"), data.enrolment_years(up_to="eleves_3e"))
 
 
 def priority_education_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check how well priority status reaches the schools of the low social band."""
+    """Check how well priority status reaches the schools of the low social band, and how many pupils it misses."""
     data = SchoolData.from_folder(spark, data_dir)
-    return classes.priority_coverage(data.school_years("academie"), data.enrolment_years("education_prioritaire"))
+    enrolled = data.enrolment_years(up_to="education_prioritaire")
+    return classes.priority_coverage(data.school_years(up_to="academie"), enrolled)
 
 
 def school_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace renumbered schools back to their first identifier."""
-    return continuity.lineage(SchoolData.from_folder(spark, data_dir).school_years("code_insee"))
+    """Trace renumbered schools back to their first identifier, so that a trend survives the change.
+
+    An identifier succeeds one that ended the year before under the same name in the same commune, unless a third
+    makes that ambiguous.
+    """
+    return continuity.lineage(SchoolData.from_folder(spark, data_dir).school_years(up_to="code_insee"))
 
 
 def commune_stable_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the commune codes tied by mergers or school moves into zones that are comparable across years."""
-    return continuity.stable_zones(SchoolData.from_folder(spark, data_dir).school_years("code_insee"))
+    """Group the commune codes tied by mergers or school moves into zones that are comparable across years.
+
+    Two codes are tied when one school has had both. Every school therefore lies in a single zone for all years.
+    """
+    return continuity.stable_zones(SchoolData.from_folder(spark, data_dir).school_years(up_to="code_insee"))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartable.functions.aggregates import steady_mean, sum_if, weighted_mean, weighted_sum, weighted_variance
 from cartable.functions.labels import is_private, is_public
-from cartable.functions.numbers import sum_if, weighted_mean, weighted_sum
 from cartable.functions.rows import one_row_each
 from cartable.operators.copies import COPIES, as_counted
 from cartable.operators.joins import lookup
-from cartable.operators.statistics import weighted_moments
 from cartable.plans.standardise import COLLEGE, ECOLE
 
 ZONE = ("academie", "departement")
@@ -55,7 +54,8 @@ def zones_by_study_area(zones: DataFrame, zone_lists: DataFrame) -> DataFrame:
 def within_study_area(rows: DataFrame, zone_lists: DataFrame, list_name: str) -> DataFrame:
     """The rows that one study area leaves in, so that any other report can be restricted to it."""
     area = zone_lists.where(F.col("list_name") == list_name)
-    return lookup(rows, zones_by_study_area(rows.select(*ZONE).distinct(), area), ZONE, "left_semi").select(rows.columns)
+    zones = zones_by_study_area(rows.select(*ZONE).distinct(), area)
+    return lookup(rows, zones, ZONE, "left_semi").select(rows.columns)
 
 
 def rollup(schools: DataFrame, departements: DataFrame) -> DataFrame:
@@ -118,26 +118,36 @@ def sector_gap(schools: DataFrame) -> DataFrame:
 
 def segregation(schools: DataFrame) -> DataFrame:
     """The pupil-weighted variance of the index in each département, split between and within its communes."""
-    communes = weighted_moments(schools, ["code_insee", *DEPARTEMENT_YEAR], "effectifs", "ips_indice").select(
-        *DEPARTEMENT_YEAR,
-        F.col("rows").alias("schools"),
-        F.col("weight").alias("pupils"),
-        F.col("mean_x").alias("ips"),
-        F.col("variance_x").alias("variance"),
+    communes = schools.groupBy("code_insee", *DEPARTEMENT_YEAR).agg(
+        F.count("*").alias("schools"),
+        F.sum("effectifs").alias("pupils"),
+        steady_mean("ips_indice", "effectifs").alias("ips"),
+        weighted_variance("ips_indice", "effectifs").alias("variance"),
     )
-    spread = weighted_moments(communes, DEPARTEMENT_YEAR, "pupils", "ips", "variance", totals=["schools"])
-    between, within = F.col("variance_x"), F.col("mean_y")
-    return spread.select(
-        *DEPARTEMENT_YEAR,
-        "schools",
-        F.col("rows").alias("communes"),
-        F.col("mean_x").alias("ips_pondere"),
+    between, within = weighted_variance("ips", "pupils"), weighted_mean("variance", "pupils")
+    return communes.groupBy(*DEPARTEMENT_YEAR).agg(
+        F.sum("schools").alias("schools"),
+        F.count("*").alias("communes"),
+        steady_mean("ips", "pupils").alias("ips_pondere"),
         (between + within).alias("total_variance"),
         between.alias("between_variance"),
         within.alias("within_variance"),
     )
 
 
+def pupil_segregation(colleges: DataFrame) -> DataFrame:
+    """The variance of the index among the pupils of each département and year, split between and within schools."""
+    between = weighted_variance("ips_indice", "effectifs")
+    within = weighted_mean(F.col("ips_spread") ** 2, "effectifs")
+    return colleges.groupBy("departement", "annee").agg(
+        F.count("*").alias("colleges"),
+        F.sum("effectifs").alias("total_eleves"),
+        between.alias("between_variance"),
+        within.alias("within_variance"),
+        F.try_divide(between, between + within).alias("segregation_index"),
+    )
+
+
 def level_gap(schools: DataFrame) -> DataFrame:
     """Per commune and year: its écoles and collèges side by side, under its most frequent spelling."""
     levels = {level: F.col("niveau") == level for level in (ECOLE, COLLEGE)}

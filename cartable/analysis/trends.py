@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartable.functions.rows import in_year, one_row_each
+from cartable.functions.aggregates import steady_mean, weighted_covariance, weighted_mean, weighted_variance
+from cartable.functions.rows import one_row_each, year_after, year_before
 from cartable.operators.copies import COPIES, as_counted
-from cartable.operators.statistics import weighted_moments
 from cartable.plans.records import SCHOOL
 
 ABSENT = "Absent"
@@ -15,14 +15,19 @@ ABSENT = "Absent"
 
 def size_against_index(silver: DataFrame) -> DataFrame:
     """Per académie: the least-squares line of pupils on the index, and their correlation; null where undefined."""
-    moments = weighted_moments(as_counted(silver), ["academie"], COPIES, x="ips_indice", y="effectifs")
-    slope = F.try_divide("covariance", "variance_x")
-    return moments.select(
-        "academie",
-        F.col("weight").alias("row_count"),
-        slope.alias("slope"),
-        (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
-        F.try_divide("covariance", F.sqrt(F.col("variance_x") * F.col("variance_y"))).alias("correlation"),
+    x, y = "ips_indice", "effectifs"
+    covariance = weighted_covariance(x, y, COPIES)
+    variance_x, variance_y = weighted_variance(x, COPIES), weighted_variance(y, COPIES)
+    slope = F.try_divide(covariance, variance_x)
+    return (
+        as_counted(silver)
+        .groupBy("academie")
+        .agg(
+            F.sum(COPIES).alias("row_count"),
+            slope.alias("slope"),
+            (steady_mean(y, COPIES) - slope * weighted_mean(x, COPIES)).alias("intercept"),
+            F.try_divide(covariance, F.sqrt(variance_x * variance_y)).alias("correlation"),
+        )
     )
 
 
@@ -33,16 +38,48 @@ def yearly_pupils(schools: DataFrame) -> DataFrame:
         F.count("*").alias("schools"), F.sum("effectifs").alias("total_eleves")
     )
     growth = (F.col("total_eleves") - F.col("previous_eleves")) / F.col("previous_eleves")
-    return yearly.withColumn("previous_eleves", in_year(-1, "total_eleves", series)).withColumn("growth_rate", growth)
+    return yearly.withColumn("previous_eleves", year_before("total_eleves", series)).withColumn("growth_rate", growth)
+
+
+def index_change(schools: DataFrame) -> DataFrame:
+    """Per académie, level and year: the pupil-weighted index before and after, and four effects that bridge the two.
+
+    The old mean is turned into the new one step by step: drop the schools that left, give the continuing ones their
+    new index, then their new pupils, and add the schools that entered. Each effect is the change in one step.
+    A year without a continuing school has no row.
+    """
+    series, school = ("academie", "niveau"), (*SCHOOL, "academie")
+    records = schools.withColumns(
+        {"old_ips": year_before("ips_indice", school), "old_pupils": year_before("effectifs", school)}
+    )
+    means = records.groupBy(*series, "annee").agg(
+        F.count("old_ips").alias("continuing_schools"),
+        weighted_mean("old_ips", "old_pupils").alias("after_exits"),
+        weighted_mean("ips_indice", "old_pupils").alias("after_index"),
+        weighted_mean("ips_indice", F.when(F.isnotnull("old_ips"), F.col("effectifs"))).alias("after_shifts"),
+        weighted_mean("ips_indice", "effectifs").alias("ips_after"),
+    )
+    years = means.withColumn("ips_before", year_before("ips_after", series))
+    return years.where(F.col("continuing_schools") > 0).select(
+        *series,
+        "annee",
+        "continuing_schools",
+        "ips_before",
+        "ips_after",
+        (F.col("after_exits") - F.col("ips_before")).alias("exit_effect"),
+        (F.col("after_index") - F.col("after_exits")).alias("index_effect"),
+        (F.col("after_shifts") - F.col("after_index")).alias("shift_effect"),
+        (F.col("ips_after") - F.col("after_shifts")).alias("entry_effect"),
+    )
 
 
 def band_moves(schools: DataFrame) -> DataFrame:
     """The schools that keep or change their band, appear or vanish, between two years that both have data."""
     neighbours = schools.select(
         "*",
-        in_year(-1, "categorie_ips", SCHOOL).alias("last_band"),
-        in_year(-1, "effectifs", SCHOOL).alias("last_pupils"),
-        in_year(1, "annee", SCHOOL).isNull().alias("vanishes"),
+        year_before("categorie_ips", SCHOOL).alias("last_band"),
+        year_before("effectifs", SCHOOL).alias("last_pupils"),
+        year_after("annee", SCHOOL).isNull().alias("vanishes"),
     )
     arrival = {
         "happens": True,
@@ -73,4 +110,5 @@ def band_moves(schools: DataFrame) -> DataFrame:
     year = Window.partitionBy("niveau", "annee")
     comparable = F.bool_or(F.col("from_band") != ABSENT).over(year) & F.bool_or(F.col("to_band") != ABSENT).over(year)
     share = F.col("schools") / F.sum("schools").over(Window.partitionBy("niveau", "annee", "from_band"))
-    return moves.withColumn("comparable", comparable).where("comparable").select(*moves.columns, share.alias("move_share"))
+    compared = moves.withColumn("comparable", comparable).where("comparable")
+    return compared.select(*moves.columns, share.alias("move_share"))

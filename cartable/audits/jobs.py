@@ -4,79 +4,136 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartable.audits import matching, sources, star
+from cartable.audits import matching, repairs, sources, star
 from cartable.plans.data import SchoolData
 from cartable.plans.standardise import COLLEGE, ECOLE
 from cartable.sources.lakehouse import Lakehouse
 
 
 def completeness_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing and unreadable values per level and column, and what each column alone costs silver."""
+    """Count the null, empty and unreadable values per level and index column.
+
+    `sole_cause_count` is the number of rows that silver would gain if that column alone were put right.
+    """
     return sources.completeness(SchoolData.from_folder(spark, data_dir).raw_index)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the index rows that silver drops, naming the columns at fault."""
+    """Quarantine the index rows that silver drops, naming the columns at fault.
+
+    Figures are kept as they arrived, so a withheld index (`NS`) can be told from a missing one.
+    """
     rows = sources.rejected(SchoolData.from_folder(spark, data_dir).raw_index)
     return Lakehouse.of_session(spark).publish("quarantine_index_rows", rows)
 
 
+def recoverable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the rejected index rows whose gaps the same school's other rows fill beyond doubt.
+
+    Only names, places and the sector are filled, and only when all those rows agree. Figures are never guessed.
+    """
+    return repairs.completed_rows(SchoolData.from_folder(spark, data_dir).index)
+
+
 def enrolment_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the enrolment rows with a missing or repeated key, a bad count, or grades that do not add up."""
+    """Count, per level and year, the enrolment rows that break each rule.
+
+    Keys must be present and unique, counts present and not negative, grades must add up to the total, and an
+    école with pupils must have a class.
+    """
     return sources.enrolment_rules(SchoolData.from_folder(spark, data_dir).enrolment)
 
 
+def enrolment_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a value for each enrolment count that the record's other counts determine.
+
+    That is a total typed with a zero too many, or a single missing or negative grade. Nothing stored is changed.
+    """
+    return repairs.corrected_counts(SchoolData.from_folder(spark, data_dir).enrolment_years(up_to="eleves_ulis"))
+
+
 def geography_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the département code, name and académie of index rows against the official list."""
+    """Check the département code, name and académie of index rows against the official list.
+
+    Returns each combination in use with its number of rows, the expected names and the first fault found.
+    """
     data = SchoolData.from_folder(spark, data_dir)
     return sources.geography(data.index, data.table("departements"))
 
 
 def reconcile_ecole_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the école index to enrolment, keeping both sides and all unmatched rows."""
+    """Match the école index to enrolment as silver does, but keep both sides and all unmatched rows.
+
+    Columns carry their table's name in front, and `match_status` tells which sides a row has.
+    """
     data = SchoolData.from_folder(spark, data_dir)
     return matching.outer_match(ECOLE, data.table("ips_ecole"), data.table("effectifs_ecole"))
 
 
 def reconcile_college_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the collège index to enrolment, keeping both sides and all unmatched rows."""
+    """Match the collège index to enrolment as silver does, but keep both sides and all unmatched rows.
+
+    Collèges match on the département and the place alone, without the school's name.
+    """
     data = SchoolData.from_folder(spark, data_dir)
     return matching.outer_match(COLLEGE, data.table("ips_college"), data.table("effectifs_college"))
 
 
 def reconcile_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per key of the silver joins, the rows on each side and the rows that the join makes."""
+    """Count, per key of the silver joins, the rows on each side and the rows that the join makes.
+
+    This shows gaps and blow-ups at the cost of one aggregation, without running the joins.
+    """
     data = SchoolData.from_folder(spark, data_dir)
     return matching.key_audit(data.raw_index, data.enrolment)
 
 
-def approx_hot_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most frequent enrolment join keys, in one pass and bounded memory."""
-    return matching.hot_keys(SchoolData.from_folder(spark, data_dir).enrolment)
+def approx_hot_join_keys(spark: SparkSession, data_dir: str, *, share: float = matching.HOT_KEY_SHARE) -> DataFrame:
+    """Find the most frequent enrolment join keys, in one pass and bounded memory.
+
+    Every key with `share` of its table's rows is listed, and none with less than half of that.
+    """
+    return matching.hot_keys(SchoolData.from_folder(spark, data_dir).enrolment, share)
 
 
 def fanout_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far repeated matches inflate pupil totals and shift the mean index."""
+    """Measure how far repeated matches inflate pupil totals and shift the mean index.
+
+    Per académie and level, the `source_` figures count each index row once and the `silver_` ones as silver does.
+    """
     return matching.inflation(SchoolData.from_folder(spark, data_dir).silver)
 
 
 def reconcile_by_uai(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match index and enrolment one to one by identifier and year, showing gaps and disagreement."""
+    """Match index and enrolment one to one by school identifier and year.
+
+    Every record of either side appears once. `pupil_gap` shows where the two disagree on the number of pupils.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    return matching.match_by_identifier(data.school_years("departement"), data.enrolment_years("departement"))
+    schools, enrolled = data.school_years(up_to="departement"), data.enrolment_years(up_to="departement")
+    return matching.match_by_identifier(schools, enrolled)
 
 
 def link_schools_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the écoles of the two sources by name within a commune, despite case and small typos."""
+    """Link the écoles of the two sources by name within a commune, for when the identifier cannot be trusted.
+
+    Each name of the index gets the nearest enrolled name within two edits, ignoring case, or none.
+    """
     data = SchoolData.from_folder(spark, data_dir)
     return matching.match_by_name(data.table("ips_ecole"), data.table("effectifs_ecole"))
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and pupils that each dimension join would lose on unfiltered rows."""
+    """Count the rows and pupils that each dimension join would silently lose if incomplete rows were kept.
+
+    A null in a join column matches nothing. The row `all` is for the four joins together.
+    """
     return star.join_losses(SchoolData.from_folder(spark, data_dir).index)
 
 
 def fact_link_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fact rows that link to more than one row of the school dimension."""
+    """Find the fact rows that a report would count several times.
+
+    The fact lacks the sector that the school dimension has, so a name used in two sectors links to two rows.
+    """
     return star.ambiguous_links(SchoolData.from_folder(spark, data_dir).silver)

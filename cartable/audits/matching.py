@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartable.functions.numbers import weighted_mean, weighted_sum
+from cartable.functions.aggregates import weighted_mean, weighted_sum
 from cartable.functions.rows import all_of, all_present
 from cartable.functions.text import null_as_empty
 from cartable.operators.conform import column, prefix_columns

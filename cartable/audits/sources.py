@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartable.functions.numbers import sum_if
+from cartable.functions.aggregates import sum_if
 from cartable.functions.rows import all_present, one_row_each
 from cartable.operators.cleaning import incomplete_rows
 from cartable.plans.standardise import ECOLE, PARSERS, RECORD_COLUMNS, SOURCE_NAMES, TEXT_COLUMNS, standardise

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.functions.numbers import sum_if, weighted_sum
+from cartable.functions.aggregates import sum_if, weighted_sum
 from cartable.functions.rows import all_of, all_present, one_row_each
 from cartable.operators.copies import COPIES, as_counted
 from cartable.plans.gold import DIM_ECOLE, DIMENSIONS, FACT_COLUMNS, enrich

@@ -1,4 +1,4 @@
-"""All batch jobs by name."""
+"""All jobs by name."""
 
 from __future__ import annotations
 
@@ -6,15 +6,18 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from cartable.analysis import jobs as analysis
 from cartable.audits import jobs as audits
 from cartable.models import jobs as models
 from cartable.plans import jobs as plans
+from cartable.streaming import bronze, gold, matching, silver
+from cartable.updates import jobs as updates
 
 
-def jobs_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """Every public function that a `jobs` module defines is a job."""
     return {
         name: job
@@ -24,4 +27,21 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], Dat
     }
 
 
-JOBS = jobs_in(plans, audits, analysis, models)
+def parameters_of(job: Callable) -> dict[str, int | float]:
+    """The numbers that tune a job, with their defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {name: default for name, default in defaults.items() if isinstance(default, int | float)}
+
+
+# Batch jobs take a session and the folder of the raw tables.
+JOBS = jobs_in(plans, updates, audits, analysis, models)
+
+# Feed jobs take a lakehouse and the index feed as a stream; `pairs` takes the enrolment feed too.
+FEED_JOBS: dict[str, Callable[..., StreamingQuery]] = {
+    "bronze": bronze.land_messages,
+    "silver": silver.clean_against_bronze,
+    "mart": gold.follow_ips_by_academie,
+    "schools": gold.follow_schools,
+    "activity": gold.follow_activity,
+    "pairs": matching.match_feeds,
+}

@@ -5,29 +5,28 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from cartable.catalogue import JOBS
-from cartable.plans.data import SchoolData
-from cartable.plans.delivery import store_delivery_lines
-from cartable.plans.gold import DIM_ECOLE, dimension_table
+from cartable.catalogue import FEED_JOBS, JOBS, parameters_of
+from cartable.plans.bronze import load_bronze, profile_bronze
 from cartable.plans.journal import Journal
 from cartable.plans.refresh import LAYERS, refresh
+from cartable.plans.views import publish_views
 from cartable.session import build_session
-from cartable.sources.datasets import DATASETS, EFFECTIFS_FEED_SCHEMA, IPS_FEED_SCHEMA
+from cartable.sources.datasets import DATASETS, DEPARTEMENTS, EFFECTIFS_FEED_SCHEMA, IPS_FEED_SCHEMA, ZONE_LISTS
 from cartable.sources.feeds import feed_from_broker, feed_from_folder
 from cartable.sources.files import DelimitedFiles, JsonFiles, SourceFiles
 from cartable.sources.lakehouse import DATABASE_SETTING, FORMAT_SETTING, LOCATION_SETTING, Lakehouse
-from cartable.streaming import bronze, gold, matching, silver
+from cartable.streaming.bronze import land_files
+from cartable.updates.delivery import check_headers, store_delivery_lines
 
-DATASETS_BY_NAME = {dataset.name: dataset for dataset in DATASETS}
-FEED_JOBS = ("bronze", "silver", "mart", "schools", "activity", "pairs")
+DATASETS_BY_NAME = {dataset.name: dataset for dataset in (*DATASETS, DEPARTEMENTS, ZONE_LISTS)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; without `argv`, the one on the process's command line."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cartable").setLevel(logging.INFO)
@@ -35,12 +34,23 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list(_arguments: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+    for title, jobs in (("Batch jobs, for `run`", JOBS), ("Feed jobs, for `follow`", FEED_JOBS)):
+        print(f"{title}:")
+        for name, job in jobs.items():
+            print(f"  {name:28} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    job = (JOBS | FEED_JOBS)[arguments.job]
+    print(inspect.getdoc(job))
+    if parameters := parameters_of(job):
+        print("\nParameters:", *(f"{name}={default}" for name, default in parameters.items()))
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = JOBS[arguments.job](_session(arguments), arguments.data_dir)
+    job = JOBS[arguments.job]
+    parameters = _parameters(job, arguments.set)
+    result = job(_session(arguments), arguments.data_dir, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -51,54 +61,66 @@ def _refresh(arguments: argparse.Namespace) -> None:
     def files(name: str, path: str) -> SourceFiles:
         if name in arguments.json_lines + arguments.json_arrays:
             return JsonFiles(path, array_per_file=name in arguments.json_arrays)
-        return DelimitedFiles(path, multi_line=arguments.multi_line)
+        return DelimitedFiles(path, arguments.separator, arguments.multi_line)
 
-    lakehouse = Lakehouse.of_session(_session(arguments))
+    lakehouse = _lakehouse(arguments)
     paths = {dataset: getattr(arguments, dataset.name) for dataset in DATASETS}
     sources = {dataset: files(dataset.name, path) for dataset, path in paths.items() if path}
     refresh(lakehouse, sources, arguments.layers, arguments.resume)
-    Journal(lakehouse).report().show(truncate=False)
+    journal = Journal(lakehouse)
+    if arguments.views:
+        publish_views(lakehouse, journal.finished_tables(), arguments.views)
+    journal.report().show(truncate=False)
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    lakehouse = _lakehouse(arguments)
+    sources = {DATASETS_BY_NAME[arguments.source]: _delimited_files(arguments)}
+    load_bronze(lakehouse, sources)
+    profile_bronze(lakehouse, sources).show(truncate=False)
 
 
 def _receive(arguments: argparse.Namespace) -> None:
-    store_delivery_lines(Lakehouse.of_session(_session(arguments)), arguments.folder)
+    check_headers(store_delivery_lines(_lakehouse(arguments), arguments.folder)).orderBy("accepted").show(truncate=60)
 
 
 def _watch(arguments: argparse.Namespace) -> None:
-    lakehouse, files = Lakehouse.of_session(_session(arguments)), DelimitedFiles(arguments.folder)
-    bronze.land_files(lakehouse, DATASETS_BY_NAME[arguments.source], files, arguments.every).awaitTermination()
+    dataset = DATASETS_BY_NAME[arguments.source]
+    land_files(_lakehouse(arguments), dataset, _delimited_files(arguments), arguments.every).awaitTermination()
 
 
 def _follow(arguments: argparse.Namespace) -> None:
-    _start_feed_job(Lakehouse.of_session(_session(arguments)), arguments).awaitTermination()
+    job = FEED_JOBS[arguments.job]
+    parameters = _parameters(job, arguments.set)
+    if bool(arguments.reports) != (arguments.job == "pairs"):
+        raise SystemExit("--reports is needed by the pairs job, and by no other")
+    lakehouse = _lakehouse(arguments)
 
-
-def _start_feed_job(lakehouse: Lakehouse, arguments: argparse.Namespace) -> StreamingQuery:
-    def feed(source: str, schema: str) -> DataFrame:
+    def stream(source: str, schema: str) -> DataFrame:
         if arguments.brokers:
             return feed_from_broker(lakehouse.spark, arguments.brokers, source, schema)
         return feed_from_folder(lakehouse.spark, source, schema)
 
-    messages, every = feed(arguments.feed, IPS_FEED_SCHEMA), arguments.every
-    match arguments.job:
-        case "bronze":
-            return bronze.land_messages(lakehouse, messages, every)
-        case "silver":
-            silver.store_match_counts(lakehouse, SchoolData.from_bronze(lakehouse).enrolment)
-            return silver.clean_messages(lakehouse, messages, every)
-        case "mart":
-            return gold.follow_ips_by_academie(lakehouse, messages, arguments.buckets, every)
-        case "schools":
-            if not lakehouse.exists(gold.LIVE_DIMENSION_TABLE):
-                gold.store_starting_schools(lakehouse, lakehouse.read(dimension_table(DIM_ECOLE)), arguments.buckets)
-            return gold.follow_schools(lakehouse, messages, arguments.buckets, every)
-        case "activity":
-            return gold.follow_activity(lakehouse, messages, every)
-        case _:
-            if not arguments.reports:
-                raise SystemExit("the pairs job needs --reports")
-            reports = feed(arguments.reports, EFFECTIFS_FEED_SCHEMA)
-            return matching.match_feeds(lakehouse, messages, reports, every=every)
+    feeds = [stream(arguments.feed, IPS_FEED_SCHEMA)]
+    if arguments.reports:
+        feeds.append(stream(arguments.reports, EFFECTIFS_FEED_SCHEMA))
+    job(lakehouse, *feeds, every=arguments.every, **parameters).awaitTermination()
+
+
+def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, int | float]:
+    """Read `name=value` assignments, each as the type of that parameter's default."""
+    defaults, given = parameters_of(job), {}
+    for assignment in assignments:
+        name, _, value = assignment.partition("=")
+        try:
+            given[name] = type(defaults[name])(value)
+        except (KeyError, ValueError):
+            raise SystemExit(f"cannot set {assignment}; the parameters of this job are {defaults or 'none'}") from None
+    return given
+
+
+def _delimited_files(arguments: argparse.Namespace) -> DelimitedFiles:
+    return DelimitedFiles(arguments.path, arguments.separator, arguments.multi_line)
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
@@ -110,48 +132,68 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.master, {name: value for name, value in given.items() if value})
 
 
+def _lakehouse(arguments: argparse.Namespace) -> Lakehouse:
+    return Lakehouse.of_session(_session(arguments))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartable", description="A lakehouse for school statistics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="list the batch jobs").set_defaults(command=_list)
 
-    def command(name: str, handler, summary: str, needs_database: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable[[argparse.Namespace], None], summary: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=handler)
-        options.add_argument("--database", required=needs_database, help="the database that tables go to")
-        options.add_argument("--location", help="its folder; by default the catalog chooses")
-        options.add_argument("--format", help="its table format; by default parquet")
-        options.add_argument("--master", help="the Spark master; by default spark-submit chooses")
         return options
 
-    run = command("run", _run, "run a batch job", needs_database=False)
+    command("list", _list, "list the jobs")
+    describe = command("describe", _describe, "explain one job")
+    describe.add_argument("job", choices=JOBS | FEED_JOBS, metavar="JOB", help="a name from `list`")
+
+    run = command("run", _run, "run a batch job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from `list`")
-    run.add_argument("data_dir", help="a folder of raw Parquet tables, or the folder of a lakehouse")
+    run.add_argument("data_dir", help="the folder of a lakehouse, or a folder of raw Parquet tables")
     run.add_argument("--output", help="a new folder to write the result to; by default its first rows are shown")
 
     rebuild = command("refresh", _refresh, "rebuild bronze, silver and gold from source files")
-    for name in DATASETS_BY_NAME:
-        rebuild.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=f"the files of {name}")
-    rebuild.add_argument("--layers", nargs="+", choices=LAYERS, default=tuple(LAYERS))
-    rebuild.add_argument("--resume", action="store_true", help="keep the tables that the last refresh finished")
-    rebuild.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted values")
-    for flag, layout in (("--json-lines", "an object per line"), ("--json-arrays", "an array per file")):
-        summary = f"the sources that are JSON with {layout}"
-        rebuild.add_argument(flag, nargs="+", choices=DATASETS_BY_NAME, default=[], metavar="SOURCE", help=summary)
+    _add_refresh_options(rebuild)
+
+    load = command("load", _load, "overwrite one bronze table with delimited files")
+    watch = command("watch", _watch, "append delimited files to a bronze table as they land in a folder")
+    for options in (load, watch):
+        options.add_argument("source", choices=DATASETS_BY_NAME)
+        options.add_argument("path", help="where its files are")
 
     receive = command("receive", _receive, "store the lines of a delivery, for the delivery jobs to read")
     receive.add_argument("folder", help="the folder that holds the delivery's `ips` folder")
 
-    watch = command("watch", _watch, "append source files to bronze as they land in a folder")
-    watch.add_argument("source", choices=DATASETS_BY_NAME)
-    watch.add_argument("folder")
-
     follow = command("follow", _follow, "keep a table up to date with the index feed")
     follow.add_argument("job", choices=FEED_JOBS)
     follow.add_argument("feed", help="the folder of the index feed, or its topic with --brokers")
-    follow.add_argument("--reports", help="the same for the enrolment feed, which `pairs` needs")
+    follow.add_argument("--reports", help="the same for the enrolment feed")
     follow.add_argument("--brokers", help="the addresses of a Kafka-compatible broker")
-    follow.add_argument("--buckets", type=int, default=16, help="buckets of a merged table; fixed once it exists")
+
+    for options in (rebuild, load, watch):
+        options.add_argument("--separator", default=";", help="between the fields of delimited files; by default ;")
+        options.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted values")
     for options in (watch, follow):
         options.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+    for options in (run, follow):
+        options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="see `describe`")
+    for options in (run, rebuild, load, watch, receive, follow):
+        options.add_argument("--database", required=options is not run, help="the database that tables go to")
+        options.add_argument("--location", help="its folder; by default the catalog chooses")
+        options.add_argument("--format", help="its table format; by default parquet")
+        options.add_argument("--master", help="the Spark master; by default spark-submit chooses")
     return parser
+
+
+def _add_refresh_options(options: argparse.ArgumentParser) -> None:
+    names = [dataset.name for dataset in DATASETS]
+    for name in names:
+        options.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=f"the files of {name}")
+    for flag, layout in (("--json-lines", "an object per line"), ("--json-arrays", "an array per file")):
+        summary = f"the sources that are JSON with {layout}"
+        options.add_argument(flag, nargs="+", choices=names, default=[], metavar="SOURCE", help=summary)
+    options.add_argument("--layers", nargs="+", choices=LAYERS, default=tuple(LAYERS), help="by default all three")
+    options.add_argument("--resume", action="store_true", help="keep the tables that the last refresh finished")
+    options.add_argument("--views", metavar="DATABASE", help="also publish views with French labels there")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartable.functions.numbers import matches_whole
+from cartable.functions.text import matches_whole
 
 # A field is wholly in double quotes, with inner quotes doubled, or holds no quote at all.
 # The quantifiers are possessive, so that matching stays linear on very long lines.

@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
+# The numbers that the parser prints back as written: a few digits, no exponent and no spare zero.
+PLAIN_NUMBER = r"(?:0|-?[1-9][0-9]{0,5})(?:\.[0-9][1-9]?)?"
+
 NESTING = 8
 STRING_MARK = "s"
 
 
-def quote_numbers(document: Column) -> Column:
-    """Quote an object's own bare numbers, so that they are read as written and not as reprinted doubles.
+def keep_number_spelling(document: Column) -> Column:
+    """Make sure that an object's own bare numbers are read as written: `1.50` and `1e2`, not `1.5` and `100.0`.
 
-    Nested values are stepped over. After one that is deeper than `NESTING`, numbers are left to the parser.
+    They are put in quotes, but only in the rare documents that hold a number which is not plain.
     """
-    skipped = f'"{STRING_BODY}"'
-    for _ in range(NESTING):
-        skipped = rf'"{STRING_BODY}"|[\[{{](?:[^"\[\]{{}}]++|{skipped})*+[\]}}]'
-    up_to_number = rf'(?:\A\s*+\{{)?+(?:[^"\[{{0-9-]++|{skipped})*+'
-    return F.regexp_replace(document, rf"\G({up_to_number})({NUMBER})(?=\s*+[,}}])", '$1"$2"')
+    needs_quotes = document.rlike(rf":\s*+(?=[-0-9])(?!{PLAIN_NUMBER}\s*+[,}}])")
+    return F.when(needs_quotes, _quote_numbers(document)).otherwise(document)
 
 
 def mark_strings(document: Column) -> Column:
@@ -48,3 +48,12 @@ def kind_of(marked: Column) -> Column:
         .when(marked.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+
+
+def _quote_numbers(document: Column) -> Column:
+    """Nested values are stepped over. After one that is deeper than `NESTING`, numbers are left to the parser."""
+    skipped = f'"{STRING_BODY}"'
+    for _ in range(NESTING):
+        skipped = rf'"{STRING_BODY}"|[\[{{](?:[^"\[\]{{}}]++|{skipped})*+[\]}}]'
+    up_to_number = rf'(?:\A\s*+\{{)?+(?:[^"\[{{0-9-]++|{skipped})*+'
+    return F.regexp_replace(document, rf"\G({up_to_number})({NUMBER})(?=\s*+[,}}])", '$1"$2"')

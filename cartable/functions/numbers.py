@@ -1,20 +1,17 @@
-"""Numbers read from raw text, and small arithmetic helpers."""
+"""Numbers read from raw text. Unreadable text gives null, never an error."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartable.functions.text import matches_whole
+
 # Nine digits always fit an int. Sources write decimals with a point or a comma.
 INTEGER = r"-?[0-9]{1,9}"
 DECIMAL = rf"{INTEGER}(?:[.,][0-9]+)?"
 
 
-def matches_whole(text: Column, pattern: str) -> Column:
-    """Whether all of the text matches; unlike `$`, this does not overlook a final line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
 def parse_integer(text: Column) -> Column:
     """The int in possibly padded text; null for anything else, such as `n.d.` or `<5`."""
     trimmed = F.trim(text)
@@ -32,20 +29,3 @@ def parse_decimal(text: Column) -> Column:
 def leading_year(text: Column) -> Column:
     """The year that starts `2019-2020`, `2019/2020` or `2019`; null without four leading digits."""
     return F.when(text.rlike(r"\A[0-9]{4}"), F.substring(text, 1, 4).try_cast("int"))
-
-
-def weighted_sum(value: str, weight: str) -> Column:
-    """Aggregate: the sum of `value`, each row counted `weight` times."""
-    return F.sum(F.col(value) * F.col(weight).cast("long"))
-
-
-def weighted_mean(value: str, weight: str | Column) -> Column:
-    """Aggregate: the mean of `value` under `weight`; null when there is no weight at all."""
-    weights = F.col(weight) if isinstance(weight, str) else weight
-    return F.try_divide(F.sum(F.col(value).cast("double") * weights), F.sum(weights))
-
-
-def sum_if(condition: Column, value: str | Column) -> Column:
-    """Aggregate: the sum of `value` over the rows that meet `condition`; 0 when there are none."""
-    values = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(F.when(condition, values)), F.lit(0))

@@ -40,10 +40,20 @@ def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def in_year(offset: int, value: str | Column, by: Sequence[str], year: str = "annee") -> Column:
-    """`value` on the row of the same group exactly `offset` years away; null when that year is absent.
+def year_before(value: str | Column, by: Sequence[str]) -> Column:
+    """`value` on the group's row of the previous `annee`; null when that year is absent.
 
     The input holds one row per group and year, so a group has no more rows than there are years.
     """
-    years = Window.partitionBy(*by).orderBy(F.col(year).cast("long"))
-    return F.first(value).over(years.rangeBetween(offset, offset))
+    return _in_adjacent_year(-1, value, by)
+
+
+def year_after(value: str | Column, by: Sequence[str]) -> Column:
+    """Like `year_before`, for the following year."""
+    return _in_adjacent_year(1, value, by)
+
+
+def _in_adjacent_year(step: int, value: str | Column, by: Sequence[str]) -> Column:
+    years = Window.partitionBy(*by).orderBy("annee")
+    adjacent = F.lead("annee", step).over(years) == F.col("annee").cast("long") + step
+    return F.when(adjacent, F.lead(value, step).over(years))

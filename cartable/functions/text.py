@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,17 @@ BLANKS = r"[ \t\v\x{A0}\x{2007}\x{202F}]+"
 # Text made only of characters below the combining accents is already composed.
 MAY_NEED_COMPOSING = r"[^\x00-\x{2FF}]"
 
+# Words of capitals, digits and punctuation, with one space between them. Most values already look like this.
+TIDY_WORD = f"[{ascii_uppercase}ÀÂÄÇÈÉÊËÎÏÔÖÙÛÜ{digits}'./-]++"
+ALREADY_TIDY = f"{TIDY_WORD}(?: {TIDY_WORD})*+"
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+def matches_whole(text: Column, pattern: str) -> Column:
+    """Whether all of the text matches; unlike `$`, this does not overlook a final line break."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
 
 def compose_accents(text: Column) -> Column:
     """Unicode form NFC, through the ICU library that ships with Spark."""
@@ -23,7 +35,7 @@ def compose_accents(text: Column) -> Column:
 def tidy(text: Column) -> Column:
     """One spelling per value: composed, single-spaced, trimmed and upper-case; null when nothing is left."""
     spelled = F.upper(F.trim(F.regexp_replace(compose_accents(text), BLANKS, " ")))
-    return F.when(~text.rlike(rf"\A(?:{BLANKS})?\z"), spelled)
+    return F.when(matches_whole(text, ALREADY_TIDY), text).when(~matches_whole(text, f"(?:{BLANKS})?"), spelled)
 
 
 def pad_code(code: Column, width: int) -> Column:
@@ -33,7 +45,7 @@ def pad_code(code: Column, width: int) -> Column:
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text less one leading byte-order mark."""
-    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def null_as_empty(text: Column) -> Column:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Just enough shrinkage to keep the fit unique when features coincide.
 RIDGE = 1e-4
 
-Features = Mapping[str, Column]
+Features = Sequence[Column]
 
 
 def clip(value: Column, low: float | Column, high: float | Column) -> Column:
@@ -26,7 +26,8 @@ def fit_linear(training: DataFrame, features: Features, target: Column, weight:
     examples = _examples(training, features, target, weight)
     if examples.isEmpty():
         return F.lit(0.0)
-    return _score(LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(examples), features)
+    # This estimator reads the rows once. `LinearRegression` would read them again for a summary.
+    return _score(GeneralizedLinearRegression(regParam=RIDGE, weightCol="weight").fit(examples), features)
 
 
 def fit_logistic(training: DataFrame, features: Features, outcome: Column) -> Column:
@@ -40,7 +41,7 @@ def fit_logistic(training: DataFrame, features: Features, outcome: Column) -> Co
 
 
 def _values(features: Features) -> list[Column]:
-    return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features.values()]
+    return [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
 
 
 def _examples(rows: DataFrame, features: Features, label: Column, weight: Column | None = None) -> DataFrame:
@@ -51,6 +52,6 @@ def _examples(rows: DataFrame, features: Features, label: Column, weight: Column
     )
 
 
-def _score(model: LinearRegressionModel | LogisticRegressionModel, features: Features) -> Column:
+def _score(model: GeneralizedLinearRegressionModel | LogisticRegressionModel, features: Features) -> Column:
     terms = (value * weight for value, weight in zip(_values(features), model.coefficients.toArray().tolist()))
     return sum(terms, F.lit(model.intercept))

@@ -50,7 +50,7 @@ def impute_index(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
         .select(*KEY_AS_SHOWN, "row_role", "ips_indice", "departement", "commune", *traits)
     )
     training = records.where(F.col("row_role") == "training")
-    by_kind = fit_linear(training, {name: F.col(name) for name in traits}, F.col("ips_indice"))
+    by_kind = fit_linear(training, [F.col(name) for name in traits], F.col("ips_indice"))
     residuals = training.groupBy(*SCHOOL, "commune", "departement").agg(
         F.avg(F.col("ips_indice") - by_kind).alias("residual")
     )
@@ -62,4 +62,5 @@ def impute_index(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
         pulled = (F.col("total") + prior_schools * F.col("by_place")) / (F.col("seen") + prior_schools)
         estimated = lookup(estimated, seen, circle, "left").withColumn("by_place", F.coalesce(pulled, "by_place"))
         estimated = estimated.drop("total", "seen")
-    return estimated.select(*KEY_AS_SHOWN, "row_role", "ips_indice", (by_kind + F.col("by_place")).alias("ips_estimate"))
+    estimate = by_kind + F.col("by_place")
+    return estimated.select(*KEY_AS_SHOWN, "row_role", "ips_indice", estimate.alias("ips_estimate"))

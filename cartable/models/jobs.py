@@ -8,44 +8,64 @@ from cartable.models import class_size, imputation, next_year, profiles
 from cartable.plans.data import SchoolData
 from cartable.plans.records import pair, with_class_size
 
-# Predictions are made as of this year, so that the one after it can show how good they are.
+# Predictions are made as of this year by default, so that the one after it can show how good they are.
 PREDICTION_YEAR = 2022
 
 
 def class_size_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit class size on the social index, school size, sector, priority status and year."""
+    """Fit the class size of écoles on the social index, school size, sector, priority status and year.
+
+    Returns the exact least-squares weight of each term, or nulls when the data allow more than one fit.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    pairs = pair(data.school_years(), data.enrolment_years("education_prioritaire"))
+    pairs = pair(data.school_years(), data.enrolment_years(up_to="education_prioritaire"))
     return class_size.regression(with_class_size(pairs))
 
 
 def ips_effect_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how class size varies with the social index once year and place are held constant."""
+    """Estimate how class size varies with the social index once year and place are held constant.
+
+    Returns the slope over all écoles, within communes and within schools. Where it shrinks from one to the next,
+    the link was a matter of place rather than of the index.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    pairs = pair(data.school_years("code_insee"), data.enrolment_years("nombre_classes"))
+    pairs = pair(data.school_years(up_to="code_insee"), data.enrolment_years(up_to="nombre_classes"))
     return class_size.index_effect(with_class_size(pairs))
 
 
-def enrolment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each school's pupils a year ahead from its grades, history and social index."""
+def enrolment_forecast(spark: SparkSession, data_dir: str, *, year: int = PREDICTION_YEAR) -> DataFrame:
+    """Forecast each school's pupils a year ahead from its grades, history and social index.
+
+    Nothing after `year` reaches the model. The count reported a year later is shown beside the forecast.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    return next_year.pupil_forecast(data.school_years("ips_indice"), data.enrolment_years("secteur"), PREDICTION_YEAR)
+    enrolled = data.enrolment_years(up_to="eleves_ulis")
+    return next_year.pupil_forecast(data.school_years(up_to="ips_indice"), enrolled, year)
 
 
-def class_closure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each école's risk of losing a class next year."""
+def class_closure_risk(spark: SparkSession, data_dir: str, *, year: int = PREDICTION_YEAR) -> DataFrame:
+    """Score each école's probability of losing a class next year.
+
+    Nothing after `year` reaches the model. `lost_class` shows what happened, where that is known.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    return next_year.closure_risk(data.school_years("ips_indice"), data.enrolment_years("secteur"), PREDICTION_YEAR)
+    return next_year.closure_risk(data.school_years(up_to="ips_indice"), data.enrolment_years(up_to="secteur"), year)
 
 
 def ips_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the social index of the schools that lack one."""
+    """Estimate the social index of the schools that lack one, so that they need not drop out of an analysis.
+
+    Some schools with a known index are held out of training and estimated too, which shows the error to expect.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    return imputation.impute_index(data.school_years("ips_indice"), data.enrolment_years())
+    return imputation.impute_index(data.school_years(up_to="ips_indice"), data.enrolment_years())
+
 
+def school_profile_clusters(spark: SparkSession, data_dir: str, *, count: int = 6) -> DataFrame:
+    """Group écoles into profiles by social index, size and class size, to compare each with its peers.
 
-def school_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group écoles into six profiles by social index, size and class size."""
+    Each école is placed by its latest year. Profile numbers carry no order.
+    """
     data = SchoolData.from_folder(spark, data_dir)
-    pairs = pair(data.school_years("ips_indice"), data.enrolment_years("nombre_classes"))
-    return profiles.school_profiles(with_class_size(pairs))
+    pairs = pair(data.school_years(up_to="ips_indice"), data.enrolment_years(up_to="nombre_classes"))
+    return profiles.school_profiles(with_class_size(pairs), count)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartable.functions.labels import has_priority, indicator, is_private
-from cartable.functions.rows import in_year
+from cartable.functions.rows import year_after, year_before
 from cartable.models.fitting import clip, fit_linear, fit_logistic
-from cartable.plans.records import GRADES, SCHOOL, pair, with_class_size
+from cartable.plans.records import GRADES, SCHOOL, SCHOOL_YEAR, pair, with_class_size
 from cartable.plans.standardise import COLLEGE, ECOLE
 from cartable.sources.datasets import EFFECTIFS_COLLEGE, EFFECTIFS_ECOLE, Dataset
 from cartable.sources.scratch import materialise
@@ -23,71 +23,75 @@ NATIONAL_INDEX = 100
 
 def pupil_forecast(schools: DataFrame, enrolled: DataFrame, year: int) -> DataFrame:
     """The pupils of each school in `year`, and those predicted and reported for the year after."""
-    history = _history(schools, enrolled, year)
     pupils = F.col("pupils")
 
-    def change_to(other: str) -> Column:
-        return clip(F.col(other) - pupils, -pupils / 2, pupils / 2)
+    def change_to(other: Column) -> Column:
+        return clip(other - pupils, -pupils / 2, pupils / 2)
 
     signals = {
-        "pupils": pupils,
+        "size": pupils,
         "turnover": F.col("turnover"),
-        "back_to_last_year": change_to("last_pupils"),
-        "back_to_usual": change_to("usual_pupils"),
+        "back_to_last_year": change_to(year_before(pupils, SCHOOL)),
+        "back_to_usual": change_to(_mean_so_far(pupils)),
         "social_pull": pupils * F.col("social_position"),
     }
-    features = {
-        f"{level}_{name}": F.when(F.col("niveau") == level, signal)
-        for level in (ECOLE, COLLEGE)
-        for name, signal in signals.items()
-    }
+    history = materialise(
+        _records(schools, enrolled, year + 1).select(
+            *SCHOOL_YEAR,
+            "nombre_eleves",
+            "pupils",
+            *(signal.alias(name) for name, signal in signals.items()),
+            change_to(year_after(pupils, SCHOOL)).alias("change"),
+            year_after("nombre_eleves", SCHOOL).alias("reported_next"),
+        )
+    )
+    features = [F.when(F.col("niveau") == level, F.col(name)) for level in (ECOLE, COLLEGE) for name in signals]
     # The variance of a head count grows with its size, hence the weight.
-    change = fit_linear(history, features, change_to("next_pupils"), weight=1 / pupils)
-    return _beside_outcome(history, enrolled, year, "nombre_eleves").select(
+    change = fit_linear(history.where(F.col("annee") < year), features, F.col("change"), weight=1 / pupils)
+    return history.where(F.col("annee") == year).select(
         "niveau",
         "uai",
         F.col("nombre_eleves").alias(f"pupils_{year}"),
-        F.col("outcome").alias(f"pupils_{year + 1}"),
+        F.col("reported_next").alias(f"pupils_{year + 1}"),
         F.greatest(pupils + change, F.lit(0.0)).alias(f"predicted_{year + 1}"),
     )
 
 
 def closure_risk(schools: DataFrame, enrolled: DataFrame, year: int) -> DataFrame:
     """The probability that each école has fewer classes in the year after `year`, and whether it did."""
-    enrolled = with_class_size(enrolled)
-    history = _history(schools, enrolled, year)
-    classes = F.col("nombre_classes")
-    expected_pupils = F.col("pupils") + F.coalesce("turnover", F.lit(0))
-    features = {
+    pupils, classes = F.col("pupils"), F.col("nombre_classes")
+    expected_pupils = pupils + F.coalesce("turnover", F.lit(0))
+    usual_class_size = _mean_so_far(pupils / classes)
+    signals = {
         "single_class": indicator(classes == 1),
         "log_classes": F.log(classes),
         "expected_class_size": clip(expected_pupils / classes, 10, 35),
-        "usual_class_size": clip(F.col("usual_class_size"), 10, 35),
-        "spare_classes": clip(classes - F.col("pupils") / F.col("usual_class_size"), -3, 3),
-        "expected_spare_classes": clip(classes - expected_pupils / F.col("usual_class_size"), -3, 3),
-        "classes_just_opened": clip(classes - F.col("last_classes"), -2, 2),
+        "usual_class_size": clip(usual_class_size, 10, 35),
+        "spare_classes": clip(classes - pupils / usual_class_size, -3, 3),
+        "expected_spare_classes": clip(classes - expected_pupils / usual_class_size, -3, 3),
+        "classes_just_opened": clip(classes - year_before(classes, SCHOOL), -2, 2),
         "social_position": F.col("social_position"),
-        "private": F.col("private"),
-        "priority": F.col("priority"),
+        "private": indicator(is_private()),
+        "priority": indicator(has_priority()),
     }
-    risk = fit_logistic(history, features, F.col("next_classes") < classes)
-    return _beside_outcome(history, enrolled, year, "nombre_classes").select(
-        "uai", classes.alias(f"classes_{year}"), (F.col("outcome") < classes).alias("lost_class"), risk.alias("risk")
+    history = materialise(
+        _records(schools, with_class_size(enrolled), year + 1).select(
+            *SCHOOL_YEAR,
+            classes,
+            *(signal.alias(name) for name, signal in signals.items()),
+            (year_after(classes, SCHOOL) < classes).alias("lost_class"),
+        )
+    )
+    risk = fit_logistic(history.where(F.col("annee") < year), [F.col(name) for name in signals], F.col("lost_class"))
+    return history.where(F.col("annee") == year).select(
+        "uai", classes.alias(f"classes_{year}"), "lost_class", risk.alias("risk")
     )
 
 
-def _history(schools: DataFrame, enrolled: DataFrame, year: int) -> DataFrame:
-    """Per school and year up to `year`: what was known then, and how the next year turned out if it is known."""
-    known = F.col("annee") <= year
-    in_grades = F.when(F.col("niveau") == ECOLE, _grade_total(EFFECTIFS_ECOLE)).otherwise(
-        _grade_total(EFFECTIFS_COLLEGE)
-    )
-    # Reported totals are at times off tenfold, so the grades are believed first.
-    records = (
-        pair(enrolled.where(known), schools.where(known), "left")
-        .withColumn("in_grades", F.nullif(in_grades, F.lit(0)))
-        .withColumn("pupils", F.coalesce("in_grades", "nombre_eleves"))
-    )
+def _records(schools: DataFrame, enrolled: DataFrame, last_year: int) -> DataFrame:
+    """Enrolment records with `pupils`, `social_position`, and `turnover`: the likely intake less the leavers."""
+    wanted = F.col("annee") <= last_year
+    in_grades = F.coalesce(_grade_total(EFFECTIFS_ECOLE), _grade_total(EFFECTIFS_COLLEGE))
     year_groups = sum(
         indicator(F.col(f"eleves_{grade}") > 0) * (NURSERY_YEARS if grade == "maternelle" else 1)
         for grade in GRADES
@@ -95,33 +99,21 @@ def _history(schools: DataFrame, enrolled: DataFrame, year: int) -> DataFrame:
     )
     intake = F.try_divide(F.col("in_grades") - F.col("eleves_ulis"), year_groups)
     leavers = F.nullif(F.coalesce("eleves_cm2", "eleves_3e"), F.lit(0))
-    so_far = Window.partitionBy(*SCHOOL).orderBy(F.col("annee").cast("long"))
-    return materialise(
-        records.select(
-            *SCHOOL,
-            "annee",
-            "nombre_eleves",
-            "nombre_classes",
-            "pupils",
-            (intake - leavers).alias("turnover"),
-            clip(F.col("ips_indice") / NATIONAL_INDEX - 1, -1, 1).alias("social_position"),
-            indicator(is_private()).alias("private"),
-            indicator(has_priority()).alias("priority"),
-            F.avg("pupils").over(so_far).alias("usual_pupils"),
-            F.avg(F.try_divide("pupils", "nombre_classes")).over(so_far).alias("usual_class_size"),
-            in_year(-1, "pupils", SCHOOL).alias("last_pupils"),
-            in_year(1, "pupils", SCHOOL).alias("next_pupils"),
-            in_year(-1, "nombre_classes", SCHOOL).alias("last_classes"),
-            in_year(1, "nombre_classes", SCHOOL).alias("next_classes"),
-        )
-    )
+    derived = {
+        # Reported totals are at times off tenfold, so the grades are believed first.
+        "pupils": F.coalesce("in_grades", "nombre_eleves"),
+        "turnover": intake - leavers,
+        "social_position": clip(F.col("ips_indice") / NATIONAL_INDEX - 1, -1, 1),
+    }
+    records = pair(enrolled.where(wanted), schools.where(wanted), "left")
+    return records.withColumn("in_grades", F.nullif(in_grades, F.lit(0))).withColumns(derived)
 
 
 def _grade_total(dataset: Dataset) -> Column:
-    """The sum of a level's grades; null if one of them is missing or negative."""
+    """The sum of a level's grades; null if one of them is missing or negative, as on the other level's records."""
     return F.when(F.least(*dataset.grades) >= 0, sum(F.col(name).cast("double") for name in dataset.grades))
 
 
-def _beside_outcome(history: DataFrame, enrolled: DataFrame, year: int, measure: str) -> DataFrame:
-    outcomes = enrolled.where(F.col("annee") == year + 1).select(*SCHOOL, F.col(measure).alias("outcome"))
-    return history.where(F.col("annee") == year).join(outcomes, list(SCHOOL), "left")
+def _mean_so_far(value: Column) -> Column:
+    years = Window.partitionBy(*SCHOOL).orderBy("annee")
+    return F.avg(value).over(years.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartable.functions.aggregates import varies
 from cartable.operators.cleaning import one_per_key
 from cartable.sources.scratch import materialise
 
@@ -18,8 +19,8 @@ def school_profiles(pairs: DataFrame, profiles: int = 6, seed: int = 1) -> DataF
     """
     latest = materialise(one_per_key(pairs, ["uai"], ["annee", "ips_indice", "nombre_eleves", "class_size"]))
     axes = (F.col("ips_indice"), F.log("nombre_eleves"), F.log("class_size"))
-    scales = latest.agg(*(F.struct(F.min(axis) < F.max(axis), F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    coordinates = [(axis - mean) / spread for axis, (varies, mean, spread) in zip(axes, scales) if varies]
+    scales = latest.agg(*(F.struct(varies(axis), F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    coordinates = [(axis - mean) / spread for axis, (is_used, mean, spread) in zip(axes, scales) if is_used]
     if not coordinates:
         return latest.withColumn("profile", F.lit(0))
     points = latest.withColumn("features", array_to_vector(F.array(*coordinates)))

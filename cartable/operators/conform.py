@@ -12,9 +12,14 @@ from pyspark.sql.types import StructType
 from cartable.functions.rows import one_row_each
 
 
+def quoted(name: str) -> str:
+    """The name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def prefix_columns(rows: DataFrame, prefix: str) -> DataFrame:

@@ -13,8 +13,8 @@ from cartable.operators.conform import column
 
 COPIES = "copies"
 
-# A row with up to this many copies is written out by the task that holds it.
-COPIES_IN_PLACE = 1024
+# A row with up to this many copies is written out by the task that holds it, so no task grows by more than this.
+COPIES_IN_PLACE = 64
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -15,23 +17,24 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# Drawn afresh by every process, so that no document can imitate it.
+SEAL = uuid.uuid4().hex
+
 
 def with_document(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
     """Add `document`: the text read under `schema`, or null unless it is exactly one well-formed value.
 
-    `from_json` stops after the first value, so it accepts `{"a": 1} oops`. The text is therefore placed
-    in an envelope between two seals made from its own hash. Only when the parser reaches the second seal,
-    with a single value before it, has all of the text been read.
+    `from_json` stops after the first value, so it accepts `{"a": 1} oops`. The text is therefore parsed inside
+    the envelope `{"sealed": {SEAL: [text], SEAL: []}}`. Only when the parser reaches the second seal, with a
+    single value before it, has all of the text been read.
     """
-    seal = F.xxhash64("_text").cast("string")
-    envelope = F.concat(F.lit('{"sealed":{"'), seal, F.lit('":['), "_text", F.lit('],"'), seal, F.lit('":[]}}'))
+    envelope = F.concat(F.lit(f'{{"sealed":{{"{SEAL}":['), text, F.lit(f'],"{SEAL}":[]}}}}'))
     envelope_schema = StructType().add("sealed", MapType(StringType(), ArrayType(schema))).add("corrupt", "string")
-    parsed = F.from_json(envelope, envelope_schema, STRICT_JSON)
-    opened = rows.withColumn("_text", text).withColumn("_envelope", once(parsed))
+    opened = rows.withColumn("_envelope", once(F.from_json(envelope, envelope_schema, STRICT_JSON)))
     values = F.get(F.map_values("_envelope.sealed"), 0)
-    sealed = F.map_keys("_envelope.sealed") == F.array(seal, seal)
+    sealed = F.map_keys("_envelope.sealed") == F.lit([SEAL, SEAL])
     intact = F.isnull("_envelope.corrupt") & sealed & (F.size(values) == 1)
-    return opened.withColumn("document", once(F.when(intact, F.get(values, 0)))).drop("_text", "_envelope")
+    return opened.withColumn("document", once(F.when(intact, F.get(values, 0)))).drop("_envelope")
 
 
 def top_level_fields(rows: DataFrame, text: Column) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.functions.numbers import sum_if
+from cartable.functions.aggregates import sum_if, varies
 
 # A direction that holds less than this share of the variance is numerical noise.
 RANK_TOLERANCE = 1e-10
@@ -29,11 +29,12 @@ def fit_line(rows: DataFrame, target: str, features: Sequence[str]) -> LinearFit
     """Ordinary least squares with an intercept, in one pass. `r_squared` is None for a constant target."""
     names = [*features, target]
     upper = np.triu_indices(len(names))
+    covariances = (F.var_pop(names[i]) if i == j else F.covar_pop(names[i], names[j]) for i, j in zip(*upper))
     moments = rows.agg(
         F.count("*").alias("rows"),
-        F.array(*map(F.avg, names)).alias("means"),
-        F.array(*(F.min(name) < F.max(name) for name in names)).alias("varies"),
-        F.array(*(F.covar_pop(names[i], names[j]) for i, j in zip(*upper))).alias("covariances"),
+        F.array(*map(F.sum, names)).alias("sums"),
+        F.array(*map(varies, names)).alias("varies"),
+        F.array(*covariances).alias("covariances"),
     ).first()
     if not all(moments.varies[:-1]):
         return LinearFit(moments.rows)
@@ -50,7 +51,7 @@ def fit_line(rows: DataFrame, target: str, features: Sequence[str]) -> LinearFit
     slopes = np.linalg.solve(correlation, with_target / scale) / scale
     return LinearFit(
         moments.rows,
-        intercept=float(moments.means[-1] - slopes @ moments.means[:-1]),
+        intercept=float(moments.sums[-1] - slopes @ moments.sums[:-1]) / moments.rows,
         slopes=dict(zip(features, slopes.tolist())),
         r_squared=float(slopes @ with_target / covariance[-1, -1]) if target_varies else None,
     )
@@ -70,7 +71,7 @@ def two_way_slope(rows: DataFrame, x: str, y: str, group: str, period: str, peri
         F.count("*").alias("size"),
         F.avg(x).alias("mean_x"),
         F.avg(y).alias("mean_y"),
-        F.when(F.min(x) < F.max(x), F.var_pop(x)).otherwise(0.0).alias("variance"),
+        F.when(varies(x), F.var_pop(x)).otherwise(0.0).alias("variance"),
         F.covar_pop(x, y).alias("covariance"),
         F.array(*map(F.count_if, in_period)).alias("counts"),
         F.array(*(sum_if(condition, x) for condition in in_period)).alias("sums_x"),

@@ -1 +1 @@
-"""The lakehouse itself: how bronze, silver and gold are built and kept up to date."""
+"""The lakehouse itself: how bronze, silver and gold follow from the yearly sources."""

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cartable.operators.cleaning import require_complete
 from cartable.plans import records, silver
 from cartable.plans.standardise import standardise, unite_enrolment, unite_index
+from cartable.sources.datasets import IPS_FEED_SCHEMA
 from cartable.sources.folders import Folder
-from cartable.sources.lakehouse import Lakehouse
+from cartable.sources.lakehouse import Lakehouse, session_format
 
 
 @dataclass(frozen=True)
@@ -23,12 +25,13 @@ class SchoolData:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> SchoolData:
-        """Parquet tables named `<table>.parquet`, or `bronze_<table>` as in the folder of a lakehouse."""
+        """The `bronze_<table>` folders of a lakehouse in the session's table format, or else `<table>.parquet`."""
         folder = Folder(spark, data_dir)
 
         def read(name: str) -> DataFrame:
-            entry = f"bronze_{name}" if folder.holds(f"bronze_{name}") else f"{name}.parquet"
-            return spark.read.parquet(f"{data_dir}/{entry}")
+            if folder.holds(f"bronze_{name}"):
+                return spark.read.load(f"{data_dir}/bronze_{name}", session_format(spark))
+            return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
         return cls(read)
 
@@ -62,6 +65,11 @@ class SchoolData:
         """Silver as counted rows, with `niveau`."""
         return silver.counted_silver(self.index, silver.match_counts(self.enrolment))
 
+    @cached_property
+    def messages(self) -> DataFrame:
+        """The stored messages of the index feed, without the columns that bronze partitions them by."""
+        return self.table("ips_feed").select(StructType.fromDDL(IPS_FEED_SCHEMA).names)
+
     def school_years(self, up_to: str = records.INDEX_RANKING[-1]) -> DataFrame:
         """One index record per school and year."""
         return records.school_years(self.index, up_to)

@@ -5,14 +5,14 @@ The marts accept silver either as plain rows or as counted rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartable.functions.aggregates import weighted_mean, weighted_sum
 from cartable.functions.labels import social_band
-from cartable.functions.numbers import weighted_mean, weighted_sum
 from cartable.operators.conform import unite_tagged
 from cartable.operators.copies import COPIES, as_counted
 from cartable.operators.profiling import profile_rows
@@ -27,7 +27,11 @@ DIM_GEO = Dimension("geo", ("code_insee", "nom_commune", "code_departement"))
 DIM_DATE = Dimension("date", ("rentree_scolaire",))
 DIMENSIONS = (DIM_ECOLE, DIM_IPS, DIM_GEO, DIM_DATE)
 
+INDEX_MART_TABLE = "gold_ips_by_academie"
+PUPIL_MART_TABLE = "gold_effectifs_by_region"
 ENRICHED_TABLE = "gold_enriched_schools"
+FACT_TABLE = "gold_fait_effectifs"
+
 FACT_COLUMNS = ("effectifs", "academie", "departement", "nom_etablissement", "ips_indice", "categorie_ips")
 FLAT_VIEW_COLUMNS = (
     "rentree_scolaire",
@@ -87,30 +91,33 @@ def dimension_table(dimension: Dimension) -> str:
     return f"gold_dim_{dimension.name}"
 
 
+DIMENSION_TABLES = tuple(map(dimension_table, DIMENSIONS))
+
 # Each gold table, and how it follows from the rows of silver.
 GOLD_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "gold_ips_by_academie": ips_by_academie,
-    "gold_effectifs_by_region": effectifs_by_region,
+    INDEX_MART_TABLE: ips_by_academie,
+    PUPIL_MART_TABLE: effectifs_by_region,
     ENRICHED_TABLE: enrich,
     **{dimension_table(dimension): partial(dimension_rows, dimension) for dimension in DIMENSIONS},
-    "gold_fait_effectifs": fact_rows,
+    FACT_TABLE: fact_rows,
 }
 
 
+def publish_tables(lakehouse: Lakehouse, silver: DataFrame, tables: Collection[str]) -> None:
+    """Overwrite some of the gold tables, side by side."""
+    for_each_concurrently(lakehouse.spark, tables, lambda table: lakehouse.overwrite(table, GOLD_TABLES[table](silver)))
+
+
 def publish_gold(lakehouse: Lakehouse) -> None:
     """Overwrite the eight gold tables from stored silver, and check that they fit together."""
-    silver = lakehouse.read(SILVER_TABLE)
-    for_each_concurrently(
-        lakehouse.spark, GOLD_TABLES, lambda table: lakehouse.overwrite(table, GOLD_TABLES[table](silver))
-    )
+    publish_tables(lakehouse, lakehouse.read(SILVER_TABLE), GOLD_TABLES)
     check_star(lakehouse)
 
 
 def check_star(lakehouse: Lakehouse) -> None:
     """Raise if joining the stored dimensions would lose or multiply rows of the banded table."""
     enriched = lakehouse.read(ENRICHED_TABLE)
-    dimensions = (lakehouse.read(dimension_table(dimension)) for dimension in DIMENSIONS)
-    joined, stored = star_join(enriched, dimensions).count(), enriched.count()
+    joined, stored = star_join(enriched, map(lakehouse.read, DIMENSION_TABLES)).count(), enriched.count()
     if joined != stored:
         raise IntegrityError(f"the star join returns {joined} rows for {stored} rows of {ENRICHED_TABLE}")
 

@@ -1,4 +1,4 @@
-"""Jobs that build lakehouse tables from the raw tables in `data_dir`.
+"""Jobs that build silver and gold from the raw tables in `data_dir`.
 
 Tables go to the database that the session names (see `Lakehouse.of_session`), and are returned as stored.
 """
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from cartable.operators.conform import unite_tagged
 from cartable.operators.copies import expand_copies
 from cartable.operators.profiling import preview
-from cartable.operators.star import star_join
-from cartable.plans import delivery, feed, gold, keyed_star, records, reissue, silver
+from cartable.operators.star import Dimension, star_join
+from cartable.plans import gold, keyed_star, records, silver
 from cartable.plans.data import SchoolData
 from cartable.plans.standardise import standardise_spelling
+from cartable.plans.views import LABELS, publish_views
 from cartable.sources.datasets import DATASETS
-from cartable.sources.keyed_table import buckets_for
 from cartable.sources.lakehouse import Lakehouse
 from cartable.sources.layout import ClusteredTable
 from cartable.sources.scratch import materialise
@@ -24,174 +24,185 @@ from cartable.sources.scratch import materialise
 BY_ACADEMIE = ClusteredTable("gold_enriched_by_academie", split_by="academie", order_by=("departement", "uai"))
 
 
-def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first five rows of each raw table, always the same ones, to check a load."""
-    data = SchoolData.from_folder(spark, data_dir)
-    return unite_tagged({dataset.name: preview(data.table(dataset.name)) for dataset in DATASETS}, "table_name")
-
-
-def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the header of every delivered file before anything is loaded."""
-    return delivery.check_headers(SchoolData.from_folder(spark, data_dir).table("delivery_lines"))
-
-
-def csv_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sound lines of a delivery into one bronze table, whatever each file's column order."""
-    lines = SchoolData.from_folder(spark, data_dir).table("delivery_lines")
-    return Lakehouse.of_session(spark).publish("bronze_ips_delivery", delivery.loadable_rows(lines))
-
-
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside every delivered line that cannot be loaded, with the reason."""
-    lines = SchoolData.from_folder(spark, data_dir).table("delivery_lines")
-    return Lakehouse.of_session(spark).publish("quarantine_delivery_lines", delivery.refused_lines(lines))
-
-
-def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of each column of each delivered file, from all of its rows."""
-    lines = SchoolData.from_folder(spark, data_dir).table("delivery_lines")
-    return delivery.infer_types(delivery.loadable_rows(lines))
-
-
-def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feed's JSON records under a declared schema, and its corrupt payloads in quarantine."""
-    messages = SchoolData.from_folder(spark, data_dir).table("ips_feed")
-    return feed.ingest_messages(Lakehouse.of_session(spark), messages)
-
+def bronze_preview(spark: SparkSession, data_dir: str, *, rows: int = 5) -> DataFrame:
+    """Show the first rows of each raw table, to check a load by eye.
 
-def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and value types that the feed really sends, and when each was seen."""
-    return feed.field_drift(SchoolData.from_folder(spark, data_dir).table("ips_feed"))
+    Rows are ordered by all their columns, so the same data always gives the same preview, however it is stored.
+    """
+    data = SchoolData.from_folder(spark, data_dir)
+    return unite_tagged({dataset.name: preview(data.table(dataset.name), rows) for dataset in DATASETS}, "table_name")
 
 
 def standardise_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring both index sources to one typed schema, losing no row."""
+    """Bring both index sources to one typed schema, losing no row.
+
+    `niveau` tells écoles from collèges. The pupil count and the index become numbers, or null where the source has
+    something like `NS` or `<5`. All other text stays as it is, so codes keep their leading zeros.
+    """
     return SchoolData.from_folder(spark, data_dir).index
 
 
 def standardise_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell the codes, names, sector and year of every index row in one way."""
+    """Spell the codes, names, sector and year of every index row in one way.
+
+    Other jobs compare text exactly. After this one, variants in case, spacing, Unicode form and lost leading zeros
+    compare equal, and empty text is null.
+    """
     return standardise_spelling(SchoolData.from_folder(spark, data_dir).index)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the cleaned school table: match index to enrolment, drop incomplete rows, unite both levels."""
-    rows = silver.silver_rows(SchoolData.from_folder(spark, data_dir).silver)
-    return Lakehouse.of_session(spark).publish(silver.SILVER_TABLE, rows)
+    """Publish `final_silver`: the complete index rows of both levels, matched to enrolment by name.
+
+    A row appears once per enrolment row that it matches, and once if it matches none. `fanout_inflation` measures
+    what those repeats do to totals; `dedup_school_years` is the base for figures without them.
+    """
+    return _publish_silver(Lakehouse.of_session(spark), data_dir)
 
 
 def silver_critical_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a lenient silver table, which drops only rows that lack a critical value and has no repeats."""
+    """Publish a lenient silver table, for analyses that can live with a missing name or place.
+
+    Only rows without a year, identifier, pupil count or index are dropped. Each different row is kept once, with
+    its number of `copies`.
+    """
     rows = silver.lenient_silver(SchoolData.from_folder(spark, data_dir).index)
     return Lakehouse.of_session(spark).publish("silver_critical_columns", rows)
 
 
 def dedup_school_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one index record per school and year, by a repeatable rule."""
+    """Keep one index record per school and year, so that no school counts twice.
+
+    Of the complete rows with pupils, the one with the most pupils wins, then the one with the highest index. The
+    other columns break remaining ties, so the choice never depends on the order of rows.
+    """
     return SchoolData.from_folder(spark, data_dir).school_years()
 
 
 def dedup_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one enrolment record per school and year, by a repeatable rule."""
-    return SchoolData.from_folder(spark, data_dir).enrolment_years()
-
-
-def silver_replace_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver by level and year, then apply the delivery to it, replacing only the years it holds."""
-    data, lakehouse = SchoolData.from_folder(spark, data_dir), Lakehouse.of_session(spark)
-    counts = materialise(silver.match_counts(data.enrolment))
-    reissue.store_yearly_silver(lakehouse, silver.counted_silver(data.index, counts))
-    reissue.replace_years(lakehouse, silver.counted_silver(_delivered_index(data), counts))
-    return reissue.read_yearly_silver(lakehouse)
-
+    """Keep one enrolment record per school and year, with its classes and pupils per grade.
 
-def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the school records that the delivery would add, remove or revise."""
-    data = SchoolData.from_folder(spark, data_dir)
-    return reissue.delivery_changes(data.index, materialise(_delivered_index(data)))
-
-
-def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the school-year records, then merge the feed's corrections, additions and deletions into them."""
-    data = SchoolData.from_folder(spark, data_dir)
-    table = feed.record_table(Lakehouse.of_session(spark), "silver_school_years", buckets_for(data.raw_index.count()))
-    table.overwrite(feed.as_oldest_changes(data.school_years()))
-    feed.merge_backlog(table, data.table("ips_feed"))
-    return feed.current_records(table.read())
+    The row with the most pupils wins, then the one with the most classes. All values come from that one row.
+    """
+    return SchoolData.from_folder(spark, data_dir).enrolment_years()
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver, publish the eight gold tables from it, and report what each holds."""
+    """Store silver, publish the eight gold tables from it, and check that they fit together.
+
+    Returns the rows, different rows and pupils of each stored table.
+    """
     lakehouse = Lakehouse.of_session(spark)
-    lakehouse.overwrite(silver.SILVER_TABLE, silver.silver_rows(SchoolData.from_folder(spark, data_dir).silver))
+    _publish_silver(lakehouse, data_dir)
     gold.publish_gold(lakehouse)
     return gold.profile_tables(lakehouse, gold.GOLD_TABLES)
 
 
 def gold_ips_by_academie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mean, lowest and highest social index per académie."""
-    return _publish_gold(spark, "gold_ips_by_academie", SchoolData.from_folder(spark, data_dir).silver)
+    """Publish the mean, lowest and highest social index per académie.
+
+    Every silver row counts the same, over all years and both levels; `nombre_ecoles` is the number of those rows.
+    """
+    return _publish_gold(spark, gold.INDEX_MART_TABLE, SchoolData.from_folder(spark, data_dir).silver)
 
 
 def gold_effectifs_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the pupils and the number of different school names per académie."""
-    return _publish_gold(spark, "gold_effectifs_by_region", SchoolData.from_folder(spark, data_dir).silver)
+    """Publish the pupils and the number of different school names per académie.
+
+    Pupils are summed over all silver rows. Schools that share a name count once in `nombre_ecoles`.
+    """
+    return _publish_gold(spark, gold.PUPIL_MART_TABLE, SchoolData.from_folder(spark, data_dir).silver)
 
 
 def gold_enriched_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every silver row with its social band."""
+    """Publish every silver row with its social band.
+
+    `categorie_ips` is `Faible` below an index of 80, `Moyen` below 120, and `Élevé` from there on.
+    """
     rows = silver.silver_rows(SchoolData.from_folder(spark, data_dir).silver)
     return _publish_gold(spark, gold.ENRICHED_TABLE, rows)
 
 
 def gold_dim_ecole(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the school dimension: name, académie, département and sector."""
-    return _publish_gold(spark, "gold_dim_ecole", SchoolData.from_folder(spark, data_dir).complete_index)
+    """Publish the school dimension: each combination of name, académie, département and sector in silver."""
+    return _publish_dimension(spark, data_dir, gold.DIM_ECOLE)
 
 
 def gold_dim_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the index dimension: each index value with its band."""
-    return _publish_gold(spark, "gold_dim_ips", SchoolData.from_folder(spark, data_dir).complete_index)
+    """Publish the index dimension: each index value in silver, with its band."""
+    return _publish_dimension(spark, data_dir, gold.DIM_IPS)
 
 
 def gold_dim_geo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the geography dimension: commune code, commune name and département code."""
-    return _publish_gold(spark, "gold_dim_geo", SchoolData.from_folder(spark, data_dir).complete_index)
+    """Publish the geography dimension: each combination of commune code, commune and département code in silver."""
+    return _publish_dimension(spark, data_dir, gold.DIM_GEO)
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the date dimension: each school year as it is written."""
-    return _publish_gold(spark, "gold_dim_date", SchoolData.from_folder(spark, data_dir).complete_index)
+    """Publish the date dimension: each school year in silver, as it is written."""
+    return _publish_dimension(spark, data_dir, gold.DIM_DATE)
 
 
 def gold_fait_effectifs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the fact table of pupil counts."""
+    """Publish the fact table: the pupil count of every silver row, with its school, territory and index.
+
+    Nothing is summed. `star_keyed_fact` builds an aggregated fact that reaches all four dimensions.
+    """
     rows = silver.silver_rows(SchoolData.from_folder(spark, data_dir).silver)
-    return _publish_gold(spark, "gold_fait_effectifs", rows)
+    return _publish_gold(spark, gold.FACT_TABLE, rows)
 
 
 def gold_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the banded rows to all four dimensions, giving the flat view that reports read."""
-    data = SchoolData.from_folder(spark, data_dir)
-    dimensions = (gold.dimension_rows(dimension, data.complete_index) for dimension in gold.DIMENSIONS)
-    return expand_copies(star_join(gold.enrich(data.silver), dimensions)).select(*gold.FLAT_VIEW_COLUMNS)
+    """Publish the four dimensions and join the banded rows to them, giving the flat view that reports read.
+
+    Silver is computed once for all five uses, and its repeats are written out only after the joins.
+    """
+    lakehouse = Lakehouse.of_session(spark)
+    counted = materialise(SchoolData.from_folder(spark, data_dir).silver)
+    gold.publish_tables(lakehouse, counted, gold.DIMENSION_TABLES)
+    joined = star_join(gold.enrich(counted), map(lakehouse.read, gold.DIMENSION_TABLES))
+    return expand_copies(joined).select(*gold.FLAT_VIEW_COLUMNS)
+
+
+def gold_labelled_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver and gold with views under French labels, such as `Rentrée scolaire` and `Total élèves`.
+
+    The views go to the database `<database>_reports`. Returns the flat view as a dashboard would join it from them.
+    """
+    lakehouse = Lakehouse.of_session(spark)
+    _publish_silver(lakehouse, data_dir)
+    gold.publish_gold(lakehouse)
+    views = publish_views(lakehouse, [silver.SILVER_TABLE, *gold.GOLD_TABLES], f"{lakehouse.database}_reports")
+    joined = star_join(views[gold.ENRICHED_TABLE], (views[table] for table in gold.DIMENSION_TABLES))
+    return joined.select(*(LABELS[name] for name in gold.FLAT_VIEW_COLUMNS))
 
 
 def star_keyed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish an aggregated fact with integer keys, and read it back through its four dimensions."""
+    """Publish an aggregated fact that links to all four dimensions by integer keys.
+
+    The stored fact holds only keys and measures. Returns it with the attributes that its keys lead to.
+    """
     lakehouse = Lakehouse.of_session(spark)
     keyed_star.publish_keyed_star(lakehouse, gold.enrich(SchoolData.from_folder(spark, data_dir).silver))
     return keyed_star.read_keyed_star(lakehouse)
 
 
 def dim_school_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a school dimension with one version per period of unchanged name, sector and commune."""
+    """Publish a school dimension with history, so that old figures keep the attributes of their time.
+
+    A new version starts whenever the name, sector or commune changes. It holds from `valid_from` up to, but not
+    including, `valid_to`, which is null for the current one.
+    """
     history = records.school_history(SchoolData.from_folder(spark, data_dir).school_years())
     return Lakehouse.of_session(spark).publish("gold_dim_school_history", history)
 
 
 def gold_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the banded table split by académie, and report how each département lies in its files."""
+    """Store the banded table so that a report on one académie or département reads little data.
+
+    Each académie gets files of its own, ordered by département and identifier. Returns how each département lies
+    in those files.
+    """
     lakehouse = Lakehouse.of_session(spark)
     BY_ACADEMIE.overwrite(lakehouse, gold.enrich(silver.silver_rows(SchoolData.from_folder(spark, data_dir).silver)))
     stored = lakehouse.read(BY_ACADEMIE.name).withColumn("file", F.input_file_name())
@@ -204,9 +215,15 @@ def gold_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _delivered_index(data: SchoolData) -> DataFrame:
-    return delivery.delivered_index(delivery.loadable_rows(data.table("delivery_lines")))
+def _publish_silver(lakehouse: Lakehouse, data_dir: str) -> DataFrame:
+    rows = silver.silver_rows(SchoolData.from_folder(lakehouse.spark, data_dir).silver)
+    return lakehouse.publish(silver.SILVER_TABLE, rows)
+
+
+def _publish_gold(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    return Lakehouse.of_session(spark).publish(table, gold.GOLD_TABLES[table](rows))
 
 
-def _publish_gold(spark: SparkSession, table: str, silver_rows: DataFrame) -> DataFrame:
-    return Lakehouse.of_session(spark).publish(table, gold.GOLD_TABLES[table](silver_rows))
+def _publish_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    """The match with enrolment only repeats rows, which a dimension ignores, so enrolment is not read."""
+    return _publish_gold(spark, gold.dimension_table(dimension), SchoolData.from_folder(spark, data_dir).complete_index)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.functions.numbers import weighted_sum
+from cartable.functions.aggregates import weighted_sum
 from cartable.operators.copies import COPIES, as_counted
 from cartable.operators.star import Dimension, check_keys, star_join
 from cartable.plans.gold import DIMENSIONS

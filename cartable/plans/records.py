@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartable.functions.labels import social_band
-from cartable.functions.numbers import leading_year
+from cartable.functions.numbers import leading_year, parse_decimal
 from cartable.functions.rows import all_present
 from cartable.operators.cleaning import one_per_key
-from cartable.plans.standardise import ECOLE, RECORD_COLUMNS
+from cartable.operators.conform import project_as
+from cartable.plans.standardise import COLLEGE_SOURCE_NAMES, ECOLE, RECORD_COLUMNS, standardise
+from cartable.sources.datasets import EFFECTIFS_COLLEGE, EFFECTIFS_ECOLE
 
 # The identifier comes first because sorts compare the leading key fastest.
 SCHOOL = ("uai", "niveau")
@@ -69,6 +71,13 @@ def school_years(index: DataFrame, up_to: str = INDEX_RANKING[-1]) -> DataFrame:
     return kept.select(*KEY_AS_SHOWN, *ranking, social_band().alias("categorie_ips"))
 
 
+def college_years_with_spread(raw_colleges: DataFrame) -> DataFrame:
+    """The collège records of `school_years` that report `ips_spread`, the standard deviation among their pupils."""
+    typed = standardise(project_as(raw_colleges, COLLEGE_SOURCE_NAMES | {"ips_spread": "ecart_type_ips"}))
+    usable = with_year(typed).where(is_usable_record()).withColumn("ips_spread", parse_decimal(F.col("ips_spread")))
+    return one_per_key(usable, ["uai", "annee"], [*INDEX_RANKING, "ips_spread"]).where(F.col("ips_spread") >= 0)
+
+
 def enrolment_years(enrolment: DataFrame, up_to: str = ENROLMENT_RANKING[-1]) -> DataFrame:
     """One enrolment record per school and year that has pupils. Columns after `up_to` are not even read."""
     ranking = _ranking_up_to(ENROLMENT_RANKING, up_to)
@@ -76,6 +85,11 @@ def enrolment_years(enrolment: DataFrame, up_to: str = ENROLMENT_RANKING[-1]) ->
     return one_per_key(usable, SCHOOL_YEAR, ranking).select(*KEY_AS_SHOWN, *ranking)
 
 
+def reports_grade(name: str) -> Column:
+    """Whether the source of a record's level has this `eleves_` column at all."""
+    return F.when(F.col("niveau") == ECOLE, name in EFFECTIFS_ECOLE.grades).otherwise(name in EFFECTIFS_COLLEGE.grades)
+
+
 def pair(schools: DataFrame, enrolled: DataFrame, how: str = "inner") -> DataFrame:
     """Join two record tables one to one. A column that both have is taken from the first."""
     shared = [name for name in schools.columns if name not in SCHOOL_YEAR]

@@ -45,8 +45,8 @@ def refresh(
     newest_input = 1
     for layer, tables in LAYERS.items():
         if layer in layers:
-            finished = journal.finished_tables()
-            pending = [table for table in tables if finished.get(table, 0) < newest_input or not lakehouse.exists(table)]
+            current = {table for table, written_in in journal.finished_tables().items() if written_in >= newest_input}
+            pending = [table for table in tables if table not in current or not lakehouse.exists(table)]
             _write(lakehouse, _layer_rows(lakehouse, sources, layer, pending), journal, run)
             if layer == "gold":
                 check_star(lakehouse)
@@ -64,7 +64,8 @@ def _layer_rows(lakehouse: Lakehouse, sources: Sources, layer: str, tables: list
     if not tables:
         return {}
     if layer == "bronze":
-        return read_sources(lakehouse, {d: files for d, files in sources.items() if d.bronze_table in tables})
+        wanted = {dataset: files for dataset, files in sources.items() if dataset.bronze_table in tables}
+        return read_sources(lakehouse, wanted)
     if layer == "silver":
         return {SILVER_TABLE: silver_rows(SchoolData.from_bronze(lakehouse).silver)}
     silver = lakehouse.read(SILVER_TABLE)

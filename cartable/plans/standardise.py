@@ -17,6 +17,7 @@ ECOLE, COLLEGE = "ecole", "college"
 # The eleven columns of an index record, each with the name it has in the école source.
 _STANDARD_NAMES = {"code_du_departement": "code_departement", "ips": "ips_indice"}
 SOURCE_NAMES = {_STANDARD_NAMES.get(name, name): name for name in IPS_ECOLE.columns}
+COLLEGE_SOURCE_NAMES = SOURCE_NAMES | {"nom_etablissement": MISSPELLED_NAME.name}
 RECORD_COLUMNS = tuple(SOURCE_NAMES)
 
 PARSERS = {"effectifs": parse_integer, "ips_indice": parse_decimal}
@@ -26,8 +27,7 @@ CODE_WIDTHS = {"code_departement": 3, "code_insee": 9}
 
 def unite_index(ecoles: DataFrame, colleges: DataFrame) -> DataFrame:
     """Both index sources under the standard names, tagged with `niveau`, and still as text."""
-    college_names = SOURCE_NAMES | {"nom_etablissement": MISSPELLED_NAME.name}
-    levels = {ECOLE: project_as(ecoles, SOURCE_NAMES), COLLEGE: project_as(colleges, college_names)}
+    levels = {ECOLE: project_as(ecoles, SOURCE_NAMES), COLLEGE: project_as(colleges, COLLEGE_SOURCE_NAMES)}
     return unite_tagged(levels, "niveau")
 
 

@@ -1,4 +1,4 @@
-"""The declared schemas of the four yearly sources and the two message feeds."""
+"""The declared schemas of the four yearly sources, the two small lists and the two message feeds."""
 
 from __future__ import annotations
 
@@ -50,6 +50,10 @@ def _count(name: str, header: str) -> Field:
     return Field(name, header, IntegerType())
 
 
+def _text_list(name: str, *columns: str) -> Dataset:
+    return Dataset(name, tuple(Field(column, column) for column in columns))
+
+
 # The index sources stay text throughout: codes have leading zeros, and figures hold `NS` or `98,7`.
 IPS_ECOLE = Dataset(
     "ips_ecole",
@@ -132,8 +136,10 @@ EFFECTIFS_COLLEGE = Dataset(
 
 DATASETS = (IPS_ECOLE, IPS_COLLEGE, EFFECTIFS_ECOLE, EFFECTIFS_COLLEGE)
 
+# The official list of départements and the analysts' study areas. Their files have the column names as headers.
+DEPARTEMENTS = _text_list("departements", "code_departement", "departement", "academie", "region_academique")
+ZONE_LISTS = _text_list("zone_lists", "list_name", "list_rule", "zone_type", "zone_name")
+
 _ENVELOPE = "message_id bigint, emitted_at timestamp_ntz, received_at timestamp_ntz"
 IPS_FEED_SCHEMA = f"{_ENVELOPE}, topic string, op string, payload string"
-EFFECTIFS_FEED_SCHEMA = (
-    f"{_ENVELOPE}, uai string, rentree_scolaire int, nombre_classes int, nombre_eleves int"
-)
+EFFECTIFS_FEED_SCHEMA = f"{_ENVELOPE}, uai string, rentree_scolaire int, nombre_classes int, nombre_eleves int"

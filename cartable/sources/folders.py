@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,7 @@ class Folder:
     """A folder on any Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -30,3 +33,10 @@ class Folder:
     def mark(self, name: str) -> None:
         """Create an empty file; fail if it is already there."""
         self._files.create(self._new_path(self._path, name), False).close()
+
+    def new_temporary_child(self) -> Folder:
+        """Create a folder of a new, unique name inside this one. It alone is removed when the application ends."""
+        child = Folder(self._spark, f"{self.path}/step_{uuid.uuid4().hex}")
+        self._files.mkdirs(child._path)
+        self._files.deleteOnExit(child._path)
+        return child

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from cartable.functions.rows import all_of, any_of
 from cartable.operators.cleaning import one_per_key
 from cartable.sources.lakehouse import Lakehouse
+from cartable.sources.scratch import cached
 
-# About one full Parquet file of school records.
-ROWS_PER_BUCKET = 5_000_000
+# A table of up to this many rows is not worth splitting.
+ROWS_IN_ONE_BUCKET = 125_000
 
 
 def buckets_for(expected_rows: int) -> int:
-    """The number of buckets that keeps each one small enough to be rewritten by a single task."""
-    return max(1, math.ceil(expected_rows / ROWS_PER_BUCKET))
+    """A bucket count for a table of this size: about 90 for a billion rows, and 2,800 for a trillion.
+
+    One task rewrites each partition, and the catalog lists them all, so their size and number grow together.
+    """
+    return max(1, math.ceil(math.sqrt(expected_rows / ROWS_IN_ONE_BUCKET)))
 
 
 @dataclass(frozen=True)
@@ -52,26 +56,28 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table afresh from rows that have each key once."""
-        placed = self._with_bucket(rows).hint("rebalance", *self.partition_by)
-        self.lakehouse.overwrite(self.name, placed, self.partition_by)
+        self.lakehouse.overwrite(self.name, self._with_bucket(rows).repartition(*self.partition_by), self.partition_by)
 
     def merge(self, changes: DataFrame) -> Column:
-        """Merge the changes in, and return a condition that selects the rewritten partitions."""
-        changes = self._with_bucket(changes).persist()
-        try:
+        """Merge the changes in, and return a condition that selects the rewritten partitions.
+
+        The changes are first reduced to one per key, so a partition stays within its bucket's size however often
+        a key changes. One shuffle by partition then serves both to settle each key and to write the files.
+        """
+        stored = self.read() if self.lakehouse.exists(self.name) else None
+        with cached(self._with_bucket(changes)) as changes:
             touched = self._partitions_of(changes)
-            rivals = changes
-            if self.lakehouse.exists(self.name):
-                rivals = self.read().where(touched).unionByName(changes)
-            group = list(dict.fromkeys((*self.key, *self.partition_by)))
-            others = [name for name in changes.columns if name not in (*group, *self.precedence)]
-            merged = one_per_key(rivals, group, [*self.precedence, *others], self.keep)
-            self.lakehouse.replace_partitions(
-                self.name, merged.hint("rebalance", *self.partition_by), self.partition_by
-            )
-            return touched
-        finally:
-            changes.unpersist()
+            rivals = self._winners(changes)
+            if stored is not None:
+                rivals = stored.where(touched).unionByName(rivals)
+            merged = self._winners(rivals.repartition(*self.partition_by))
+            self.lakehouse.replace_partitions(self.name, merged, self.partition_by)
+        return touched
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        group = list(dict.fromkeys((*self.partition_by, *self.key)))
+        others = [name for name in rows.columns if name not in (*group, *self.precedence)]
+        return one_per_key(rows, group, [*self.precedence, *others], self.keep)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")

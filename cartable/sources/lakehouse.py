@@ -22,6 +22,11 @@ FILE_FORMATS = ("parquet", "orc")
 COMMIT_MARKS = ("_SUCCESS", "_spark_metadata")
 
 
+def session_format(spark: SparkSession) -> str:
+    """The table format that the session names; Parquet by default."""
+    return spark.conf.get(FORMAT_SETTING, "parquet")
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """Catalog tables of one database, each stored in the folder of its name under `location`."""
@@ -57,8 +62,7 @@ class Lakehouse:
         database = spark.conf.get(DATABASE_SETTING, None)
         if not database:
             return cls.scratch(spark)
-        location = spark.conf.get(LOCATION_SETTING, None)
-        return cls.open(spark, database, location, spark.conf.get(FORMAT_SETTING, "parquet"))
+        return cls.open(spark, database, spark.conf.get(LOCATION_SETTING, None), session_format(spark))
 
     def full_name(self, table: str) -> str:
         return f"{self.database}.{table}"

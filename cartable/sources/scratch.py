@@ -1,13 +1,17 @@
-"""Intermediate results, kept on shared storage so that they outlive any executor."""
+"""Keeping intermediate results, in ways that survive the loss of any executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartable.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,13 +31,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from the shared folder.
+    """Compute the rows once and read them back from the shared folder, where they stay until the application ends.
 
     This cuts the lineage like a checkpoint, and it also tells the planner the true size of the result.
     """
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    step = Folder(spark, shared_folder(spark)).new_temporary_child()
+    rows.write.parquet(step.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(step.path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while the block runs. The lineage stays, so lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @cache

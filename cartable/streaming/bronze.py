@@ -14,7 +14,9 @@ from cartable.streaming.message_log import MessageLog
 FEED_TABLE = "bronze_ips_feed"
 
 
-def land_files(lakehouse: Lakehouse, dataset: Dataset, files: DelimitedFiles, every: str | None = None) -> StreamingQuery:
+def land_files(
+    lakehouse: Lakehouse, dataset: Dataset, files: DelimitedFiles, every: str | None = None
+) -> StreamingQuery:
     """Append each file of a watched folder to the source's bronze table, once. A wrong header stops the job."""
     table = dataset.bronze_table
     writer = stream_writer(lakehouse, table, files.stream(lakehouse.spark, dataset), every)

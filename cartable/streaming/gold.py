@@ -2,94 +2,86 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartable.functions.aggregates import sum_if
 from cartable.functions.times import seconds_between
 from cartable.operators.cleaning import require_complete
-from cartable.plans.feed import DELETE, UPSERT, parse_messages, record_table, usable_changes
-from cartable.plans.gold import DIM_ECOLE
+from cartable.operators.conform import unite
+from cartable.plans.gold import DIM_ECOLE, dimension_table
 from cartable.plans.standardise import RECORD_COLUMNS
 from cartable.sources.keyed_table import KeyedTable
 from cartable.sources.lakehouse import Lakehouse
-from cartable.streaming.batches import append_batch, start_batches
+from cartable.sources.scratch import cached
+from cartable.streaming.batches import BATCH, append_batch, start_batches
 from cartable.streaming.message_log import MessageLog
+from cartable.updates.feed import DELETE, UPSERT, parse_messages, record_table, usable_changes
 
 LIVE_MART_TABLE = "gold_live_ips_by_academie"
 LIVE_DIMENSION_TABLE = "gold_live_dim_ecole"
 ACTIVITY_TABLE = "gold_feed_activity"
 
+# What the jobs remember between batches.
+RECORDS_TABLE = "state_feed_records"
+SUMMARIES_TABLE = "state_feed_record_summaries"
+ARRIVALS_TABLE = "state_feed_arrivals"
+RUNNING_ACTIVITY_TABLE = "state_feed_activity_by_batch"
+
+# The buckets of a merged table are fixed once it exists; `buckets_for` gives the number for an expected size.
+DEFAULT_BUCKETS = 16
+
 # A message is late when the broker gets it more than this many seconds after it was emitted.
 LATE_AFTER_SECONDS = 3600
 
 
 def follow_ips_by_academie(
-    lakehouse: Lakehouse, messages: DataFrame, buckets: int, every: str | None = None
+    lakehouse: Lakehouse, messages: DataFrame, buckets: int = DEFAULT_BUCKETS, every: str | None = None
 ) -> StreamingQuery:
     """Keep a mart of the feed's current records per académie and year, as they are corrected and deleted.
 
     A lowest or highest index cannot be taken back, so the mart is not adjusted but summed up anew from one
     summary per partition of the records. A batch recomputes only the summaries of the partitions it changed.
     """
-    records = record_table(lakehouse, "state_feed_records", buckets)
-    summaries = "state_feed_record_summaries"
-    live = F.col("op") == UPSERT
-    index = F.when(live, F.col("ips_indice"))
+    records = record_table(lakehouse, RECORDS_TABLE, buckets)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         changed = records.merge(usable_changes(batch))
-        # Tombstones stay in, so that a partition without live records still replaces its old summary.
-        summary = (
-            records.read()
-            .where(changed)
-            .groupBy("academie", *records.partition_by)
-            .agg(
-                F.count(index).alias("schools"),
-                F.sum(F.when(live, F.col("effectifs"))).alias("pupils"),
-                F.sum(index).alias("ips_sum"),
-                F.min(index).alias("ips_min"),
-                F.max(index).alias("ips_max"),
-            )
-        )
-        lakehouse.replace_partitions(summaries, summary, records.partition_by)
-        mart = (
-            lakehouse.read(summaries)
-            .where(F.col("schools") > 0)
-            .groupBy("academie", "annee")
-            .agg(
-                F.sum("schools").alias("nombre_ecoles"),
-                F.sum("pupils").alias("total_eleves"),
-                (F.sum("ips_sum") / F.sum("schools")).alias("ips_moyenne"),
-                F.min("ips_min").alias("ips_min"),
-                F.max("ips_max").alias("ips_max"),
-            )
-        )
-        lakehouse.overwrite(LIVE_MART_TABLE, mart)
+        summaries = _summaries(records.read().where(changed), records.partition_by)
+        lakehouse.replace_partitions(SUMMARIES_TABLE, summaries, records.partition_by)
+        lakehouse.overwrite(LIVE_MART_TABLE, _mart(lakehouse.read(SUMMARIES_TABLE)))
 
     return start_batches(lakehouse, LIVE_MART_TABLE, messages, process, every)
 
 
 def store_starting_schools(lakehouse: Lakehouse, dimension: DataFrame, buckets: int) -> None:
-    """Start the live school dimension from the rows of the batch one."""
+    """Start the live school dimension from the rows of a batch one."""
     rows = dimension.withColumns({"first_received_at": F.lit(None).cast("timestamp_ntz"), "origin": F.lit("batch")})
     _live_dimension(lakehouse, buckets).overwrite(rows)
 
 
-def follow_schools(lakehouse: Lakehouse, messages: DataFrame, buckets: int, every: str | None = None) -> StreamingQuery:
-    """Add the schools of complete upserts to the live dimension, with the time each was first received.
+def follow_schools(
+    lakehouse: Lakehouse, messages: DataFrame, buckets: int = DEFAULT_BUCKETS, every: str | None = None
+) -> StreamingQuery:
+    """Add the schools of complete upserts to a live dimension, with the time each was first received.
 
-    Most messages name a known school. They are dropped before the merge, which then rewrites only the small
-    part of the dimension that came from the feed.
+    The dimension starts as `gold_dim_ecole`. Most messages name one of those schools. They are dropped before the
+    merge, which then rewrites only the small part of the dimension that came from the feed.
     """
-    dimension = _live_dimension(lakehouse, buckets)
-    school = list(DIM_ECOLE.columns)
+    dimension, school = _live_dimension(lakehouse, buckets), list(DIM_ECOLE.columns)
+    if not lakehouse.exists(dimension.name):
+        store_starting_schools(lakehouse, lakehouse.read(dimension_table(DIM_ECOLE)), buckets)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        upserts = require_complete(parse_messages(batch.where(F.col("op") == UPSERT)), ["niveau", *RECORD_COLUMNS])
-        offered = upserts.groupBy(*school).agg(F.min("received_at").alias("first_received_at"))
         starting = dimension.read().where(F.col("origin") == "batch")
-        dimension.merge(offered.join(starting, school, "left_anti").withColumn("origin", F.lit("feed")))
+        upserts = require_complete(parse_messages(batch.where(F.col("op") == UPSERT)), ["niveau", *RECORD_COLUMNS])
+        with cached(upserts.groupBy(*school).agg(F.min("received_at").alias("first_received_at"))) as offered:
+            # Narrowing the stored side first lets a small batch pass over it without shuffling it.
+            known = starting.join(offered, school, "left_semi")
+            dimension.merge(offered.join(known, school, "left_anti").withColumn("origin", F.lit("feed")))
 
     return start_batches(lakehouse, LIVE_DIMENSION_TABLE, messages, process, every)
 
@@ -97,38 +89,78 @@ def follow_schools(lakehouse: Lakehouse, messages: DataFrame, buckets: int, ever
 def follow_activity(lakehouse: Lakehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the feed's volume, deletions, corrupt payloads and lateness per topic and day of emission.
 
-    Each batch adds its own daily counts, so a late message revises its day without that day being read again.
+    Each batch adds its new messages to the totals of the batch before, so a late message revises its day without
+    that day's messages being read again.
     """
-    log = MessageLog(lakehouse, "state_feed_arrivals", "received_at")
-    increments = "state_feed_activity_by_batch"
-    delay = seconds_between(F.col("emitted_at"), F.col("received_at"))
-    counters = {
-        "messages": F.lit(True),
-        "deletes": F.col("op") == DELETE,
-        "corrupt_messages": ~F.col("is_valid"),
-        "late_messages": delay > LATE_AFTER_SECONDS,
-    }
+    log = MessageLog(lakehouse, ARRIVALS_TABLE, "received_at", prepare=_arrivals)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        dated = parse_messages(batch.where(F.isnotnull("emitted_at")))
-        log.admit(dated.select("message_id", "emitted_at", "received_at", "topic", "op", "is_valid"), batch_id)
-        increment = (
-            log.read_batch(batch_id)
-            .groupBy("topic", F.col("emitted_at").cast("date").alias("emitted_day"))
-            .agg(
-                *(F.count_if(condition).alias(name) for name, condition in counters.items()),
-                F.max(delay).cast("double").alias("max_delay_seconds"),
-            )
-        )
-        append_batch(lakehouse, increments, increment, batch_id)
-        days = lakehouse.read(increments).groupBy("topic", "emitted_day")
-        totals = (F.sum(name).alias(name) for name in counters)
-        lakehouse.overwrite(ACTIVITY_TABLE, days.agg(*totals, F.max("max_delay_seconds").alias("max_delay_seconds")))
+        log.admit(batch.where(F.isnotnull("emitted_at")), batch_id)
+        parts = [log.read_batch(batch_id)]
+        if lakehouse.exists(RUNNING_ACTIVITY_TABLE):
+            parts.append(lakehouse.read(RUNNING_ACTIVITY_TABLE).where(F.col(BATCH) == batch_id - 1))
+        append_batch(lakehouse, RUNNING_ACTIVITY_TABLE, _daily_totals(unite(parts, allow_missing=True)), batch_id)
+        totals = lakehouse.read(RUNNING_ACTIVITY_TABLE).where(F.col(BATCH) == batch_id)
+        lakehouse.overwrite(ACTIVITY_TABLE, totals.drop(BATCH))
 
     return start_batches(lakehouse, ACTIVITY_TABLE, messages, process, every)
 
 
+def _summaries(latest_changes: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Tombstones stay in, so that a partition without live records still replaces its old summary."""
+    live = F.col("op") == UPSERT
+    index = F.when(live, F.col("ips_indice"))
+    return latest_changes.groupBy("academie", *partition_by).agg(
+        F.count(index).alias("schools"),
+        sum_if(live, "effectifs").alias("pupils"),
+        F.sum(index).alias("ips_sum"),
+        F.min(index).alias("ips_min"),
+        F.max(index).alias("ips_max"),
+    )
+
+
+def _mart(summaries: DataFrame) -> DataFrame:
+    return (
+        summaries.where(F.col("schools") > 0)
+        .groupBy("academie", "annee")
+        .agg(
+            F.sum("schools").alias("nombre_ecoles"),
+            F.sum("pupils").alias("total_eleves"),
+            (F.sum("ips_sum") / F.sum("schools")).alias("ips_moyenne"),
+            F.min("ips_min").alias("ips_min"),
+            F.max("ips_max").alias("ips_max"),
+        )
+    )
+
+
 def _live_dimension(lakehouse: Lakehouse, buckets: int) -> KeyedTable:
     return KeyedTable(
-        lakehouse, LIVE_DIMENSION_TABLE, DIM_ECOLE.columns, ("first_received_at",), ("origin",), buckets, keep=F.min
+        lakehouse,
+        LIVE_DIMENSION_TABLE,
+        key=DIM_ECOLE.columns,
+        precedence=("first_received_at",),
+        split_by=("origin",),
+        buckets=buckets,
+        keep=F.min,
     )
+
+
+def _arrivals(messages: DataFrame) -> DataFrame:
+    """What each message adds to the totals of its day."""
+    delay = seconds_between(F.col("emitted_at"), F.col("received_at"))
+    return parse_messages(messages).select(
+        "message_id",
+        "received_at",
+        "topic",
+        F.col("emitted_at").cast("date").alias("emitted_day"),
+        F.lit(1).alias("messages"),
+        F.col("op").eqNullSafe(DELETE).cast("int").alias("deletes"),
+        (~F.col("is_valid")).cast("int").alias("corrupt_messages"),
+        (delay > LATE_AFTER_SECONDS).cast("int").alias("late_messages"),
+        delay.cast("double").alias("max_delay_seconds"),
+    )
+
+
+def _daily_totals(parts: DataFrame) -> DataFrame:
+    counters = (F.sum(name).alias(name) for name in ("messages", "deletes", "corrupt_messages", "late_messages"))
+    return parts.groupBy("topic", "emitted_day").agg(*counters, F.max("max_delay_seconds").alias("max_delay_seconds"))

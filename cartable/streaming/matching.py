@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cartable.functions.rows import all_present
 from cartable.functions.times import period_number
 from cartable.operators.conform import unite_tagged
-from cartable.operators.joins import grid_join
-from cartable.plans.feed import UPSERT, parse_messages
+from cartable.operators.joins import grid_join, lookup
 from cartable.plans.records import with_year
 from cartable.plans.standardise import ECOLE
 from cartable.sources.lakehouse import Lakehouse
+from cartable.sources.scratch import cached
 from cartable.streaming.batches import BATCH, append_batch, start_batches
 from cartable.streaming.message_log import WEEK, MessageLog
+from cartable.updates.feed import UPSERT, parse_messages
 
 PAIRS_TABLE = "silver_feed_pairs"
 
@@ -33,7 +34,7 @@ def match_feeds(
     """Append each pair of an index message and a report on the same school and year, emitted `within` each other.
 
     A pair is written by the batch that brings the later of its two messages, however late that is. Both feeds
-    are logged by week of emission, so a batch looks for partners only in the weeks around its own.
+    are logged by week of emission, so a batch looks for partners only among its own schools in nearby weeks.
     """
     log = MessageLog(lakehouse, "state_feeds_to_match", "emitted_at", key=("message_id", "feed"))
     reach = math.ceil(within / timedelta(weeks=1))
@@ -41,8 +42,10 @@ def match_feeds(
     def process(batch: DataFrame, batch_id: int) -> None:
         weeks = log.admit(batch, batch_id)
         around = {week + timedelta(weeks=step) for week in weeks for step in range(-reach, reach + 1)}
-        nearby = log.read().where(F.col(WEEK).isin(*around))
-        append_batch(lakehouse, PAIRS_TABLE, _new_pairs(nearby, batch_id, within), batch_id)
+        logged = log.read()
+        schools = logged.where(F.col(BATCH) == batch_id).select("uai", "annee").distinct()
+        with cached(lookup(logged.where(F.col(WEEK).isin(*around)), schools, schools.columns, "left_semi")) as nearby:
+            append_batch(lakehouse, PAIRS_TABLE, _new_pairs(nearby, batch_id, within), batch_id)
 
     return start_batches(lakehouse, PAIRS_TABLE, _matchable(index_messages, reports), process, every)
 

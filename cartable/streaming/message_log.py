@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartable.sources.lakehouse import Lakehouse
+from cartable.sources.scratch import cached
 from cartable.streaming.batches import BATCH, append_batch
 
 WEEK = "week"
@@ -20,14 +22,18 @@ class MessageLog:
 
     A redelivery repeats its whole row, so its first copy can only lie in the same week. A batch is checked
     against the identifiers of its own weeks and identifier range, however long the log has grown.
+
+    `prepare` turns new messages into the rows to store, which must keep the key and the time.
     """
 
     lakehouse: Lakehouse
     name: str
     time_column: str
     key: tuple[str, ...] = ("message_id",)
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self) -> DataFrame:
+        """All messages so far, each with its week and batch."""
         return self.lakehouse.read(self.name)
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -36,15 +42,14 @@ class MessageLog:
 
     def admit(self, messages: DataFrame, batch_id: int) -> list[date]:
         """Store the messages that no earlier batch brought, and return the Mondays of the batch's weeks."""
-        messages = messages.withColumn(WEEK, F.trunc(F.col(self.time_column).cast("date"), "week")).persist()
-        try:
-            weeks, lowest, highest = messages.agg(F.collect_set(WEEK), F.min("message_id"), F.max("message_id")).first()
+        week = F.trunc(F.col(self.time_column).cast("date"), "week")
+        with cached(messages):
+            weeks, lowest, highest = messages.agg(F.collect_set(week), F.min("message_id"), F.max("message_id")).first()
             fresh = messages.dropDuplicates(list(self.key))
             if self.lakehouse.exists(self.name):
                 nearby = F.col(WEEK).isin(weeks) & F.col("message_id").between(lowest, highest)
                 seen = self.read().where(nearby & (F.col(BATCH) < batch_id)).select(*self.key)
                 fresh = fresh.join(seen, list(self.key), "left_anti")
-            append_batch(self.lakehouse, self.name, fresh, batch_id, [WEEK])
-            return weeks
-        finally:
-            messages.unpersist()
+            rows = self.prepare(fresh) if self.prepare else fresh
+            append_batch(self.lakehouse, self.name, rows.withColumn(WEEK, week), batch_id, [WEEK])
+        return weeks

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartable.functions.rows import all_present
 from cartable.operators.cleaning import incomplete_rows
 from cartable.operators.copies import expand_copies
-from cartable.plans.feed import UPSERT, parse_messages
+from cartable.plans.data import SchoolData
 from cartable.plans.gold import enrich
 from cartable.plans.silver import counted_silver, match_counts
 from cartable.plans.standardise import RECORD_COLUMNS
 from cartable.sources.lakehouse import Lakehouse
 from cartable.streaming.batches import append_batch, start_batches
 from cartable.streaming.message_log import MessageLog
+from cartable.updates.feed import UPSERT, parse_messages
 
 SILVER_LOG_TABLE = "silver_feed_log"
 QUARANTINE_TABLE = "quarantine_feed_upserts"
@@ -31,10 +33,10 @@ def store_match_counts(lakehouse: Lakehouse, enrolment: DataFrame) -> None:
 
 def clean_messages(lakehouse: Lakehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append the silver rows of each complete upsert to a log, and the other upserts to quarantine."""
-    log = MessageLog(lakehouse, UPSERTS_TABLE, "received_at")
+    log = MessageLog(lakehouse, UPSERTS_TABLE, "received_at", prepare=_parse_upserts)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log.admit(parse_messages(batch.where(F.col("op") == UPSERT)), batch_id)
+        log.admit(batch.where(F.col("op") == UPSERT), batch_id)
         upserts = log.read_batch(batch_id)
         records = upserts.where(F.isnotnull("niveau")).select("message_id", *REQUIRED)
         matched = counted_silver(records, lakehouse.read(MATCH_COUNTS_TABLE))
@@ -43,3 +45,18 @@ def clean_messages(lakehouse: Lakehouse, messages: DataFrame, every: str | None
         append_batch(lakehouse, QUARANTINE_TABLE, refused, batch_id)
 
     return start_batches(lakehouse, SILVER_LOG_TABLE, messages, process, every)
+
+
+def clean_against_bronze(lakehouse: Lakehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Clean, match and band index records as they arrive, and quarantine the corrupt and incomplete ones.
+
+    Records are matched against the enrolment that bronze holds when the job starts. The result is a log: later
+    messages and deletes remove nothing from it.
+    """
+    store_match_counts(lakehouse, SchoolData.from_bronze(lakehouse).enrolment)
+    return clean_messages(lakehouse, messages, every)
+
+
+def _parse_upserts(upserts: DataFrame) -> DataFrame:
+    """Only a message that is bound for quarantine keeps its payload."""
+    return parse_messages(upserts).withColumn("payload", F.when(~all_present(REQUIRED), F.col("payload")))

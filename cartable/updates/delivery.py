@@ -10,17 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartable.functions.delimited import split_fields
-from cartable.functions.numbers import INTEGER, matches_whole
+from cartable.functions.numbers import INTEGER
 from cartable.functions.rows import once
-from cartable.functions.text import without_byte_order_mark
+from cartable.functions.text import matches_whole, without_byte_order_mark
 from cartable.operators.conform import project_as
-from cartable.operators.joins import lookup
+from cartable.operators.joins import lookup, side_counts
 from cartable.plans.standardise import COLLEGE, ECOLE, SOURCE_NAMES, standardise
 from cartable.sources.datasets import IPS_ECOLE, MISSPELLED_NAME
 from cartable.sources.lakehouse import Lakehouse
 from cartable.sources.lines import read_lines
+from cartable.sources.scratch import materialise
 
 LINES_TABLE = "bronze_delivery_lines"
+LOADED_TABLE = "bronze_ips_delivery"
 
 COLLEGE_FILE_PREFIX = "ips/college"
 NAME_HEADER = "Nom de l'établissement"
@@ -58,6 +60,11 @@ def loadable_rows(lines: DataFrame) -> DataFrame:
     return _judged(lines).where(F.isnull("reason")).select("file_name", "line_no", level.alias("niveau"), *values)
 
 
+def load_delivery(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:
+    """Overwrite the bronze table of the delivery with its loadable rows, and return them as stored."""
+    return lakehouse.publish(LOADED_TABLE, loadable_rows(lines))
+
+
 def refused_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty body line that cannot be loaded, unchanged, with the first reason that applies."""
     return _judged(lines).where(F.isnotnull("reason")).select("file_name", "line_no", "line_text", "reason")
@@ -68,6 +75,14 @@ def delivered_index(loaded: DataFrame) -> DataFrame:
     return standardise(project_as(loaded, {"niveau": "niveau", **SOURCE_NAMES}))
 
 
+def resent_rows(loaded: DataFrame) -> DataFrame:
+    """Per file: its rows, the records that it is the first to bring, in the order of file names, and the rest."""
+    first_senders = loaded.groupBy(*IPS_ECOLE.columns, "niveau").agg(F.min("file_name").alias("file_name"))
+    files = side_counts(loaded, first_senders, ["file_name"]).toDF("file_name", "row_count", "new_rows")
+    new_rows = F.col("new_rows")
+    return files.withColumns({"resent_rows": F.col("row_count") - new_rows, "is_resend": new_rows == 0})
+
+
 def infer_types(loaded: DataFrame) -> DataFrame:
     """Per file and column: how many values look like ints, decimals and text, and the type that fits all.
 
@@ -116,7 +131,8 @@ def _with_layout(files: DataFrame) -> DataFrame:
 
 def _judged(lines: DataFrame) -> DataFrame:
     """The non-empty body lines with their `fields`, their file's layout, and `reason` if they are refused."""
-    layouts = _with_layout(_header_lines(lines)).select("file_name", "header", "places", "accepted")
+    # Once stored, the layouts have a measured size. Unless there are very many files, no line is then shuffled.
+    layouts = materialise(_with_layout(_header_lines(lines)).select("file_name", "header", "places", "accepted"))
     body = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
     reason = (
         F.when(~F.col("accepted").eqNullSafe(True), "file_refused")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cartable.functions.json_text import quote_numbers
+from cartable.functions.json_text import keep_number_spelling
 from cartable.functions.labels import social_band
 from cartable.functions.rows import all_present, any_of
 from cartable.functions.times import moment
@@ -16,6 +16,7 @@ from cartable.plans.standardise import COLLEGE, ECOLE, SOURCE_NAMES, standardise
 from cartable.sources.datasets import IPS_COLLEGE, IPS_ECOLE, MISSPELLED_NAME
 from cartable.sources.keyed_table import KeyedTable
 from cartable.sources.lakehouse import Lakehouse
+from cartable.sources.scratch import cached
 
 RECORDS_TABLE = "silver_feed_records"
 QUARANTINE_TABLE = "quarantine_feed_payloads"
@@ -36,7 +37,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add `niveau`, `is_valid` and the eleven typed record columns, which are null for a corrupt payload."""
-    documents = with_document(messages, quote_numbers(F.col("payload")), PAYLOAD_SCHEMA)
+    documents = with_document(messages, keep_number_spelling(F.col("payload")), PAYLOAD_SCHEMA)
     fields = {name: F.col("document")[source] for name, source in SOURCE_NAMES.items()}
     fields["nom_etablissement"] = F.coalesce(fields["nom_etablissement"], F.col("document")[MISSPELLED_NAME.name])
     level = F.coalesce(*(F.when(F.col("topic") == topic.name, level) for topic, level in TOPIC_LEVELS.items()))
@@ -46,13 +47,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def ingest_messages(lakehouse: Lakehouse, messages: DataFrame) -> DataFrame:
     """Overwrite the table of valid records and the quarantine, and return one row per message from the two."""
-    parsed = parse_messages(messages).withColumn("payload", F.when(~F.col("is_valid"), F.col("payload")))
-    parsed = distinct_messages(parsed).persist()
-    try:
+    is_corrupt = ~F.col("is_valid")
+    parsed = parse_messages(distinct_messages(messages)).withColumn("payload", F.when(is_corrupt, F.col("payload")))
+    with cached(parsed):
         valid = lakehouse.publish(RECORDS_TABLE, parsed.where("is_valid").drop("payload"))
-        corrupt = lakehouse.publish(QUARANTINE_TABLE, parsed.where(~F.col("is_valid")).drop(*SOURCE_NAMES))
-    finally:
-        parsed.unpersist()
+        corrupt = lakehouse.publish(QUARANTINE_TABLE, parsed.where(is_corrupt).drop(*SOURCE_NAMES))
     return valid.unionByName(corrupt, allowMissingColumns=True).drop("topic", "payload")
 
 

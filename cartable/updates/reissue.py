@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartable.functions.text import folder_name, names_where
 from cartable.operators.copies import COPIES, expand_copies
+from cartable.plans.gold import INDEX_MART_TABLE, ips_by_academie
 from cartable.plans.records import KEY_AS_SHOWN, SCHOOL_YEAR, is_usable_record, school_years, with_year
 from cartable.plans.standardise import RECORD_COLUMNS
 from cartable.sources.lakehouse import Lakehouse
 
 YEARLY_SILVER_TABLE = "silver_by_year"
+HISTOGRAM_TABLE = "state_index_histogram_by_year"
 PARTITIONS = ("niveau", "rentree_folder")
 
 
@@ -30,6 +32,17 @@ def read_yearly_silver(lakehouse: Lakehouse) -> DataFrame:
     return lakehouse.read(YEARLY_SILVER_TABLE).select("niveau", *RECORD_COLUMNS)
 
 
+def store_histograms(lakehouse: Lakehouse, counted_silver: DataFrame) -> None:
+    """Overwrite the number of silver rows per académie and index value, in one partition per level and year."""
+    lakehouse.overwrite(HISTOGRAM_TABLE, _histograms(counted_silver), PARTITIONS)
+
+
+def refresh_index_mart(lakehouse: Lakehouse, counted_silver: DataFrame) -> DataFrame:
+    """Replace the histograms of the levels and years that the new rows have, and publish the mart from all."""
+    lakehouse.replace_partitions(HISTOGRAM_TABLE, _histograms(counted_silver), PARTITIONS)
+    return lakehouse.publish(INDEX_MART_TABLE, ips_by_academie(lakehouse.read(HISTOGRAM_TABLE)))
+
+
 def delivery_changes(index: DataFrame, delivered: DataFrame) -> DataFrame:
     """The school records that a delivery would add, remove or revise, in the levels and years that it holds."""
     # Two levels times the four-digit years: this side is bounded whatever the size of the delivery.
@@ -54,7 +67,15 @@ def delivery_changes(index: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def _year_folder() -> Column:
+    return folder_name(F.col("rentree_scolaire")).alias("rentree_folder")
+
+
 def _partitioned(counted_silver: DataFrame) -> DataFrame:
-    folder = folder_name(F.col("rentree_scolaire")).alias("rentree_folder")
-    rows = expand_copies(counted_silver.select("niveau", *RECORD_COLUMNS, folder, COPIES))
+    rows = expand_copies(counted_silver.select("niveau", *RECORD_COLUMNS, _year_folder(), COPIES))
     return rows.hint("rebalance", *PARTITIONS)
+
+
+def _histograms(counted_silver: DataFrame) -> DataFrame:
+    cells = counted_silver.groupBy("niveau", "rentree_scolaire", "academie", "ips_indice")
+    return cells.agg(F.sum(COPIES).alias(COPIES), _year_folder()).hint("rebalance", *PARTITIONS)

@@ -11,10 +11,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cartable.functions.text import BYTE_ORDER_MARK
 from cartable.sources.datasets import DATASETS, EFFECTIFS_COLLEGE, EFFECTIFS_ECOLE, IPS_COLLEGE, IPS_ECOLE, Dataset
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 # Three days before the clocks go back in Paris.
 FEED_START = datetime(2024, 10, 24)
 
@@ -34,8 +33,12 @@ SCHEMAS = {
     "zone_lists": dict.fromkeys(["list_name", "list_rule", "zone_type", "zone_name"], pa.string()),
 }
 
-DEPARTEMENTS = [("075", "VALÉON", "ORVÈNE", "CENTRE"), ("02A", "MARNY", "ORVÈNE", "CENTRE"), ("001", "BRÈS", "TAVE", "SUD")]
-ZONE_LISTS = [
+OFFICIAL_LIST = [
+    ("075", "VALÉON", "ORVÈNE", "CENTRE"),
+    ("02A", "MARNY", "ORVÈNE", "CENTRE"),
+    ("001", "BRÈS", "TAVE", "SUD"),
+]
+STUDY_AREAS = [
     ("north", "keep", "academie", "ORVÈNE"),
     ("north", "keep", "departement", "VALÉON"),
     ("north", "keep", "departement", "VALÉON"),
@@ -146,13 +149,13 @@ def awkward_tables(seed: int, schools: int = 60) -> dict[str, list]:
         "delivery_lines": _delivery(dice, known),
         "ips_feed": _index_feed(dice, known[:60]),
         "effectifs_feed": _enrolment_feed(dice, tables["effectifs_ecole"][:60]),
-        "departements": DEPARTEMENTS,
-        "zone_lists": ZONE_LISTS,
+        "departements": OFFICIAL_LIST,
+        "zone_lists": STUDY_AREAS,
     }
 
 
 def _school_years(dice: random.Random, number: int) -> list[tuple[dict, dict]]:
-    code, departement, academie, _ = dice.choice(DEPARTEMENTS)
+    code, departement, academie, _ = dice.choice(OFFICIAL_LIST)
     town, generation, private = dice.randrange(12), 0, dice.random() < 0.3
     kind = dice.choice(["ECOLE PRIMAIRE", "ÉCOLE PRIMAIRE", "COLLEGE"])
     patronyme = dice.choice([None, "", f"BOURG-{town}", 'LE "PRÉ"; BAS\\', "LES ŒILLETS 🌼", f"JEAN {number}"])
@@ -201,7 +204,8 @@ def _dirty(dice: random.Random, row: dict) -> dict:
             return dice.choice([None, 0, -1, value + 1])
         text = value or ""
         spaced = text.replace(" ", " \N{NO-BREAK SPACE}\t")
-        return dice.choice([None, "", " ", text.lower(), f" {text}", text[1:], unicodedata.normalize("NFD", text), spaced])
+        decomposed = unicodedata.normalize("NFD", text)
+        return dice.choice([None, "", " ", text.lower(), f" {text}", text[1:], decomposed, spaced])
 
     return {name: spoil(value) if dice.random() < 0.03 else value for name, value in row.items()}
 
@@ -259,7 +263,8 @@ def _index_feed(dice: random.Random, known: list[dict]) -> list[dict]:
             + [{"sites": [1, "2"], "saisie": {"uai": "x"}, "UAI": "12", 'say "é"': "[1]", "remarque": ': 12, "x" \\'}]
         )
         text = json.dumps(dict(dice.sample(sorted(fields.items()), len(fields))), ensure_ascii=dice.random() < 0.5)
-        payload = dice.choice([text] * 40 + [f" {text}\n", text[:-9], text + "x", text * 2, f"[{text}]", "", "null", None])
+        unusual = [f" {text}\n", text[:-9], text + "x", text * 2, f"[{text}]", "", "null", None]
+        payload = dice.choice([text] * 40 + unusual)
         topic_name = dice.choice([topic.name] * 20 + ["ips_lycee"])
         sent = _envelope(dice, message_id) | {"topic": topic_name, "op": op, "payload": payload}
         messages += [sent] * dice.choice([1, 1, 1, 2, 3])

@@ -7,10 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartable.operators.documents import top_level_fields
-from cartable.plans.feed import parse_messages
+from cartable.updates.feed import parse_messages
 from tests.support import assert_same_rows
 
-KINDS = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+KINDS = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+    list: "array",
+    dict: "object",
+}
 
 SOUND = r'{"uai":"a\"1, }","ips":-98.70e+1,"x":[1,{"y":null,"y":2}],"effectifs" : 12,"z":true,"uai":"\\"}'
 TRICKY = [
@@ -72,7 +80,8 @@ def test_only_one_whole_object_is_valid(spark, payloads):
 
 def test_fields_are_listed_with_the_kind_of_their_last_value(spark, payloads):
     fields = top_level_fields(as_messages(spark, payloads), F.col("payload")).drop("topic")
-    expected = [(text, name, KINDS[type(value)]) for text in payloads for name, value in (as_object(text) or {}).items()]
+    objects = {text: as_object(text) or {} for text in payloads}
+    expected = [(text, name, KINDS[type(value)]) for text in payloads for name, value in objects[text].items()]
     assert_same_rows(fields, expected)
 
 
@@ -82,6 +91,13 @@ def test_bare_numbers_keep_their_spelling(spark):
     assert_same_rows(records, [("1.50", 12345678.5, None), ("true", 98.7, 12)])
 
 
+def test_every_number_is_read_as_written_whether_it_is_plain_or_not(spark):
+    wholes = ["0", "-0", "1", "-98", "4095", "999999", "1000000", "12345678", "1" * 25]
+    fractions = ["", "e1", ".5E-3", *(f".{number:0{width}}" for width in (1, 2, 3) for number in range(10**width))]
+    payloads = {f'{{"uai" : {whole}{fraction} }}': whole + fraction for whole in wholes for fraction in fractions}
+    assert_same_rows(parse_messages(as_messages(spark, payloads)).select("payload", "uai"), payloads.items())
+
+
 def test_nested_values_are_read_as_their_text(spark):
     texts = ['{"uai":[1,2.5,"3"],"secteur":{"a":1,"b":{"c":[{"d":2}]}},"code_insee":7.50}']
     records = parse_messages(as_messages(spark, texts)).select("uai", "secteur", "code_insee")

@@ -4,7 +4,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cartable.analysis.distribution import estimated_deciles
 from cartable.catalogue import JOBS
@@ -34,7 +33,8 @@ def assert_frequent(listed, counts):
 def test_school_counts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     counts = "coalesce(academie, 'TOTAL'), [count(DISTINCT nom_etablissement), count(DISTINCT uai)]"
-    exact = dict(run_sql(f"SELECT {counts} FROM ({definition('silver_build')}) GROUP BY ROLLUP (academie)", data_dir).fetchall())
+    statement = f"SELECT {counts} FROM ({definition('silver_build')}) GROUP BY ROLLUP (academie)"
+    exact = dict(run_sql(statement, data_dir).fetchall())
     rows = JOBS["approx_school_counts"](spark, data_dir).collect()
     assert sorted(row.academie for row in rows) == sorted(exact)
     for zone_level, academie, *estimates in rows:

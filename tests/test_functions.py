@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartable.functions.delimited import split_fields
 from cartable.functions.labels import band, social_band
 from cartable.functions.numbers import leading_year, parse_decimal, parse_integer
-from cartable.functions.rows import in_year
+from cartable.functions.rows import year_after, year_before
 from cartable.functions.text import folder_name, pad_code, tidy
 from cartable.functions.times import moment, seconds_between
 
@@ -66,6 +66,13 @@ def test_spelling_variants_tidy_to_one_value(apply):
     assert set(apply(tidy, ["", " \N{NO-BREAK SPACE}\n", None]).values()) == {None}
 
 
+def test_text_that_only_looks_tidy_is_still_tidied(apply):
+    letters = ["A", "É", "é", "E\N{COMBINING ACUTE ACCENT}", "7", "-", " ", "\n", "\N{NO-BREAK SPACE}"]
+    texts = ["".join(text) for text in itertools.product(letters, repeat=4)]
+    expected = {text: " ".join(unicodedata.normalize("NFC", text).upper().split()) or None for text in texts}
+    assert apply(tidy, texts) == expected
+
+
 def test_codes_are_padded_but_never_cut(apply):
     expected = {"75": "075", "02A": "02A", "9741": "9741", None: None}
     assert apply(lambda code: pad_code(code, 3), expected) == expected
@@ -102,6 +109,7 @@ def test_elapsed_time_ignores_a_change_of_clocks(spark):
 
 
 def test_a_missing_year_is_not_bridged(spark):
-    rows = spark.createDataFrame([("a", 2018, 1), ("a", 2019, 2), ("a", 2021, 3), ("b", 2020, 4)], "id string, annee int, n int")
-    found = rows.select("n", in_year(-1, "n", ["id"]), in_year(1, "n", ["id"])).orderBy("n").collect()
+    years = [("a", 2018, 1), ("a", 2019, 2), ("a", 2021, 3), ("b", 2020, 4)]
+    rows = spark.createDataFrame(years, "id string, annee int, n int")
+    found = rows.select("n", year_before("n", ["id"]), year_after("n", ["id"])).orderBy("n").collect()
     assert found == [(1, None, 2), (2, 1, None), (3, None, None), (4, None, None)]

@@ -15,18 +15,21 @@ from tests.made_up import enrolment_row, index_row, write_tables
 from tests.support import assert_same_rows, run_sql
 
 ENROLLED = f"({definition('dedup_enrolment')})"
-PAIRS = f"SELECT *, nombre_eleves / nombre_classes AS class_size FROM ({definition('paired_records')}) WHERE nombre_classes > 0"
+PAIRS = f"""SELECT *, nombre_eleves / nombre_classes AS class_size
+            FROM ({definition("paired_records")}) WHERE nombre_classes > 0"""
 
 # For each predictive job: its estimate, and all its other columns in SQL.
 PREDICTIONS = {
     "enrolment_forecast": (
         "predicted_2023",
-        f"""SELECT niveau, uai, max(nombre_eleves) FILTER (annee = 2022) AS known, max(nombre_eleves) FILTER (annee = 2023)
+        f"""SELECT niveau, uai, max(nombre_eleves) FILTER (annee = 2022) AS known,
+                   max(nombre_eleves) FILTER (annee = 2023)
             FROM {ENROLLED} GROUP BY niveau, uai HAVING known IS NOT NULL""",
     ),
     "class_closure_risk": (
         "risk",
-        f"""SELECT uai, max(nombre_classes) FILTER (annee = 2022) AS known, max(nombre_classes) FILTER (annee = 2023) < known
+        f"""SELECT uai, max(nombre_classes) FILTER (annee = 2022) AS known,
+                   max(nombre_classes) FILTER (annee = 2023) < known
             FROM {ENROLLED} WHERE nombre_classes > 0 GROUP BY uai HAVING known IS NOT NULL""",
     ),
     "ips_imputation": (
@@ -37,7 +40,8 @@ PREDICTIONS = {
     ),
     "school_profile_clusters": (
         "profile",
-        f"SELECT DISTINCT ON (uai) uai, annee, ips_indice, nombre_eleves, class_size FROM ({PAIRS}) ORDER BY annee DESC",
+        f"""SELECT DISTINCT ON (uai) uai, annee, ips_indice, nombre_eleves, class_size
+            FROM ({PAIRS}) ORDER BY annee DESC""",
     ),
 }
 
@@ -76,8 +80,10 @@ def test_fixed_effects_equal_a_fit_with_every_indicator(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     pairs = run_sql(PAIRS, data_dir).df()
     expected = []
-    for model, effects in {"pooled": ["niveau"], "commune_year": ["code_insee", "annee"], "school_year": ["uai", "annee"]}.items():
-        weights, _ = least_squares([pairs.ips_indice, *(pd.get_dummies(pairs[name]) for name in effects)], pairs.class_size)
+    models = {"pooled": ["niveau"], "commune_year": ["code_insee", "annee"], "school_year": ["uai", "annee"]}
+    for model, effects in models.items():
+        indicators = [pd.get_dummies(pairs[name]) for name in effects]
+        weights, _ = least_squares([pairs.ips_indice, *indicators], pairs.class_size)
         expected.append((model, len(pairs), weights[0]))
     assert_same_rows(JOBS["ips_effect_fixed_effects"](spark, data_dir), expected)
 
@@ -118,7 +124,8 @@ def test_every_school_gets_a_finite_estimate(spark, request, job, folder):
 def test_the_forecast_beats_repeating_last_year(spark, sample_data):
     known = JOBS["enrolment_forecast"](spark, sample_data).dropna().toPandas()
     assert len(known) > 1000
-    assert (known.predicted_2023 - known.pupils_2023).abs().mean() < (known.pupils_2022 - known.pupils_2023).abs().mean()
+    errors = known[["predicted_2023", "pupils_2022"]].sub(known.pupils_2023, axis=0).abs().mean()
+    assert errors.predicted_2023 < errors.pupils_2022
 
 
 def test_closure_risk_ranks_well_and_is_calibrated(spark, sample_data):
@@ -140,7 +147,8 @@ def test_profiles_are_compact_and_settled(spark, sample_data):
     points = np.column_stack([schools.ips_indice, np.log(schools.nombre_eleves), np.log(schools.class_size)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert sorted(schools.profile.unique()) == list(range(6))
-    distances = np.column_stack([((points - points[schools.profile == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(6)])
+    centres = [points[schools.profile == number].mean(axis=0) for number in range(6)]
+    distances = np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
     assert (distances.argmin(axis=1) == schools.profile).mean() > 0.97
     assert distances[np.arange(len(points)), schools.profile].sum() < 0.5 * (points**2).sum()
 

@@ -8,15 +8,16 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cartable.functions.aggregates import steady_mean, weighted_covariance, weighted_variance
 from cartable.operators.cleaning import incomplete_rows, one_per_key, require_complete
 from cartable.operators.conform import prefix_columns, project_as, unite_tagged
 from cartable.operators.copies import count_copies, expand_copies
 from cartable.operators.graph import chain_roots, connected_components
 from cartable.operators.joins import grid_join, lookup
 from cartable.operators.profiling import preview, profile_columns
+from cartable.operators.ranks import exact_quantile, with_weight_below
 from cartable.operators.similarity import nearest_names
 from cartable.operators.star import Dimension, IntegrityError, check_keys
-from cartable.operators.statistics import exact_quantiles, weighted_moments
 from tests.support import assert_same_rows
 
 
@@ -34,7 +35,8 @@ def test_parts_are_united_by_name_and_a_missing_column_fails(spark):
 
 
 def test_complete_and_incomplete_rows_split_the_input(spark):
-    rows = spark.createDataFrame([(1, "", 1.0), (2, None, 1.0), (3, "a", float("nan")), (4, None, None)], "id int, s string, x double")
+    values = [(1, "", 1.0), (2, None, 1.0), (3, "a", float("nan")), (4, None, None)]
+    rows = spark.createDataFrame(values, "id int, s string, x double")
     assert_same_rows(require_complete(rows), [(1, "", 1.0)])
     assert_same_rows(require_complete(rows, ["x"]).select("id"), [(1,), (2,)])
     assert_same_rows(incomplete_rows(rows).select("id", "null_columns"), [(2, "s"), (3, "x"), (4, "s,x")])
@@ -91,27 +93,40 @@ def test_weighted_moments_keep_their_precision_far_from_zero(spark):
     x, y, weights = 1e6 + dice.normal(size=300), dice.normal(size=300), dice.integers(1, 9, size=300)
     rows = [("spread", *row) for row in zip(x.tolist(), (x + y).tolist(), weights.tolist())]
     rows += [("flat", 98.7, 0.1, weight) for weight in weights.tolist()]
-    moments = weighted_moments(spark.createDataFrame(rows, "g string, x double, y double, w int"), ["g"], "w", "x", "y")
+    moments = (
+        spark.createDataFrame(rows, "g string, x double, y double, w int")
+        .groupBy("g")
+        .agg(
+            F.sum("w").alias("weight"),
+            steady_mean("x", "w").alias("mean_x"),
+            weighted_variance("x", "w").alias("variance_x"),
+            weighted_variance("y", "w").alias("variance_y"),
+            weighted_covariance("x", "y", "w").alias("covariance"),
+        )
+    )
     flat, spread = moments.orderBy("g").collect()
-    expected = np.cov(x, x + y, fweights=weights, bias=True)
-    assert [spread.variance_x, spread.covariance, spread.variance_y] == pytest.approx(expected.flat[[0, 1, 3]], rel=1e-8)
+    expected = np.cov(x, x + y, fweights=weights, bias=True).flat[[0, 1, 3]]
+    assert [spread.variance_x, spread.covariance, spread.variance_y] == pytest.approx(expected, rel=1e-8)
     assert (flat.mean_x, flat.variance_x, flat.covariance, flat.weight) == (98.7, 0.0, 0.0, weights.sum())
 
 
 def test_quantiles_of_a_histogram_equal_those_of_its_observations(spark):
     dice = random.Random(2)
-    groups = {name: {dice.uniform(-3, 3): dice.randint(1, 5) for _ in range(size)} for name, size in [("a", 1), ("b", 2), (None, 200)]}
-    histogram = spark.createDataFrame([(g, *cell) for g, cells in groups.items() for cell in cells.items()], "g string, x double, n long")
+    sizes = {"a": 1, "b": 2, None: 200}
+    groups = {name: {dice.uniform(-3, 3): dice.randint(1, 5) for _ in range(size)} for name, size in sizes.items()}
+    rows = [(g, *cell) for g, cells in groups.items() for cell in cells.items()]
+    histogram = spark.createDataFrame(rows, "g string, x double, n long")
     fractions = {"least": 0.0, "p10": 0.1, "p50": 0.5, "p90": 0.9, "most": 1.0}
     expected = [
         (g, *np.quantile(np.repeat(list(cells), list(cells.values())), list(fractions.values())).tolist())
         for g, cells in groups.items()
     ]
-    assert_same_rows(exact_quantiles(histogram, ["g"], "x", "n", fractions), expected)
+    quantiles = (exact_quantile("x", fraction).alias(name) for name, fraction in fractions.items())
+    assert_same_rows(with_weight_below(histogram, ["g"], "x", "n").groupBy("g").agg(*quantiles), expected)
 
 
 def test_chains_of_any_length_lead_to_their_root(spark):
-    links = spark.range(1, 3000).where("id != 2990").select(F.col("id").alias("node"), (F.col("id") - 1).alias("parent"))
+    links = spark.range(1, 3000).where("id != 2990").selectExpr("id AS node", "id - 1 AS parent")
     expected = [(node, 0, node) for node in range(1, 2990)] + [(node, 2990, node - 2990) for node in range(2991, 3000)]
     assert_same_rows(chain_roots(links), expected)
 

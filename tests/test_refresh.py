@@ -3,11 +3,11 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from cartable.operators.star import IntegrityError
 from cartable.plans.bronze import load_bronze, profile_bronze
 from cartable.plans.gold import check_star
 from cartable.plans.journal import Journal
 from cartable.plans.refresh import LAYERS, profile_lakehouse, refresh
-from cartable.operators.star import IntegrityError
 from cartable.sources.datasets import EFFECTIFS_COLLEGE, EFFECTIFS_ECOLE, IPS_COLLEGE, IPS_ECOLE
 from cartable.sources.files import DelimitedFiles, HeaderError
 from cartable.sources.lakehouse import Lakehouse
@@ -65,7 +65,8 @@ def test_a_refresh_replaces_everything_of_an_earlier_one(lakehouse, sources, tmp
     refresh(lakehouse, as_sources(tmp_path / "earlier", ROWS | {IPS_ECOLE: [index_row(academie="EARLIER")] * 9}))
     refresh(lakehouse, sources)
     assert_same_rows(profile_lakehouse(lakehouse), EXPECTED)
-    assert_same_rows(lakehouse.read("gold_ips_by_academie"), [("ORVÈNE", 90.0, 70.0, 130.0, 3), ("TAVE", 100.0, 100.0, 100.0, 3)])
+    index_mart = [("ORVÈNE", 90.0, 70.0, 130.0, 3), ("TAVE", 100.0, 100.0, 100.0, 3)]
+    assert_same_rows(lakehouse.read("gold_ips_by_academie"), index_mart)
     assert_same_rows(lakehouse.read("gold_effectifs_by_region"), [("ORVÈNE", 230, 2), ("TAVE", 300, 1)])
 
 
@@ -111,7 +112,8 @@ def test_a_resumed_refresh_rewrites_only_the_unfinished_table(spark, sources):
     # Another database on the same folder knows as little as a new process would.
     lakehouse = Lakehouse.open(spark, f"{stopped.database}_restarted", stopped.location)
     refresh(lakehouse, sources, resume=True)
-    assert [table for table, files in before.items() if files != data_files(lakehouse, table)] == ["gold_fait_effectifs"]
+    rewritten = [table for table, files in before.items() if files != data_files(lakehouse, table)]
+    assert rewritten == ["gold_fait_effectifs"]
     runs = [(table, 2 if table == "gold_fait_effectifs" else 1, rows) for table, _, rows, *_ in EXPECTED]
     assert_same_rows(Journal(lakehouse).report(), runs)
 

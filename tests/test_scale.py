@@ -10,7 +10,10 @@ from cartable.operators.copies import expand_copies
 from cartable.operators.joins import grid_join, lookup
 from cartable.plans.data import SchoolData
 from cartable.plans.gold import ips_by_academie
+from cartable.plans.silver import silver_rows
 from cartable.sources.layout import ClusteredTable
+from cartable.updates.delivery import loadable_rows
+from tests.made_up import enrolment_row, index_row
 from tests.support import data_files, executed_plan, largest_partition_share
 
 # Thresholds scaled down so that a few thousand rows are planned like terabytes.
@@ -23,7 +26,8 @@ AS_IF_LARGE = {
 
 
 def columns_read(plan: str) -> set[str]:
-    return {name for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan) for name in re.findall(r"(\w+)#", columns)}
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    return {name for columns in scans for name in re.findall(r"(\w+)#", columns)}
 
 
 def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, configure):
@@ -33,6 +37,21 @@ def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, configure):
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.sum("count"), F.sum("id")))
 
 
+def test_silver_splits_an_index_key_that_holds_a_third_of_the_rows(spark, configure):
+    configure(AS_IF_LARGE | {"spark.sql.shuffle.partitions": 32})
+    place = F.when(F.col("id") % 3 == 0, "CAPITAL").otherwise(F.col("id").cast("string"))
+    varying = {"uai": F.md5(F.col("id").cast("string")), "nom_commune": place, "patronyme": place}
+    constants = {name: F.lit(value) for name, value in (enrolment_row() | index_row()).items()}
+
+    def table(name):
+        return spark.range(0, 60_000 if name.startswith("ips") else 6, numPartitions=8).withColumns(constants | varying)
+
+    rows = silver_rows(SchoolData(table).silver)
+    summary = rows.agg(F.count("*"), F.sum(F.length("uai")))
+    assert "skew=true" in executed_plan(summary)
+    assert summary.collect()[0][0] == 2 * (40_000 + 20_000 * 2)
+
+
 @pytest.mark.parametrize("key", ["hot", None])
 def test_copies_of_one_row_are_spread_in_a_full_outer_join(spark, configure, key):
     configure(AS_IF_LARGE)
@@ -70,6 +89,17 @@ def test_paired_records_read_few_columns_and_share_their_partitioning(spark, con
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+@pytest.mark.parametrize("job", ["cohort_progression", "pupils_ips_trend"])
+def test_each_source_is_scanned_once(spark, configure, sample_data, job):
+    configure(AS_IF_LARGE)
+    assert executed_plan(JOBS[job](spark, sample_data)).count("FileScan") == 4
+
+
+def test_delivered_lines_are_loaded_without_a_shuffle(spark, sample_data):
+    lines = SchoolData.from_folder(spark, sample_data).table("delivery_lines")
+    assert "Exchange hashpartitioning" not in executed_plan(loadable_rows(lines))
+
+
 def test_a_top_ten_is_cut_before_the_shuffle(spark, sample_data):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(JOBS["lowest_ips_schools"](spark, sample_data)))
 

@@ -6,11 +6,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from cartable.functions.text import BYTE_ORDER_MARK
 from cartable.sources.datasets import EFFECTIFS_COLLEGE, IPS_COLLEGE, IPS_ECOLE, IPS_FEED_SCHEMA, Dataset, Field
 from cartable.sources.feeds import open_envelopes
 from cartable.sources.files import DelimitedFiles, HeaderError, JsonFiles
 from cartable.sources.lines import read_lines
-from tests.made_up import BYTE_ORDER_MARK, enrolment_row, index_row, message, write_delimited
+from tests.made_up import enrolment_row, index_row, message, write_delimited
 from tests.support import assert_same_rows
 
 READ_FAILURE = (Py4JJavaError, PySparkException)
@@ -43,8 +44,9 @@ def test_columns_are_found_by_header_and_extras_are_kept(spark, tmp_path, multi_
 
 @pytest.mark.parametrize("fields", [IPS_ECOLE.fields[1:], IPS_ECOLE.fields + IPS_ECOLE.fields[:1]])
 def test_a_missing_or_doubled_column_is_refused(spark, tmp_path, fields):
+    path = write_delimited(tmp_path / "a.csv", Dataset("bad", fields), [index_row()])
     with pytest.raises(HeaderError, match="Rentrée scolaire"):
-        DelimitedFiles(write_delimited(tmp_path / "a.csv", Dataset("bad", fields), [index_row()])).read(spark, IPS_ECOLE)
+        DelimitedFiles(path).read(spark, IPS_ECOLE)
 
 
 def test_files_that_disagree_on_the_column_order_fail_the_load(spark, tmp_path):
@@ -80,7 +82,14 @@ def test_json_values_arrive_unchanged(spark, tmp_path, array_per_file):
 
 @pytest.mark.parametrize(
     "text, array_per_file",
-    [('{"UAI":"a"', False), ("{} {}", False), ('{"6e":"many"}', False), ("[{},{}", True), ("{}\n{}", True), ("[{}] [{}]", True)],
+    [
+        ('{"UAI":"a"', False),
+        ("{} {}", False),
+        ('{"6e":"many"}', False),
+        ("[{},{}", True),
+        ("{}\n{}", True),
+        ("[{}] [{}]", True),
+    ],
 )
 def test_malformed_json_fails_instead_of_losing_rows(spark, tmp_path, text, array_per_file):
     (tmp_path / "a.json").write_text(text)
@@ -100,5 +109,6 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, configure, tmp_pa
 
 def test_broker_records_open_into_messages(spark):
     sent = message(1, hour=3)
-    records = spark.createDataFrame([(json.dumps(sent, default=lambda time: time.isoformat()).encode(),)], "value binary")
+    value = json.dumps(sent, default=lambda time: time.isoformat()).encode()
+    records = spark.createDataFrame([(value,)], "value binary")
     assert open_envelopes(records, IPS_FEED_SCHEMA).first().asDict() == sent

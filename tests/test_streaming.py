@@ -85,7 +85,8 @@ def test_upserts_are_matched_or_quarantined(spark, lakehouse, deliver, run_twice
     silver.store_match_counts(lakehouse, data.enrolment)
     sound, withheld = message(1, None, ips="79,9"), message(2, 1, ips="NS")
     silver.clean_messages(lakehouse, deliver([sound, withheld])).awaitTermination()
-    feed = deliver([sound, withheld, message(3, 2, "delete"), message(4, 2, nom_commune=""), message(5, 2) | {"payload": "{"}])
+    corrupt = message(5, 2) | {"payload": "{"}
+    feed = deliver([sound, withheld, message(3, 2, "delete"), message(4, 2, nom_commune=""), corrupt])
     run_twice(lambda: silver.clean_messages(lakehouse, feed))
     logged = lakehouse.read(silver.SILVER_LOG_TABLE).select("message_id", "categorie_ips")
     assert_same_rows(logged, [(1, "Faible"), (1, "Faible"), (4, "Moyen")])
@@ -138,6 +139,12 @@ def test_a_late_message_revises_its_day(lakehouse, deliver, run_twice):
     assert_same_rows(lakehouse.read(gold.ACTIVITY_TABLE), expected)
 
 
+def test_daily_totals_carry_over_a_batch_without_new_messages(lakehouse, deliver):
+    for messages in ([message(1, None)], [message(2, 1)], [message(2, 1)], [message(3, 2)]):
+        gold.follow_activity(lakehouse, deliver(messages)).awaitTermination()
+    assert_same_rows(lakehouse.read(gold.ACTIVITY_TABLE), [("ips_ecole", date(2024, 10, 24), 2, 0, 0, 0, 2.0)])
+
+
 def test_pairs_are_found_once_whichever_side_is_late(lakehouse, deliver, run_twice):
     index = [message(1, 100), message(2, A_YEAR)]
     reports = [report(1, 28), report(2, 27.999), report(3, 500), report(4, 100, rentree_scolaire=2021)]

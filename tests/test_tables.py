@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartable.sources.keyed_table import KeyedTable
 from cartable.sources.lakehouse import DATABASE_SETTING, FORMAT_SETTING, LOCATION_SETTING, Lakehouse
 from cartable.sources.layout import ClusteredTable
-from cartable.sources.scratch import materialise, shared_folder
+from cartable.sources.scratch import cached, materialise, shared_folder
 from tests.support import assert_same_rows, data_files
 
 
@@ -25,6 +25,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, years):
     assert_same_rows(stored, years)
 
 
+def test_a_cache_is_released_when_its_block_fails(years):
+    with pytest.raises(InterruptedError), cached(years):
+        assert years.storageLevel.useDisk
+        raise InterruptedError
+    assert not years.storageLevel.useDisk
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     def session_on(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
@@ -74,7 +81,10 @@ def test_a_clustered_table_has_ordered_files_of_one_value_each(spark, lakehouse)
     rows = [(zone, town, number) for number in (3, 1, 2) for town in "ba" for zone in zones]
     table = ClusteredTable("t", "zone", ("town", "number"))
     table.overwrite(lakehouse, spark.createDataFrame(rows, "zone string, town string, number int"))
-    files = {path: [tuple(row.values()) for row in pq.ParquetFile(path).read().to_pylist()] for path in data_files(lakehouse, "t")}
+    files = {
+        path: [tuple(row.values()) for row in pq.ParquetFile(path).read().to_pylist()]
+        for path in data_files(lakehouse, "t")
+    }
     assert all(len({row[0] for row in held}) == 1 and held == sorted(held) for held in files.values())
     assert_same_rows([row for held in files.values() for row in held], rows)
 

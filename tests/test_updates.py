@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartable.analysis.territory import within_study_area
-from cartable.plans import feed, keyed_star, reissue
+from cartable.plans import keyed_star
 from cartable.plans.data import SchoolData
 from cartable.plans.gold import DIMENSIONS, enrich
 from cartable.sources.datasets import IPS_FEED_SCHEMA
-from tests.made_up import index_row, message, write_tables
+from cartable.updates import feed, reissue
+from tests.made_up import enrolment_row, index_row, message, write_tables
 from tests.support import assert_same_rows, data_files
 
 
@@ -29,12 +30,28 @@ def test_a_delivery_replaces_its_own_years_and_may_be_applied_twice(lakehouse, d
     assert len(before - data_files(lakehouse, reissue.YEARLY_SILVER_TABLE)) == 1
 
 
+def test_a_replaced_year_leaves_no_trace_in_the_refreshed_mart(lakehouse, data_of):
+    stored = [index_row(rentree_scolaire="2022", ips="100"), index_row(rentree_scolaire="2023", ips="180")]
+    reissue.store_histograms(lakehouse, data_of(ips_ecole=[*stored, stored[1] | {"academie": "TAVE"}]).silver)
+    delivered = data_of(ips_ecole=[index_row(rentree_scolaire="2023", ips="70")], effectifs_ecole=[enrolment_row()] * 2)
+    for _ in range(2):
+        assert_same_rows(reissue.refresh_index_mart(lakehouse, delivered.silver), [("ORVÈNE", 80.0, 70.0, 100.0, 3)])
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
 def test_changes_give_one_result_in_any_order_and_with_replays(spark, lakehouse, data_of, order):
     batches = [
         [message(1, 1, uai="deleted"), message(2, 1, "delete", uai="back"), message(3, 5, uai="tied", effectifs="3")],
-        [message(4, 2, "delete", uai="deleted"), message(5, 5, uai="tied", effectifs="5"), message(6, None, "delete", uai="kept")],
-        [message(7, 3, uai="back", ips="70"), message(8, 9, uai="kept", ips="NS"), message(9, 9, "delete", uai="never there")],
+        [
+            message(4, 2, "delete", uai="deleted"),
+            message(5, 5, uai="tied", effectifs="5"),
+            message(6, None, "delete", uai="kept"),
+        ],
+        [
+            message(7, 3, uai="back", ips="70"),
+            message(8, 9, uai="kept", ips="NS"),
+            message(9, 9, "delete", uai="never there"),
+        ],
     ]
     table = feed.record_table(lakehouse, "records", buckets=2)
     start = data_of(ips_ecole=[index_row(uai=uai) for uai in ("deleted", "back", "kept")])
@@ -50,7 +67,8 @@ def test_corrupt_payloads_are_quarantined_unchanged(spark, lakehouse):
     messages = [message(1, 1), *[message(2, 1) | {"payload": ' {"ips": 9'}] * 2, message(3, 1) | {"payload": None}]
     feed.ingest_messages(lakehouse, spark.createDataFrame(messages, IPS_FEED_SCHEMA))
     assert_same_rows(lakehouse.read(feed.RECORDS_TABLE).select("message_id", "ips_indice"), [(1, 100.0)])
-    assert_same_rows(lakehouse.read(feed.QUARANTINE_TABLE).select("message_id", "payload"), [(2, ' {"ips": 9'), (3, None)])
+    quarantined = lakehouse.read(feed.QUARANTINE_TABLE).select("message_id", "payload")
+    assert_same_rows(quarantined, [(2, ' {"ips": 9'), (3, None)])
 
 
 def test_keys_and_dimension_values_correspond_one_to_one(spark, configure, lakehouse, awkward_data):
