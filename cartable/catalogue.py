@@ -13,7 +13,7 @@ from cartable.analysis import jobs as analysis
 from cartable.audits import jobs as audits
 from cartable.models import jobs as models
 from cartable.plans import jobs as plans
-from cartable.streaming import bronze, gold, matching, silver
+from cartable.streaming import activity, bronze, mart, matching, schools, silver
 from cartable.updates import jobs as updates
 
 
@@ -40,8 +40,8 @@ JOBS = jobs_in(plans, updates, audits, analysis, models)
 FEED_JOBS: dict[str, Callable[..., StreamingQuery]] = {
     "bronze": bronze.land_messages,
     "silver": silver.clean_against_bronze,
-    "mart": gold.follow_ips_by_academie,
-    "schools": gold.follow_schools,
-    "activity": gold.follow_activity,
+    "mart": mart.follow_ips_by_academie,
+    "schools": schools.follow_schools,
+    "activity": activity.follow_activity,
     "pairs": matching.match_feeds,
 }

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import math
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def period_number(time: Column, seconds: float) -> Column:
-    """The number of the period in which the time lies, when all time is cut into periods of this length."""
-    return F.floor(seconds_between(moment(datetime(1970, 1, 1)), time) / int(seconds)).cast("long")
+def period_number(time: Column, length: timedelta) -> Column:
+    """The period in which the time lies, counted from 1970. The length is rounded up to whole seconds."""
+    seconds = max(1, math.ceil(length.total_seconds()))
+    return F.floor(seconds_between(moment(datetime(1970, 1, 1)), time) / seconds).cast("long")

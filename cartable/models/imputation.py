@@ -15,6 +15,9 @@ from cartable.sources.scratch import materialise
 # Schools whose identifier ends in one of these letters are kept out of training, to measure the error on.
 HELD_OUT_LETTERS = ("A", "B", "C", "D", "E")
 
+# The model learns from indexes held within this range, so that a `0` or a stray digit does not mislead it.
+INDEX_RANGE = (40, 190)
+
 # The circles around a school, widest first, each with the number of schools that the wider estimate counts for.
 CIRCLES = ((("departement",), 10.0), (("commune", "departement"), 1.0), (SCHOOL, 0.05))
 
@@ -50,11 +53,10 @@ def impute_index(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
         .select(*KEY_AS_SHOWN, "row_role", "ips_indice", "departement", "commune", *traits)
     )
     training = records.where(F.col("row_role") == "training")
-    by_kind = fit_linear(training, [F.col(name) for name in traits], F.col("ips_indice"))
-    residuals = training.groupBy(*SCHOOL, "commune", "departement").agg(
-        F.avg(F.col("ips_indice") - by_kind).alias("residual")
-    )
-    residuals = materialise(residuals)
+    target = clip(F.col("ips_indice"), *INDEX_RANGE)
+    by_kind = fit_linear(training, [F.col(name) for name in traits], target)
+    residual = F.avg(target - by_kind).alias("residual")
+    residuals = materialise(training.groupBy(*SCHOOL, "commune", "departement").agg(residual))
 
     estimated = records.where(F.col("row_role") != "training").withColumn("by_place", F.lit(0.0))
     for circle, prior_schools in CIRCLES:

@@ -20,6 +20,9 @@ from cartable.sources.scratch import materialise
 NURSERY_YEARS = 3
 NATIONAL_INDEX = 100
 
+# However many pupils a record reports, it sways the fit no more than a school of this size.
+LARGE_SCHOOL = 2_000
+
 
 def pupil_forecast(schools: DataFrame, enrolled: DataFrame, year: int) -> DataFrame:
     """The pupils of each school in `year`, and those predicted and reported for the year after."""
@@ -30,7 +33,7 @@ def pupil_forecast(schools: DataFrame, enrolled: DataFrame, year: int) -> DataFr
 
     signals = {
         "size": pupils,
-        "turnover": F.col("turnover"),
+        "turnover": change_to(pupils + F.col("turnover")),
         "back_to_last_year": change_to(year_before(pupils, SCHOOL)),
         "back_to_usual": change_to(_mean_so_far(pupils)),
         "social_pull": pupils * F.col("social_position"),
@@ -47,7 +50,8 @@ def pupil_forecast(schools: DataFrame, enrolled: DataFrame, year: int) -> DataFr
     )
     features = [F.when(F.col("niveau") == level, F.col(name)) for level in (ECOLE, COLLEGE) for name in signals]
     # The variance of a head count grows with its size, hence the weight.
-    change = fit_linear(history.where(F.col("annee") < year), features, F.col("change"), weight=1 / pupils)
+    weight = F.least(1 / pupils, LARGE_SCHOOL / pupils**2)
+    change = fit_linear(history.where(F.col("annee") < year), features, F.col("change"), weight)
     return history.where(F.col("annee") == year).select(
         "niveau",
         "uai",
@@ -100,13 +104,14 @@ def _records(schools: DataFrame, enrolled: DataFrame, last_year: int) -> DataFra
     intake = F.try_divide(F.col("in_grades") - F.col("eleves_ulis"), year_groups)
     leavers = F.nullif(F.coalesce("eleves_cm2", "eleves_3e"), F.lit(0))
     derived = {
-        # Reported totals are at times off tenfold, so the grades are believed first.
         "pupils": F.coalesce("in_grades", "nombre_eleves"),
         "turnover": intake - leavers,
         "social_position": clip(F.col("ips_indice") / NATIONAL_INDEX - 1, -1, 1),
     }
     records = pair(enrolled.where(wanted), schools.where(wanted), "left")
-    return records.withColumn("in_grades", F.nullif(in_grades, F.lit(0))).withColumns(derived)
+    # Reported totals are at times tenfold, so the grades are believed first, unless they far exceed the total.
+    credible = F.when((in_grades > 0) & (in_grades / 2 <= F.col("nombre_eleves")), in_grades)
+    return records.withColumn("in_grades", credible).withColumns(derived)
 
 
 def _grade_total(dataset: Dataset) -> Column:

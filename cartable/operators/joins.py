@@ -25,13 +25,28 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     its own, which it lacks next to an aggregation on the same key. Joining on a hash of the key as well
     guarantees those shuffles, and gives the sort a number to compare before any text.
     """
-    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
-    if any(row_types[name] != table_types[name] for name in key):
-        raise TypeError(f"the key columns {list(key)} must have the same types on both sides")
-    rows, table = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (rows, table))
+    rows, table = _with_key_hashes(rows, table, key)
     return rows.join(table, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def is_known_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's limit for broadcasts.
+
+    The estimate ignores filters and aggregations, so a small result of a large input is known small only once stored.
+    """
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def narrow_to_keys(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of `table` that a lookup from `rows` can find. Of `rows`, only distinct key hashes are shuffled.
+
+    A collision of hashes lets a needless row through, but never loses one.
+    """
+    rows, table = _with_key_hashes(rows, table, key)
+    return table.join(rows.select("_key_hash").distinct(), "_key_hash", "left_semi").drop("_key_hash")
+
+
 def side_counts(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every key found on either side, with its `left_rows` and `right_rows`. Nulls group together."""
     sides = left.select(*key, F.lit(True).alias("_left")).union(right.select(*key, F.lit(False)))
@@ -63,6 +78,14 @@ def grid_join(
     return joined.where(~lone_repeat).drop("_left_slice", "_right_slice", "_left_repeated", "_right_repeated")
 
 
+def _with_key_hashes(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(row_types[name] != table_types[name] for name in key):
+        raise TypeError(f"the key columns {list(key)} must have the same types on both sides")
+    key_hash = F.xxhash64(*key)
+    return rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+
+
 def _hot_key_grids(left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The hottest keys, with the number of slices that each side is cut into."""
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))

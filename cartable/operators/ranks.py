@@ -7,14 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The different values of a group are spread over tasks in intervals of this width.
+INTERVAL_WIDTH = 1 / 64
+
 
 def with_weight_below(histogram: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
     """Add `weight_below`, the weight of the group's lower values, and `weight_total`, that of all of them.
 
-    The input has one row per group and value. The running sum is taken inside each unit interval of the
-    value and then over the intervals' totals, so the different values of a group are spread over tasks.
+    The input has one row per group and value. The running sum is taken inside each narrow interval of the
+    value and then over the intervals' totals, so no task has to hold all the different values of a group.
     """
-    cells = histogram.withColumn("_interval", F.floor(value))
+    cells = histogram.withColumn("_interval", F.floor(F.col(value) / INTERVAL_WIDTH))
     intervals = cells.groupBy(*by, "_interval").agg(F.sum(weight).alias(weight))
     group = Window.partitionBy(*by)
     # A struct compares nulls as equal, so a null group is a group like any other.

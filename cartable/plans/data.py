@@ -19,7 +19,7 @@ from cartable.sources.lakehouse import Lakehouse, session_format
 
 @dataclass(frozen=True)
 class SchoolData:
-    """Lazy views over raw tables, which `table` returns by name. Building a view computes nothing."""
+    """Views over raw tables, which `table` returns by name."""
 
     table: Callable[[str], DataFrame]
 
@@ -62,8 +62,8 @@ class SchoolData:
 
     @cached_property
     def silver(self) -> DataFrame:
-        """Silver as counted rows, with `niveau`."""
-        return silver.counted_silver(self.index, silver.match_counts(self.enrolment))
+        """Silver as counted rows, with `niveau`. On large tables, the first use computes the match counts."""
+        return silver.counted_silver(self.index, silver.counts_to_join(self.index, self.enrolment))
 
     @cached_property
     def messages(self) -> DataFrame:

@@ -29,6 +29,7 @@ class Journal:
         return run
 
     def record(self, run: int, table: str) -> None:
+        """Note that a run has finished writing a table."""
         self._folder.mark(f"{run}.{WROTE}{table}")
 
     def finished_tables(self) -> dict[str, int]:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from cartable.functions.text import null_as_empty
 from cartable.operators.cleaning import require_complete
 from cartable.operators.copies import COPIES, count_copies, expand_copies
-from cartable.operators.joins import lookup
+from cartable.operators.joins import is_known_small, lookup, narrow_to_keys
 from cartable.plans.standardise import ECOLE, RECORD_COLUMNS
+from cartable.sources.scratch import materialise
 
 SILVER_TABLE = "final_silver"
 
@@ -42,6 +43,21 @@ def match_counts(enrolment: DataFrame) -> DataFrame:
     return count_copies(keyed_enrolment(enrolment).select(*MATCH_KEY))
 
 
+def repeating_counts(index: DataFrame, counts: DataFrame) -> DataFrame:
+    """Of the match counts, those that repeat a row of this index. The others make no difference to silver."""
+    return narrow_to_keys(counts.where(F.col(COPIES) > 1), keyed_index(index), MATCH_KEY)
+
+
+def counts_to_join(index: DataFrame, enrolment: DataFrame) -> DataFrame:
+    """The match counts in the form that is cheapest to join to this index.
+
+    Few schools are named after their commune, so only a small share of the keys repeat anything. Storing those
+    tells Spark their size: if they fit a broadcast, the wide index rows are not shuffled at all.
+    """
+    counts = match_counts(enrolment)
+    return counts if is_known_small(counts) else materialise(repeating_counts(index, counts))
+
+
 def counted_silver(index: DataFrame, counts: DataFrame) -> DataFrame:
     """The complete index rows, each with `copies`, the number of silver rows it stands for."""
     matched = lookup(keyed_index(require_complete(index, RECORD_COLUMNS)), counts, MATCH_KEY, "left")

@@ -25,10 +25,12 @@ class Dataset:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in tables."""
         return [field.name for field in self.fields]
 
     @property
     def headers(self) -> list[str]:
+        """The column names in source files."""
         return [field.header for field in self.fields]
 
     @property
@@ -43,6 +45,7 @@ class Dataset:
 
     @property
     def bronze_table(self) -> str:
+        """The table that holds the source as it arrived."""
         return f"bronze_{self.name}"
 
 

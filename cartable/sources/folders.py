@@ -22,6 +22,7 @@ class Folder:
         return self._files.makeQualified(self._path).toString()
 
     def holds(self, name: str) -> bool:
+        """Whether it has a file or folder of that name."""
         return self._files.exists(self._new_path(self._path, name))
 
     def names(self) -> list[str]:

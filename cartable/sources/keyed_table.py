@@ -45,10 +45,11 @@ class KeyedTable:
 
     @property
     def partition_by(self) -> tuple[str, ...]:
-        # With the count in the column's name, a merge under another count fails instead of doubling keys.
+        """The bucket column has the count in its name, so a merge under another one fails instead of doubling keys."""
         return (*self.split_by, f"bucket_of_{self.buckets}")
 
     def read(self) -> DataFrame:
+        """The present rows, with their partition columns."""
         rows = self.lakehouse.read(self.name)
         if self.partition_by[-1] not in rows.columns:
             raise ValueError(f"table {self.name} was stored with {rows.columns[-1]}, not {self.partition_by[-1]}")

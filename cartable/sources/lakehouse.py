@@ -65,9 +65,11 @@ class Lakehouse:
         return cls.open(spark, database, spark.conf.get(LOCATION_SETTING, None), session_format(spark))
 
     def full_name(self, table: str) -> str:
+        """The table's name in the catalog."""
         return f"{self.database}.{table}"
 
     def path(self, name: str) -> str:
+        """The folder of a table, or of anything else that is kept beside the tables."""
         return f"{self.location}/{name}"
 
     def exists(self, table: str) -> bool:

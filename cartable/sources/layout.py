@@ -21,6 +21,7 @@ class ClusteredTable:
 
     @property
     def folder_column(self) -> str:
+        """The partition column. The value itself stays in the files, unchanged."""
         return f"{self.split_by}_folder"
 
     def overwrite(self, lakehouse: Lakehouse, rows: DataFrame) -> None:

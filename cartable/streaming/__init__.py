@@ -2,5 +2,5 @@
 
 Messages may arrive arbitrarily late and more than once, and none may be lost or doubled. A watermark would
 drop the late ones, and state without one would grow for ever. So these jobs remember what they have seen
-in partitioned tables, and a batch reads only the partitions that concern it.
+in tables, and a batch narrows those to its own weeks or keys before anything is shuffled.
 """

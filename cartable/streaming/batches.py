@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartable.sources.lakehouse import Lakehouse
 
 BATCH = "batch_id"
+SLOT = "slot"
 
 
 def stream_writer(lakehouse: Lakehouse, name: str, stream: DataFrame, every: str | None) -> DataStreamWriter:
@@ -34,3 +35,22 @@ def append_batch(
 ) -> None:
     """Append rows in partitions of their batch's own, so that a replay replaces them instead of adding to them."""
     lakehouse.replace_partitions(table, rows.withColumn(BATCH, F.lit(batch_id)), [*partition_by, BATCH])
+
+
+def carry_forward(
+    lakehouse: Lakehouse, table: str, increment: DataFrame, batch_id: int, add_up: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add up a batch's increment and the totals of the batch before, and return the new totals as stored.
+
+    Batches write two partitions in turn. The table does not grow with their number, and a replay still finds the
+    totals that it started from.
+    """
+
+    def totals_after(batch: int) -> DataFrame:
+        return lakehouse.read(table).where((F.col(SLOT) == batch % 2) & (F.col(BATCH) == batch)).drop(SLOT, BATCH)
+
+    if lakehouse.exists(table):
+        increment = increment.unionByName(totals_after(batch_id - 1), allowMissingColumns=True)
+    totals = add_up(increment).withColumns({BATCH: F.lit(batch_id), SLOT: F.lit(batch_id % 2)})
+    lakehouse.replace_partitions(table, totals, [SLOT])
+    return totals_after(batch_id)

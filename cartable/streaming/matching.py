@@ -11,17 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartable.functions.rows import all_present
 from cartable.functions.times import period_number
-from cartable.operators.conform import unite_tagged
-from cartable.operators.joins import grid_join, lookup
+from cartable.operators.conform import unite, unite_tagged
+from cartable.operators.joins import grid_join, narrow_to_keys
 from cartable.plans.records import with_year
 from cartable.plans.standardise import ECOLE
 from cartable.sources.lakehouse import Lakehouse
-from cartable.sources.scratch import cached
 from cartable.streaming.batches import BATCH, append_batch, start_batches
-from cartable.streaming.message_log import WEEK, MessageLog
+from cartable.streaming.message_log import ONE_WEEK, WEEK, MessageLog
 from cartable.updates.feed import UPSERT, parse_messages
 
 PAIRS_TABLE = "silver_feed_pairs"
+LOG_TABLE = "state_feeds_to_match"
+
+# The two values of `feed` in the log.
+INDEX, REPORT = "index", "report"
 
 
 def match_feeds(
@@ -36,31 +39,32 @@ def match_feeds(
     A pair is written by the batch that brings the later of its two messages, however late that is. Both feeds
     are logged by week of emission, so a batch looks for partners only among its own schools in nearby weeks.
     """
-    log = MessageLog(lakehouse, "state_feeds_to_match", "emitted_at", key=("message_id", "feed"))
-    reach = math.ceil(within / timedelta(weeks=1))
+    log = MessageLog(lakehouse, LOG_TABLE, "emitted_at", key=("message_id", "feed"), prepare=_matchable)
+    reach = math.ceil(within / ONE_WEEK)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         weeks = log.admit(batch, batch_id)
-        around = {week + timedelta(weeks=step) for week in weeks for step in range(-reach, reach + 1)}
+        around = {week + step for week in weeks for step in range(-reach, reach + 1)}
         logged = log.read()
-        schools = logged.where(F.col(BATCH) == batch_id).select("uai", "annee").distinct()
-        with cached(lookup(logged.where(F.col(WEEK).isin(*around)), schools, schools.columns, "left_semi")) as nearby:
-            append_batch(lakehouse, PAIRS_TABLE, _new_pairs(nearby, batch_id, within), batch_id)
+        new = logged.where(F.col(BATCH) == batch_id)
+        nearby = narrow_to_keys(logged.where(F.col(WEEK).isin(*around)), new, ["uai", "annee"])
+        append_batch(lakehouse, PAIRS_TABLE, _new_pairs(nearby, batch_id, within), batch_id)
 
-    return start_batches(lakehouse, PAIRS_TABLE, _matchable(index_messages, reports), process, every)
+    feeds = {INDEX: index_messages.where(F.col("op") == UPSERT), REPORT: reports}
+    both = unite_tagged(feeds, "feed", allow_missing=True).where(F.isnotnull("emitted_at"))
+    return start_batches(lakehouse, PAIRS_TABLE, both, process, every)
 
 
-def _matchable(index_messages: DataFrame, reports: DataFrame) -> DataFrame:
-    """Both feeds as one stream, less the messages that can match nothing."""
-    shared = ("message_id", "emitted_at", "uai", "annee")
-    upserts = with_year(parse_messages(index_messages.where(F.col("op") == UPSERT)))
-    feeds = {
-        "index": upserts.where((F.col("niveau") == ECOLE) & F.isnotnull("ips_indice")).select(*shared, "ips_indice"),
-        "report": reports.withColumnRenamed("rentree_scolaire", "annee").select(
-            *shared, "nombre_eleves", "nombre_classes"
-        ),
-    }
-    return unite_tagged(feeds, "feed", allow_missing=True).where(all_present(shared))
+def _matchable(messages: DataFrame) -> DataFrame:
+    """What the match needs of each message, for those that can match anything."""
+    shared = ("feed", "message_id", "emitted_at", "uai", "annee")
+    upserts = with_year(parse_messages(messages.where(F.col("feed") == INDEX)))
+    reports = messages.where(F.col("feed") == REPORT).withColumnRenamed("rentree_scolaire", "annee")
+    parts = (
+        upserts.where((F.col("niveau") == ECOLE) & F.isnotnull("ips_indice")).select(*shared, "ips_indice"),
+        reports.where(all_present(shared)).select(*shared, "nombre_eleves", "nombre_classes"),
+    )
+    return unite(parts, allow_missing=True)
 
 
 def _new_pairs(messages: DataFrame, batch_id: int, within: timedelta) -> DataFrame:
@@ -71,17 +75,17 @@ def _new_pairs(messages: DataFrame, batch_id: int, within: timedelta) -> DataFra
     old messages never meet again.
     """
     messages = messages.withColumns(
-        {"period": period_number(F.col("emitted_at"), within.total_seconds()), "new": F.col(BATCH) == batch_id}
+        {"period": period_number(F.col("emitted_at"), within), "new": F.col(BATCH) == batch_id}
     )
     index = (
-        messages.where(F.col("feed") == "index")
+        messages.where(F.col("feed") == INDEX)
         .withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
         .withColumn("new", F.explode(F.when(F.col("new"), F.lit([True, False])).otherwise(F.lit([True]))))
     )
     key = ("uai", "annee", "period", "new")
     candidates = grid_join(
         index.select(*key, F.col("message_id").alias("ips_message_id"), "emitted_at", "ips_indice"),
-        messages.where(F.col("feed") == "report").select(
+        messages.where(F.col("feed") == REPORT).select(
             *key,
             F.col("message_id").alias("effectifs_message_id"),
             F.col("emitted_at").alias("reported_at"),

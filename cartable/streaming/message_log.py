@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartable.functions.times import period_number
 from cartable.sources.lakehouse import Lakehouse
 from cartable.sources.scratch import cached
 from cartable.streaming.batches import BATCH, append_batch
 
+# The partition column that numbers the weeks from the start of 1970.
 WEEK = "week"
+ONE_WEEK = timedelta(weeks=1)
 
 
 @dataclass(frozen=True)
@@ -40,9 +43,9 @@ class MessageLog:
         """The messages first seen in a batch."""
         return self.read().where(F.col(BATCH) == batch_id).drop(WEEK, BATCH)
 
-    def admit(self, messages: DataFrame, batch_id: int) -> list[date]:
-        """Store the messages that no earlier batch brought, and return the Mondays of the batch's weeks."""
-        week = F.trunc(F.col(self.time_column).cast("date"), "week")
+    def admit(self, messages: DataFrame, batch_id: int) -> list[int]:
+        """Store the messages that no earlier batch brought, and return the numbers of the batch's weeks."""
+        week = period_number(F.col(self.time_column), ONE_WEEK).cast("int")
         with cached(messages):
             weeks, lowest, highest = messages.agg(F.collect_set(week), F.min("message_id"), F.max("message_id")).first()
             fresh = messages.dropDuplicates(list(self.key))

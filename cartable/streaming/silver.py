@@ -11,7 +11,7 @@ from cartable.operators.cleaning import incomplete_rows
 from cartable.operators.copies import expand_copies
 from cartable.plans.data import SchoolData
 from cartable.plans.gold import enrich
-from cartable.plans.silver import counted_silver, match_counts
+from cartable.plans.silver import counted_silver, match_counts, repeating_counts
 from cartable.plans.standardise import RECORD_COLUMNS
 from cartable.sources.lakehouse import Lakehouse
 from cartable.streaming.batches import append_batch, start_batches
@@ -39,7 +39,7 @@ def clean_messages(lakehouse: Lakehouse, messages: DataFrame, every: str | None
         log.admit(batch.where(F.col("op") == UPSERT), batch_id)
         upserts = log.read_batch(batch_id)
         records = upserts.where(F.isnotnull("niveau")).select("message_id", *REQUIRED)
-        matched = counted_silver(records, lakehouse.read(MATCH_COUNTS_TABLE))
+        matched = counted_silver(records, repeating_counts(records, lakehouse.read(MATCH_COUNTS_TABLE)))
         append_batch(lakehouse, SILVER_LOG_TABLE, enrich(expand_copies(matched)), batch_id)
         refused = incomplete_rows(upserts, REQUIRED).select(*batch.columns, "is_valid", "null_columns")
         append_batch(lakehouse, QUARANTINE_TABLE, refused, batch_id)

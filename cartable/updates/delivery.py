@@ -14,7 +14,7 @@ from cartable.functions.numbers import INTEGER
 from cartable.functions.rows import once
 from cartable.functions.text import matches_whole, without_byte_order_mark
 from cartable.operators.conform import project_as
-from cartable.operators.joins import lookup, side_counts
+from cartable.operators.joins import is_known_small, lookup, side_counts
 from cartable.plans.standardise import COLLEGE, ECOLE, SOURCE_NAMES, standardise
 from cartable.sources.datasets import IPS_ECOLE, MISSPELLED_NAME
 from cartable.sources.lakehouse import Lakehouse
@@ -131,8 +131,10 @@ def _with_layout(files: DataFrame) -> DataFrame:
 
 def _judged(lines: DataFrame) -> DataFrame:
     """The non-empty body lines with their `fields`, their file's layout, and `reason` if they are refused."""
-    # Once stored, the layouts have a measured size. Unless there are very many files, no line is then shuffled.
-    layouts = materialise(_with_layout(_header_lines(lines)).select("file_name", "header", "places", "accepted"))
+    layouts = _with_layout(_header_lines(lines)).select("file_name", "header", "places", "accepted")
+    if not is_known_small(layouts):
+        # Once stored, they have a measured size. Unless there are very many files, no line is then shuffled.
+        layouts = materialise(layouts)
     body = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
     reason = (
         F.when(~F.col("accepted").eqNullSafe(True), "file_refused")

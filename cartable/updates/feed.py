@@ -31,7 +31,10 @@ PAYLOAD_SCHEMA = StructType([StructField(name, StringType()) for name in (*IPS_E
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once. A redelivery repeats the whole row, so any copy will do."""
+    """Each message once. A redelivery repeats the whole row, so any copy will do.
+
+    Done before parsing, this also spreads that work evenly, even if one file or broker partition holds most messages.
+    """
     return messages.dropDuplicates(["message_id"])
 
 
@@ -75,7 +78,8 @@ def field_drift(messages: DataFrame) -> DataFrame:
 def usable_changes(messages: DataFrame) -> DataFrame:
     """The messages that can change a school's year: dated deletes, and dated upserts of a usable record."""
     acts = (F.col("op") == DELETE) | ((F.col("op") == UPSERT) & is_usable_record())
-    changes = with_year(parse_messages(messages)).where(all_present(["niveau", "emitted_at"]) & acts)
+    parsed = parse_messages(distinct_messages(messages))
+    changes = with_year(parsed).where(all_present(["niveau", "emitted_at"]) & acts)
     return changes.select(*SCHOOL_YEAR, "emitted_at", "message_id", "op", *INDEX_RANKING)
 
 

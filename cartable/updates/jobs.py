@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartable.plans.data import SchoolData
-from cartable.plans.silver import counted_silver, match_counts
+from cartable.plans.silver import counted_silver, counts_to_join
 from cartable.sources.keyed_table import buckets_for
 from cartable.sources.lakehouse import Lakehouse
 from cartable.sources.scratch import materialise
@@ -125,6 +125,6 @@ def feed_upsert(spark: SparkSession, data_dir: str, *, batches: int = 2) -> Data
 def _stored_and_delivered_silver(lakehouse: Lakehouse, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Counted silver of the yearly sources and of the delivery. Enrolment is read once for both."""
     data = SchoolData.from_folder(lakehouse.spark, data_dir)
-    counts = materialise(match_counts(data.enrolment))
     delivered = delivery.delivered_index(delivery.load_delivery(lakehouse, data.table("delivery_lines")))
+    counts = counts_to_join(data.index.unionByName(delivered), data.enrolment)
     return counted_silver(data.index, counts), counted_silver(delivered, counts)

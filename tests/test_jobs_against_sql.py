@@ -21,3 +21,9 @@ def test_job_matches_its_definition(spark, request, job, folder):
     data_dir = request.getfixturevalue(folder)
     name, open_columns = PARTLY_DEFINED.get(job, (job, []))
     assert_matches_sql(JOBS[job](spark, data_dir).drop(*open_columns), definition(name), data_dir)
+
+
+@pytest.mark.parametrize("job", ["silver_build", "silver_replace_years", "gold_star_join", "csv_quarantine"])
+def test_the_plan_for_large_tables_gives_the_same_rows(spark, configure, awkward_data, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_matches_sql(JOBS[job](spark, awkward_data), definition(job), awkward_data)

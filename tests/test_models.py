@@ -128,6 +128,19 @@ def test_the_forecast_beats_repeating_last_year(spark, sample_data):
     assert errors.predicted_2023 < errors.pupils_2022
 
 
+def test_an_absurd_report_does_not_sway_the_forecasts_of_other_schools(spark, sample_data, tmp_path):
+    # A made-up school that reports two billion pupils in one year.
+    sizes = {2019: 100, 2020: 2_000_000_000, 2021: 100}
+    absurd = [enrolment_row(rentree_scolaire=year, nombre_eleves=size, eleves_cp=None) for year, size in sizes.items()]
+    extra = SchoolData.from_folder(spark, write_tables(tmp_path, effectifs_ecole=absurd)).enrolment_years()
+    data = SchoolData.from_folder(spark, sample_data)
+    plain, swayed = (
+        {row[:2]: row[-1] for row in pupil_forecast(data.school_years("ips_indice"), enrolled, 2022).collect()}
+        for enrolled in (data.enrolment_years(), data.enrolment_years().unionByName(extra))
+    )
+    assert swayed == pytest.approx(plain, rel=0.05, abs=1)
+
+
 def test_closure_risk_ranks_well_and_is_calibrated(spark, sample_data):
     known = JOBS["class_closure_risk"](spark, sample_data).dropna().toPandas()
     lost, kept = known.lost_class.sum(), (~known.lost_class).sum()

@@ -24,6 +24,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
 
+# A broadcast limit that the sample tables exceed, but their reduced forms do not.
+ONLY_STORED_STEPS_ARE_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "30k"}
+
 
 def columns_read(plan: str) -> set[str]:
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
@@ -89,13 +92,20 @@ def test_paired_records_read_few_columns_and_share_their_partitioning(spark, con
     assert plan.count("Exchange hashpartitioning") == 3
 
 
-@pytest.mark.parametrize("job", ["cohort_progression", "pupils_ips_trend"])
-def test_each_source_is_scanned_once(spark, configure, sample_data, job):
+def test_following_cohorts_scans_each_source_once(spark, configure, sample_data):
     configure(AS_IF_LARGE)
-    assert executed_plan(JOBS[job](spark, sample_data)).count("FileScan") == 4
+    assert executed_plan(JOBS["cohort_progression"](spark, sample_data)).count("FileScan") == 4
+
+
+def test_a_trend_over_silver_shuffles_only_its_sums(spark, configure, sample_data):
+    configure(ONLY_STORED_STEPS_ARE_SMALL)
+    plan = executed_plan(JOBS["pupils_ips_trend"](spark, sample_data))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["academie"]
+    assert plan.count("FileScan") == 3
 
 
-def test_delivered_lines_are_loaded_without_a_shuffle(spark, sample_data):
+def test_delivered_lines_are_loaded_without_a_shuffle(spark, configure, sample_data):
+    configure(ONLY_STORED_STEPS_ARE_SMALL)
     lines = SchoolData.from_folder(spark, sample_data).table("delivery_lines")
     assert "Exchange hashpartitioning" not in executed_plan(loadable_rows(lines))
 

@@ -1,6 +1,6 @@
 """Streaming jobs across restarts, redeliveries, late messages and failed batches. All messages are made up."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +11,7 @@ from cartable.sources.datasets import EFFECTIFS_FEED_SCHEMA, IPS_ECOLE, IPS_FEED
 from cartable.sources.feeds import feed_from_folder
 from cartable.sources.files import DelimitedFiles
 from cartable.sources.lakehouse import Lakehouse
-from cartable.streaming import batches, bronze, gold, matching, silver
+from cartable.streaming import activity, batches, bronze, mart, matching, schools, silver
 from tests.made_up import FEED_START, enrolment_row, index_row, message, write_delimited, write_table, write_tables
 from tests.support import assert_same_rows
 
@@ -100,8 +100,8 @@ def test_replaced_and_deleted_records_leave_no_trace_in_the_mart(lakehouse, deli
         message(2, 1, uai="moved", academie="TAVE", ips="60"),
         message(3, 1, uai="deleted", rentree_scolaire="2019"),
     ]
-    gold.follow_ips_by_academie(lakehouse, deliver(first), buckets=2).awaitTermination()
-    assert lakehouse.read(gold.LIVE_MART_TABLE).count() == 3
+    mart.follow_ips_by_academie(lakehouse, deliver(first)).awaitTermination()
+    assert lakehouse.read(mart.LIVE_MART_TABLE).count() == 3
     feed = deliver(
         [
             message(4, 2, uai="corrected", ips="90"),
@@ -109,40 +109,50 @@ def test_replaced_and_deleted_records_leave_no_trace_in_the_mart(lakehouse, deli
             message(6, 3, "delete", uai="deleted", rentree_scolaire="2019"),
         ]
     )
-    run_twice(lambda: gold.follow_ips_by_academie(lakehouse, feed, buckets=2))
+    run_twice(lambda: mart.follow_ips_by_academie(lakehouse, feed))
     late = [*first, message(7, 2, uai="deleted", rentree_scolaire="2019")]
-    gold.follow_ips_by_academie(lakehouse, deliver(late), buckets=2).awaitTermination()
-    assert_same_rows(lakehouse.read(gold.LIVE_MART_TABLE), [("ORVÈNE", 2020, 2, 200, 80.0, 70.0, 90.0)])
+    mart.follow_ips_by_academie(lakehouse, deliver(late)).awaitTermination()
+    assert_same_rows(lakehouse.read(mart.LIVE_MART_TABLE), [("ORVÈNE", 2020, 2, 200, 80.0, 70.0, 90.0)])
+
+
+def test_a_mart_that_was_emptied_does_not_get_older_totals_back(lakehouse, deliver):
+    for messages in ([message(1, 1)], [message(2, 2, effectifs="7")], [message(3, 3, "delete")]):
+        mart.follow_ips_by_academie(lakehouse, deliver(messages)).awaitTermination()
+    assert lakehouse.read(mart.LIVE_MART_TABLE).isEmpty()
+    mart.follow_ips_by_academie(lakehouse, deliver([message(4, 4, ips="60")])).awaitTermination()
+    assert_same_rows(lakehouse.read(mart.LIVE_MART_TABLE), [("ORVÈNE", 2020, 1, 100, 60.0, 60.0, 60.0)])
 
 
 def test_new_schools_join_the_dimension_with_their_earliest_message(spark, lakehouse, deliver, run_twice):
     known = spark.createDataFrame([("ECOLE PRIMAIRE", "ORVÈNE", "VALÉON", "public")], list(DIM_ECOLE.columns))
-    gold.store_starting_schools(lakehouse, known, buckets=2)
-    gold.follow_schools(lakehouse, deliver([message(1, 9), message(2, 9, nom_etablissement="")]), 2).awaitTermination()
+    schools.store_starting_schools(lakehouse, known, buckets=2)
+    first = [message(1, 9), message(2, 9, nom_etablissement="")]
+    schools.follow_schools(lakehouse, deliver(first), 2).awaitTermination()
     earliest = message(3, 1, nom_etablissement="")
     feed = deliver([earliest, message(4, 2, "delete"), message(5, 2, nom_etablissement="INCOMPLETE", ips=None)])
-    run_twice(lambda: gold.follow_schools(lakehouse, feed, 2))
-    schools = lakehouse.read(gold.LIVE_DIMENSION_TABLE).select("nom_etablissement", "first_received_at")
-    assert_same_rows(schools, [("ECOLE PRIMAIRE", None), ("", earliest["received_at"])])
+    run_twice(lambda: schools.follow_schools(lakehouse, feed, 2))
+    members = lakehouse.read(schools.LIVE_DIMENSION_TABLE).select("nom_etablissement", "first_received_at")
+    assert_same_rows(members, [("ECOLE PRIMAIRE", None), ("", earliest["received_at"])])
 
 
 def test_a_late_message_revises_its_day(lakehouse, deliver, run_twice):
     on_the_limit = message(1, 23.5) | {"received_at": FEED_START + timedelta(hours=24.5)}
-    gold.follow_activity(lakehouse, deliver([on_the_limit, message(2, A_YEAR), message(3, None)])).awaitTermination()
+    first = [on_the_limit, message(2, A_YEAR), message(3, None)]
+    activity.follow_activity(lakehouse, deliver(first)).awaitTermination()
     late = message(4, 1, "delete") | {"payload": "[]", "received_at": FEED_START + timedelta(hours=1 + 2 * A_YEAR)}
     feed = deliver([on_the_limit, late])
-    run_twice(lambda: gold.follow_activity(lakehouse, feed))
+    run_twice(lambda: activity.follow_activity(lakehouse, feed))
     expected = [
         ("ips_ecole", date(2024, 10, 24), 2, 1, 1, 1, 2 * A_YEAR * 3600.0),
         ("ips_ecole", date(2025, 10, 24), 1, 0, 0, 0, 2.0),
     ]
-    assert_same_rows(lakehouse.read(gold.ACTIVITY_TABLE), expected)
+    assert_same_rows(lakehouse.read(activity.ACTIVITY_TABLE), expected)
 
 
 def test_daily_totals_carry_over_a_batch_without_new_messages(lakehouse, deliver):
     for messages in ([message(1, None)], [message(2, 1)], [message(2, 1)], [message(3, 2)]):
-        gold.follow_activity(lakehouse, deliver(messages)).awaitTermination()
-    assert_same_rows(lakehouse.read(gold.ACTIVITY_TABLE), [("ips_ecole", date(2024, 10, 24), 2, 0, 0, 0, 2.0)])
+        activity.follow_activity(lakehouse, deliver(messages)).awaitTermination()
+    assert_same_rows(lakehouse.read(activity.ACTIVITY_TABLE), [("ips_ecole", date(2024, 10, 24), 2, 0, 0, 0, 2.0)])
 
 
 def test_pairs_are_found_once_whichever_side_is_late(lakehouse, deliver, run_twice):
@@ -156,3 +166,12 @@ def test_pairs_are_found_once_whichever_side_is_late(lakehouse, deliver, run_twi
     run_twice(lambda: matching.match_feeds(lakehouse, *feeds))
     pairs = lakehouse.read(matching.PAIRS_TABLE).select("ips_message_id", "effectifs_message_id")
     assert_same_rows(pairs, [(1, 1), (1, 5), (3, 3), (3, 8)])
+
+
+def test_a_sender_with_an_absurd_clock_does_not_stop_the_pairing(lakehouse, deliver):
+    clocks = {1: datetime.min, 2: datetime.max}
+    index = [message(number, 0) | {"emitted_at": time} for number, time in clocks.items()]
+    reports = [report(number, 0) | {"emitted_at": time} for number, time in clocks.items()]
+    matching.match_feeds(lakehouse, deliver(index), deliver(reports, "effectifs_feed")).awaitTermination()
+    pairs = lakehouse.read(matching.PAIRS_TABLE).select("ips_message_id", "effectifs_message_id")
+    assert_same_rows(pairs, [(1, 1), (2, 2)])
