@@ -27,10 +27,9 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def parameters_of(job: Callable) -> dict[str, int | float]:
-    """The numbers that tune a job, with their defaults."""
-    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
-    return {name: default for name, default in defaults.items() if isinstance(default, int | float)}
+def parameters_of(job: Callable) -> dict[str, bool | int | float]:
+    """The keyword-only parameters that tune a job, with their defaults."""
+    return inspect.getfullargspec(job).kwonlydefaults or {}
 
 
 # Batch jobs take a session and the folder of the raw tables.

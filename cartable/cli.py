@@ -13,6 +13,7 @@ from cartable.catalogue import FEED_JOBS, JOBS, parameters_of
 from cartable.plans.bronze import load_bronze, profile_bronze
 from cartable.plans.journal import Journal
 from cartable.plans.refresh import LAYERS, refresh
+from cartable.plans.stored_records import STORED_RECORDS_SETTING
 from cartable.plans.views import publish_views
 from cartable.session import build_session
 from cartable.sources.datasets import DATASETS, DEPARTEMENTS, EFFECTIFS_FEED_SCHEMA, IPS_FEED_SCHEMA, ZONE_LISTS
@@ -50,7 +51,10 @@ def _describe(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     parameters = _parameters(job, arguments.set)
-    result = job(_session(arguments), arguments.data_dir, **parameters)
+    spark = _session(arguments)
+    if arguments.stored_records:
+        spark.conf.set(STORED_RECORDS_SETTING, "true")
+    result = job(spark, arguments.data_dir, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -90,8 +94,6 @@ def _watch(arguments: argparse.Namespace) -> None:
 
 
 def _follow(arguments: argparse.Namespace) -> None:
-    job = FEED_JOBS[arguments.job]
-    parameters = _parameters(job, arguments.set)
     if bool(arguments.reports) != (arguments.job == "pairs"):
         raise SystemExit("--reports is needed by the pairs job, and by no other")
     lakehouse = _lakehouse(arguments)
@@ -104,16 +106,17 @@ def _follow(arguments: argparse.Namespace) -> None:
     feeds = [stream(arguments.feed, IPS_FEED_SCHEMA)]
     if arguments.reports:
         feeds.append(stream(arguments.reports, EFFECTIFS_FEED_SCHEMA))
-    job(lakehouse, *feeds, every=arguments.every, **parameters).awaitTermination()
+    FEED_JOBS[arguments.job](lakehouse, *feeds, every=arguments.every).awaitTermination()
 
 
-def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, int | float]:
+def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, bool | int | float]:
     """Read `name=value` assignments, each as the type of that parameter's default."""
     defaults, given = parameters_of(job), {}
     for assignment in assignments:
         name, _, value = assignment.partition("=")
         try:
-            given[name] = type(defaults[name])(value)
+            kind = type(defaults[name])
+            given[name] = {"true": True, "false": False}[value.lower()] if kind is bool else kind(value)
         except (KeyError, ValueError):
             raise SystemExit(f"cannot set {assignment}; the parameters of this job are {defaults or 'none'}") from None
     return given
@@ -150,9 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     describe.add_argument("job", choices=JOBS | FEED_JOBS, metavar="JOB", help="a name from `list`")
 
     run = command("run", _run, "run a batch job")
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from `list`")
-    run.add_argument("data_dir", help="the folder of a lakehouse, or a folder of raw Parquet tables")
-    run.add_argument("--output", help="a new folder to write the result to; by default its first rows are shown")
+    _add_run_options(run)
 
     rebuild = command("refresh", _refresh, "rebuild bronze, silver and gold from source files")
     _add_refresh_options(rebuild)
@@ -177,8 +178,6 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted values")
     for options in (watch, follow):
         options.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
-    for options in (run, follow):
-        options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="see `describe`")
     for options in (run, rebuild, load, watch, receive, follow):
         options.add_argument("--database", required=options is not run, help="the database that tables go to")
         options.add_argument("--location", help="its folder; by default the catalog chooses")
@@ -187,6 +186,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_run_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("job", choices=JOBS, metavar="JOB", help="a name from `list`")
+    options.add_argument("data_dir", help="the folder of a lakehouse, or a folder of raw Parquet tables")
+    options.add_argument("--output", help="a new folder to write the result to; by default its first rows are shown")
+    options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="see `describe`")
+    options.add_argument("--stored-records", action="store_true", help="start from those of silver_bucketed_records")
+
+
 def _add_refresh_options(options: argparse.ArgumentParser) -> None:
     names = [dataset.name for dataset in DATASETS]
     for name in names:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartable.operators.conform import column
+from cartable.session import shuffle_partitions
 
 COPIES = "copies"
 
@@ -36,13 +37,12 @@ def expand_copies(counted: DataFrame, in_place: int = COPIES_IN_PLACE) -> DataFr
     """
     copies = F.col(COPIES)
     share = F.ceil(F.sqrt(copies))
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = (
         counted.where(copies > in_place)
         .withColumn("_start", _steps(copies, share))
         .withColumn(COPIES, F.least(share, copies - F.col("_start")))
         .drop("_start")
-        .repartition(tasks)
+        .repartition(shuffle_partitions(counted.sparkSession))
     )
     rows = counted.where(copies.between(1, in_place)).unionByName(shares)
     return rows.withColumn("_copy", _steps(copies, F.lit(1))).drop("_copy", COPIES)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartable.functions.rows import all_present
+from cartable.session import shuffle_partitions
 
 # A key is hot once it has more rows than this on one side, or makes more than its square in pairs.
 ROWS_PER_SLICE = 1_000
@@ -88,7 +89,7 @@ def _with_key_hashes(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> t
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_slice: int) -> DataFrame:
     """The hottest keys, with the number of slices that each side is cut into."""
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left.sparkSession)
     sizes = {side: F.greatest(F.col(f"{side}_rows").cast("double"), F.lit(1.0)) for side in ("left", "right")}
     slices = (
         F.least(F.ceil(size / rows_per_slice), F.lit(4 * tasks)).alias(f"_{side}_slices")

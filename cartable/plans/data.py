@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from cartable.operators.cleaning import require_complete
 from cartable.plans import records, silver
 from cartable.plans.standardise import standardise, unite_enrolment, unite_index
+from cartable.plans.stored_records import ENROLMENT_RECORDS_TABLE, INDEX_RECORDS_TABLE, record_store
 from cartable.sources.datasets import IPS_FEED_SCHEMA
 from cartable.sources.folders import Folder
 from cartable.sources.lakehouse import Lakehouse, session_format
@@ -19,9 +20,13 @@ from cartable.sources.lakehouse import Lakehouse, session_format
 
 @dataclass(frozen=True)
 class SchoolData:
-    """Views over raw tables, which `table` returns by name."""
+    """Views over raw tables, which `table` returns by name.
+
+    With `stored`, the school-year records are read from that lakehouse instead of being chosen anew.
+    """
 
     table: Callable[[str], DataFrame]
+    stored: Lakehouse | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> SchoolData:
@@ -33,7 +38,7 @@ class SchoolData:
                 return spark.read.load(f"{data_dir}/bronze_{name}", session_format(spark))
             return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
-        return cls(read)
+        return cls(read, record_store(spark))
 
     @classmethod
     def from_bronze(cls, lakehouse: Lakehouse) -> SchoolData:
@@ -72,8 +77,14 @@ class SchoolData:
 
     def school_years(self, up_to: str = records.INDEX_RANKING[-1]) -> DataFrame:
         """One index record per school and year."""
+        if self.stored:
+            columns = records.ranking_up_to(records.INDEX_RANKING, up_to)
+            return self.stored.read(INDEX_RECORDS_TABLE).select(*records.KEY_AS_SHOWN, *columns, "categorie_ips")
         return records.school_years(self.index, up_to)
 
     def enrolment_years(self, up_to: str = records.ENROLMENT_RANKING[-1]) -> DataFrame:
         """One enrolment record per school and year."""
+        if self.stored:
+            columns = records.ranking_up_to(records.ENROLMENT_RANKING, up_to)
+            return self.stored.read(ENROLMENT_RECORDS_TABLE).select(*records.KEY_AS_SHOWN, *columns)
         return records.enrolment_years(self.enrolment, up_to)

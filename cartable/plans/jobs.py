@@ -15,6 +15,7 @@ from cartable.operators.star import Dimension, star_join
 from cartable.plans import gold, keyed_star, records, silver
 from cartable.plans.data import SchoolData
 from cartable.plans.standardise import standardise_spelling
+from cartable.plans.stored_records import record_coverage, store_records
 from cartable.plans.views import LABELS, publish_views
 from cartable.sources.datasets import DATASETS
 from cartable.sources.lakehouse import Lakehouse
@@ -87,6 +88,17 @@ def dedup_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
     return SchoolData.from_folder(spark, data_dir).enrolment_years()
 
 
+def silver_bucketed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both kinds of school-year records, bucketed so that they pair up without a shuffle.
+
+    Jobs run with `--stored-records` start from these tables instead of the raw ones, so run this again after each
+    refresh. Returns, per level and year, how many records there are and how many pair up.
+    """
+    data, lakehouse = SchoolData.from_folder(spark, data_dir), Lakehouse.of_session(spark)
+    store_records(lakehouse, data.index, data.enrolment)
+    return record_coverage(lakehouse)
+
+
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, publish the eight gold tables from it, and check that they fit together.
 

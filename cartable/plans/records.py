@@ -66,7 +66,7 @@ def school_years(index: DataFrame, up_to: str = INDEX_RANKING[-1]) -> DataFrame:
     Later ranking columns cannot change earlier ones, so a caller that needs them only `up_to` some column
     gets the same values while the rest stay out of the shuffle.
     """
-    ranking = _ranking_up_to(INDEX_RANKING, up_to)
+    ranking = ranking_up_to(INDEX_RANKING, up_to)
     kept = one_per_key(with_year(index).where(is_usable_record()), SCHOOL_YEAR, ranking)
     return kept.select(*KEY_AS_SHOWN, *ranking, social_band().alias("categorie_ips"))
 
@@ -80,7 +80,7 @@ def college_years_with_spread(raw_colleges: DataFrame) -> DataFrame:
 
 def enrolment_years(enrolment: DataFrame, up_to: str = ENROLMENT_RANKING[-1]) -> DataFrame:
     """One enrolment record per school and year that has pupils. Columns after `up_to` are not even read."""
-    ranking = _ranking_up_to(ENROLMENT_RANKING, up_to)
+    ranking = ranking_up_to(ENROLMENT_RANKING, up_to)
     usable = enrolment.where(_names_school_year() & (F.col("nombre_eleves") > 0))
     return one_per_key(usable, SCHOOL_YEAR, ranking).select(*KEY_AS_SHOWN, *ranking)
 
@@ -124,9 +124,10 @@ def school_history(schools: DataFrame) -> DataFrame:
     )
 
 
-def _names_school_year() -> Column:
-    return (F.col("uai") != "") & F.isnotnull("annee")
+def ranking_up_to(ranking: Sequence[str], last: str) -> Sequence[str]:
+    """The leading columns of a ranking, through `last`."""
+    return ranking[: ranking.index(last) + 1]
 
 
-def _ranking_up_to(ranking: Sequence[str], last: str) -> Sequence[str]:
-    return ranking[: ranking.index(last) + 1]
+def _names_school_year() -> Column:
+    return (F.col("uai") != "") & F.isnotnull("annee")

@@ -30,6 +30,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with, which is set for the size of the data."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def for_each_concurrently(spark: SparkSession, items: Collection[Item], action: Callable[[Item], None]) -> None:
     """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle.
 

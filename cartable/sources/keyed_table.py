@@ -17,6 +17,8 @@ from cartable.sources.scratch import cached
 # A table of up to this many rows is not worth splitting.
 ROWS_IN_ONE_BUCKET = 125_000
 
+BUCKET_PREFIX = "bucket_of_"
+
 
 def buckets_for(expected_rows: int) -> int:
     """A bucket count for a table of this size: about 90 for a billion rows, and 2,800 for a trillion.
@@ -26,6 +28,11 @@ def buckets_for(expected_rows: int) -> int:
     return max(1, math.ceil(math.sqrt(expected_rows / ROWS_IN_ONE_BUCKET)))
 
 
+def stored_buckets(lakehouse: Lakehouse, table: str) -> int:
+    """The bucket count that a keyed table was created with."""
+    return int(lakehouse.read(table).columns[-1].removeprefix(BUCKET_PREFIX))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Of the rows ever merged for a key, the table keeps the greatest by `precedence`, or with `F.min` the least.
@@ -46,7 +53,7 @@ class KeyedTable:
     @property
     def partition_by(self) -> tuple[str, ...]:
         """The bucket column has the count in its name, so a merge under another one fails instead of doubling keys."""
-        return (*self.split_by, f"bucket_of_{self.buckets}")
+        return (*self.split_by, f"{BUCKET_PREFIX}{self.buckets}")
 
     def read(self) -> DataFrame:
         """The present rows, with their partition columns."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cartable.sources.folders import Folder
 from cartable.sources.scratch import new_folder
@@ -89,8 +89,11 @@ class Lakehouse:
         if partition_by and session_mode.lower() == "dynamic":
             # In this mode a partitioned write would spare the old partitions that it has no rows for.
             self.overwrite(table, rows.limit(0))
-        writer = rows.write.format(self.table_format).mode("overwrite").option("path", self.path(table))
-        writer.saveAsTable(self.full_name(table), partitionBy=list(partition_by) or None)
+        self._replacing_writer(table, rows).saveAsTable(self.full_name(table), partitionBy=list(partition_by) or None)
+
+    def overwrite_bucketed(self, table: str, rows: DataFrame, key: Sequence[str], buckets: int) -> None:
+        """Replace the table with one that the catalog knows to be hashed and sorted on `key`."""
+        self._replacing_writer(table, rows).bucketBy(buckets, *key).sortBy(*key).saveAsTable(self.full_name(table))
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite the table and return it as stored."""
@@ -110,6 +113,9 @@ class Lakehouse:
         else:
             rows.writeTo(self.full_name(table)).overwritePartitions()
 
+    def _replacing_writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.table_format).mode("overwrite").option("path", self.path(table))
+
     def _partition_columns(self, table: str) -> list[str]:
         lines = [line.col_name for line in self.spark.sql(f"DESCRIBE {self.full_name(table)}").collect()]
         return lines[lines.index("# col_name") + 1 :] if "# col_name" in lines else []

@@ -10,7 +10,7 @@ from cartable.operators.cleaning import require_complete
 from cartable.operators.joins import narrow_to_keys
 from cartable.plans.gold import DIM_ECOLE, dimension_table
 from cartable.plans.standardise import RECORD_COLUMNS
-from cartable.sources.keyed_table import KeyedTable
+from cartable.sources.keyed_table import KeyedTable, buckets_for, stored_buckets
 from cartable.sources.lakehouse import Lakehouse
 from cartable.sources.scratch import cached
 from cartable.streaming.batches import start_batches
@@ -21,9 +21,6 @@ LIVE_DIMENSION_TABLE = "gold_live_dim_ecole"
 # The two values of `origin`, by which the table is partitioned.
 FROM_GOLD, FROM_FEED = "batch", "feed"
 
-# The number of buckets is fixed once the table exists; `buckets_for` gives one for an expected size.
-DEFAULT_BUCKETS = 16
-
 
 def store_starting_schools(lakehouse: Lakehouse, dimension: DataFrame, buckets: int) -> None:
     """Start the live school dimension from the rows of a batch one."""
@@ -31,17 +28,17 @@ def store_starting_schools(lakehouse: Lakehouse, dimension: DataFrame, buckets:
     _live_dimension(lakehouse, buckets).overwrite(rows)
 
 
-def follow_schools(
-    lakehouse: Lakehouse, messages: DataFrame, buckets: int = DEFAULT_BUCKETS, every: str | None = None
-) -> StreamingQuery:
+def follow_schools(lakehouse: Lakehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add the schools of complete upserts to a live dimension, with the time each was first received.
 
     The dimension starts as `gold_dim_ecole`. Most messages name one of those schools. They are dropped before the
     merge, which then rewrites only the small part of the dimension that came from the feed.
     """
-    dimension, school = _live_dimension(lakehouse, buckets), list(DIM_ECOLE.columns)
-    if not lakehouse.exists(dimension.name):
-        store_starting_schools(lakehouse, lakehouse.read(dimension_table(DIM_ECOLE)), buckets)
+    if not lakehouse.exists(LIVE_DIMENSION_TABLE):
+        published = lakehouse.read(dimension_table(DIM_ECOLE))
+        store_starting_schools(lakehouse, published, buckets_for(published.count()))
+    dimension = _live_dimension(lakehouse, stored_buckets(lakehouse, LIVE_DIMENSION_TABLE))
+    school = list(DIM_ECOLE.columns)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         starting = dimension.read().where(F.col("origin") == FROM_GOLD)

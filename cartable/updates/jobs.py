@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartable.plans.data import SchoolData
 from cartable.plans.silver import counted_silver, counts_to_join
-from cartable.sources.keyed_table import buckets_for
+from cartable.sources.keyed_table import buckets_for, stored_buckets
 from cartable.sources.lakehouse import Lakehouse
 from cartable.sources.scratch import materialise
 from cartable.updates import delivery, feed, reissue
 
+MERGED_RECORDS_TABLE = "silver_school_years"
+
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the header of every delivered file before anything is loaded.
@@ -67,29 +69,29 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissue.delivery_changes(data.index, materialise(delivered))
 
 
-def silver_replace_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver by level and year, then apply the delivery to it.
+def silver_replace_years(spark: SparkSession, data_dir: str, *, afresh: bool = False) -> DataFrame:
+    """Apply the delivery to silver as stored by level and year, and return the resulting table.
 
     A delivered level and year replaces all its stored rows, and the files of the others are not touched. Applying
-    the same delivery again changes nothing. Returns the resulting table.
+    the same delivery again changes nothing. The first run, or one with `afresh`, stores silver beforehand.
     """
-    lakehouse = Lakehouse.of_session(spark)
-    stored, delivered = _stored_and_delivered_silver(lakehouse, data_dir)
-    reissue.store_yearly_silver(lakehouse, stored)
-    reissue.replace_years(lakehouse, delivered)
+    data, lakehouse = SchoolData.from_folder(spark, data_dir), Lakehouse.of_session(spark)
+    if afresh or not lakehouse.exists(reissue.YEARLY_SILVER_TABLE):
+        reissue.store_yearly_silver(lakehouse, data.silver)
+    reissue.replace_years(lakehouse, _delivered_silver(lakehouse, data))
     return reissue.read_yearly_silver(lakehouse)
 
 
-def delivery_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the académie mart up to date with the delivery, without reading the other years again.
+def delivery_mart_refresh(spark: SparkSession, data_dir: str, *, afresh: bool = False) -> DataFrame:
+    """Bring the académie mart up to date with the delivery, without reading the other years' index again.
 
-    Silver is first summed up into a small histogram per level and year. The delivery replaces the histograms of
-    its own years, and `gold_ips_by_academie` is published from all of them.
+    The first run, or one with `afresh`, sums silver up into a small histogram per level and year. The delivery
+    replaces the histograms of its own years, and `gold_ips_by_academie` is published from all of them.
     """
-    lakehouse = Lakehouse.of_session(spark)
-    stored, delivered = _stored_and_delivered_silver(lakehouse, data_dir)
-    reissue.store_histograms(lakehouse, stored)
-    return reissue.refresh_index_mart(lakehouse, delivered)
+    data, lakehouse = SchoolData.from_folder(spark, data_dir), Lakehouse.of_session(spark)
+    if afresh or not lakehouse.exists(reissue.HISTOGRAM_TABLE):
+        reissue.store_histograms(lakehouse, data.silver)
+    return reissue.refresh_index_mart(lakehouse, _delivered_silver(lakehouse, data))
 
 
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,22 +111,23 @@ def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.field_drift(SchoolData.from_folder(spark, data_dir).messages)
 
 
-def feed_upsert(spark: SparkSession, data_dir: str, *, batches: int = 2) -> DataFrame:
-    """Store the school-year records, then merge the feed's corrections, additions and deletions into them.
+def feed_upsert(spark: SparkSession, data_dir: str, *, batches: int = 2, afresh: bool = False) -> DataFrame:
+    """Merge the feed's corrections, additions and deletions into the stored school-year records.
 
-    Per school and year, the change emitted last wins, whenever it arrives and however often. Returns the current
-    records with the message that last changed each.
+    Per school and year, the change emitted last wins, whenever it arrives and however often. The first run, or one
+    with `afresh`, stores the records beforehand. Returns the current ones, each with the message that last changed it.
     """
-    data = SchoolData.from_folder(spark, data_dir)
-    table = feed.record_table(Lakehouse.of_session(spark), "silver_school_years", buckets_for(data.raw_index.count()))
-    table.overwrite(feed.as_oldest_changes(data.school_years()))
+    data, lakehouse = SchoolData.from_folder(spark, data_dir), Lakehouse.of_session(spark)
+    if afresh or not lakehouse.exists(MERGED_RECORDS_TABLE):
+        table = feed.record_table(lakehouse, MERGED_RECORDS_TABLE, buckets_for(data.raw_index.count()))
+        table.overwrite(feed.as_oldest_changes(data.school_years()))
+    else:
+        table = feed.record_table(lakehouse, MERGED_RECORDS_TABLE, stored_buckets(lakehouse, MERGED_RECORDS_TABLE))
     feed.merge_backlog(table, data.messages, batches)
     return feed.current_records(table.read())
 
 
-def _stored_and_delivered_silver(lakehouse: Lakehouse, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Counted silver of the yearly sources and of the delivery. Enrolment is read once for both."""
-    data = SchoolData.from_folder(lakehouse.spark, data_dir)
+def _delivered_silver(lakehouse: Lakehouse, data: SchoolData) -> DataFrame:
+    """Load the delivery into bronze, and make counted silver rows of it."""
     delivered = delivery.delivered_index(delivery.load_delivery(lakehouse, data.table("delivery_lines")))
-    counts = counts_to_join(data.index.unionByName(delivered), data.enrolment)
-    return counted_silver(data.index, counts), counted_silver(delivered, counts)
+    return counted_silver(delivered, counts_to_join(delivered, data.enrolment))

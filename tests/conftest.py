@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cartable.session import build_session
-from cartable.sources.lakehouse import Lakehouse
+from cartable.sources.lakehouse import DATABASE_SETTING, LOCATION_SETTING, Lakehouse
 from tests.made_up import awkward_tables, write_tables
 
 
@@ -52,6 +52,12 @@ def configure(spark: SparkSession) -> Iterator:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def in_one_database(configure, lakehouse: Lakehouse) -> None:
+    """Make the jobs of one test publish to the same database."""
+    configure({DATABASE_SETTING: lakehouse.database, LOCATION_SETTING: lakehouse.location})
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -13,6 +13,7 @@ import pytest
 from cartable.catalogue import FEED_JOBS, JOBS
 from cartable.cli import main
 from cartable.plans.gold import PUPIL_MART_TABLE
+from cartable.plans.stored_records import STORED_RECORDS_SETTING
 from cartable.session import SETTINGS
 from cartable.sources.datasets import DEPARTEMENTS, EFFECTIFS_ECOLE, IPS_COLLEGE, IPS_ECOLE
 from cartable.sources.lakehouse import DATABASE_SETTING, FORMAT_SETTING, LOCATION_SETTING, Lakehouse
@@ -36,7 +37,7 @@ def lake(tmp_path):
 def cartable(spark, configure, monkeypatch, database, lake):
     """Run a command on a new lakehouse. It joins the tests' session, whose settings are put back afterwards."""
     monkeypatch.delitem(SETTINGS, "spark.sql.session.timeZone")
-    configure({DATABASE_SETTING: "", LOCATION_SETTING: "", FORMAT_SETTING: "parquet"})
+    configure({DATABASE_SETTING: "", LOCATION_SETTING: "", FORMAT_SETTING: "parquet", STORED_RECORDS_SETTING: "false"})
     return lambda *words: main([*map(str, words), "--database", database, "--location", lake])
 
 
@@ -70,6 +71,7 @@ def test_a_description_names_the_parameters(capsys):
     [
         ["run", "lowest_ips_schools", "anywhere", "--set", "size=3"],
         ["run", "lowest_ips_schools", "anywhere", "--set", "count=few"],
+        ["run", "feed_upsert", "anywhere", "--set", "afresh=maybe"],
         ["follow", "pairs", "anywhere", "--database", "schools"],
         ["refresh"],
     ],
@@ -91,7 +93,8 @@ def test_a_refreshed_lakehouse_serves_views_and_jobs(
 
     official = [dict(zip(DEPARTEMENTS.columns, row)) for row in OFFICIAL_LIST]
     cartable("load", "departements", write_delimited(tmp_path / "departements.csv", DEPARTEMENTS, official))
-    cartable("run", "territory_rollup", lake)
+    cartable("run", "silver_bucketed_records", lake)
+    cartable("run", "territory_rollup", lake, "--stored-records")
     regions = spark.table(f"{database}.gold_territory_rollup").where("zone_level = 'region'")
     assert_same_rows(regions.select("region_academique", "ips_pondere"), [("CENTRE", 70.0), ("CENTRE", 130.0)])
 

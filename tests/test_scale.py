@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartable.catalogue import JOBS
+from cartable.definitions import definition
 from cartable.operators.copies import expand_copies
 from cartable.operators.joins import grid_join, lookup
 from cartable.plans.data import SchoolData
 from cartable.plans.gold import ips_by_academie
 from cartable.plans.silver import silver_rows
+from cartable.plans.stored_records import INDEX_RECORDS_TABLE, STORED_RECORDS_SETTING
+from cartable.session import shuffle_partitions
 from cartable.sources.layout import ClusteredTable
 from cartable.updates.delivery import loadable_rows
 from tests.made_up import enrolment_row, index_row
-from tests.support import data_files, executed_plan, largest_partition_share
+from tests.support import assert_matches_sql, data_files, executed_plan, largest_partition_share
 
 # Thresholds scaled down so that a few thousand rows are planned like terabytes.
 AS_IF_LARGE = {
@@ -92,6 +95,15 @@ def test_paired_records_read_few_columns_and_share_their_partitioning(spark, con
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_stored_records_pair_up_without_a_shuffle(spark, configure, lakehouse, in_one_database, awkward_data):
+    configure(AS_IF_LARGE | {STORED_RECORDS_SETTING: "true"})
+    JOBS["silver_bucketed_records"](spark, awkward_data)
+    assert len(data_files(lakehouse, INDEX_RECORDS_TABLE)) == shuffle_partitions(spark)
+    assert "Exchange" not in executed_plan(JOBS["reconcile_by_uai"](spark, awkward_data))
+    for job in ("reconcile_by_uai", "dedup_school_years", "dedup_enrolment", "class_changes_by_band"):
+        assert_matches_sql(JOBS[job](spark, awkward_data), definition(job), awkward_data)
+
+
 def test_following_cohorts_scans_each_source_once(spark, configure, sample_data):
     configure(AS_IF_LARGE)
     assert executed_plan(JOBS["cohort_progression"](spark, sample_data)).count("FileScan") == 4

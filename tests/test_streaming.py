@@ -127,10 +127,10 @@ def test_new_schools_join_the_dimension_with_their_earliest_message(spark, lakeh
     known = spark.createDataFrame([("ECOLE PRIMAIRE", "ORVÈNE", "VALÉON", "public")], list(DIM_ECOLE.columns))
     schools.store_starting_schools(lakehouse, known, buckets=2)
     first = [message(1, 9), message(2, 9, nom_etablissement="")]
-    schools.follow_schools(lakehouse, deliver(first), 2).awaitTermination()
+    schools.follow_schools(lakehouse, deliver(first)).awaitTermination()
     earliest = message(3, 1, nom_etablissement="")
     feed = deliver([earliest, message(4, 2, "delete"), message(5, 2, nom_etablissement="INCOMPLETE", ips=None)])
-    run_twice(lambda: schools.follow_schools(lakehouse, feed, 2))
+    run_twice(lambda: schools.follow_schools(lakehouse, feed))
     members = lakehouse.read(schools.LIVE_DIMENSION_TABLE).select("nom_etablissement", "first_received_at")
     assert_same_rows(members, [("ECOLE PRIMAIRE", None), ("", earliest["received_at"])])
 

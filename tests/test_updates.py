@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartable.analysis.territory import within_study_area
+from cartable.catalogue import JOBS
 from cartable.plans import keyed_star
 from cartable.plans.data import SchoolData
 from cartable.plans.gold import DIMENSIONS, enrich
-from cartable.sources.datasets import IPS_FEED_SCHEMA
+from cartable.sources.datasets import IPS_ECOLE, IPS_FEED_SCHEMA
 from cartable.updates import feed, reissue
-from tests.made_up import enrolment_row, index_row, message, write_tables
+from tests.made_up import delimited_line, enrolment_row, index_row, message, write_tables
 from tests.support import assert_same_rows, data_files
 
 
@@ -30,6 +31,28 @@ def test_a_delivery_replaces_its_own_years_and_may_be_applied_twice(lakehouse, d
     assert len(before - data_files(lakehouse, reissue.YEARLY_SILVER_TABLE)) == 1
 
 
+def test_successive_deliveries_build_on_each_other_until_a_fresh_start(spark, in_one_database, tmp_path):
+    def apply(year, **parameters):
+        lines = [IPS_ECOLE.headers, [index_row(rentree_scolaire=year)[name] for name in IPS_ECOLE.columns]]
+        delivery = [("ips/ecole.csv", line_no, delimited_line(line)) for line_no, line in enumerate(lines, 1)]
+        yearly = [index_row(rentree_scolaire="2020")]
+        data_dir = write_tables(tmp_path / year, ips_ecole=yearly, delivery_lines=delivery)
+        silver = JOBS["silver_replace_years"](spark, data_dir, **parameters)
+        assert JOBS["delivery_mart_refresh"](spark, data_dir, **parameters).first().nombre_ecoles == silver.count()
+        return sorted(row.rentree_scolaire for row in silver.collect())
+
+    assert apply("2021") == ["2020", "2021"]
+    assert apply("2022") == ["2020", "2021", "2022"]
+    assert apply("2023", afresh=True) == ["2020", "2023"]
+
+
+def test_a_later_merge_carries_on_from_the_stored_records(spark, in_one_database, tmp_path):
+    first = {"ips_ecole": [index_row(uai="deleted")], "ips_feed": [message(1, 5, "delete", uai="deleted")]}
+    JOBS["feed_upsert"](spark, write_tables(tmp_path / "first", **first))
+    later = first | {"ips_feed": [message(2, 1, uai="deleted"), message(3, 6, uai="new")]}
+    assert_same_rows(JOBS["feed_upsert"](spark, write_tables(tmp_path / "later", **later)).select("uai"), [("new",)])
+
+
 def test_a_replaced_year_leaves_no_trace_in_the_refreshed_mart(lakehouse, data_of):
     stored = [index_row(rentree_scolaire="2022", ips="100"), index_row(rentree_scolaire="2023", ips="180")]
     reissue.store_histograms(lakehouse, data_of(ips_ecole=[*stored, stored[1] | {"academie": "TAVE"}]).silver)
