@@ -22,7 +22,7 @@ HOT_KEY_SHARE = 0.002
 
 
 def outer_match(level: str, index: DataFrame, enrolment: DataFrame) -> DataFrame:
-    """The silver join of one level in full: every matching pair and every unmatched row of two raw tables.
+    """The silver join of one level in full: every matching pair and every unmatched row of two stored raw tables.
 
     Both sides keep all their columns, with their table's name in front.
     """
@@ -30,10 +30,14 @@ def outer_match(level: str, index: DataFrame, enrolment: DataFrame) -> DataFrame
     index, enrolment = prefix_columns(index, left), prefix_columns(enrolment, right)
 
     def keyed(rows: DataFrame, prefix: str, name: str, place: str) -> DataFrame:
-        name_key = F.col(f"{prefix}_{name}") if level == ECOLE else F.lit("")
-        place_key = null_as_empty(F.col(f"{prefix}_{place}"))
         return rows.withColumns(
-            {"departement": F.col(f"{prefix}_departement"), "name_key": name_key, "place_key": place_key}
+            {
+                "departement": F.col(f"{prefix}_departement"),
+                "name_key": F.col(f"{prefix}_{name}") if level == ECOLE else F.lit(""),
+                "place_key": null_as_empty(F.col(f"{prefix}_{place}")),
+                # This lets the join spread copies of one row. Stored rows are always read in the same order.
+                f"{prefix}_position": F.monotonically_increasing_id(),
+            }
         )
 
     joined = grid_join(

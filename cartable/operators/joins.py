@@ -66,13 +66,21 @@ def grid_join(
     """A many-to-many join, inner or outer, with flags `in_left` and `in_right`. Null keys never match.
 
     Adaptive execution cannot split a full outer join, and it does not see that small inputs may make a
-    huge output. So the keys are counted first. The rows of a hot key are cut into slices on both sides,
-    and each pair of slices is joined as a cell of its own; two rows meet in exactly one cell.
+    huge output. So the keys are counted first, when this is called. The rows of a hot key are cut into slices
+    on both sides, and each pair of slices is joined as a cell of its own; two rows meet in exactly one cell.
     """
-    grids = F.broadcast(_hot_key_grids(left, right, key, rows_per_slice))
-    left_cells = _into_cells(left, grids, key, "left", "right")
-    right_cells = _into_cells(right, grids, key, "right", "left")
-    joined = left_cells.join(right_cells, [*key, "_left_slice", "_right_slice"], how)
+    grids = _hot_key_grids(left, right, key, rows_per_slice)
+    any_hot = not grids.isEmpty()
+    cell = [*key, "_left_slice", "_right_slice"]
+
+    def cells(rows: DataFrame, side: str, other: str) -> DataFrame:
+        if not any_hot:
+            return _into_cells(rows, grids.limit(0), key, side, other)
+        # A stated number of partitions keeps adaptive execution from merging cells that are small only as input.
+        placed = _into_cells(rows, F.broadcast(grids), key, side, other)
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *cell)
+
+    joined = cells(left, "left", "right").join(cells(right, "right", "left"), cell, how)
     joined = joined.fillna(False, ["in_left", "in_right", "_left_repeated", "_right_repeated"])
     # A row is repeated only if its key has partners, so finding none in one cell says nothing.
     lone_repeat = (F.col("_left_repeated") & ~F.col("in_right")) | (F.col("_right_repeated") & ~F.col("in_left"))

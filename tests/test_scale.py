@@ -16,7 +16,7 @@ from cartable.plans.stored_records import INDEX_RECORDS_TABLE, STORED_RECORDS_SE
 from cartable.session import shuffle_partitions
 from cartable.sources.layout import ClusteredTable
 from cartable.updates.delivery import loadable_rows
-from tests.made_up import enrolment_row, index_row
+from tests.made_up import enrolment_row, index_row, write_tables
 from tests.support import assert_matches_sql, data_files, executed_plan, largest_partition_share
 
 # Thresholds scaled down so that a few thousand rows are planned like terabytes.
@@ -66,6 +66,13 @@ def test_copies_of_one_row_are_spread_in_a_full_outer_join(spark, configure, key
     assert largest_partition_share(grid_join(copies, copies, ["key"], "full_outer", rows_per_slice=50)) < 0.35
 
 
+def test_a_huge_match_of_small_inputs_is_not_merged_into_one_task(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ips_ecole=[index_row()] * 5_000, effectifs_ecole=[enrolment_row()] * 5_000)
+    pairs = JOBS["reconcile_ecole_outer"](spark, data_dir)
+    assert pairs.count() == 25_000_000
+    assert largest_partition_share(pairs) < 0.3
+
+
 def test_one_row_with_many_copies_is_written_out_by_many_tasks(spark):
     rows = expand_copies(spark.range(1).withColumn("copies", F.lit(1_000_003).cast("long")))
     assert rows.count() == 1_000_003
