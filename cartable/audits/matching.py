@@ -10,7 +10,8 @@ from cartable.functions.rows import all_of, all_present
 from cartable.functions.text import null_as_empty
 from cartable.operators.conform import column, prefix_columns
 from cartable.operators.copies import COPIES
-from cartable.operators.joins import grid_join, side_counts
+from cartable.operators.grid import grid_join
+from cartable.operators.joins import side_counts
 from cartable.operators.similarity import nearest_names
 from cartable.operators.sketches import frequent_keys
 from cartable.plans.records import KEY_AS_SHOWN, SCHOOL_YEAR

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartable.functions.labels import PRIORITY_STATUSES, indicator, is_private
@@ -34,8 +34,25 @@ def impute_index(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
         .when(F.right("uai", F.lit(1)).isin(*HELD_OUT_LETTERS), "held_out")
         .otherwise("training")
     )
+    traits = _traits()
+    records = materialise(
+        pair(enrolled, schools.select(*SCHOOL_YEAR, "ips_indice"), "left")
+        .withColumns({"row_role": role, **traits})
+        .select(*KEY_AS_SHOWN, "row_role", "ips_indice", "departement", "commune", *traits)
+    )
+    training = records.where(F.col("row_role") == "training")
+    target = clip(F.col("ips_indice"), *INDEX_RANGE)
+    by_kind = fit_linear(training, [F.col(name) for name in traits], target)
+    residual = F.avg(target - by_kind).alias("residual")
+    residuals = materialise(training.groupBy(*SCHOOL, "commune", "departement").agg(residual))
+    wanted = _with_place_effect(records.where(F.col("row_role") != "training"), residuals)
+    return wanted.select(*KEY_AS_SHOWN, "row_role", "ips_indice", (by_kind + F.col("by_place")).alias("ips_estimate"))
+
+
+def _traits() -> dict[str, Column]:
+    """What an enrolment record tells about the kind of school."""
     class_size = clip(F.when(F.col("nombre_classes") > 0, F.col("nombre_eleves") / F.col("nombre_classes")), 10, 35)
-    traits = {
+    return {
         "private": indicator(is_private()),
         "college": indicator(F.col("niveau") == COLLEGE),
         "log_pupils": F.log("nombre_eleves"),
@@ -47,22 +64,14 @@ def impute_index(schools: DataFrame, enrolled: DataFrame) -> DataFrame:
             for rank, status in enumerate(PRIORITY_STATUSES, 1)
         },
     }
-    records = materialise(
-        pair(enrolled, schools.select(*SCHOOL_YEAR, "ips_indice"), "left")
-        .withColumns({"row_role": role, **traits})
-        .select(*KEY_AS_SHOWN, "row_role", "ips_indice", "departement", "commune", *traits)
-    )
-    training = records.where(F.col("row_role") == "training")
-    target = clip(F.col("ips_indice"), *INDEX_RANGE)
-    by_kind = fit_linear(training, [F.col(name) for name in traits], target)
-    residual = F.avg(target - by_kind).alias("residual")
-    residuals = materialise(training.groupBy(*SCHOOL, "commune", "departement").agg(residual))
 
-    estimated = records.where(F.col("row_role") != "training").withColumn("by_place", F.lit(0.0))
+
+def _with_place_effect(records: DataFrame, residuals: DataFrame) -> DataFrame:
+    """Add `by_place`, which each circle in turn pulls towards the mean residual of its training schools."""
+    records = records.withColumn("by_place", F.lit(0.0))
     for circle, prior_schools in CIRCLES:
         seen = residuals.groupBy(*circle).agg(F.sum("residual").alias("total"), F.count("*").alias("seen"))
         pulled = (F.col("total") + prior_schools * F.col("by_place")) / (F.col("seen") + prior_schools)
-        estimated = lookup(estimated, seen, circle, "left").withColumn("by_place", F.coalesce(pulled, "by_place"))
-        estimated = estimated.drop("total", "seen")
-    estimate = by_kind + F.col("by_place")
-    return estimated.select(*KEY_AS_SHOWN, "row_role", "ips_indice", estimate.alias("ips_estimate"))
+        found = lookup(records, seen, circle, "left")
+        records = found.withColumn("by_place", F.coalesce(pulled, "by_place")).drop("total", "seen")
+    return records

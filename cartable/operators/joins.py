@@ -1,4 +1,4 @@
-"""Equality joins that stay parallel when one key holds much of the data."""
+"""Lookups that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -7,16 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.functions.rows import all_present
-from cartable.session import shuffle_partitions
-
-# A key is hot once it has more rows than this on one side, or makes more than its square in pairs.
-ROWS_PER_SLICE = 1_000
-
-# The most keys that are sliced, which bounds the broadcast. Any other key makes under 1/HOT_KEYS of the
-# result, and is joined whole.
-HOT_KEYS = 10_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where a key may be very frequent, to a `table` that has few rows per key.
@@ -56,72 +46,9 @@ def side_counts(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFr
     )
 
 
-def grid_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """A many-to-many join, inner or outer, with flags `in_left` and `in_right`. Null keys never match.
-
-    Adaptive execution cannot split a full outer join, and it does not see that small inputs may make a
-    huge output. So the keys are counted first, when this is called. The rows of a hot key are cut into slices
-    on both sides, and each pair of slices is joined as a cell of its own; two rows meet in exactly one cell.
-    """
-    grids = _hot_key_grids(left, right, key, rows_per_slice)
-    any_hot = not grids.isEmpty()
-    cell = [*key, "_left_slice", "_right_slice"]
-
-    def cells(rows: DataFrame, side: str, other: str) -> DataFrame:
-        if not any_hot:
-            return _into_cells(rows, grids.limit(0), key, side, other)
-        # A stated number of partitions keeps adaptive execution from merging cells that are small only as input.
-        placed = _into_cells(rows, F.broadcast(grids), key, side, other)
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *cell)
-
-    joined = cells(left, "left", "right").join(cells(right, "right", "left"), cell, how)
-    joined = joined.fillna(False, ["in_left", "in_right", "_left_repeated", "_right_repeated"])
-    # A row is repeated only if its key has partners, so finding none in one cell says nothing.
-    lone_repeat = (F.col("_left_repeated") & ~F.col("in_right")) | (F.col("_right_repeated") & ~F.col("in_left"))
-    return joined.where(~lone_repeat).drop("_left_slice", "_right_slice", "_left_repeated", "_right_repeated")
-
-
 def _with_key_hashes(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[name] != table_types[name] for name in key):
         raise TypeError(f"the key columns {list(key)} must have the same types on both sides")
     key_hash = F.xxhash64(*key)
     return rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-
-
-def _hot_key_grids(left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """The hottest keys, with the number of slices that each side is cut into."""
-    tasks = shuffle_partitions(left.sparkSession)
-    sizes = {side: F.greatest(F.col(f"{side}_rows").cast("double"), F.lit(1.0)) for side in ("left", "right")}
-    slices = (
-        F.least(F.ceil(size / rows_per_slice), F.lit(4 * tasks)).alias(f"_{side}_slices")
-        for side, size in sizes.items()
-    )
-    output = sizes["left"] * sizes["right"]
-    hot = side_counts(left, right, key).where(all_present(key) & (output > rows_per_slice**2))
-    return hot.orderBy(output.desc(), *key).limit(HOT_KEYS).select(*key, *slices)
-
-
-def _into_cells(rows: DataFrame, grids: DataFrame, key: Sequence[str], side: str, other: str) -> DataFrame:
-    """Put each row in one slice of its own side, and repeat it for every slice of the other side."""
-    # The input partition tells copies of one row apart without depending on the order of rows,
-    # so a task that is run again places its rows as before.
-    spread = F.xxhash64(F.spark_partition_id(), *(rows[name] for name in rows.columns))
-    own_slices, other_slices = (F.coalesce(f"_{name}_slices", F.lit(1)) for name in (side, other))
-    return (
-        rows.join(grids, list(key), "left")
-        .select(
-            "*",
-            F.lit(True).alias(f"in_{side}"),
-            (other_slices > 1).alias(f"_{side}_repeated"),
-            F.when(all_present(key), F.pmod(spread, own_slices)).otherwise(spread).alias(f"_{side}_slice"),
-        )
-        .withColumn(f"_{other}_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
-        .drop("_left_slices", "_right_slices")
-    )

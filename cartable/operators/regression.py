@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartable.functions.aggregates import sum_if, varies
@@ -66,7 +66,25 @@ def two_way_slope(rows: DataFrame, x: str, y: str, group: str, period: str, peri
     """
     if not periods:
         return None
-    in_period = [F.col(period) == value for value in periods]
+    equations = _period_equations(rows, x, y, group, [F.col(period) == value for value in periods])
+    _, xx, xy, by_x, by_y, shared = map(np.array, zip(*sorted(equations.collect())))
+
+    # Within a group the indicators add up to a constant, so each row of their matrix adds up to zero.
+    np.fill_diagonal(shared, 0.0)
+    indicators = np.diag(shared.sum(axis=1)) - shared
+    period_effects = np.linalg.pinv(indicators, rcond=RANK_TOLERANCE, hermitian=True) @ by_x
+    spread_left = xx.sum() - period_effects @ by_x
+    if not xx.any() or spread_left <= RANK_TOLERANCE * xx.sum():
+        return None
+    return float((xy.sum() - period_effects @ by_y) / spread_left)
+
+
+def _period_equations(rows: DataFrame, x: str, y: str, group: str, in_period: Sequence[Column]) -> DataFrame:
+    """One row of sums per period, over the deviations of `x` and `y` from their group's means.
+
+    `xx` and `xy` are the period's part of the squares and products, and `x` and `y` its summed deviations.
+    `shared` holds, for every period, how strongly the two are tied by groups that are seen in both.
+    """
     groups = rows.groupBy(group).agg(
         F.count("*").alias("size"),
         F.avg(x).alias("mean_x"),
@@ -79,19 +97,10 @@ def two_way_slope(rows: DataFrame, x: str, y: str, group: str, period: str, peri
     )
     cells = groups.select("*", F.posexplode("counts").alias("place", "n"))
     n = F.col("n").cast("double")
-    equations = cells.groupBy("place").agg(
+    return cells.groupBy("place").agg(
         F.sum(n * F.col("variance")).alias("xx"),
         F.sum(n * F.col("covariance")).alias("xy"),
         F.sum(F.get("sums_x", "place") - n * F.col("mean_x")).alias("x"),
         F.sum(F.get("sums_y", "place") - n * F.col("mean_y")).alias("y"),
-        F.array(*(F.sum(n * F.get("counts", i) / F.col("size")) for i in range(len(periods)))).alias("shared"),
+        F.array(*(F.sum(n * F.get("counts", i) / F.col("size")) for i in range(len(in_period)))).alias("shared"),
     )
-    _, xx, xy, by_x, by_y, shared = map(np.array, zip(*sorted(equations.collect())))
-
-    np.fill_diagonal(shared, 0.0)
-    indicators = np.diag(shared.sum(axis=1)) - shared
-    period_effects = np.linalg.pinv(indicators, rcond=RANK_TOLERANCE, hermitian=True) @ by_x
-    spread_left = xx.sum() - period_effects @ by_x
-    if not xx.any() or spread_left <= RANK_TOLERANCE * xx.sum():
-        return None
-    return float((xy.sum() - period_effects @ by_y) / spread_left)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -42,16 +43,11 @@ def refresh(
 
     journal = Journal(lakehouse)
     run = journal.begin_run(resume)
-    newest_input = 1
-    for layer, tables in LAYERS.items():
-        if layer in layers:
-            current = {table for table, written_in in journal.finished_tables().items() if written_in >= newest_input}
-            pending = [table for table in tables if table not in current or not lakehouse.exists(table)]
-            _write(lakehouse, _layer_rows(lakehouse, sources, layer, pending), journal, run)
-            if layer == "gold":
-                check_star(lakehouse)
-        finished = journal.finished_tables()
-        newest_input = max(newest_input, *(finished.get(table, 0) for table in tables))
+    for layer in LAYERS:
+        if layer in layers and (tables := _pending_tables(lakehouse, journal, layer)):
+            _write(lakehouse, _layer_rows(lakehouse, sources, layer, tables), journal, run)
+    if "gold" in layers:
+        check_star(lakehouse)
 
 
 def profile_lakehouse(lakehouse: Lakehouse) -> DataFrame:
@@ -60,9 +56,16 @@ def profile_lakehouse(lakehouse: Lakehouse) -> DataFrame:
     return profiles.select("table_name", "layer", "row_count", "distinct_rows", "pupils")
 
 
+def _pending_tables(lakehouse: Lakehouse, journal: Journal, layer: str) -> list[str]:
+    """The tables of a layer that are unfinished, gone, or older than a table of an earlier layer."""
+    written_in = journal.finished_tables()
+    earlier_layers = takewhile(lambda name: name != layer, LAYERS)
+    newest_input = max((written_in.get(table, 0) for name in earlier_layers for table in LAYERS[name]), default=0)
+    current = {table for table, run in written_in.items() if run >= newest_input}
+    return [table for table in LAYERS[layer] if table not in current or not lakehouse.exists(table)]
+
+
 def _layer_rows(lakehouse: Lakehouse, sources: Sources, layer: str, tables: list[str]) -> dict[str, DataFrame]:
-    if not tables:
-        return {}
     if layer == "bronze":
         wanted = {dataset: files for dataset, files in sources.items() if dataset.bronze_table in tables}
         return read_sources(lakehouse, wanted)

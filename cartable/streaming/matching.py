@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cartable.functions.rows import all_present
 from cartable.functions.times import period_number
 from cartable.operators.conform import unite, unite_tagged
-from cartable.operators.joins import grid_join, narrow_to_keys
+from cartable.operators.grid import grid_join
+from cartable.operators.joins import narrow_to_keys
 from cartable.plans.records import with_year
 from cartable.plans.standardise import ECOLE
 from cartable.sources.lakehouse import Lakehouse

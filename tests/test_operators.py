@@ -13,7 +13,8 @@ from cartable.operators.cleaning import incomplete_rows, one_per_key, require_co
 from cartable.operators.conform import prefix_columns, project_as, unite_tagged
 from cartable.operators.copies import count_copies, expand_copies
 from cartable.operators.graph import chain_roots, connected_components
-from cartable.operators.joins import grid_join, lookup
+from cartable.operators.grid import grid_join
+from cartable.operators.joins import lookup
 from cartable.operators.profiling import preview, profile_columns
 from cartable.operators.ranks import exact_quantile, with_weight_below
 from cartable.operators.similarity import nearest_names

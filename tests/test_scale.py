@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartable.catalogue import JOBS
 from cartable.definitions import definition
 from cartable.operators.copies import expand_copies
-from cartable.operators.joins import grid_join, lookup
+from cartable.operators.grid import grid_join
+from cartable.operators.joins import lookup
 from cartable.plans.data import SchoolData
 from cartable.plans.gold import ips_by_academie
 from cartable.plans.silver import silver_rows
