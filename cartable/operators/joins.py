@@ -20,13 +20,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(table, ["_key_hash", *key], how).drop("_key_hash")
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the table's size. For a stored table, that is the size of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_known_small(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's limit for broadcasts.
 
     The estimate ignores filters and aggregations, so a small result of a large input is known small only once stored.
     """
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
 
 
 def narrow_to_keys(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
