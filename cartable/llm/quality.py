@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,25 +101,35 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
+    """Windows are sorted by hash first, and only those that share one are spelled out and compared."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    def window(start: Column) -> Column:
+        return F.slice(words, start, WINDOW_WORDS)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(window(start)).cast("long"), 32) + start
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", window(start)).alias("window"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         own = F.transform(found, lambda start, place: F.least(F.get(found, place + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(own, F.lit(0), lambda total, words_up_to_next: total + words_up_to_next)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.zip_with(windows, starts, lambda a, b: F.struct(a.alias("window"), b.alias("start"))))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(bind(bind(ordered, repeated_starts), covered))
+    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
+    suspects = _with_twin(F.transform(starts, hashed), lambda packed: F.shiftright(packed, 32))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda entry: entry["window"])
+    return F.when(F.size(words) > WINDOW_WORDS, bind(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one has too. Entries must sort by their keys."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: key(entry).isin(*(key(F.get(ordered, at + by)) for by in (-1, 1))))
 
-    spelled = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
-    return F.when(F.size(words) > WINDOW_WORDS, bind(spelled, count)).otherwise(0)
+    return bind(F.sort_array(entries), beside_an_equal)
 
 
 def _point() -> Column:
