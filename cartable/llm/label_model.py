@@ -8,6 +8,10 @@ import numpy as np
 
 # Added to every cell of a table of counts, so that no vote is ever impossible.
 SMOOTHING = 0.05
+# A row whose label is known counts as this many others (after Nigam et al., 2000). A tree only approximates the
+# voters, so unlabelled rows alone would draw the label towards whatever it explains best.
+KNOWN_WEIGHT = 100
+MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -25,16 +29,19 @@ class LabelModel:
 
     @classmethod
     def fit(
-        cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guess: np.ndarray, max_steps: int = 200
+        cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guess: np.ndarray, trust: float = 0.0
     ) -> LabelModel:
         """Expectation-maximisation over patterns of `votes` that occur `counts` times, from a `guess` of their labels.
 
         `known` holds the label of a pattern's rows, or NaN. Known labels stay fixed and anchor what the label means.
+        So does the guess, if it keeps the share `trust` of every belief, as it should when few voters ever fire.
         """
         beliefs = np.where(np.isnan(known), guess, known)
-        for _ in range(max_steps):
+        counts = np.where(np.isnan(known), counts, counts * KNOWN_WEIGHT)
+        for _ in range(MAX_STEPS):
             model = cls._from_beliefs(votes, counts, beliefs)
-            before, beliefs = beliefs, np.where(np.isnan(known), model.posterior(votes), known)
+            expected = trust * guess + (1 - trust) * model.posterior(votes)
+            before, beliefs = beliefs, np.where(np.isnan(known), expected, known)
             if np.abs(beliefs - before).max(initial=0.0) < 1e-5:
                 break
         return model

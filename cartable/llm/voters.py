@@ -40,7 +40,10 @@ MINED_VOTERS = 8
 STEM_LENGTHS = range(3, 9)
 LONGEST_WORD = 40
 COUNTED_AT_ONCE = 500_000
-LETTERS = re.compile(r"[^\W\d_]+")
+
+# What separates words: ASCII other than letters, and the blocks of Unicode that hold punctuation, symbols and emoji.
+ASCII_SEPARATORS = bytes(value if value > 127 or chr(value).isalpha() else ord(" ") for value in range(256))
+OTHER_SEPARATORS = re.compile(r"[\x80-\xbf\u2000-\u2bff\u3000-\u303f\ufe00-\ufe0f\U0001f000-\U0001faff]")
 
 
 def spaced(text: bytes) -> str:
@@ -102,7 +105,7 @@ def mine_terms(docs: DataFrame, examples: DataFrame, count: int, precision: floa
 
 
 def _words(text: bytes) -> list[str]:
-    return LETTERS.findall(text.decode(errors="replace").lower())
+    return OTHER_SEPARATORS.sub(" ", text.translate(ASCII_SEPARATORS).decode(errors="replace")).lower().split()
 
 
 def _count_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
