@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartable.llm.corpus import join_side, repeated_values
+from cartable.llm.corpus import join_side, sharing_a_value
 from cartable.llm.hashing import odd_numbers, scramble
 from cartable.llm.tasks import map_rows
 from cartable.llm.union_find import linked_groups
@@ -92,7 +92,7 @@ def _cells(sketches: DataFrame) -> DataFrame:
     Near copies collide in most bands, so this brings them together once or twice instead of once per band.
     """
     entries = sketches.select("node", F.explode("buckets").alias("bucket"))
-    shared = materialise(entries.join(join_side(repeated_values(entries, "bucket")), "bucket", "left_semi"))
+    shared = materialise(sharing_a_value(entries, "bucket"))
     least = shared.groupBy("bucket").agg(F.min("node").alias("cell"))
     return materialise(lookup(shared, least, ["bucket"]).select("cell", "node").distinct())
 

@@ -61,20 +61,38 @@ def constant(values: list, kind: str) -> Column:
 
 
 def join_side(rows: DataFrame) -> DataFrame:
-    """Store the rows for a join: broadcast if they measure small, else shuffled, where Spark can split hot keys."""
+    """Store short rows for a join: broadcast if they measure small, else shuffled, where Spark can split hot keys."""
     stored = materialise(rows)
     small = estimated_bytes(stored) <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
     return F.broadcast(stored) if small else stored
 
 
-def repeated_values(rows: DataFrame, *names: str) -> DataFrame:
-    """The values of these columns that two or more rows have."""
-    return rows.groupBy(*names).count().where("count > 1").select(*names)
+def sharing_a_value(rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose value in that column another row has too. The join is one whose hot keys Spark can split."""
+    return rows.join(materialise(rows.groupBy(name).count().where("count > 1").select(name)), name, "left_semi")
 
 
-def with_texts(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
-    """Each document's `key` and `text`, as bytes, with the columns of `notes`, which has one row per `key`."""
-    return docs.select(row_key().alias("key"), text_bytes().alias("text")).join(join_side(notes), "key", how)
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's `key`, and its `text` as bytes."""
+    return docs.select(row_key().alias("key"), text_bytes().alias("text"))
+
+
+def with_texts(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """The `keyed_texts` that have a row in `notes`, with its columns. `notes` has one short row per `key`."""
+    return keyed_texts(docs).join(join_side(notes), "key")
+
+
+def with_long_notes(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Like `with_texts`, as an inner or left join, for notes that hold lists and are therefore always shuffled.
+
+    While their keys alone are few enough to broadcast, only the texts that have a note are shuffled with them.
+    """
+    texts, notes = keyed_texts(docs), materialise(notes)
+    if notes.count() > BROADCAST_ROWS:
+        return texts.join(notes, "key", how)
+    keys = F.broadcast(notes.select("key"))
+    noted = texts.join(keys, "key", "left_semi").join(notes, "key")
+    return noted if how == "inner" else noted.unionByName(texts.join(keys, "key", "left_anti"), True)
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.llm.corpus import KEY, join_side, row_key, text_bytes, without_keys
+from cartable.llm.corpus import KEY, join_side, keyed_texts, row_key, text_bytes, without_keys
 from cartable.llm.qgrams import QGramIndex, code_points
 from cartable.llm.tasks import chunks, map_rows
 from cartable.sources.scratch import materialise
@@ -84,12 +84,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes())
     passages = materialise(map_rows(items, cut, "item_id long, passage string").distinct())
     blocks = math.ceil((passages.agg(F.sum(F.length("passage"))).first()[0] or 1) / rule.block_characters)
-    texts = docs.select(row_key(), text_bytes())
 
     def search(block: int) -> DataFrame:
         own = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == block).collect()
         work = partial(_search, [tuple(row) for row in own], rule)
-        return materialise(map_rows(texts, work, f"{KEY}, item_id long, edits int"))
+        return materialise(map_rows(keyed_texts(docs), work, f"{KEY}, item_id long, edits int"))
 
     return reduce(DataFrame.union, map(search, range(blocks)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cartable.llm.banding import BLOCK_SHINGLES, Bands, similar_groups
-from cartable.llm.corpus import KEY, join_side, row_key, text_bytes, with_texts, without_keys
+from cartable.llm.corpus import KEY, join_side, keyed_texts, row_key, with_texts, without_keys
 from cartable.llm.hashing import odd_numbers, scramble, shingle_set, word_hashes
 from cartable.llm.tasks import chunks, map_rows
 from cartable.sources.scratch import materialise
@@ -123,6 +123,6 @@ def _linked(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
             "node long, shingles binary",
         )
 
-    rows = map_rows(docs.select(row_key(), text_bytes()), sketch, f"{KEY}, size long, digest binary, buckets array<long>")
+    rows = map_rows(keyed_texts(docs), sketch, f"{KEY}, size long, digest binary, buckets array<long>")
     sketches = materialise(rows.withColumn("node", F.monotonically_increasing_id()))
     return sketches, similar_groups(sketches.where("size > 0"), sets_of, likeness.similarity, likeness.block_shingles)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cartable.llm.banding import BLOCK_SHINGLES, Bands, similar_groups
-from cartable.llm.corpus import KEY, join_side, repeated_values, row_key, text_bytes, with_texts
+from cartable.llm.corpus import KEY, join_side, keyed_texts, sharing_a_value, with_long_notes
 from cartable.llm.hashing import odd_numbers, run_hashes, shingle_set, sliding, word_hashes
 from cartable.llm.spans import cut_spans
 from cartable.llm.tasks import map_rows
@@ -80,9 +80,9 @@ def remove_repeated_paragraphs(
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         places = wanted.groupBy("key").agg(F.collect_list(F.array("node", "start", "end")).alias("places"))
-        return map_rows(with_texts(docs, places).select("text", "places"), shingle, "node long, shingles binary")
+        return map_rows(with_long_notes(docs, places).select("text", "places"), shingle, "node long, shingles binary")
 
-    rows = map_rows(docs.select(row_key(), text_bytes()), sketch, SKETCH)
+    rows = map_rows(keyed_texts(docs), sketch, SKETCH)
     sketches = materialise(rows.withColumn("node", F.monotonically_increasing_id()))
     linked = similar_groups(sketches.where("size > 0"), sets_of, similarity, block_shingles)
     spans = _after_the_first(linked, "root").union(_repeated_excerpts(sketches.where("size IS NULL")))
@@ -122,7 +122,7 @@ def _excerpts(words: np.ndarray, factors: np.ndarray, min_words: int) -> tuple[n
 def _repeated_excerpts(documents: DataFrame) -> DataFrame:
     excerpts = documents.select("node", F.inline(F.arrays_zip("excerpts", "checks", "starts", "ends")))
     excerpts = excerpts.toDF("node", "excerpt", "check", "start", "end")
-    shared = excerpts.join(join_side(repeated_values(excerpts, "excerpt")), "excerpt", "left_semi")
+    shared = sharing_a_value(excerpts, "excerpt")
     return _after_the_first(shared.join(join_side(documents.select("node", "key")), "node"), "excerpt", "check")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from cartable.llm.corpus import KEY, bind, join_side, repeated_values, row_key, text_bytes, with_texts
+from cartable.llm.corpus import KEY, bind, join_side, keyed_texts, sharing_a_value, with_long_notes
 from cartable.llm.prefix_free import Parsing
 from cartable.llm.spans import cut_spans, merge_spans
 from cartable.llm.tasks import chunks, map_rows
@@ -38,13 +38,12 @@ def remove_repeated_strings(docs: DataFrame, *, length: int = 400, block_context
     Null text counts as empty. Ids play no part, so a repeated row is a copy like any other.
     """
     parsing = Parsing(length)
-    rows = map_rows(docs.select(row_key(), text_bytes()), partial(_parse, parsing), PARSE)
+    rows = map_rows(keyed_texts(docs), partial(_parse, parsing), PARSE)
     parse = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
     keys = join_side(parse.select("row", "key", "n_bytes"))
 
     occurrences = parse.select("row", F.inline(F.arrays_zip("phrase", "context", "start", "lead")))
-    dictionary = join_side(repeated_values(occurrences, "phrase"))
-    shared = materialise(occurrences.join(dictionary, "phrase", "left_semi"))
+    shared = materialise(sharing_a_value(occurrences, "phrase"))
     example = F.min(F.struct("row", "start", "lead")).alias("example")
     contexts = materialise(shared.groupBy("phrase", "context").agg(F.count("*").alias("copies"), example))
 
@@ -80,13 +79,13 @@ def _variants(docs: DataFrame, contexts: DataFrame, keys: DataFrame, length: int
     varied = contexts.groupBy("phrase").count().where("count > 1")
     blocks = F.ceil(F.col("count") / block_contexts)
     block = F.struct("phrase", (blocks > 1).alias("split"), F.pmod("context", blocks).alias("number"))
-    wanted = contexts.join(join_side(varied), "phrase").select(block.alias("block"), "example.*")
+    wanted = contexts.join(materialise(varied), "phrase").select(block.alias("block"), "example.*")
     places = wanted.join(keys, "row").groupBy("key").agg(F.collect_list(F.struct(*wanted.columns)).alias("places"))
 
     def cut_out(text: Column) -> Column:
         return F.transform("places", lambda at: at.withField("text", F.substring(text, at.start + 1, at.lead + length)))
 
-    examples = with_texts(docs, places).select(F.inline_outer(bind(F.col("text"), cut_out)))
+    examples = with_long_notes(docs, places).select(F.inline_outer(bind(F.col("text"), cut_out)))
     gathered = examples.groupBy("block").agg(F.collect_set(F.struct("row", "start", "lead", "text")).alias("examples"))
     return gathered.select("block.split", *(f"examples.{name}" for name in ("row", "start", "lead", "text")))
 
@@ -94,8 +93,7 @@ def _variants(docs: DataFrame, contexts: DataFrame, keys: DataFrame, length: int
 def _partly_repeated(blocks: DataFrame, parsing: Parsing) -> DataFrame:
     """The ranges of strings that two different contexts hold, whether in one block or in two."""
     found = materialise(map_rows(blocks, partial(_sort_blocks, parsing), "row long, start int, end int, digest binary"))
-    offered = found.where(F.col("digest").isNotNull())
-    across = offered.join(join_side(repeated_values(offered, "digest")), "digest", "left_semi")
+    across = sharing_a_value(found.where(F.col("digest").isNotNull()), "digest")
     return found.where(F.col("digest").isNull()).unionByName(across).select("row", "start", "end")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartable.llm.corpus import KEY, bind, with_texts
+from cartable.llm.corpus import KEY, bind, with_long_notes
 from cartable.llm.tasks import map_rows
 
 
@@ -32,7 +32,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         )
         return F.concat_ws("", pieces).cast("binary")
 
-    return with_texts(docs, runs, "left").select(
+    return with_long_notes(docs, runs, "left").select(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.aggregate(F.zip_with(end, start, lambda a, b: a - b), F.lit(0).cast("long"), lambda a, b: a + b).alias(

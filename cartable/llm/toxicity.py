@@ -12,7 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.llm.corpus import KEY, constant, is_held_out, join_side, row_key, text_bytes, with_texts
+from cartable.llm.corpus import KEY, constant, is_held_out, join_side, keyed_texts, with_texts
 from cartable.llm.hashing import odd_numbers, run_hashes, word_hashes
 from cartable.llm.label_model import LabelModel
 from cartable.llm.tasks import map_rows
@@ -37,11 +37,11 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id` and `score`, from 0 to 1. A null or empty text gets the score of the intercept."""
-        texts = docs.select(row_key().alias("key"), text_bytes().alias("text"))
         names = constant([*self.terms, *voter_names(self.lexicons)], "array<string>")
         weights = F.map_from_arrays(names, constant(list(self.weights), "array<double>"))
         odds = F.aggregate("signs", F.lit(self.intercept), lambda total, sign: total + weights[sign])
-        return _signs(texts, self.lexicons, self.terms).select("key.doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
+        signs = _signs(keyed_texts(docs), self.lexicons, self.terms)
+        return signs.select("key.doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_terms: int = 2000, max_examples: int = 100_000) -> ToxicityModel:
@@ -50,8 +50,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_terms: int = 2000, m
     1. Up to `max_terms` words and stems that mark the labelled toxic texts join the fixed lexicons and patterns.
     2. All of these vote on the corpus. A label model learns their accuracies and correlations from the counts of the
        patterns of votes, whose number the voters bound, and gives each text a probability of being toxic.
-    3. A logistic regression learns those probabilities, with terms mined anew from them, so it reaches texts on which
-       no voter fires. It reads a sample of `max_examples` texts at most, labelled ones first.
+    3. A logistic regression learns those probabilities from the votes and from single terms, which are mined anew
+       against them. It reads a sample of `max_examples` texts at most, labelled ones first.
 
     Copies and near copies count once throughout, or all their words would seem to mark their label. Null labels are
     ignored, and a document labelled both ways is toxic.
@@ -93,7 +93,7 @@ def _one_of_each_family(docs: DataFrame, labels: DataFrame) -> DataFrame:
             runs = run_hashes(word_hashes(text), factors).view(np.int64)
             yield key, int(runs.min()) if len(runs) else 0
 
-    families = map_rows(docs.select(row_key(), text_bytes()), least_run, f"{KEY}, family long")
+    families = map_rows(keyed_texts(docs), least_run, f"{KEY}, family long")
     known = join_side(labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
     choice = F.min(F.struct(F.col("toxic").isNull(), "key.text_hash", "key", "toxic")).alias("choice")
     chosen = families.join(known, F.col("key.doc_id") == known["doc_id"], "left").groupBy("family").agg(choice)
@@ -106,7 +106,8 @@ def _fit_label_model(voted: DataFrame, voters: Sequence[str]) -> tuple[LabelMode
     bits, known, counts = (column.to_numpy() for column in patterns.sort_by([("votes", "ascending")]).columns)
     votes = bits[:, None] >> np.arange(len(voters)) & 1
     accusing = [name not in PATTERNS and name != "courtesy" for name in voters]
-    model = LabelModel.fit(votes, counts, known, guess=np.where(votes[:, accusing].any(axis=1), 0.99, 0.001))
+    guess = np.where(votes[:, accusing].any(axis=1), 0.99, 0.001)
+    model = LabelModel.fit(votes, counts, known, guess, trust=0.25)
     posteriors = dict(zip(bits.tolist(), model.posterior(votes).tolist()))
     return model, F.broadcast(voted.sparkSession.createDataFrame(list(posteriors.items()), "votes long, posterior double"))
 
