@@ -83,8 +83,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a passage of the benchmark, of how many items, and with how few edits."""
-    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).drop("item_ids")
+    """Whether each document holds a passage of the benchmark, of which items, and with how few edits."""
+    leaks = find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return leaks.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

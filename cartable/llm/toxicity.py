@@ -51,7 +51,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_terms: int = 2000, m
     2. All of these vote on the corpus. A label model learns their accuracies and correlations from the counts of the
        patterns of votes, whose number the voters bound, and gives each text a probability of being toxic.
     3. A logistic regression learns those probabilities from the votes and from single terms, which are mined anew
-       against them. It reads a sample of `max_examples` texts at most, labelled ones first.
+       against them. It reads a sample of `max_examples` texts at most, chosen by their hash.
 
     Copies and near copies count once throughout, or all their words would seem to mark their label. Null labels are
     ignored, and a document labelled both ways is toxic.
@@ -64,7 +64,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_terms: int = 2000, m
     voted = materialise(votes.join(examples, "key"))
     label_model, posteriors = _fit_label_model(voted, voter_names(lexicons))
     belief = F.coalesce(F.col("toxic").cast("double"), "posterior").alias("belief")
-    ranked = voted.join(posteriors, "votes").orderBy(F.col("toxic").isNull(), "key.text_hash")
+    ranked = voted.join(posteriors, "votes").orderBy("key.text_hash")
     sample = materialise(ranked.limit(max_examples).select("key", belief))
 
     likely = sample.select("key", (F.col("belief") >= 0.5).alias("toxic"))

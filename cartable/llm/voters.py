@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartable.llm.corpus import KEY, with_texts
-from cartable.llm.tasks import map_rows
+from cartable.llm.tasks import chunks, map_rows
 
 # Common English abuse by kind, and words of courtesy, which speak against it. An underscore joins a phrase.
 SEED_WORDS = {
@@ -39,7 +42,7 @@ PATTERNS = {
 MINED_VOTERS = 8
 STEM_LENGTHS = range(3, 9)
 LONGEST_WORD = 40
-COUNTED_AT_ONCE = 500_000
+WORDS_AT_ONCE = 1_500_000
 
 # What separates words: ASCII other than letters, and the blocks of Unicode that hold punctuation, symbols and emoji.
 ASCII_SEPARATORS = bytes(value if value > 127 or chr(value).isalpha() else ord(" ") for value in range(256))
@@ -109,17 +112,17 @@ def _words(text: bytes) -> list[str]:
 
 
 def _count_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The toxic and the clean examples with each term, given again whenever the counters have filled up."""
-    counters = {False: Counter(), True: Counter()}
-
-    def drain() -> Iterator[tuple]:
-        yield from ((f" {term}", counters[True].pop(term, 0), count) for term, count in counters[False].items())
-        yield from ((f" {term}", count, 0) for term, count in counters[True].items())
-        counters.update({False: Counter(), True: Counter()})
-
-    for text, toxic in rows:
-        words = [f"{word} " for word in set(_words(text))]
-        counters[toxic].update({word[:length] for length in (*STEM_LENGTHS, LONGEST_WORD) for word in words})
-        if sum(map(len, counters.values())) > COUNTED_AT_ONCE:
-            yield from drain()
-    yield from drain()
+    """The toxic and the clean examples with each term, for one chunk of examples after the other."""
+    examples = ((pa.array(list(set(_words(text))), pa.string()), toxic) for text, toxic in rows)
+    for chunk in chunks(examples, lambda example: len(example[0]) + 50, WORDS_AT_ONCE):
+        words = pa.concat_arrays([own for own, _ in chunk]).dictionary_encode()
+        whole = pc.binary_join_element_wise(" ", words.dictionary, " ", "")
+        cuts = [pc.utf8_slice_codeunits(whole, 0, 1 + length) for length in (*STEM_LENGTHS, LONGEST_WORD)]
+        terms = pa.concat_arrays(cuts).dictionary_encode()
+        terms_of_word = terms.indices.to_numpy().reshape(len(cuts), len(whole)).T.copy()
+        counts = np.zeros((2, len(terms.dictionary)), np.int64)
+        bounds = np.cumsum([len(own) for own, _ in chunk])
+        for numbers, (_, toxic) in zip(np.split(words.indices.to_numpy(), bounds), chunk):
+            # An index that is listed several times is raised once, so a stem counts once per example.
+            counts[0 if toxic else 1][terms_of_word[numbers]] += 1
+        yield from zip(terms.dictionary.to_numpy(zero_copy_only=False), *counts.tolist())
