@@ -5,6 +5,8 @@ Neither rewrite changes whether the text is well formed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,17 +17,27 @@ NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # The numbers that the parser prints back as written: a few digits, no exponent and no spare zero.
 PLAIN_NUMBER = r"(?:0|-?[1-9][0-9]{0,5})(?:\.[0-9][1-9]?)?"
 
-NESTING = 8
 STRING_MARK = "s"
 
+# Drawn afresh by every process, so that no document can imitate it.
+NUMBER_MARK = f"n{uuid.uuid4().hex}"
+
 
-def keep_number_spelling(document: Column) -> Column:
-    """Make sure that an object's own bare numbers are read as written: `1.50` and `1e2`, not `1.5` and `100.0`.
+def mark_numbers(document: Column) -> Column:
+    """Make sure that bare numbers are read as written, at any depth: `1.50` and `1e2`, not `1.5` and `100.0`.
 
-    They are put in quotes, but only in the rare documents that hold a number which is not plain.
+    They become marked strings, but only in the rare documents that hold a number which is not plain.
     """
-    needs_quotes = document.rlike(rf":\s*+(?=[-0-9])(?!{PLAIN_NUMBER}\s*+[,}}])")
-    return F.when(needs_quotes, _quote_numbers(document)).otherwise(document)
+    ends_value = r"\s*+[,}\]]"
+    needs_marks = document.rlike(rf"[:,\[]\s*+(?=[-0-9])(?!{PLAIN_NUMBER}{ends_value})")
+    next_number = rf'\G((?:[^"0-9-]++|"{STRING_BODY}")*+)({NUMBER})(?={ends_value})'
+    return F.when(needs_marks, F.regexp_replace(document, next_number, f'$1"{NUMBER_MARK}$2"')).otherwise(document)
+
+
+def unmark_numbers(value: Column) -> Column:
+    """A value that was read as text from a document with marked numbers, with those numbers bare again."""
+    bare = F.regexp_replace(value, f'"{NUMBER_MARK}([^"]*+)"|^{NUMBER_MARK}', "$1")
+    return F.when(value.contains(NUMBER_MARK), bare).otherwise(value)
 
 
 def mark_strings(document: Column) -> Column:
@@ -48,12 +60,3 @@ def kind_of(marked: Column) -> Column:
         .when(marked.isin("true", "false"), "boolean")
         .otherwise("number")
     )
-
-
-def _quote_numbers(document: Column) -> Column:
-    """Nested values are stepped over. After one that is deeper than `NESTING`, numbers are left to the parser."""
-    skipped = f'"{STRING_BODY}"'
-    for _ in range(NESTING):
-        skipped = rf'"{STRING_BODY}"|[\[{{](?:[^"\[\]{{}}]++|{skipped})*+[\]}}]'
-    up_to_number = rf'(?:\A\s*+\{{)?+(?:[^"\[{{0-9-]++|{skipped})*+'
-    return F.regexp_replace(document, rf"\G({up_to_number})({NUMBER})(?=\s*+[,}}])", '$1"$2"')

@@ -17,22 +17,22 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# Drawn afresh by every process, so that no document can imitate it.
-SEAL = uuid.uuid4().hex
+# Drawn afresh by every process, so that no document can imitate them.
+OPENING, CLOSING = uuid.uuid4().hex, uuid.uuid4().hex
 
 
 def with_document(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
     """Add `document`: the text read under `schema`, or null unless it is exactly one well-formed value.
 
     `from_json` stops after the first value, so it accepts `{"a": 1} oops`. The text is therefore parsed inside
-    the envelope `{"sealed": {SEAL: [text], SEAL: []}}`. Only when the parser reaches the second seal, with a
+    the envelope `{"sealed": {OPENING: [text], CLOSING: []}}`. Only when the parser reaches the closing seal, with a
     single value before it, has all of the text been read.
     """
-    envelope = F.concat(F.lit(f'{{"sealed":{{"{SEAL}":['), text, F.lit(f'],"{SEAL}":[]}}}}'))
+    envelope = F.concat(F.lit(f'{{"sealed":{{"{OPENING}":['), text, F.lit(f'],"{CLOSING}":[]}}}}'))
     envelope_schema = StructType().add("sealed", MapType(StringType(), ArrayType(schema))).add("corrupt", "string")
     opened = rows.withColumn("_envelope", once(F.from_json(envelope, envelope_schema, STRICT_JSON)))
     values = F.get(F.map_values("_envelope.sealed"), 0)
-    sealed = F.map_keys("_envelope.sealed") == F.lit([SEAL, SEAL])
+    sealed = F.map_keys("_envelope.sealed") == F.lit([OPENING, CLOSING])
     intact = F.isnull("_envelope.corrupt") & sealed & (F.size(values) == 1)
     return opened.withColumn("document", once(F.when(intact, F.get(values, 0)))).drop("_envelope")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cartable.functions.json_text import keep_number_spelling
+from cartable.functions.json_text import mark_numbers, unmark_numbers
 from cartable.functions.labels import social_band
 from cartable.functions.rows import all_present, any_of
 from cartable.functions.times import moment
@@ -40,9 +40,10 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add `niveau`, `is_valid` and the eleven typed record columns, which are null for a corrupt payload."""
-    documents = with_document(messages, keep_number_spelling(F.col("payload")), PAYLOAD_SCHEMA)
+    documents = with_document(messages, mark_numbers(F.col("payload")), PAYLOAD_SCHEMA)
     fields = {name: F.col("document")[source] for name, source in SOURCE_NAMES.items()}
     fields["nom_etablissement"] = F.coalesce(fields["nom_etablissement"], F.col("document")[MISSPELLED_NAME.name])
+    fields = {name: unmark_numbers(value) for name, value in fields.items()}
     level = F.coalesce(*(F.when(F.col("topic") == topic.name, level) for topic, level in TOPIC_LEVELS.items()))
     parsed = documents.withColumns({"niveau": level, "is_valid": F.isnotnull("document"), **fields})
     return standardise(parsed.drop("document"))
@@ -110,6 +111,8 @@ def current_records(latest_changes: DataFrame) -> DataFrame:
 
 def merge_backlog(table: KeyedTable, messages: DataFrame, batches: int = 2) -> None:
     """Merge stored messages in order of arrival, one equal span of time after the other."""
+    if batches < 1:
+        raise ValueError("the messages need at least one batch")
     first, last = messages.agg(F.min("received_at"), F.max("received_at")).first()
     if first is None:
         return

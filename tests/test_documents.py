@@ -107,3 +107,17 @@ def test_nested_values_are_read_as_their_text(spark):
 def test_a_filter_on_parsed_fields_does_not_parse_again(spark):
     records = parse_messages(as_messages(spark, [SOUND])).dropna()
     assert records._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+@pytest.mark.parametrize("depth", [1, 9, 100])
+def test_a_deep_extra_field_changes_nothing_wherever_it_stands(spark, depth):
+    extra = '"extra":' + '{"a":[' * depth + "1.50" + "]}" * depth
+    fields = '"uai":1.50,"ips":12345678.5,"effectifs":1e2'
+    records = parse_messages(as_messages(spark, [f"{{{extra},{fields}}}", f"{{{fields},{extra}}}"]))
+    assert_same_rows(records.select("uai", "ips_indice", "effectifs"), [("1.50", 12345678.5, None)] * 2)
+
+
+def test_numbers_in_nested_values_keep_their_spelling(spark):
+    texts = ['{"uai":{"a": 1.50, "b":[1e2,"1.50"]}}', '{"uai":[0.10]}']
+    records = parse_messages(as_messages(spark, texts)).select("uai")
+    assert_same_rows(records, [('{"a":1.50,"b":[1e2,"1.50"]}',), ("[0.10]",)])
