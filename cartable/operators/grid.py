@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartable.functions.rows import all_present
-from cartable.operators.joins import side_counts
+from cartable.operators.joins import lookup, side_counts
 from cartable.session import shuffle_partitions
+from cartable.sources.scratch import materialise
 
 # The rows in one slice of a hot key. A key is hot once it makes more result rows than the square of this.
-ROWS_PER_SLICE = 1_000
-
-# The most keys that are sliced, which bounds the broadcast. Any other key makes under 1/HOT_KEYS of the
-# result, and is joined whole.
-HOT_KEYS = 10_000
+ROWS_PER_SLICE = 250
 
 
 def grid_join(
@@ -28,16 +25,12 @@ def grid_join(
     huge output. So the keys are counted first, when this is called. The rows of a hot key are cut into slices
     on both sides, and each pair of slices is joined as a cell of its own; two rows meet in exactly one cell.
     """
-    grids = _hot_key_grids(left, right, key, rows_per_slice)
-    any_hot = not grids.isEmpty()
+    grids = materialise(_hot_key_grids(left, right, key, rows_per_slice))
     cell = [*key, "_left_slice", "_right_slice"]
 
     def cells(rows: DataFrame, side: str, other: str) -> DataFrame:
-        if not any_hot:
-            return _into_cells(rows, grids.limit(0), key, side, other)
         # A stated number of partitions keeps adaptive execution from merging cells that are small only as input.
-        placed = _into_cells(rows, F.broadcast(grids), key, side, other)
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *cell)
+        return _into_cells(rows, grids, key, side, other).repartition(shuffle_partitions(rows.sparkSession), *cell)
 
     joined = cells(left, "left", "right").join(cells(right, "right", "left"), cell, how)
     joined = joined.fillna(False, ["in_left", "in_right", "_left_repeated", "_right_repeated"])
@@ -47,7 +40,7 @@ def grid_join(
 
 
 def _hot_key_grids(left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """The hottest keys, with the number of slices that each side is cut into."""
+    """Every hot key, with the number of slices that each side is cut into."""
     tasks = shuffle_partitions(left.sparkSession)
     sizes = {side: F.greatest(F.col(f"{side}_rows").cast("double"), F.lit(1.0)) for side in ("left", "right")}
     slices = (
@@ -56,7 +49,7 @@ def _hot_key_grids(left: DataFrame, right: DataFrame, key: Sequence[str], rows_p
     )
     output = sizes["left"] * sizes["right"]
     hot = side_counts(left, right, key).where(all_present(key) & (output > rows_per_slice**2))
-    return hot.orderBy(output.desc(), *key).limit(HOT_KEYS).select(*key, *slices)
+    return hot.select(*key, *slices)
 
 
 def _into_cells(rows: DataFrame, grids: DataFrame, key: Sequence[str], side: str, other: str) -> DataFrame:
@@ -65,14 +58,15 @@ def _into_cells(rows: DataFrame, grids: DataFrame, key: Sequence[str], side: str
     # so a task that is run again places its rows as before.
     spread = F.xxhash64(F.spark_partition_id(), *(rows[name] for name in rows.columns))
     own_slices, other_slices = (F.coalesce(f"_{name}_slices", F.lit(1)) for name in (side, other))
+    own_slice = F.when(all_present(key), F.pmod("_spread", own_slices)).otherwise(F.col("_spread"))
     return (
-        rows.join(grids, list(key), "left")
+        lookup(rows.withColumn("_spread", spread), grids, key, "left")
         .select(
             "*",
             F.lit(True).alias(f"in_{side}"),
             (other_slices > 1).alias(f"_{side}_repeated"),
-            F.when(all_present(key), F.pmod(spread, own_slices)).otherwise(spread).alias(f"_{side}_slice"),
+            own_slice.alias(f"_{side}_slice"),
         )
         .withColumn(f"_{other}_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
-        .drop("_left_slices", "_right_slices")
+        .drop("_spread", "_left_slices", "_right_slices")
     )

@@ -37,10 +37,10 @@ def is_known_small(table: DataFrame) -> bool:
 def narrow_to_keys(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The part of `table` that a lookup from `rows` can find. Of `rows`, only distinct key hashes are shuffled.
 
-    A collision of hashes lets a needless row through, but never loses one.
+    A collision of hashes lets a needless row through, but never loses one. A key may be very frequent on either side.
     """
-    rows, table = _with_key_hashes(rows, table, key)
-    return table.join(rows.select("_key_hash").distinct(), "_key_hash", "left_semi").drop("_key_hash")
+    rows, table = (side.withColumnRenamed("_key_hash", "_wanted") for side in _with_key_hashes(rows, table, key))
+    return lookup(table, rows.select("_wanted").distinct(), ["_wanted"], "left_semi").drop("_wanted")
 
 
 def side_counts(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
