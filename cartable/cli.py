@@ -20,7 +20,7 @@ from cartable.sources.datasets import DATASETS, DEPARTEMENTS, EFFECTIFS_FEED_SCH
 from cartable.sources.feeds import feed_from_broker, feed_from_folder
 from cartable.sources.files import DelimitedFiles, JsonFiles, SourceFiles
 from cartable.sources.lakehouse import DATABASE_SETTING, FORMAT_SETTING, LOCATION_SETTING, Lakehouse
-from cartable.streaming.bronze import land_files
+from cartable.streaming.bronze import compact_messages, land_files
 from cartable.updates.delivery import check_headers, store_delivery_lines
 
 DATASETS_BY_NAME = {dataset.name: dataset for dataset in (*DATASETS, DEPARTEMENTS, ZONE_LISTS)}
@@ -109,6 +109,11 @@ def _follow(arguments: argparse.Namespace) -> None:
     FEED_JOBS[arguments.job](lakehouse, *feeds, every=arguments.every).awaitTermination()
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    before, after = compact_messages(_lakehouse(arguments))
+    print(f"{before} files became {after}")
+
+
 def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, bool | int | float]:
     """Read `name=value` assignments, each as the type of that parameter's default."""
     defaults, given = parameters_of(job), {}
@@ -173,12 +178,14 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--reports", help="the same for the enrolment feed")
     follow.add_argument("--brokers", help="the addresses of a Kafka-compatible broker")
 
+    compact = command("compact", _compact, "merge the small files of the feed's bronze table while its stream is off")
+
     for options in (rebuild, load, watch):
         options.add_argument("--separator", default=";", help="between the fields of delimited files; by default ;")
         options.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted values")
     for options in (watch, follow):
         options.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
-    for options in (run, rebuild, load, watch, receive, follow):
+    for options in (run, rebuild, load, watch, receive, follow, compact):
         options.add_argument("--database", required=options is not run, help="the database that tables go to")
         options.add_argument("--location", help="its folder; by default the catalog chooses")
         options.add_argument("--format", help="its table format; by default parquet")

@@ -28,17 +28,19 @@ def as_counted(rows: DataFrame) -> DataFrame:
     return rows if COPIES in rows.columns else rows.withColumn(COPIES, F.lit(1).cast("long"))
 
 
-def expand_copies(counted: DataFrame, in_place: int = COPIES_IN_PLACE) -> DataFrame:
+def expand_copies(counted: DataFrame, in_place: int = COPIES_IN_PLACE, heavy: DataFrame | None = None) -> DataFrame:
     """Plain rows again: every row `copies` times.
 
     Most rows are repeated where they are, without a shuffle. A row with n copies, more than `in_place`,
     is cut into about √n shares of √n that are dealt out over the cluster first, so that neither one
-    task nor one array has to hold them all.
+    task nor one array has to hold them all. Finding those rows reads `counted` a second time, unless
+    `heavy` offers a cheaper way to them.
     """
     copies = F.col(COPIES)
     share = F.ceil(F.sqrt(copies))
     shares = (
-        counted.where(copies > in_place)
+        (counted if heavy is None else heavy)
+        .where(copies > in_place)
         .withColumn("_start", _steps(copies, share))
         .withColumn(COPIES, F.least(share, copies - F.col("_start")))
         .drop("_start")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,16 +13,18 @@ from cartable.operators.cleaning import require_complete
 from cartable.plans import records, silver
 from cartable.plans.standardise import standardise, unite_enrolment, unite_index
 from cartable.plans.stored_records import ENROLMENT_RECORDS_TABLE, INDEX_RECORDS_TABLE, record_store
-from cartable.sources.datasets import IPS_FEED_SCHEMA
+from cartable.sources.datasets import DATASETS, IPS_FEED_SCHEMA
 from cartable.sources.folders import Folder
 from cartable.sources.lakehouse import Lakehouse, session_format
+from cartable.sources.versions import StaleTableError, is_made_from, record_origin, version_of
 
 
 @dataclass(frozen=True)
 class SchoolData:
     """Views over raw tables, which `table` returns by name.
 
-    With `stored`, the school-year records are read from that lakehouse instead of being chosen anew.
+    With `stored`, the school-year records are read from that lakehouse instead of being chosen anew, provided
+    that they were made from these raw tables.
     """
 
     table: Callable[[str], DataFrame]
@@ -33,6 +35,7 @@ class SchoolData:
         """The `bronze_<table>` folders of a lakehouse in the session's table format, or else `<table>.parquet`."""
         folder = Folder(spark, data_dir)
 
+        @cache
         def read(name: str) -> DataFrame:
             if folder.holds(f"bronze_{name}"):
                 return spark.read.load(f"{data_dir}/bronze_{name}", session_format(spark))
@@ -43,7 +46,7 @@ class SchoolData:
     @classmethod
     def from_bronze(cls, lakehouse: Lakehouse) -> SchoolData:
         """The stored bronze tables."""
-        return cls(lambda name: lakehouse.read(f"bronze_{name}"))
+        return cls(cache(lambda name: lakehouse.read(f"bronze_{name}")))
 
     @cached_property
     def raw_index(self) -> DataFrame:
@@ -65,10 +68,25 @@ class SchoolData:
         """Every enrolment row of both levels."""
         return unite_enrolment(self.table("effectifs_ecole"), self.table("effectifs_college"))
 
+    @cached_property
+    def version(self) -> str:
+        """Changes whenever one of the four yearly tables is written again."""
+        return version_of(*(self.table(dataset.name) for dataset in DATASETS))
+
+    @cached_property
+    def match_counts(self) -> DataFrame:
+        """How often enrolment repeats an index row. On large tables, the first use computes and stores this."""
+        return silver.counts_to_join(self.index, self.enrolment)
+
     @cached_property
     def silver(self) -> DataFrame:
-        """Silver as counted rows, with `niveau`. On large tables, the first use computes the match counts."""
-        return silver.counted_silver(self.index, silver.counts_to_join(self.index, self.enrolment))
+        """Silver as counted rows, with `niveau`."""
+        return silver.counted_silver(self.index, self.match_counts)
+
+    @cached_property
+    def silver_rows(self) -> DataFrame:
+        """Silver with every copy written out, and with `niveau`."""
+        return silver.silver_rows(self.index, self.match_counts)
 
     @cached_property
     def messages(self) -> DataFrame:
@@ -79,12 +97,23 @@ class SchoolData:
         """One index record per school and year."""
         if self.stored:
             columns = records.ranking_up_to(records.INDEX_RANKING, up_to)
-            return self.stored.read(INDEX_RECORDS_TABLE).select(*records.KEY_AS_SHOWN, *columns, "categorie_ips")
+            return self._stored_records(INDEX_RECORDS_TABLE).select(*records.KEY_AS_SHOWN, *columns, "categorie_ips")
         return records.school_years(self.index, up_to)
 
     def enrolment_years(self, up_to: str = records.ENROLMENT_RANKING[-1]) -> DataFrame:
         """One enrolment record per school and year."""
         if self.stored:
             columns = records.ranking_up_to(records.ENROLMENT_RANKING, up_to)
-            return self.stored.read(ENROLMENT_RECORDS_TABLE).select(*records.KEY_AS_SHOWN, *columns)
+            return self._stored_records(ENROLMENT_RECORDS_TABLE).select(*records.KEY_AS_SHOWN, *columns)
         return records.enrolment_years(self.enrolment, up_to)
+
+    def store_silver(self, lakehouse: Lakehouse) -> None:
+        """Overwrite the lakehouse's silver table, along with the deliveries that were applied to it."""
+        lakehouse.overwrite(silver.SILVER_TABLE, silver.by_level_and_year(self.silver_rows), silver.SILVER_PARTITIONS)
+        record_origin(lakehouse, silver.SILVER_TABLE, self.version)
+
+    def _stored_records(self, table: str) -> DataFrame:
+        rows = self.stored.read(table)
+        if not is_made_from(self.stored, table, self.version):
+            raise StaleTableError(f"{table} was made from other raw tables; run silver_bucketed_records again")
+        return rows

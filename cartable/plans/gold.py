@@ -17,7 +17,7 @@ from cartable.operators.conform import unite_tagged
 from cartable.operators.copies import COPIES, as_counted
 from cartable.operators.profiling import profile_rows
 from cartable.operators.star import Dimension, IntegrityError, star_join
-from cartable.plans.silver import SILVER_TABLE
+from cartable.plans.silver import SILVER_TABLE, read_silver
 from cartable.session import for_each_concurrently
 from cartable.sources.lakehouse import Lakehouse
 
@@ -110,7 +110,7 @@ def publish_tables(lakehouse: Lakehouse, silver: DataFrame, tables: Collection[s
 
 def publish_gold(lakehouse: Lakehouse) -> None:
     """Overwrite the eight gold tables from stored silver, and check that they fit together."""
-    publish_tables(lakehouse, lakehouse.read(SILVER_TABLE), GOLD_TABLES)
+    publish_tables(lakehouse, read_silver(lakehouse), GOLD_TABLES)
     check_star(lakehouse)
 
 
@@ -122,6 +122,11 @@ def check_star(lakehouse: Lakehouse) -> None:
         raise IntegrityError(f"the star join returns {joined} rows for {stored} rows of {ENRICHED_TABLE}")
 
 
+def read_published(lakehouse: Lakehouse, table: str) -> DataFrame:
+    """A table of any layer as its readers see it, without the columns that only lay silver out."""
+    return read_silver(lakehouse) if table == SILVER_TABLE else lakehouse.read(table)
+
+
 def profile_tables(lakehouse: Lakehouse, tables: Iterable[str]) -> DataFrame:
     """Read tables back: the rows, different rows and pupils of each. Raw text is not summed."""
 
@@ -129,4 +134,4 @@ def profile_tables(lakehouse: Lakehouse, tables: Iterable[str]) -> DataFrame:
         measures = (name for name, kind in rows.dtypes if name in ("effectifs", "total_eleves") and kind != "string")
         return profile_rows(rows, next(measures, None)).withColumnRenamed("total", "pupils")
 
-    return unite_tagged({table: profile(lakehouse.read(table)) for table in tables}, "table_name")
+    return unite_tagged({table: profile(read_published(lakehouse, table)) for table in tables}, "table_name")

@@ -91,11 +91,11 @@ def dedup_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_bucketed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both kinds of school-year records, bucketed so that they pair up without a shuffle.
 
-    Jobs run with `--stored-records` start from these tables instead of the raw ones, so run this again after each
-    refresh. Returns, per level and year, how many records there are and how many pair up.
+    Jobs run with `--stored-records` start from these tables instead of the raw ones, and refuse them once those
+    have changed, so run this again after each refresh. Returns, per level and year, the records and the pairs.
     """
     data, lakehouse = SchoolData.from_folder(spark, data_dir), Lakehouse.of_session(spark)
-    store_records(lakehouse, data.index, data.enrolment)
+    store_records(lakehouse, data.index, data.enrolment, data.version)
     return record_coverage(lakehouse)
 
 
@@ -131,8 +131,7 @@ def gold_enriched_schools(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `categorie_ips` is `Faible` below an index of 80, `Moyen` below 120, and `Élevé` from there on.
     """
-    rows = silver.silver_rows(SchoolData.from_folder(spark, data_dir).silver)
-    return _publish_gold(spark, gold.ENRICHED_TABLE, rows)
+    return _publish_gold(spark, gold.ENRICHED_TABLE, _silver_rows(spark, data_dir))
 
 
 def gold_dim_ecole(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +159,7 @@ def gold_fait_effectifs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is summed. `star_keyed_fact` builds an aggregated fact that reaches all four dimensions.
     """
-    rows = silver.silver_rows(SchoolData.from_folder(spark, data_dir).silver)
-    return _publish_gold(spark, gold.FACT_TABLE, rows)
+    return _publish_gold(spark, gold.FACT_TABLE, _silver_rows(spark, data_dir))
 
 
 def gold_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +214,7 @@ def gold_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     in those files.
     """
     lakehouse = Lakehouse.of_session(spark)
-    BY_ACADEMIE.overwrite(lakehouse, gold.enrich(silver.silver_rows(SchoolData.from_folder(spark, data_dir).silver)))
+    BY_ACADEMIE.overwrite(lakehouse, gold.enrich(_silver_rows(spark, data_dir)))
     stored = lakehouse.read(BY_ACADEMIE.name).withColumn("file", F.input_file_name())
     return stored.groupBy("academie", "departement").agg(
         F.count("*").alias("row_count"),
@@ -228,8 +226,12 @@ def gold_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish_silver(lakehouse: Lakehouse, data_dir: str) -> DataFrame:
-    rows = silver.silver_rows(SchoolData.from_folder(lakehouse.spark, data_dir).silver)
-    return lakehouse.publish(silver.SILVER_TABLE, rows)
+    SchoolData.from_folder(lakehouse.spark, data_dir).store_silver(lakehouse)
+    return silver.read_silver(lakehouse)
+
+
+def _silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SchoolData.from_folder(spark, data_dir).silver_rows.drop("niveau")
 
 
 def _publish_gold(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:

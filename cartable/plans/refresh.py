@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from cartable.plans.bronze import Sources, read_sources
 from cartable.plans.data import SchoolData
 from cartable.plans.gold import GOLD_TABLES, check_star, profile_tables
 from cartable.plans.journal import Journal
-from cartable.plans.silver import SILVER_TABLE, silver_rows
+from cartable.plans.silver import SILVER_TABLE, read_silver
 from cartable.session import for_each_concurrently
 from cartable.sources.datasets import DATASETS
 from cartable.sources.lakehouse import Lakehouse
@@ -33,6 +33,8 @@ def refresh(
 ) -> None:
     """Rebuild the chosen layers, each from the stored tables of the one before. A failure stops the run.
 
+    A table whose write fails keeps its earlier rows.
+
     With `resume`, the last refresh is carried on, on the same sources: the tables that it finished are kept,
     unless something they are built from has been written since.
     """
@@ -45,7 +47,7 @@ def refresh(
     run = journal.begin_run(resume)
     for layer in LAYERS:
         if layer in layers and (tables := _pending_tables(lakehouse, journal, layer)):
-            _write(lakehouse, _layer_rows(lakehouse, sources, layer, tables), journal, run)
+            _write(lakehouse, tables, _table_writer(lakehouse, sources, layer, tables), journal, run)
     if "gold" in layers:
         check_star(lakehouse)
 
@@ -65,19 +67,25 @@ def _pending_tables(lakehouse: Lakehouse, journal: Journal, layer: str) -> list[
     return [table for table in LAYERS[layer] if table not in current or not lakehouse.exists(table)]
 
 
-def _layer_rows(lakehouse: Lakehouse, sources: Sources, layer: str, tables: list[str]) -> dict[str, DataFrame]:
+def _table_writer(lakehouse: Lakehouse, sources: Sources, layer: str, tables: list[str]) -> Callable[[str], None]:
+    """Open the layer's inputs, and return the action that overwrites one of its tables."""
     if layer == "bronze":
         wanted = {dataset: files for dataset, files in sources.items() if dataset.bronze_table in tables}
-        return read_sources(lakehouse, wanted)
+        rows = read_sources(lakehouse, wanted)
+        return lambda table: lakehouse.overwrite(table, rows[table])
     if layer == "silver":
-        return {SILVER_TABLE: silver_rows(SchoolData.from_bronze(lakehouse).silver)}
-    silver = lakehouse.read(SILVER_TABLE)
-    return {table: GOLD_TABLES[table](silver) for table in tables}
+        return lambda _: SchoolData.from_bronze(lakehouse).store_silver(lakehouse)
+    silver = read_silver(lakehouse)
+    return lambda table: lakehouse.overwrite(table, GOLD_TABLES[table](silver))
 
 
-def _write(lakehouse: Lakehouse, tables: Mapping[str, DataFrame], journal: Journal, run: int) -> None:
+def _write(lakehouse: Lakehouse, tables: list[str], store: Callable[[str], None], journal: Journal, run: int) -> None:
     def write(table: str) -> None:
-        lakehouse.overwrite(table, tables[table])
+        try:
+            store(table)
+        except Exception:
+            logger.error("run %d failed to write %s", run, lakehouse.full_name(table))
+            raise
         journal.record(run, table)
         logger.info("run %d wrote %s", run, lakehouse.full_name(table))
 

@@ -10,15 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.functions.text import null_as_empty
+from cartable.functions.text import folder_name, null_as_empty
 from cartable.operators.cleaning import require_complete
-from cartable.operators.copies import COPIES, count_copies, expand_copies
+from cartable.operators.copies import COPIES, COPIES_IN_PLACE, count_copies, expand_copies
 from cartable.operators.joins import is_known_small, lookup, narrow_to_keys
 from cartable.plans.standardise import ECOLE, RECORD_COLUMNS
+from cartable.sources.lakehouse import Lakehouse
 from cartable.sources.scratch import materialise
 
 SILVER_TABLE = "final_silver"
 
+# Silver is stored with one partition per level and school year, so that a delivery can replace its own.
+SILVER_PARTITIONS = ("niveau", "rentree_folder")
+
 # The key of the match, and where each side takes it from. Only écoles compare names. A null place counts
 # as empty text, while a null anywhere else never matches.
 MATCH_KEY = ("niveau", "departement", "name_key", "place_key")
@@ -64,9 +68,28 @@ def counted_silver(index: DataFrame, counts: DataFrame) -> DataFrame:
     return matched.select(*index.columns, F.coalesce(COPIES, F.lit(1)).alias(COPIES))
 
 
-def silver_rows(counted: DataFrame) -> DataFrame:
-    """The rows of the silver table: its eleven columns, with every copy written out."""
-    return expand_copies(counted.select(*RECORD_COLUMNS, COPIES))
+def silver_rows(index: DataFrame, counts: DataFrame) -> DataFrame:
+    """The complete index rows with every copy written out.
+
+    Rows with very many copies are found by an inner join to their few keys. Usually there is no such key, so Spark
+    drops that join before it reads anything, and the index is read once.
+    """
+    heavy_keys = counts.where(F.col(COPIES) > COPIES_IN_PLACE)
+    if not is_known_small(heavy_keys):
+        heavy_keys = materialise(heavy_keys)
+    heavy = lookup(keyed_index(require_complete(index, RECORD_COLUMNS)), heavy_keys, MATCH_KEY)
+    return expand_copies(counted_silver(index, counts), heavy=heavy.select(*index.columns, COPIES))
+
+
+def by_level_and_year(rows: DataFrame) -> DataFrame:
+    """The rows with the columns of `SILVER_PARTITIONS`, dealt out so that each partition gets well-sized files."""
+    placed = rows.withColumn("rentree_folder", folder_name(F.col("rentree_scolaire")))
+    return placed.hint("rebalance", *SILVER_PARTITIONS)
+
+
+def read_silver(lakehouse: Lakehouse) -> DataFrame:
+    """The eleven columns of stored silver."""
+    return lakehouse.read(SILVER_TABLE).drop(*SILVER_PARTITIONS)
 
 
 def lenient_silver(index: DataFrame) -> DataFrame:

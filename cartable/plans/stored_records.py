@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartable.plans.records import SCHOOL_YEAR, enrolment_years, pair, school_years
 from cartable.session import for_each_concurrently, shuffle_partitions
 from cartable.sources.lakehouse import Lakehouse
+from cartable.sources.versions import record_origin
 
 INDEX_RECORDS_TABLE = "silver_index_records"
 ENROLMENT_RECORDS_TABLE = "silver_enrolment_records"
@@ -19,16 +20,19 @@ ENROLMENT_RECORDS_TABLE = "silver_enrolment_records"
 STORED_RECORDS_SETTING = "spark.cartable.storedRecords"
 
 
-def store_records(lakehouse: Lakehouse, index: DataFrame, enrolment: DataFrame) -> None:
-    """Overwrite both tables with the records chosen from these rows.
+def store_records(lakehouse: Lakehouse, index: DataFrame, enrolment: DataFrame, version: str) -> None:
+    """Overwrite both tables with the records chosen from these rows, which come from that version of the raw tables.
 
     With as many buckets as shuffle partitions, the shuffle that chooses the records also sorts them into buckets.
     """
     tables = {INDEX_RECORDS_TABLE: school_years(index), ENROLMENT_RECORDS_TABLE: enrolment_years(enrolment)}
     buckets = shuffle_partitions(lakehouse.spark)
-    for_each_concurrently(
-        lakehouse.spark, tables, lambda table: lakehouse.overwrite_bucketed(table, tables[table], SCHOOL_YEAR, buckets)
-    )
+
+    def store(table: str) -> None:
+        lakehouse.overwrite_bucketed(table, tables[table], SCHOOL_YEAR, buckets)
+        record_origin(lakehouse, table, version)
+
+    for_each_concurrently(lakehouse.spark, tables, store)
 
 
 def record_store(spark: SparkSession) -> Lakehouse | None:

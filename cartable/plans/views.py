@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from cartable.operators.conform import quoted
+from cartable.plans.gold import read_published
 from cartable.sources.datasets import DATASETS
 from cartable.sources.lakehouse import Lakehouse
 
@@ -43,7 +44,8 @@ def publish_views(lakehouse: Lakehouse, tables: Iterable[str], database: str) ->
     views = {}
     for table in tables:
         labels, view = _labels_of(table), f"{database}.{table}"
-        columns = (f"{quoted(name)} AS {quoted(labels.get(name, name))}" for name in lakehouse.read(table).columns)
+        names = read_published(lakehouse, table).columns
+        columns = (f"{quoted(name)} AS {quoted(labels.get(name, name))}" for name in names)
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {lakehouse.full_name(table)}")
         views[table] = spark.read.table(view)
     return views

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -31,10 +32,40 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def file_sizes(self) -> list[int]:
+        """The size of each data file in it or below it."""
+        if not self._files.exists(self._path):
+            return []
+        sizes, unlisted = [], [self._path]
+        while unlisted:
+            for entry in self._files.listStatus(unlisted.pop()):
+                if entry.getPath().getName().startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    unlisted.append(entry.getPath())
+                else:
+                    sizes.append(entry.getLen())
+        return sizes
+
+    def hand_over(self, name: str, target: Folder) -> None:
+        """Move one of its entries into another folder, which must not have one of that name."""
+        if not self._files.rename(self._new_path(self._path, name), self._new_path(target._path, name)):
+            raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
     def mark(self, name: str) -> None:
         """Create an empty file; fail if it is already there."""
         self._files.create(self._new_path(self._path, name), False).close()
 
+    def write_note(self, name: str, text: str) -> None:
+        """Create a small text file; fail if it is already there."""
+        with closing(self._files.create(self._new_path(self._path, name), False)) as file:
+            file.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._files.open(self._new_path(self._path, name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def new_temporary_child(self) -> Folder:
         """Create a folder of a new, unique name inside this one. It alone is removed when the application ends."""
         child = Folder(self._spark, f"{self.path}/step_{uuid.uuid4().hex}")

@@ -11,35 +11,45 @@ from pyspark.sql import functions as F
 
 from cartable.functions.rows import all_of, any_of
 from cartable.operators.cleaning import one_per_key
+from cartable.operators.joins import narrow_to_keys
+from cartable.sources import compaction
 from cartable.sources.lakehouse import Lakehouse
-from cartable.sources.scratch import cached
 
 # A table of up to this many rows is not worth splitting.
 ROWS_IN_ONE_BUCKET = 125_000
 
 BUCKET_PREFIX = "bucket_of_"
+WAITING = "_changes"
+
+# Waiting changes are folded in once they reach this share of the table.
+FOLD_AT_SHARE = 0.25
 
 
 def buckets_for(expected_rows: int) -> int:
     """A bucket count for a table of this size: about 90 for a billion rows, and 2,800 for a trillion.
 
-    One task rewrites each partition, and the catalog lists them all, so their size and number grow together.
+    A few keys cost one partition each, and the catalog lists them all, so their size and number grow together.
     """
     return max(1, math.ceil(math.sqrt(expected_rows / ROWS_IN_ONE_BUCKET)))
 
 
-def stored_buckets(lakehouse: Lakehouse, table: str) -> int:
-    """The bucket count that a keyed table was created with."""
-    return int(lakehouse.read(table).columns[-1].removeprefix(BUCKET_PREFIX))
+def stored_buckets(lakehouse: Lakehouse, table: str) -> int | None:
+    """The bucket count that a keyed table was created with, if it exists."""
+    if not lakehouse.exists(table + WAITING):
+        return None
+    return int(_bucket_column(lakehouse.read(table + WAITING)).removeprefix(BUCKET_PREFIX))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Of the rows ever merged for a key, the table keeps the greatest by `precedence`, or with `F.min` the least.
 
-    A merge is therefore harmless to repeat, and the order of merges does not matter. The table is
-    partitioned by `split_by`, whose values never change for a key, and by a hash bucket of the key.
-    A merge rewrites only the partitions that it has changes for.
+    A merge is therefore harmless to repeat, and the order of merges does not matter. It only appends to a second,
+    small table of waiting changes, which reads take into account. When those have grown in proportion to the main
+    table, they are folded into it, so over time a merge costs what it brings and not what is stored.
+
+    The main table is partitioned by `split_by`, whose values never change for a key, and by a hash bucket of the
+    key. Folds and lookups touch only the partitions of their keys.
     """
 
     lakehouse: Lakehouse
@@ -55,32 +65,63 @@ class KeyedTable:
         """The bucket column has the count in its name, so a merge under another one fails instead of doubling keys."""
         return (*self.split_by, f"{BUCKET_PREFIX}{self.buckets}")
 
+    @property
+    def waiting_name(self) -> str:
+        """The table of the changes that are not folded in yet."""
+        return self.name + WAITING
+
     def read(self) -> DataFrame:
-        """The present rows, with their partition columns."""
-        rows = self.lakehouse.read(self.name)
-        if self.partition_by[-1] not in rows.columns:
-            raise ValueError(f"table {self.name} was stored with {rows.columns[-1]}, not {self.partition_by[-1]}")
-        return rows
+        """The present rows, with their partition columns. Only keys with waiting changes are settled anew."""
+        stored, waiting = self._stored(), self.lakehouse.read(self.waiting_name)
+        changed = waiting.select(F.xxhash64(*self.key).alias("_changed"))
+        has_change = F.xxhash64(*self.key) == F.col("_changed")
+        settled = self._winners(stored.join(changed, has_change, "left_semi").unionByName(waiting))
+        return stored.join(changed, has_change, "left_anti").unionByName(settled)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """For the keys of these rows: the stored row and all waiting changes, not yet reduced to a winner."""
+        nearby = self._stored().where(self._partitions_of(self._with_bucket(rows)))
+        return narrow_to_keys(nearby.unionByName(self.lakehouse.read(self.waiting_name)), rows, self.key)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start the table afresh from rows that have each key once."""
-        self.lakehouse.overwrite(self.name, self._with_bucket(rows).repartition(*self.partition_by), self.partition_by)
-
-    def merge(self, changes: DataFrame) -> Column:
-        """Merge the changes in, and return a condition that selects the rewritten partitions.
-
-        The changes are first reduced to one per key, so a partition stays within its bucket's size however often
-        a key changes. One shuffle by partition then serves both to settle each key and to write the files.
-        """
-        stored = self.read() if self.lakehouse.exists(self.name) else None
-        with cached(self._with_bucket(changes)) as changes:
-            touched = self._partitions_of(changes)
-            rivals = self._winners(changes)
-            if stored is not None:
-                rivals = stored.where(touched).unionByName(rivals)
-            merged = self._winners(rivals.repartition(*self.partition_by))
-            self.lakehouse.replace_partitions(self.name, merged, self.partition_by)
-        return touched
+        rows = self._with_bucket(rows)
+        self.lakehouse.overwrite(self.name, rows.hint("rebalance", *self.partition_by), self.partition_by)
+        self.lakehouse.overwrite(self.waiting_name, rows.limit(0))
+
+    def merge(self, changes: DataFrame, final: Column | None = None) -> None:
+        """Merge the changes in. If a fold is due, it comes first, and drops waiting changes that are not `final`."""
+        if self.lakehouse.exists(self.waiting_name):
+            self._check_buckets(self.lakehouse.read(self.waiting_name))
+            if self._fold_is_due():
+                self.fold(final)
+        self.lakehouse.append(self.waiting_name, self._winners(self._with_bucket(changes)))
+
+    def fold(self, final: Column | None = None) -> None:
+        """Rewrite the partitions that have waiting changes, then empty those. Repeating it after a failure is safe."""
+        waiting = self.lakehouse.read(self.waiting_name)
+        changes = waiting if final is None else waiting.where(final)
+        merged = self._winners(self._stored().where(self._partitions_of(changes)).unionByName(changes))
+        self.lakehouse.replace_partitions(self.name, merged.hint("rebalance", *self.partition_by), self.partition_by)
+        self.lakehouse.overwrite(self.waiting_name, waiting.limit(0))
+
+    def _fold_is_due(self) -> bool:
+        """The main table is listed only once the changes are many files or a full one."""
+        waiting = self.lakehouse.folder(self.waiting_name).file_sizes()
+        if len(waiting) < compaction.CROWDED and sum(waiting) < compaction.FILE_BYTES:
+            return False
+        stored = self.lakehouse.folder(self.name).file_sizes()
+        return len(waiting) >= len(stored) or sum(waiting) >= FOLD_AT_SHARE * sum(stored)
+
+    def _stored(self) -> DataFrame:
+        if self.lakehouse.exists(self.name):
+            return self._check_buckets(self.lakehouse.read(self.name))
+        return self._check_buckets(self.lakehouse.read(self.waiting_name)).limit(0)
+
+    def _check_buckets(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by[-1] not in rows.columns:
+            raise ValueError(f"table {self.name} was stored with {_bucket_column(rows)}, not {self.partition_by[-1]}")
+        return rows
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         group = list(dict.fromkeys((*self.partition_by, *self.key)))
@@ -99,3 +140,7 @@ class KeyedTable:
             all_of(F.col(name).eqNullSafe(split[name]) for name in self.split_by) & F.col(bucket).isin(split.buckets)
             for split in splits
         )
+
+
+def _bucket_column(rows: DataFrame) -> str:
+    return next(name for name in rows.columns if name.startswith(BUCKET_PREFIX))

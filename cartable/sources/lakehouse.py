@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import logging
+import secrets
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cartable.operators.conform import quoted
 from cartable.sources.folders import Folder
-from cartable.sources.scratch import new_folder
+from cartable.sources.scratch import named_shared_folder, new_folder
+
+logger = logging.getLogger(__name__)
 
 DATABASE_SETTING = "spark.cartable.database"
 LOCATION_SETTING = "spark.cartable.location"
@@ -20,6 +27,15 @@ FILE_FORMATS = ("parquet", "orc")
 
 # What a finished batch write and a streaming write leave in such a folder.
 COMMIT_MARKS = ("_SUCCESS", "_spark_metadata")
+WITHOUT_COMMIT_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+# Added to a table's name for the folder in which its replacement is written.
+INCOMING = "__incoming"
+
+# A partitioned table without rows has no file to take a schema from, so its columns are noted in its folder.
+COLUMNS_NOTE = "_columns.json"
+
+Layout = Callable[[DataFrameWriter], DataFrameWriter]
 
 
 def session_format(spark: SparkSession) -> str:
@@ -61,7 +77,10 @@ class Lakehouse:
         """The database that the `spark.cartable.*` settings name, or a scratch one when they name none."""
         database = spark.conf.get(DATABASE_SETTING, None)
         if not database:
-            return cls.scratch(spark)
+            scratch = cls.scratch(spark)
+            fate = "until they are removed by hand" if named_shared_folder(spark) else "only until this process ends"
+            logger.info("no database is named, so tables go to %s and stay %s", scratch.location, fate)
+            return scratch
         return cls.open(spark, database, spark.conf.get(LOCATION_SETTING, None), session_format(spark))
 
     def full_name(self, table: str) -> str:
@@ -72,6 +91,10 @@ class Lakehouse:
         """The folder of a table, or of anything else that is kept beside the tables."""
         return f"{self.location}/{name}"
 
+    def folder(self, name: str) -> Folder:
+        """That folder, for small file operations."""
+        return Folder(self.spark, self.path(name))
+
     def exists(self, table: str) -> bool:
         """Whether the table is in the catalog, or was written whole by an earlier session."""
         return self.spark.catalog.tableExists(self.full_name(table)) or self._register_stored(table)
@@ -84,37 +107,85 @@ class Lakehouse:
         return self.spark.read.table(self.full_name(table))
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the table, data and schema, along with whatever a failed write left in its folder."""
-        session_mode = rows.sparkSession.conf.get("spark.sql.sources.partitionOverwriteMode")
-        if partition_by and session_mode.lower() == "dynamic":
-            # In this mode a partitioned write would spare the old partitions that it has no rows for.
-            self.overwrite(table, rows.limit(0))
-        self._replacing_writer(table, rows).saveAsTable(self.full_name(table), partitionBy=list(partition_by) or None)
+        """Replace the table, data and schema. If computing or writing the rows fails, the old table stays whole."""
+        self._replace(table, rows, lambda writer: writer.partitionBy(*partition_by) if partition_by else writer)
+        if partition_by and self.table_format in FILE_FORMATS:
+            columns = {"schema": rows.schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
+            self.folder(table).write_note(COLUMNS_NOTE, json.dumps(columns))
 
     def overwrite_bucketed(self, table: str, rows: DataFrame, key: Sequence[str], buckets: int) -> None:
-        """Replace the table with one that the catalog knows to be hashed and sorted on `key`."""
-        self._replacing_writer(table, rows).bucketBy(buckets, *key).sortBy(*key).saveAsTable(self.full_name(table))
+        """Like `overwrite`, with a table that the catalog knows to be hashed and sorted on `key`."""
+        self._replace(table, rows, lambda writer: writer.bucketBy(buckets, *key).sortBy(*key))
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite the table and return it as stored."""
         self.overwrite(table, rows)
         return self.read(table)
 
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add the rows as new files. The first call creates the table."""
+        if self._is_laid_out(table, partition_by):
+            # With a number of its own, the write cannot commit files that a killed application left half way.
+            attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbelow(1 << 30) + 1}'"
+            self._insert(f"INTO {self.full_name(table)} WITH ({attempt})", rows)
+        else:
+            self.overwrite(table, rows, partition_by)
+
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions that `rows` has rows for and touch no other. The first call creates the table."""
-        if not self.exists(table):
+        if not self._is_laid_out(table, partition_by):
             self.overwrite(table, rows, partition_by)
-            return
-        if self._partition_columns(table) != list(partition_by):
-            raise ValueError(f"table {self.full_name(table)} is not partitioned by {list(partition_by)}")
-        if self.table_format in FILE_FORMATS:
-            target = f"{self.full_name(table)} WITH ('partitionOverwriteMode' = 'dynamic')"
-            rows.sparkSession.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        elif self.table_format in FILE_FORMATS:
+            self._insert(f"OVERWRITE {self.full_name(table)} WITH ('partitionOverwriteMode' = 'dynamic')", rows)
         else:
             rows.writeTo(self.full_name(table)).overwritePartitions()
 
-    def _replacing_writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.table_format).mode("overwrite").option("path", self.path(table))
+    @staticmethod
+    def _insert(target: str, rows: DataFrame) -> None:
+        rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+
+    def _is_laid_out(self, table: str, partition_by: Sequence[str]) -> bool:
+        """Whether the table exists; if so, it must have these partition columns."""
+        if not self.exists(table):
+            return False
+        if self._partition_columns(table) != list(partition_by):
+            raise ValueError(f"table {self.full_name(table)} is not partitioned by {list(partition_by)}")
+        return True
+
+    def _replace(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        """Write the new files beside the old table, and only then switch over, by moving them into its folder."""
+        if self.table_format not in FILE_FORMATS or not self._is_committed(table):
+            self._save(table, rows, layout)
+            return
+        aside = f"{table}{INCOMING}"
+        self._save(aside, rows, layout)
+        self.spark.sql(f"DROP TABLE {self.full_name(aside)}")
+        self._save(table, _no_rows(rows), lambda writer: layout(writer).options(**WITHOUT_COMMIT_MARK))
+        incoming, target = self.folder(aside), self.folder(table)
+        # The mark goes last, so that no later session takes an interrupted switch for a whole table.
+        for name in sorted(incoming.names(), key=lambda name: name in COMMIT_MARKS):
+            incoming.hand_over(name, target)
+        self._find_partitions(table)
+
+    def _save(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        """Let Spark replace the table, along with whatever a failed write left in its folder."""
+
+        def writer(source: DataFrame) -> DataFrameWriter:
+            return source.write.format(self.table_format).mode("overwrite").option("path", self.path(table))
+
+        session_mode = rows.sparkSession.conf.get("spark.sql.sources.partitionOverwriteMode")
+        if session_mode.lower() == "dynamic" and self.table_format in FILE_FORMATS:
+            # In this mode a partitioned write would spare the old partitions that it has no rows for.
+            writer(_no_rows(rows)).options(**WITHOUT_COMMIT_MARK).saveAsTable(self.full_name(table))
+        layout(writer(rows)).saveAsTable(self.full_name(table))
+
+    def _is_committed(self, table: str) -> bool:
+        return any(map(self.folder(table).holds, COMMIT_MARKS))
+
+    def _find_partitions(self, table: str) -> None:
+        if self._partition_columns(table):
+            self.spark.catalog.recoverPartitions(self.full_name(table))
+        self.spark.catalog.refreshTable(self.full_name(table))
 
     def _partition_columns(self, table: str) -> list[str]:
         lines = [line.col_name for line in self.spark.sql(f"DESCRIBE {self.full_name(table)}").collect()]
@@ -122,15 +193,25 @@ class Lakehouse:
 
     def _register_stored(self, table: str) -> bool:
         """Put a committed folder back into a catalog that does not outlive its session."""
-        if not any(map(Folder(self.spark, self.path(table)).holds, COMMIT_MARKS)):
+        if not self._is_committed(table):
             return False
-        try:
+        folder = self.folder(table)
+        if folder.holds(COLUMNS_NOTE):
+            noted = json.loads(folder.read_note(COLUMNS_NOTE))
+            self.spark.sql(
+                f"""CREATE TABLE {self.full_name(table)} ({StructType.fromJson(noted["schema"]).toDDL()})
+                USING {self.table_format} PARTITIONED BY ({", ".join(map(quoted, noted["partition_by"]))})
+                LOCATION :path""",
+                {"path": self.path(table)},
+            )
+        elif any(not name.startswith(("_", ".")) for name in folder.names()):
             self.spark.catalog.createTable(self.full_name(table), self.path(table), self.table_format)
-        except AnalysisException as error:
-            # A partitioned table without rows leaves no file to take a schema from.
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
-            raise
-        if self._partition_columns(table):
-            self.spark.catalog.recoverPartitions(self.full_name(table))
+        else:
+            return False
+        self._find_partitions(table)
         return True
+
+
+def _no_rows(like: DataFrame) -> DataFrame:
+    """The same columns without rows, and without reading anything."""
+    return like.sparkSession.range(0).select(*(F.lit(None).cast(one.dataType).alias(one.name) for one in like.schema))

@@ -15,10 +15,14 @@ from cartable.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def named_shared_folder(spark: SparkSession) -> str | None:
+    """The folder that the cluster names for checkpoints, if it names one."""
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints; only a local session may do without one."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
+    """That folder; only a local session may do without one, and then gets a temporary folder."""
+    if folder := named_shared_folder(spark):
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")

@@ -29,8 +29,8 @@ def follow_activity(lakehouse: Lakehouse, messages: DataFrame, every: str | None
     log = MessageLog(lakehouse, ARRIVALS_TABLE, "received_at", prepare=_arrivals)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log.admit(batch.where(F.isnotnull("emitted_at")), batch_id)
-        totals = carry_forward(lakehouse, TOTALS_TABLE, log.read_batch(batch_id), batch_id, _daily_totals)
+        weeks = log.admit(batch.where(F.isnotnull("emitted_at")), batch_id)
+        totals = carry_forward(lakehouse, TOTALS_TABLE, log.read_batch(batch_id, weeks), batch_id, _daily_totals)
         lakehouse.overwrite(ACTIVITY_TABLE, totals)
 
     return start_batches(lakehouse, ACTIVITY_TABLE, messages, process, every)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartable.sources import compaction
 from cartable.sources.lakehouse import Lakehouse
 
 BATCH = "batch_id"
 SLOT = "slot"
 
+# The partition column of tables that batches append to. At one batch a minute, a partition is about a week.
+SPAN = "batch_span"
+BATCHES_PER_SPAN = 10_000
+
 
 def stream_writer(lakehouse: Lakehouse, name: str, stream: DataFrame, every: str | None) -> DataStreamWriter:
     """A writer that keeps its progress beside the tables it fills.
@@ -30,11 +35,19 @@ def start_batches(
     return stream_writer(lakehouse, name, stream, every).foreachBatch(process).start()
 
 
-def append_batch(
-    lakehouse: Lakehouse, table: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
-) -> None:
-    """Append rows in partitions of their batch's own, so that a replay replaces them instead of adding to them."""
-    lakehouse.replace_partitions(table, rows.withColumn(BATCH, F.lit(batch_id)), [*partition_by, BATCH])
+def append_batch(lakehouse: Lakehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Append rows under the number of their batch, and merge small files now and then.
+
+    A replay replaces whatever its first attempt had appended.
+    """
+    span = batch_id // BATCHES_PER_SPAN
+    rows = rows.withColumns({BATCH: F.lit(batch_id), SPAN: F.lit(span)})
+    stored = lakehouse.read(table).where(F.col(SPAN) == span) if lakehouse.exists(table) else None
+    if stored is None or stored.where(F.col(BATCH) == batch_id).isEmpty():
+        lakehouse.append(table, rows, [SPAN])
+    else:
+        lakehouse.replace_partitions(table, stored.where(F.col(BATCH) != batch_id).unionByName(rows), [SPAN])
+    compaction.compact(lakehouse, table, SPAN, [BATCH], [span], compaction.CROWDED)
 
 
 def carry_forward(

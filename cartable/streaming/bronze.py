@@ -25,5 +25,19 @@ def land_files(
 
 def land_messages(lakehouse: Lakehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each message of the index feed to bronze, raw and exactly once, however late or corrupt."""
-    log = MessageLog(lakehouse, FEED_TABLE, "received_at")
-    return start_batches(lakehouse, FEED_TABLE, messages, log.admit, every)
+    return start_batches(lakehouse, FEED_TABLE, messages, _feed_log(lakehouse).admit, every)
+
+
+def compact_messages(lakehouse: Lakehouse) -> tuple[int, int]:
+    """Merge all small files of the feed's bronze table, and return its number of files before and after.
+
+    The stream must be stopped meanwhile, and then carries on from its progress. No row changes.
+    """
+    folder = lakehouse.folder(FEED_TABLE)
+    before = len(folder.file_sizes())
+    _feed_log(lakehouse).compact()
+    return before, len(folder.file_sizes())
+
+
+def _feed_log(lakehouse: Lakehouse) -> MessageLog:
+    return MessageLog(lakehouse, FEED_TABLE, "received_at")

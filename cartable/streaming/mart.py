@@ -8,19 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartable.functions.aggregates import weighted_mean
 from cartable.functions.rows import one_row_each
-from cartable.operators.cleaning import one_per_key
-from cartable.operators.joins import narrow_to_keys
 from cartable.plans.records import SCHOOL_YEAR
+from cartable.sources.keyed_table import KeyedTable
 from cartable.sources.lakehouse import Lakehouse
-from cartable.streaming.batches import BATCH, append_batch, carry_forward, start_batches
+from cartable.streaming.batches import BATCH, carry_forward, start_batches
 from cartable.updates.feed import UPSERT, usable_changes
 
 LIVE_MART_TABLE = "gold_live_ips_by_academie"
-CHANGES_TABLE = "state_feed_changes"
+WINNERS_TABLE = "state_feed_winners"
 HISTOGRAM_TABLE = "state_feed_index_histogram"
 
 # What the mart needs of a change. The first two columns decide which change wins.
 CHANGE = ("emitted_at", "message_id", "op", "academie", "ips_indice", "effectifs")
+WINNER_BUCKETS = 64
 
 
 def follow_ips_by_academie(lakehouse: Lakehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -28,13 +28,15 @@ def follow_ips_by_academie(lakehouse: Lakehouse, messages: DataFrame, every: str
 
     Per school and year, the change emitted last wins. A lowest or highest index cannot be taken back, but a count
     can, so the job keeps the number of records per index value and derives the mart from that histogram.
-    Stored changes are only ever appended to.
+    Of the changes it keeps each key's winner, and a batch reads only the years and buckets of its own keys.
     """
+    winners = KeyedTable(lakehouse, WINNERS_TABLE, SCHOOL_YEAR, CHANGE, ("annee",), WINNER_BUCKETS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_batch(lakehouse, CHANGES_TABLE, one_per_key(usable_changes(batch), SCHOOL_YEAR, CHANGE), batch_id)
-        changes = lakehouse.read(CHANGES_TABLE)
-        affected = narrow_to_keys(changes, changes.where(F.col(BATCH) == batch_id), SCHOOL_YEAR)
+        changes = usable_changes(batch).select(*SCHOOL_YEAR, *CHANGE, F.lit(batch_id).alias(BATCH))
+        # A replay needs the winners from before its batch, so the batch's own changes are not folded in yet.
+        winners.merge(changes, final=F.col(BATCH) < batch_id)
+        affected = winners.candidates(lakehouse.read(winners.waiting_name).where(F.col(BATCH) == batch_id))
         histogram = carry_forward(lakehouse, HISTOGRAM_TABLE, _revisions(affected, batch_id), batch_id, _histogram)
         lakehouse.overwrite(LIVE_MART_TABLE, _mart(histogram))
 

@@ -46,9 +46,8 @@ def match_feeds(
     def process(batch: DataFrame, batch_id: int) -> None:
         weeks = log.admit(batch, batch_id)
         around = {week + step for week in weeks for step in range(-reach, reach + 1)}
-        logged = log.read()
-        new = logged.where(F.col(BATCH) == batch_id)
-        nearby = narrow_to_keys(logged.where(F.col(WEEK).isin(*around)), new, ["uai", "annee"])
+        logged = log.read().where(F.col(WEEK).isin(*around))
+        nearby = narrow_to_keys(logged, log.read_batch(batch_id, weeks), ["uai", "annee"])
         append_batch(lakehouse, PAIRS_TABLE, _new_pairs(nearby, batch_id, within), batch_id)
 
     feeds = {INDEX: index_messages.where(F.col("op") == UPSERT), REPORT: reports}

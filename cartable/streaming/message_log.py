@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartable.functions.times import period_number
+from cartable.sources import compaction
 from cartable.sources.lakehouse import Lakehouse
 from cartable.sources.scratch import cached
-from cartable.streaming.batches import BATCH, append_batch
+from cartable.streaming.batches import BATCH
 
 # The partition column that numbers the weeks from the start of 1970.
 WEEK = "week"
@@ -21,10 +22,11 @@ ONE_WEEK = timedelta(weeks=1)
 
 @dataclass(frozen=True)
 class MessageLog:
-    """Messages partitioned by the week of their non-null `time_column`, and by the batch that brought them.
+    """Messages partitioned by the week of their non-null `time_column`, with the batch that brought them.
 
     A redelivery repeats its whole row, so its first copy can only lie in the same week. A batch is checked
-    against the identifiers of its own weeks and identifier range, however long the log has grown.
+    against the identifiers of its own weeks and identifier range, however long the log has grown. That check also
+    makes a replay harmless. A week's small files are merged as they pile up, in the order of the key.
 
     `prepare` turns new messages into the rows to store, which must keep the key and the time.
     """
@@ -39,20 +41,24 @@ class MessageLog:
         """All messages so far, each with its week and batch."""
         return self.lakehouse.read(self.name)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The messages first seen in a batch."""
-        return self.read().where(F.col(BATCH) == batch_id).drop(WEEK, BATCH)
+    def read_batch(self, batch_id: int, weeks: Collection[int]) -> DataFrame:
+        """The messages first seen in a batch, given its weeks."""
+        return self.read().where(F.col(WEEK).isin(*weeks) & (F.col(BATCH) == batch_id)).drop(WEEK, BATCH)
 
     def admit(self, messages: DataFrame, batch_id: int) -> list[int]:
-        """Store the messages that no earlier batch brought, and return the numbers of the batch's weeks."""
+        """Store the messages that the log lacks, and return the numbers of the batch's weeks."""
         week = period_number(F.col(self.time_column), ONE_WEEK).cast("int")
         with cached(messages):
             weeks, lowest, highest = messages.agg(F.collect_set(week), F.min("message_id"), F.max("message_id")).first()
             fresh = messages.dropDuplicates(list(self.key))
             if self.lakehouse.exists(self.name):
-                nearby = F.col(WEEK).isin(weeks) & F.col("message_id").between(lowest, highest)
-                seen = self.read().where(nearby & (F.col(BATCH) < batch_id)).select(*self.key)
-                fresh = fresh.join(seen, list(self.key), "left_anti")
+                seen = self.read().where(F.col(WEEK).isin(weeks) & F.col("message_id").between(lowest, highest))
+                fresh = fresh.join(seen.select(*self.key), list(self.key), "left_anti")
             rows = self.prepare(fresh) if self.prepare else fresh
-            append_batch(self.lakehouse, self.name, rows.withColumn(WEEK, week), batch_id, [WEEK])
+            self.lakehouse.append(self.name, rows.withColumns({BATCH: F.lit(batch_id), WEEK: week}), [WEEK])
+        self.compact(weeks, compaction.CROWDED)
         return weeks
+
+    def compact(self, weeks: Collection[int] | None = None, min_files: int = 2) -> None:
+        """Merge the small files of these weeks, by default of all."""
+        compaction.compact(self.lakehouse, self.name, WEEK, self.key, weeks, min_files)

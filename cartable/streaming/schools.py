@@ -7,61 +7,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartable.operators.cleaning import require_complete
-from cartable.operators.joins import narrow_to_keys
 from cartable.plans.gold import DIM_ECOLE, dimension_table
 from cartable.plans.standardise import RECORD_COLUMNS
-from cartable.sources.keyed_table import KeyedTable, buckets_for, stored_buckets
+from cartable.sources.keyed_table import WAITING, KeyedTable, buckets_for, stored_buckets
 from cartable.sources.lakehouse import Lakehouse
-from cartable.sources.scratch import cached
 from cartable.streaming.batches import start_batches
 from cartable.updates.feed import UPSERT, distinct_messages, parse_messages
 
 LIVE_DIMENSION_TABLE = "gold_live_dim_ecole"
-
-# The two values of `origin`, by which the table is partitioned.
-FROM_GOLD, FROM_FEED = "batch", "feed"
-
-
-def store_starting_schools(lakehouse: Lakehouse, dimension: DataFrame, buckets: int) -> None:
-    """Start the live school dimension from the rows of a batch one."""
-    rows = dimension.withColumns({"first_received_at": F.lit(None).cast("timestamp_ntz"), "origin": F.lit(FROM_GOLD)})
-    _live_dimension(lakehouse, buckets).overwrite(rows)
+STARTING_TABLE = dimension_table(DIM_ECOLE)
+OFFERS_TABLE = "state_feed_schools"
 
 
 def follow_schools(lakehouse: Lakehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add the schools of complete upserts to a live dimension, with the time each was first received.
 
-    The dimension starts as `gold_dim_ecole`. Most messages name one of those schools. They are dropped before the
-    merge, which then rewrites only the small part of the dimension that came from the feed.
+    The dimension is stored in two parts: `gold_dim_ecole`, and the schools that the feed has offered. A batch merges
+    into the second and never reads the first. `gold_live_dim_ecole` is the view that unites them, so it follows every
+    rebuild of gold and every delivery.
     """
-    if not lakehouse.exists(LIVE_DIMENSION_TABLE):
-        published = lakehouse.read(dimension_table(DIM_ECOLE))
-        store_starting_schools(lakehouse, published, buckets_for(published.count()))
-    dimension = _live_dimension(lakehouse, stored_buckets(lakehouse, LIVE_DIMENSION_TABLE))
-    school = list(DIM_ECOLE.columns)
+    buckets = stored_buckets(lakehouse, OFFERS_TABLE) or buckets_for(lakehouse.read(STARTING_TABLE).count())
+    offers = KeyedTable(lakehouse, OFFERS_TABLE, DIM_ECOLE.columns, ("first_received_at",), (), buckets, keep=F.min)
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        starting = dimension.read().where(F.col("origin") == FROM_GOLD)
-        with cached(_offered_schools(batch)) as offered:
-            unknown = offered.join(narrow_to_keys(starting, offered, school), school, "left_anti")
-            dimension.merge(unknown.withColumn("origin", F.lit(FROM_FEED)))
+        offers.merge(_offered_schools(batch))
+        publish_live_dimension(lakehouse)
 
+    publish_live_dimension(lakehouse)
     return start_batches(lakehouse, LIVE_DIMENSION_TABLE, messages, process, every)
 
 
+def publish_live_dimension(lakehouse: Lakehouse) -> DataFrame:
+    """Put the view into the catalog, and return it. A school of gold has no time, even if it was offered again."""
+    school = ", ".join(DIM_ECOLE.columns)
+    times = {STARTING_TABLE: "CAST(NULL AS TIMESTAMP_NTZ)"}
+    times |= {table: "first_received_at" for table in (OFFERS_TABLE, OFFERS_TABLE + WAITING) if lakehouse.exists(table)}
+    parts = (f"SELECT {school}, {time} AS offered_at FROM {lakehouse.full_name(table)}" for table, time in times.items())
+    lakehouse.spark.sql(
+        f"""CREATE OR REPLACE VIEW {lakehouse.full_name(LIVE_DIMENSION_TABLE)} AS
+        SELECT {school}, if(count(offered_at) = count(*), min(offered_at), NULL) AS first_received_at
+        FROM ({" UNION ALL ".join(parts)}) GROUP BY {school}"""
+    )
+    return lakehouse.read(LIVE_DIMENSION_TABLE)
+
+
 def _offered_schools(messages: DataFrame) -> DataFrame:
     upserts = parse_messages(distinct_messages(messages.where(F.col("op") == UPSERT)))
     complete = require_complete(upserts, ["niveau", *RECORD_COLUMNS])
-    return complete.groupBy(*DIM_ECOLE.columns).agg(F.min("received_at").alias("first_received_at"))
-
-
-def _live_dimension(lakehouse: Lakehouse, buckets: int) -> KeyedTable:
-    return KeyedTable(
-        lakehouse,
-        LIVE_DIMENSION_TABLE,
-        key=DIM_ECOLE.columns,
-        precedence=("first_received_at",),
-        split_by=("origin",),
-        buckets=buckets,
-        keep=F.min,
-    )
+    return complete.select(*DIM_ECOLE.columns, F.col("received_at").alias("first_received_at"))

@@ -36,8 +36,8 @@ def clean_messages(lakehouse: Lakehouse, messages: DataFrame, every: str | None
     log = MessageLog(lakehouse, UPSERTS_TABLE, "received_at", prepare=_parse_upserts)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        log.admit(batch.where(F.col("op") == UPSERT), batch_id)
-        upserts = log.read_batch(batch_id)
+        weeks = log.admit(batch.where(F.col("op") == UPSERT), batch_id)
+        upserts = log.read_batch(batch_id, weeks)
         records = upserts.where(F.isnotnull("niveau")).select("message_id", *REQUIRED)
         matched = counted_silver(records, repeating_counts(records, lakehouse.read(MATCH_COUNTS_TABLE)))
         append_batch(lakehouse, SILVER_LOG_TABLE, enrich(expand_copies(matched)), batch_id)

@@ -23,6 +23,7 @@ from cartable.sources.scratch import materialise
 
 LINES_TABLE = "bronze_delivery_lines"
 LOADED_TABLE = "bronze_ips_delivery"
+QUARANTINE_TABLE = "quarantine_delivery_lines"
 
 COLLEGE_FILE_PREFIX = "ips/college"
 NAME_HEADER = "Nom de l'établissement"
@@ -70,6 +71,11 @@ def refused_lines(lines: DataFrame) -> DataFrame:
     return _judged(lines).where(F.isnotnull("reason")).select("file_name", "line_no", "line_text", "reason")
 
 
+def quarantine_delivery(lakehouse: Lakehouse, lines: DataFrame) -> DataFrame:
+    """Overwrite the quarantine with the refused lines, and return them as stored."""
+    return lakehouse.publish(QUARANTINE_TABLE, refused_lines(lines))
+
+
 def delivered_index(loaded: DataFrame) -> DataFrame:
     """Loaded rows in the standard, typed index schema."""
     return standardise(project_as(loaded, {"niveau": "niveau", **SOURCE_NAMES}))

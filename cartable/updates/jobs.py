@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartable.operators.conform import unite_tagged
+from cartable.plans import gold
 from cartable.plans.data import SchoolData
-from cartable.plans.silver import counted_silver, counts_to_join
+from cartable.plans.silver import SILVER_TABLE
+from cartable.plans.standardise import RECORD_COLUMNS
 from cartable.sources.keyed_table import buckets_for, stored_buckets
 from cartable.sources.lakehouse import Lakehouse
 from cartable.sources.scratch import materialise
+from cartable.sources.versions import is_made_from, record_origin
 from cartable.updates import delivery, feed, reissue
 
+logger = logging.getLogger(__name__)
+
 MERGED_RECORDS_TABLE = "silver_school_years"
 
 
@@ -38,7 +47,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     The reason is a refused file, bad quoting, too few or too many fields, or a repeated header.
     """
     lines = SchoolData.from_folder(spark, data_dir).table("delivery_lines")
-    return Lakehouse.of_session(spark).publish("quarantine_delivery_lines", delivery.refused_lines(lines))
+    return delivery.quarantine_delivery(Lakehouse.of_session(spark), lines)
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,28 +79,40 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_replace_years(spark: SparkSession, data_dir: str, *, afresh: bool = False) -> DataFrame:
-    """Apply the delivery to silver as stored by level and year, and return the resulting table.
+    """Apply the delivery to `final_silver` and to the stored gold tables, and return silver with its levels.
 
     A delivered level and year replaces all its stored rows, and the files of the others are not touched. Applying
-    the same delivery again changes nothing. The first run, or one with `afresh`, stores silver beforehand.
+    the same delivery again changes nothing. Silver is built first if it is missing, if the yearly tables have
+    changed since it was built, or with `afresh`; otherwise deliveries build on each other.
     """
-    data, lakehouse = SchoolData.from_folder(spark, data_dir), Lakehouse.of_session(spark)
-    if afresh or not lakehouse.exists(reissue.YEARLY_SILVER_TABLE):
-        reissue.store_yearly_silver(lakehouse, data.silver)
-    reissue.replace_years(lakehouse, _delivered_silver(lakehouse, data))
-    return reissue.read_yearly_silver(lakehouse)
+    return _deliver(spark, data_dir, afresh).read(SILVER_TABLE).select("niveau", *RECORD_COLUMNS)
 
 
 def delivery_mart_refresh(spark: SparkSession, data_dir: str, *, afresh: bool = False) -> DataFrame:
-    """Bring the académie mart up to date with the delivery, without reading the other years' index again.
+    """Apply the delivery as `silver_replace_years` does, and return the académie mart, publishing it if it is new.
+
+    The mart comes from a small histogram per level and year, so a delivery does not read the other years of silver
+    for it. The histograms are made anew whenever silver has changed without them.
+    """
+    return _deliver(spark, data_dir, afresh, gold.INDEX_MART_TABLE).read(gold.INDEX_MART_TABLE)
 
-    The first run, or one with `afresh`, sums silver up into a small histogram per level and year. The delivery
-    replaces the histograms of its own years, and `gold_ips_by_academie` is published from all of them.
+
+def lakehouse_apply_delivery(spark: SparkSession, data_dir: str, *, afresh: bool = True) -> DataFrame:
+    """Build silver and gold, carry the delivery through all nine tables, and report what it did to each.
+
+    Returns each table's rows before and after, its different rows and its pupils. Without `afresh`, the delivery is
+    applied to the nine tables as they are stored.
     """
     data, lakehouse = SchoolData.from_folder(spark, data_dir), Lakehouse.of_session(spark)
-    if afresh or not lakehouse.exists(reissue.HISTOGRAM_TABLE):
-        reissue.store_histograms(lakehouse, data.silver)
-    return reissue.refresh_index_mart(lakehouse, _delivered_silver(lakehouse, data))
+    tables = [SILVER_TABLE, *gold.GOLD_TABLES]
+    if afresh:
+        data.store_silver(lakehouse)
+        gold.publish_gold(lakehouse)
+    counts = {table: lakehouse.read(table).agg(F.count("*").alias("rows_before")) for table in tables}
+    before = materialise(unite_tagged(counts, "table_name"))
+    reissue.apply_delivery(lakehouse, data.table("delivery_lines"), data.enrolment)
+    gold.check_star(lakehouse)
+    return before.join(gold.profile_tables(lakehouse, tables), "table_name")
 
 
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,20 +135,31 @@ def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_upsert(spark: SparkSession, data_dir: str, *, batches: int = 2, afresh: bool = False) -> DataFrame:
     """Merge the feed's corrections, additions and deletions into the stored school-year records.
 
-    Per school and year, the change emitted last wins, whenever it arrives and however often. The first run, or one
-    with `afresh`, stores the records beforehand. Returns the current ones, each with the message that last changed it.
+    Per school and year, the change emitted last wins, whenever it arrives and however often. The records are stored
+    first if they are missing, if the yearly tables have changed since, or with `afresh`. Returns the current ones, each
+    with the message that last changed it.
     """
     data, lakehouse = SchoolData.from_folder(spark, data_dir), Lakehouse.of_session(spark)
-    if afresh or not lakehouse.exists(MERGED_RECORDS_TABLE):
+    if afresh or _needs_building(lakehouse, MERGED_RECORDS_TABLE, data):
         table = feed.record_table(lakehouse, MERGED_RECORDS_TABLE, buckets_for(data.raw_index.count()))
         table.overwrite(feed.as_oldest_changes(data.school_years()))
+        record_origin(lakehouse, MERGED_RECORDS_TABLE, data.version)
     else:
         table = feed.record_table(lakehouse, MERGED_RECORDS_TABLE, stored_buckets(lakehouse, MERGED_RECORDS_TABLE))
     feed.merge_backlog(table, data.messages, batches)
     return feed.current_records(table.read())
 
 
-def _delivered_silver(lakehouse: Lakehouse, data: SchoolData) -> DataFrame:
-    """Load the delivery into bronze, and make counted silver rows of it."""
-    delivered = delivery.delivered_index(delivery.load_delivery(lakehouse, data.table("delivery_lines")))
-    return counted_silver(delivered, counts_to_join(delivered, data.enrolment))
+def _deliver(spark: SparkSession, data_dir: str, afresh: bool, *gold_tables: str) -> Lakehouse:
+    data, lakehouse = SchoolData.from_folder(spark, data_dir), Lakehouse.of_session(spark)
+    if afresh or _needs_building(lakehouse, SILVER_TABLE, data):
+        data.store_silver(lakehouse)
+    reissue.apply_delivery(lakehouse, data.table("delivery_lines"), data.enrolment, gold_tables)
+    return lakehouse
+
+
+def _needs_building(lakehouse: Lakehouse, table: str, data: SchoolData) -> bool:
+    current = is_made_from(lakehouse, table, data.version)
+    if not current and lakehouse.exists(table):
+        logger.warning("%s was made from other yearly tables, and is built again", lakehouse.full_name(table))
+    return not current

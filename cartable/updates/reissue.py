@@ -2,45 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.functions.text import folder_name, names_where
-from cartable.operators.copies import COPIES, expand_copies
-from cartable.plans.gold import INDEX_MART_TABLE, ips_by_academie
+from cartable.functions.text import names_where
+from cartable.operators.copies import count_copies
+from cartable.plans.gold import GOLD_TABLES, INDEX_MART_TABLE, ips_by_academie, publish_tables
 from cartable.plans.records import KEY_AS_SHOWN, SCHOOL_YEAR, is_usable_record, school_years, with_year
-from cartable.plans.standardise import RECORD_COLUMNS
+from cartable.plans.silver import (
+    SILVER_PARTITIONS,
+    SILVER_TABLE,
+    by_level_and_year,
+    counts_to_join,
+    read_silver,
+    silver_rows,
+)
 from cartable.sources.lakehouse import Lakehouse
+from cartable.sources.scratch import materialise
+from cartable.sources.versions import is_made_from, record_origin, version_of
+from cartable.updates.delivery import delivered_index, load_delivery, quarantine_delivery
 
-YEARLY_SILVER_TABLE = "silver_by_year"
 HISTOGRAM_TABLE = "state_index_histogram_by_year"
-PARTITIONS = ("niveau", "rentree_folder")
-
-
-def store_yearly_silver(lakehouse: Lakehouse, counted_silver: DataFrame) -> None:
-    """Overwrite silver in a layout with one partition per level and school year."""
-    lakehouse.overwrite(YEARLY_SILVER_TABLE, _partitioned(counted_silver), PARTITIONS)
-
 
-def replace_years(lakehouse: Lakehouse, counted_silver: DataFrame) -> None:
-    """Replace the levels and years that the new rows have. The files of the others are not touched."""
-    lakehouse.replace_partitions(YEARLY_SILVER_TABLE, _partitioned(counted_silver), PARTITIONS)
 
+def apply_delivery(lakehouse: Lakehouse, lines: DataFrame, enrolment: DataFrame, also: Collection[str] = ()) -> None:
+    """Carry a delivery through a lakehouse: bronze and quarantine, then silver, then gold.
 
-def read_yearly_silver(lakehouse: Lakehouse) -> DataFrame:
-    """The stored rows: their level and the eleven silver columns."""
-    return lakehouse.read(YEARLY_SILVER_TABLE).select("niveau", *RECORD_COLUMNS)
+    Each delivered level and year replaces its rows in silver; the files of the others are not touched. Every gold
+    table that is stored, or is named in `also`, then agrees with silver. The whole is harmless to repeat, which is
+    also the way to finish it after a failure.
+    """
+    stored = lakehouse.read(SILVER_TABLE)
+    tables = [table for table in GOLD_TABLES if table in also or lakehouse.exists(table)]
+    if INDEX_MART_TABLE in tables and not is_made_from(lakehouse, HISTOGRAM_TABLE, version_of(stored)):
+        lakehouse.overwrite(HISTOGRAM_TABLE, _histograms(stored), SILVER_PARTITIONS)
 
+    quarantine_delivery(lakehouse, lines)
+    delivered = delivered_index(load_delivery(lakehouse, lines))
+    rows = materialise(silver_rows(delivered, counts_to_join(delivered, enrolment)))
+    lakehouse.replace_partitions(SILVER_TABLE, by_level_and_year(rows), SILVER_PARTITIONS)
 
-def store_histograms(lakehouse: Lakehouse, counted_silver: DataFrame) -> None:
-    """Overwrite the number of silver rows per académie and index value, in one partition per level and year."""
-    lakehouse.overwrite(HISTOGRAM_TABLE, _histograms(counted_silver), PARTITIONS)
-
-
-def refresh_index_mart(lakehouse: Lakehouse, counted_silver: DataFrame) -> DataFrame:
-    """Replace the histograms of the levels and years that the new rows have, and publish the mart from all."""
-    lakehouse.replace_partitions(HISTOGRAM_TABLE, _histograms(counted_silver), PARTITIONS)
-    return lakehouse.publish(INDEX_MART_TABLE, ips_by_academie(lakehouse.read(HISTOGRAM_TABLE)))
+    if INDEX_MART_TABLE in tables:
+        _refresh_index_mart(lakehouse, rows)
+    publish_tables(lakehouse, read_silver(lakehouse), [table for table in tables if table != INDEX_MART_TABLE])
 
 
 def delivery_changes(index: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -67,15 +73,13 @@ def delivery_changes(index: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def _year_folder() -> Column:
-    return folder_name(F.col("rentree_scolaire")).alias("rentree_folder")
-
-
-def _partitioned(counted_silver: DataFrame) -> DataFrame:
-    rows = expand_copies(counted_silver.select("niveau", *RECORD_COLUMNS, _year_folder(), COPIES))
-    return rows.hint("rebalance", *PARTITIONS)
+def _refresh_index_mart(lakehouse: Lakehouse, delivered: DataFrame) -> None:
+    """Replace the histograms of the delivered levels and years, and publish the mart from all of them."""
+    lakehouse.replace_partitions(HISTOGRAM_TABLE, _histograms(delivered), SILVER_PARTITIONS)
+    record_origin(lakehouse, HISTOGRAM_TABLE, version_of(lakehouse.read(SILVER_TABLE)))
+    lakehouse.overwrite(INDEX_MART_TABLE, ips_by_academie(lakehouse.read(HISTOGRAM_TABLE)))
 
 
-def _histograms(counted_silver: DataFrame) -> DataFrame:
-    cells = counted_silver.groupBy("niveau", "rentree_scolaire", "academie", "ips_indice")
-    return cells.agg(F.sum(COPIES).alias(COPIES), _year_folder()).hint("rebalance", *PARTITIONS)
+def _histograms(silver: DataFrame) -> DataFrame:
+    """The number of silver rows per level, year, académie and index value."""
+    return by_level_and_year(count_copies(silver.select("niveau", "rentree_scolaire", "academie", "ips_indice")))

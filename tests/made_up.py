@@ -128,6 +128,12 @@ def delimited_line(values: list, quote_all: bool = False) -> str:
     return ";".join(map(field, values))
 
 
+def delivery_of(*rows: dict) -> list[tuple]:
+    """The lines of one sound école file with these rows."""
+    lines = [IPS_ECOLE.headers, *([row[name] for name in IPS_ECOLE.columns] for row in rows)]
+    return [("ips/ecole.csv", line_no, delimited_line(line)) for line_no, line in enumerate(lines, 1)]
+
+
 def write_delimited(path: Path, dataset: Dataset, rows: list[dict]) -> str:
     lines = [dataset.headers, *([row.get(name) for name in dataset.columns] for row in rows)]
     path.parent.mkdir(parents=True, exist_ok=True)

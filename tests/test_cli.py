@@ -125,6 +125,7 @@ def test_every_feed_job_runs_on_one_refreshed_lakehouse(spark, cartable, databas
     cartable("refresh", *source_options)
     for job in FEED_JOBS:
         cartable("follow", job, tmp_path / "feed", *(["--reports", tmp_path / "reports"] if job == "pairs" else []))
+    cartable("compact")
     cartable("run", "json_ingest", lake)
     expected = {
         "bronze_ips_feed": 2,

@@ -1,16 +1,19 @@
 """From source files to the thirteen tables."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from cartable.operators.star import IntegrityError
 from cartable.plans.bronze import load_bronze, profile_bronze
+from cartable.plans.data import SchoolData
 from cartable.plans.gold import check_star
 from cartable.plans.journal import Journal
 from cartable.plans.refresh import LAYERS, profile_lakehouse, refresh
 from cartable.sources.datasets import EFFECTIFS_COLLEGE, EFFECTIFS_ECOLE, IPS_COLLEGE, IPS_ECOLE
 from cartable.sources.files import DelimitedFiles, HeaderError
 from cartable.sources.lakehouse import Lakehouse
+from cartable.sources.versions import is_made_from
 from tests.made_up import enrolment_row, index_row, write_delimited
 from tests.support import assert_same_rows, data_files
 
@@ -90,6 +93,25 @@ def test_no_layer_starts_after_a_failed_one(lakehouse, sources):
     assert not any(lakehouse.exists(table) for tables in LAYERS.values() for table in tables)
 
 
+@pytest.mark.parametrize("lines", [[";".join(IPS_ECOLE.headers), "2020;cut short"], [";".join(IPS_ECOLE.headers[::-1])]])
+def test_a_damaged_second_file_leaves_the_earlier_rows_readable(spark, lakehouse, sources, tmp_path, lines):
+    load_bronze(lakehouse, {IPS_ECOLE: sources[IPS_ECOLE]})
+    write_delimited(tmp_path / "next" / "a.csv", IPS_ECOLE, [index_row(uai="next")] * 9)
+    # Made-up damage: a short line, or a header in another order.
+    (tmp_path / "next" / "b.csv").write_text("\n".join(lines), encoding="utf-8")
+    with pytest.raises(Py4JJavaError):
+        load_bronze(lakehouse, {IPS_ECOLE: DelimitedFiles(str(tmp_path / "next"))})
+    for known in (lakehouse, Lakehouse.open(spark, f"{lakehouse.database}_again", lakehouse.location)):
+        assert_same_rows(known.read("bronze_ips_ecole").select("uai"), [(row["uai"],) for row in ROWS[IPS_ECOLE]])
+
+
+def test_a_refreshed_silver_is_known_to_come_from_its_bronze(spark, lakehouse, sources):
+    refresh(lakehouse, sources, layers=["bronze", "silver"])
+    assert is_made_from(lakehouse, "final_silver", SchoolData.from_folder(spark, lakehouse.location).version)
+    refresh(lakehouse, sources, layers=["bronze"])
+    assert not is_made_from(lakehouse, "final_silver", SchoolData.from_folder(spark, lakehouse.location).version)
+
+
 @pytest.mark.parametrize("arguments", [{"layers": ["platinum"]}, {"sources": {}}])
 def test_wrong_arguments_are_refused_before_any_work(lakehouse, arguments):
     with pytest.raises(ValueError):

@@ -9,10 +9,9 @@ from cartable.catalogue import JOBS
 from cartable.definitions import definition
 from cartable.operators.copies import expand_copies
 from cartable.operators.grid import grid_join
-from cartable.operators.joins import lookup
+from cartable.operators.joins import lookup, narrow_to_keys
 from cartable.plans.data import SchoolData
 from cartable.plans.gold import ips_by_academie
-from cartable.plans.silver import silver_rows
 from cartable.plans.stored_records import INDEX_RECORDS_TABLE, STORED_RECORDS_SETTING
 from cartable.session import shuffle_partitions
 from cartable.sources.layout import ClusteredTable
@@ -53,7 +52,7 @@ def test_silver_splits_an_index_key_that_holds_a_third_of_the_rows(spark, config
     def table(name):
         return spark.range(0, 60_000 if name.startswith("ips") else 6, numPartitions=8).withColumns(constants | varying)
 
-    rows = silver_rows(SchoolData(table).silver)
+    rows = SchoolData(table).silver_rows
     summary = rows.agg(F.count("*"), F.sum(F.length("uai")))
     assert "skew=true" in executed_plan(summary)
     assert summary.collect()[0][0] == 2 * (40_000 + 20_000 * 2)
@@ -74,6 +73,37 @@ def test_a_huge_match_of_small_inputs_is_not_merged_into_one_task(spark, tmp_pat
     assert largest_partition_share(pairs) < 0.3
 
 
+@pytest.mark.parametrize("rows_a_side", [249, 999, 1_001])
+def test_many_keys_of_any_size_are_not_joined_in_one_task(spark, rows_a_side):
+    rows = spark.range(0, 40 * rows_a_side, numPartitions=1).select((F.col("id") % 40).alias("key"), "id")
+    pairs = grid_join(rows, rows.toDF("key", "other"), ["key"], "full_outer")
+    assert pairs.count() == 40 * rows_a_side**2
+    assert largest_partition_share(pairs) < 0.3
+
+
+def test_narrowing_splits_a_key_that_holds_most_of_the_table(spark, configure):
+    configure(AS_IF_LARGE)
+    table = spark.range(0, 100_000, numPartitions=16).withColumn("key", F.expr("if(id < 90000, 0, id)"))
+    summary = narrow_to_keys(table, table.where("id % 2 = 0"), ["key"]).agg(F.count("*"), F.max("id"))
+    assert "skew=true" in executed_plan(summary)
+    assert summary.collect()[0] == (95_000, 99_998)
+
+
+@pytest.mark.parametrize("settings", [{}, ONLY_STORED_STEPS_ARE_SMALL])
+def test_silver_reads_each_index_table_once(spark, configure, sample_data, settings):
+    configure(settings)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(SchoolData.from_folder(spark, sample_data).silver_rows))
+    assert sum("code_insee" in columns for columns in scans) == 2
+
+
+def test_silver_spreads_a_row_with_very_many_matches(spark, tmp_path):
+    index = [index_row(), index_row(nom_commune="MARNY")]
+    data_dir = write_tables(tmp_path, ips_ecole=index, effectifs_ecole=[enrolment_row()] * 5_000)
+    rows = SchoolData.from_folder(spark, data_dir).silver_rows
+    assert rows.count() == 5_001
+    assert largest_partition_share(rows) < 0.3
+
+
 def test_one_row_with_many_copies_is_written_out_by_many_tasks(spark):
     rows = expand_copies(spark.range(1).withColumn("copies", F.lit(1_000_003).cast("long")))
     assert rows.count() == 1_000_003

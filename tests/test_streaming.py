@@ -7,13 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from cartable.plans.data import SchoolData
 from cartable.plans.gold import DIM_ECOLE
+from cartable.sources import compaction
 from cartable.sources.datasets import EFFECTIFS_FEED_SCHEMA, IPS_ECOLE, IPS_FEED_SCHEMA, Dataset
 from cartable.sources.feeds import feed_from_folder
 from cartable.sources.files import DelimitedFiles
 from cartable.sources.lakehouse import Lakehouse
 from cartable.streaming import activity, batches, bronze, mart, matching, schools, silver
+from cartable.streaming.message_log import MessageLog
 from tests.made_up import FEED_START, enrolment_row, index_row, message, write_delimited, write_table, write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_files
 
 A_YEAR = 24 * 365
 
@@ -125,7 +127,7 @@ def test_a_mart_that_was_emptied_does_not_get_older_totals_back(lakehouse, deliv
 
 def test_new_schools_join_the_dimension_with_their_earliest_message(spark, lakehouse, deliver, run_twice):
     known = spark.createDataFrame([("ECOLE PRIMAIRE", "ORVÈNE", "VALÉON", "public")], list(DIM_ECOLE.columns))
-    schools.store_starting_schools(lakehouse, known, buckets=2)
+    lakehouse.overwrite(schools.STARTING_TABLE, known)
     first = [message(1, 9), message(2, 9, nom_etablissement="")]
     schools.follow_schools(lakehouse, deliver(first)).awaitTermination()
     earliest = message(3, 1, nom_etablissement="")
@@ -134,6 +136,30 @@ def test_new_schools_join_the_dimension_with_their_earliest_message(spark, lakeh
     members = lakehouse.read(schools.LIVE_DIMENSION_TABLE).select("nom_etablissement", "first_received_at")
     assert_same_rows(members, [("ECOLE PRIMAIRE", None), ("", earliest["received_at"])])
 
+    lakehouse.overwrite(schools.STARTING_TABLE, known.replace("ECOLE PRIMAIRE", ""))
+    members = lakehouse.read(schools.LIVE_DIMENSION_TABLE).select("nom_etablissement", "first_received_at")
+    assert_same_rows(members, [("ECOLE PRIMAIRE", first[0]["received_at"]), ("", None)])
+
+
+def test_many_small_batches_leave_few_files_and_every_message_once(spark, lakehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "CROWDED", 3)
+    log = MessageLog(lakehouse, "log", "received_at")
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 6):
+        messages = spark.createDataFrame([message(0, 1), message(batch_id, 1)], IPS_FEED_SCHEMA)
+        batches.append_batch(lakehouse, "copy", log.read_batch(batch_id, log.admit(messages, batch_id)), batch_id)
+        assert len(data_files(lakehouse, "log")) < 3 and len(data_files(lakehouse, "copy")) < 3
+    for table in ("log", "copy"):
+        assert_same_rows(lakehouse.read(table).select("message_id", batches.BATCH), [(n, n) for n in range(7)])
+
+
+def test_a_replay_that_folds_the_winners_still_revises_the_mart(lakehouse, deliver, run_twice, monkeypatch):
+    monkeypatch.setattr(compaction, "CROWDED", 2)
+    mart.follow_ips_by_academie(lakehouse, deliver([message(1, 1, ips="180")])).awaitTermination()
+    feed = deliver([message(2, 2, ips="60")])
+    run_twice(lambda: mart.follow_ips_by_academie(lakehouse, feed))
+    assert lakehouse.read(mart.WINNERS_TABLE).count() == 1
+    assert_same_rows(lakehouse.read(mart.LIVE_MART_TABLE), [("ORVÈNE", 2020, 1, 100, 60.0, 60.0, 60.0)])
+
 
 def test_a_late_message_revises_its_day(lakehouse, deliver, run_twice):
     on_the_limit = message(1, 23.5) | {"received_at": FEED_START + timedelta(hours=24.5)}

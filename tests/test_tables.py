@@ -5,13 +5,15 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cartable.sources import compaction
 from cartable.sources.keyed_table import KeyedTable
 from cartable.sources.lakehouse import DATABASE_SETTING, FORMAT_SETTING, LOCATION_SETTING, Lakehouse
 from cartable.sources.layout import ClusteredTable
 from cartable.sources.scratch import cached, materialise, shared_folder
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, executed_plan
 
 
 @pytest.fixture
@@ -76,6 +78,14 @@ def test_a_new_catalog_finds_committed_tables_only(spark, lakehouse, years):
         reopened.read("unfinished")
 
 
+def test_a_new_catalog_finds_a_partitioned_table_without_rows(spark, lakehouse, years):
+    lakehouse.overwrite("t", years.limit(0), ["annee"])
+    reopened = Lakehouse.open(spark, f"{lakehouse.database}_again", lakehouse.location)
+    assert reopened.read("t").dtypes == years.dtypes
+    reopened.replace_partitions("t", years, ["annee"])
+    assert_same_rows(reopened.read("t"), years)
+
+
 def test_a_clustered_table_has_ordered_files_of_one_value_each(spark, lakehouse):
     zones = ["", " ", "É", "é", "a/b=c", "x" * 1000, None]
     rows = [(zone, town, number) for number in (3, 1, 2) for town in "ba" for zone in zones]
@@ -96,15 +106,68 @@ def test_a_clustered_table_has_ordered_files_of_one_value_each(spark, lakehouse)
         assert_same_rows(table.read_value(lakehouse, zone), [row for row in rows if row[0] == zone])
 
 
-def test_a_merge_rewrites_only_the_buckets_it_changes(spark, lakehouse):
+def test_a_merge_leaves_the_stored_files_alone_and_a_fold_rewrites_only_its_buckets(spark, lakehouse):
     table = KeyedTable(lakehouse, "t", key=("id",), precedence=("version",), split_by=(), buckets=8)
     table.overwrite(spark.range(100).withColumn("version", F.lit(1)))
-    before = data_files(lakehouse, "t")
+    before, expected = data_files(lakehouse, "t"), [(n, 3 if n == 7 else 1) for n in range(100)]
     table.merge(spark.createDataFrame([(7, 0), (7, 3), (7, 2)], "id long, version int"))
-    assert_same_rows(table.read().select("id", "version"), [(n, 3 if n == 7 else 1) for n in range(100)])
+    assert_same_rows(table.read().select("id", "version"), expected)
+    assert before == data_files(lakehouse, "t")
+    table.fold()
+    assert_same_rows(lakehouse.read("t").select("id", "version"), expected)
     assert len(before - data_files(lakehouse, "t")) == 1
 
 
+def test_many_small_merges_leave_few_files(spark, lakehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "CROWDED", 3)
+    table = KeyedTable(lakehouse, "t", ("id",), ("version",), (), buckets=2)
+    for version in range(8):
+        table.merge(spark.range(version, version + 2, numPartitions=1).withColumn("version", F.lit(version)))
+        assert len(data_files(lakehouse, "t") | data_files(lakehouse, table.waiting_name)) <= 5
+    assert_same_rows(table.read().select("id", "version"), [(n, min(n, 7)) for n in range(9)])
+
+
+@pytest.mark.parametrize("partition_by", [[], ["annee"]])
+def test_a_failed_overwrite_leaves_the_old_table_and_a_retry_leaves_nothing_of_it(spark, lakehouse, years, partition_by):
+    lakehouse.overwrite("t", years, partition_by)
+    with pytest.raises(PySparkException):
+        lakehouse.overwrite("t", years.withColumn("id", F.expr("if(id = 3, raise_error('fault'), id)")), partition_by)
+    for known in (lakehouse, Lakehouse.open(spark, f"{lakehouse.database}_again", lakehouse.location)):
+        assert_same_rows(known.read("t"), years)
+    lakehouse.overwrite("t", years.where("id = 0"), partition_by)
+    for known in (lakehouse, Lakehouse.open(spark, f"{lakehouse.database}_later", lakehouse.location)):
+        assert_same_rows(known.read("t"), [(0, 2020)])
+    assert data_files(lakehouse, "") == data_files(lakehouse, "t")
+
+
+def test_a_replaced_bucketed_table_is_still_bucketed(lakehouse, years):
+    for rows in (years, years.where("id < 2")):
+        lakehouse.overwrite_bucketed("t", rows, ["id"], 4)
+    counts = lakehouse.read("t").groupBy("id").count()
+    assert_same_rows(counts, [(0, 1), (1, 1)])
+    assert "Exchange" not in executed_plan(counts)
+
+
+def test_an_append_does_not_commit_what_a_killed_application_left(lakehouse, years):
+    lakehouse.append("t", years)
+    years.write.parquet(lakehouse.path("t/_temporary/0/task_202401010000000000_0001_m_000000"))
+    lakehouse.append("t", years)
+    assert lakehouse.read("t").count() == 8
+
+
+def test_a_failed_compaction_keeps_every_row_once(lakehouse, years, monkeypatch):
+    for _ in range(2):
+        lakehouse.append("t", years, ["annee"])
+    faulty = lakehouse.read("t").withColumn("id", F.expr("if(id = 3, raise_error('fault'), id)"))
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(Lakehouse, "read", lambda *_: faulty)
+        compaction.compact(lakehouse, "t", "annee", ["id"])
+    assert_same_rows(lakehouse.read("t"), years.union(years))
+    compaction.compact(lakehouse, "t", "annee", ["id"])
+    assert_same_rows(lakehouse.read("t"), years.union(years))
+    assert len(data_files(lakehouse, "t")) == 2
+
+
 def test_a_merge_under_another_bucket_count_is_refused(spark, lakehouse):
     rows = spark.range(10).withColumn("version", F.lit(1))
     KeyedTable(lakehouse, "t", ("id",), ("version",), (), buckets=2).merge(rows)

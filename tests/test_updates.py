@@ -7,10 +7,13 @@ from cartable.analysis.territory import within_study_area
 from cartable.catalogue import JOBS
 from cartable.plans import keyed_star
 from cartable.plans.data import SchoolData
-from cartable.plans.gold import DIMENSIONS, enrich
-from cartable.sources.datasets import IPS_ECOLE, IPS_FEED_SCHEMA
+from cartable.plans.gold import DIMENSIONS, GOLD_TABLES, INDEX_MART_TABLE, enrich
+from cartable.plans.silver import SILVER_TABLE, read_silver
+from cartable.plans.stored_records import STORED_RECORDS_SETTING
+from cartable.sources.datasets import IPS_FEED_SCHEMA
+from cartable.sources.versions import StaleTableError
 from cartable.updates import feed, reissue
-from tests.made_up import delimited_line, enrolment_row, index_row, message, write_tables
+from tests.made_up import delivery_of, enrolment_row, index_row, message, write_tables
 from tests.support import assert_same_rows, data_files
 
 
@@ -21,20 +24,20 @@ def data_of(spark, tmp_path_factory):
 
 def test_a_delivery_replaces_its_own_years_and_may_be_applied_twice(lakehouse, data_of):
     stored = [index_row(rentree_scolaire=year, uai="old") for year in ("2022-2023", "2023-2024", "2023/2024", "")]
-    reissue.store_yearly_silver(lakehouse, data_of(ips_ecole=stored, ips_college=stored[1:2]).silver)
-    before = data_files(lakehouse, reissue.YEARLY_SILVER_TABLE)
+    data_of(ips_ecole=stored, ips_college=stored[1:2]).store_silver(lakehouse)
+    delivered = data_of(delivery_lines=delivery_of(index_row(rentree_scolaire="2023-2024", uai="new")))
+    before = data_files(lakehouse, SILVER_TABLE)
     for _ in range(2):
-        reissue.replace_years(lakehouse, data_of(ips_ecole=[index_row(rentree_scolaire="2023-2024", uai="new")]).silver)
+        reissue.apply_delivery(lakehouse, delivered.table("delivery_lines"), delivered.enrolment)
     expected = [("ecole", year, "old") for year in ("2022-2023", "2023/2024", "")]
     expected += [("ecole", "2023-2024", "new"), ("college", "2023-2024", "old")]
-    assert_same_rows(reissue.read_yearly_silver(lakehouse).select("niveau", "rentree_scolaire", "uai"), expected)
-    assert len(before - data_files(lakehouse, reissue.YEARLY_SILVER_TABLE)) == 1
+    assert_same_rows(lakehouse.read(SILVER_TABLE).select("niveau", "rentree_scolaire", "uai"), expected)
+    assert len(before - data_files(lakehouse, SILVER_TABLE)) == 1
 
 
 def test_successive_deliveries_build_on_each_other_until_a_fresh_start(spark, in_one_database, tmp_path):
     def apply(year, **parameters):
-        lines = [IPS_ECOLE.headers, [index_row(rentree_scolaire=year)[name] for name in IPS_ECOLE.columns]]
-        delivery = [("ips/ecole.csv", line_no, delimited_line(line)) for line_no, line in enumerate(lines, 1)]
+        delivery = delivery_of(index_row(rentree_scolaire=year))
         yearly = [index_row(rentree_scolaire="2020")]
         data_dir = write_tables(tmp_path / year, ips_ecole=yearly, delivery_lines=delivery)
         silver = JOBS["silver_replace_years"](spark, data_dir, **parameters)
@@ -55,10 +58,45 @@ def test_a_later_merge_carries_on_from_the_stored_records(spark, in_one_database
 
 def test_a_replaced_year_leaves_no_trace_in_the_refreshed_mart(lakehouse, data_of):
     stored = [index_row(rentree_scolaire="2022", ips="100"), index_row(rentree_scolaire="2023", ips="180")]
-    reissue.store_histograms(lakehouse, data_of(ips_ecole=[*stored, stored[1] | {"academie": "TAVE"}]).silver)
-    delivered = data_of(ips_ecole=[index_row(rentree_scolaire="2023", ips="70")], effectifs_ecole=[enrolment_row()] * 2)
+    data_of(ips_ecole=[*stored, stored[1] | {"academie": "TAVE"}]).store_silver(lakehouse)
+    lines = delivery_of(index_row(rentree_scolaire="2023", ips="70"))
+    delivered = data_of(delivery_lines=lines, effectifs_ecole=[enrolment_row()] * 2)
     for _ in range(2):
-        assert_same_rows(reissue.refresh_index_mart(lakehouse, delivered.silver), [("ORVÈNE", 80.0, 70.0, 100.0, 3)])
+        reissue.apply_delivery(lakehouse, delivered.table("delivery_lines"), delivered.enrolment, [INDEX_MART_TABLE])
+        assert_same_rows(lakehouse.read(INDEX_MART_TABLE), [("ORVÈNE", 80.0, 70.0, 100.0, 3)])
+
+
+def test_a_delivery_after_a_rebuild_uses_nothing_of_the_earlier_build(spark, lakehouse, in_one_database, tmp_path):
+    def build_and_deliver(name, stored_years, delivered_year):
+        yearly = [index_row(rentree_scolaire=year, academie=name) for year in stored_years]
+        lines = delivery_of(index_row(rentree_scolaire=delivered_year, academie=f"delivered {name}"))
+        data_dir = write_tables(tmp_path / name, ips_ecole=yearly, delivery_lines=lines)
+        JOBS["gold_build"](spark, data_dir)
+        untouched = {path for path in data_files(lakehouse, SILVER_TABLE) if f"={delivered_year}_" not in str(path)}
+        JOBS["silver_replace_years"](spark, data_dir)
+        assert untouched and untouched < data_files(lakehouse, SILVER_TABLE)
+
+    build_and_deliver("first", ["2018"], "2019")
+    build_and_deliver("second", ["2020", "2021"], "2021")
+    silver = read_silver(lakehouse)
+    assert_same_rows(silver.select("rentree_scolaire", "academie"), [("2020", "second"), ("2021", "delivered second")])
+    for table, rows_of in GOLD_TABLES.items():
+        assert_same_rows(lakehouse.read(table), rows_of(silver))
+
+
+def test_records_of_other_yearly_tables_are_rebuilt_or_refused(spark, configure, in_one_database, tmp_path):
+    old, new = (
+        write_tables(tmp_path / uai, ips_ecole=[index_row(uai=uai)], ips_feed=[message(1, 1, uai="sent")])
+        for uai in ("old", "newer")
+    )
+    JOBS["feed_upsert"](spark, old)
+    assert_same_rows(JOBS["feed_upsert"](spark, new).select("uai"), [("newer",), ("sent",)])
+    with pytest.raises(ValueError, match="at least one batch"):
+        JOBS["feed_upsert"](spark, new, batches=0)
+    JOBS["silver_bucketed_records"](spark, old)
+    configure({STORED_RECORDS_SETTING: "true"})
+    with pytest.raises(StaleTableError):
+        JOBS["dedup_school_years"](spark, new)
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
