@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cartable.catalogue import JOBS
 from cartable.session import build_session
 from cartable.sources.lakehouse import DATABASE_SETTING, LOCATION_SETTING, Lakehouse
 from tests.made_up import awkward_tables, write_tables
@@ -34,6 +36,12 @@ def lakehouse(spark: SparkSession) -> Lakehouse:
     return Lakehouse.scratch(spark)
 
 
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable:
+    """Run a job on the given rows, with all other tables empty."""
+    return lambda job, **tables: JOBS[job](spark, write_tables(tmp_path, **tables))
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """Change session settings for one test."""
@@ -60,6 +68,8 @@ def in_one_database(configure, lakehouse: Lakehouse) -> None:
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
