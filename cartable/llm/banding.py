@@ -108,7 +108,8 @@ def _spread(blocks: Column) -> Column:
 def _tiles_within_blocks(members: DataFrame, split: DataFrame) -> DataFrame:
     """Each block on its own. All blocks of a cell get its least node, so near copies of it unite in linear time."""
     blocks = F.coalesce("blocks", F.lit(1))
-    places = F.when(F.col("node") == F.col("cell"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_spread(blocks)))
+    everywhere = F.sequence(F.lit(0), blocks - 1)
+    places = F.when(F.col("node") == F.col("cell"), everywhere).otherwise(F.array(_spread(blocks)))
     placed = members.join(split, "cell", "left").select("cell", "node", F.explode(places).alias("block"))
     return placed.withColumns({"other_block": F.col("block"), "root": F.col("node")})
 
@@ -155,7 +156,8 @@ def _spanning_links(
 ) -> Iterator[tuple[int, int]]:
     """Compare each set with those of a higher side that are not yet in its group, and yield the links that unite."""
     sizes = np.array([len(values) // 8 for values in shingles])
-    _, numbers, counts = np.unique(np.frombuffer(b"".join(shingles), np.uint64), return_inverse=True, return_counts=True)
+    hashes = np.frombuffer(b"".join(shingles), np.uint64)
+    _, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     # A shingle that only one set has is in no intersection, and a set with too many of those has no link.
     common = [own[counts[own] > 1] for own in np.split(numbers, np.cumsum(sizes)[:-1])]
     most = np.array([len(own) for own in common])

@@ -57,8 +57,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     result, and repeated items count once. An item without an id contaminates, but is not listed.
     """
     leaks = _matches(docs, benchmark, rule).groupBy("key")
-    found = join_side(leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("edits")))
-    items = F.coalesce("item_ids", F.array().cast("array<long>"))
+    found = join_side(leaks.agg(F.collect_set("item_id").alias("item_ids"), F.min("edits").alias("edits")))
+    items = F.coalesce(F.sort_array("item_ids"), F.array().cast("array<long>"))
     return (
         docs.select(row_key().alias("key"))
         .join(found, "key", "left")

@@ -35,7 +35,8 @@ class Lattice:
 
     def __init__(self, pieces: Sequence[bytes]):
         numbers = {piece: number for number, piece in enumerate(pieces)}
-        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)}, key=lambda p: (len(p), p))
+        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)})
+        prefixes.sort(key=len)
         states = {prefix: state for state, prefix in enumerate(prefixes)}
         # A trie in two arrays. Its states are numbered so that the sorted step number i leads to state i + 1.
         self._steps = np.array([states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]] + [1 << 62])

@@ -42,7 +42,7 @@ class DomainClassifier:
             if len(counts) > MAX_DOMAINS:
                 raise ValueError(f"the labelled rows name more than {MAX_DOMAINS} domains")
         totals = {domain: sum(counts[domain]) for domain in sorted(counts)}
-        logs = tuple([round(math.log(words / total), 4) for words in counts[domain]] for domain, total in totals.items())
+        logs = tuple([round(math.log(words / total), 4) for words in counts[name]] for name, total in totals.items())
         return cls(tuple(totals), logs, buckets, evidence_words)
 
     def membership(self) -> Column:
@@ -83,8 +83,9 @@ class Mixture:
     def apply(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The mixed corpus: each row, with all its columns, as often as `copies` says. Nothing is shuffled."""
         rate = bind(self.classifier.membership(), lambda found: self.rate(found["posterior"]))
-        repeated = docs.select(F.struct("*").alias("row"), F.array_repeat(F.lit(0), copies(rate, row_key(), seed)).alias("n"))
-        return repeated.select("row", F.explode_outer("n").alias("copy")).dropna(subset="copy").select("row.*")
+        # A plain explode would be given a filter that classifies every text a second time.
+        copy = F.explode_outer(F.array_repeat(F.lit(0), copies(rate, row_key(), seed))).alias("copy")
+        return docs.select(F.struct("*").alias("row"), copy).dropna(subset="copy").select("row.*")
 
 
 def fit_mixture(

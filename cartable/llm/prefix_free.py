@@ -55,7 +55,9 @@ class Parsing:
         ends = np.minimum(triggers[:count] + self.length, len(text))
         return triggers[:count], triggers[1 : count + 1] + self.trigger_bytes, starts[:count], ends
 
-    def corpus_order(self, contexts: Sequence[bytes], leads: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def corpus_order(
+        self, contexts: Sequence[bytes], leads: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Sort all strings of these contexts, in each of which the phrase starts after `leads` bytes.
 
         A string is a suffix of one phrase followed by a suffix of the parse. The parse suffixes are sorted once; their

@@ -27,6 +27,9 @@ SHARES = (
     ("n_repeat_words", "n_words", 0.15),
 )
 WORD_LENGTH_FLOOR = 0.08
+
+# The groups that a text belongs to, from narrow to wide.
+GROUPINGS = (("lang", "source"), ("lang",), ())
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -48,9 +51,9 @@ def judge_quality(
     """
     counted = docs.select(row_key().alias("key"), "lang", "source", F.inline(F.array(text_statistics(whole_text()))))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    groups = F.array(*(F.to_json(F.array(*names).cast("array<string>")) for names in (["lang", "source"], ["lang"], [])))
-    rows = materialise(counted).withColumns({"base_failed": (F.col("n_words") < MIN_WORDS) | repetitive, "groups": groups})
-    rows = rows.withColumn("point", F.when(~F.col("base_failed"), _point()))
+    groups = F.array(*(F.to_json(F.array(*names).cast("array<string>")) for names in GROUPINGS))
+    failed = (F.col("n_words") < MIN_WORDS) | repetitive
+    rows = materialise(counted).withColumns({"base_failed": failed, "groups": groups, "point": _point()})
 
     points = materialise(rows.where(~F.col("base_failed")).select("groups", "point").distinct())
     chosen = join_side(_narrowest_groups(points, min_group))

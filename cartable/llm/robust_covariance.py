@@ -36,8 +36,9 @@ def fit_robust_covariance(points: DataFrame, floors: Sequence[float], support: f
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of `point` from `centre` under `precision`."""
+    offsets = [f"(point[{i}] - centre[{i}])" for i in range(dimensions)]
     terms = (
-        f"{1 if i == j else 2} * (point[{i}] - centre[{i}]) * (point[{j}] - centre[{j}]) * precision[{i * dimensions + j}]"
+        f"{1 if i == j else 2} * {offsets[i]} * {offsets[j]} * precision[{i * dimensions + j}]"
         for i, j in combinations_with_replacement(range(dimensions), 2)
     )
     return F.greatest(F.expr(" + ".join(terms)), F.lit(0.0))
@@ -69,7 +70,8 @@ def _from_quartiles(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     quartiles = points.groupBy("group").agg(
         *(F.percentile_approx(F.col("point")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in axes)
     )
-    cells = (f"pow((q{i}[2] - q{i}[0]) / 1.349, 2) + {floors[i] ** 2}D" if i == j else "0D" for i, j in product(axes, axes))
+    variances = [f"pow((q{i}[2] - q{i}[0]) / 1.349, 2) + {floors[i] ** 2}D" for i in axes]
+    cells = (variances[i] if i == j else "0D" for i, j in product(axes, axes))
     return quartiles.select(
         "group",
         F.array(*(F.col(f"q{i}")[1] for i in axes)).alias("centre"),
@@ -131,5 +133,5 @@ def _inverted(estimates: DataFrame, dimensions: int) -> DataFrame:
     def solved(matrix: Column, log_determinant: Column) -> Column:
         return F.struct(matrix.alias("precision"), log_determinant.alias("log_determinant"))
 
-    inverse = F.aggregate(F.sequence(F.lit(0), F.lit(dimensions - 1)), solved(F.col("covariance"), F.lit(0.0)), eliminate)
+    inverse = F.aggregate(F.lit(list(range(dimensions))), solved(F.col("covariance"), F.lit(0.0)), eliminate)
     return estimates.select("group", "centre", "previous", F.inline(F.array(inverse)))

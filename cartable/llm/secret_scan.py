@@ -25,7 +25,9 @@ NEIGHBOUR_CHARACTERS = 40
 DICTIONARY_LENGTHS = range(3, 9)
 
 # Words that stand in for a value in examples and templates.
-PLACEHOLDER_WORDS = "example sample dummy test change your here insert replace redacted secret password token key api xxx"
+PLACEHOLDER_WORDS = (
+    "example sample dummy test change your here insert replace redacted secret password token key api xxx"
+)
 
 # Yes-or-no features: the column that each reads, and the Java pattern that it looks for.
 CLUES = {
@@ -162,8 +164,8 @@ def features(dictionary: Sequence[str]) -> dict[str, Column]:
 
 def _covered_characters(dictionary: Sequence[str]) -> Column:
     """How many characters of `value` lie inside a dictionary word of 3 to 8 letters from a to z, in any case."""
-    words = sorted({word.lower() for word in [*dictionary, *PLACEHOLDER_WORDS.split()] if re.fullmatch("[a-zA-Z]+", word)})
-    listed = ", ".join(f"'{word}'" for word in words if len(word) in DICTIONARY_LENGTHS)
+    words = {word.lower() for word in [*dictionary, *PLACEHOLDER_WORDS.split()] if re.fullmatch("[a-zA-Z]+", word)}
+    listed = ", ".join(f"'{word}'" for word in sorted(words) if len(word) in DICTIONARY_LENGTHS)
     sizes = f"sequence({DICTIONARY_LENGTHS[0]}, {DICTIONARY_LENGTHS[-1]})"
     is_word = f"place + n <= length(v) + 1 AND string(substring(v, place, n)) IN ({listed})"
     stops = f"transform(sequence(1, length(v)), place -> place + array_max(filter({sizes}, n -> {is_word})))"

@@ -8,8 +8,9 @@ windows AS (
     SELECT row_id, place,
            list(word) OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
     FROM placed
-), repeated AS (SELECT row_id, place FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY row_id, five) > 1),
-covered AS (SELECT row_id, count(DISTINCT place + step) AS n FROM repeated, range(5) steps(step) GROUP BY row_id)
+), repeated AS (
+    SELECT row_id, place FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY row_id, five) > 1
+), covered AS (SELECT row_id, count(DISTINCT place + step) AS n FROM repeated, range(5) steps(step) GROUP BY row_id)
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        length(regexp_replace(whole, '[^#*$%&|<>]', '', 'g')) AS n_symbols,

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
@@ -44,7 +45,9 @@ class ToxicityModel:
         return signs.select("key.doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_terms: int = 2000, max_examples: int = 100_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, *, max_terms: int = 2000, max_examples: int = 100_000
+) -> ToxicityModel:
     """Train on the documents and on `labels` (`doc_id`, `toxic`), which may cover few of them or none.
 
     1. Up to `max_terms` words and stems that mark the labelled toxic texts join the fixed lexicons and patterns.
@@ -108,8 +111,9 @@ def _fit_label_model(voted: DataFrame, voters: Sequence[str]) -> tuple[LabelMode
     accusing = [name not in PATTERNS and name != "courtesy" for name in voters]
     guess = np.where(votes[:, accusing].any(axis=1), 0.99, 0.001)
     model = LabelModel.fit(votes, counts, known, guess, trust=0.25)
-    posteriors = dict(zip(bits.tolist(), model.posterior(votes).tolist()))
-    return model, F.broadcast(voted.sparkSession.createDataFrame(list(posteriors.items()), "votes long, posterior double"))
+    different, places = np.unique(bits, return_index=True)
+    posteriors = pa.table({"votes": different, "posterior": model.posterior(votes[places])})
+    return model, F.broadcast(voted.sparkSession.createDataFrame(posteriors))
 
 
 def _signs(texts: DataFrame, lexicons: Mapping[str, Sequence[str]], terms: Sequence[str]) -> DataFrame:

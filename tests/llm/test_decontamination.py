@@ -27,7 +27,8 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, hits_at_once):
     budgets = [3, 7, 8, 0]
     index = QGramIndex(patterns, budgets, q=4)
     for _ in range(120):
-        text = "".join(dice.choices("abc", k=dice.randrange(25))) + edited(dice, dice.choice(patterns), dice.randrange(12))
+        text = "".join(dice.choices("abc", k=dice.randrange(25)))
+        text += edited(dice, dice.choice(patterns), dice.randrange(12))
         found = sorted(index.search(code_points(f"\n{text}\n")), key=lambda match: -match[2])
         distances = enumerate(fewest_edits(pattern, text) for pattern in patterns)
         assert {at: edits for at, _, edits in found} == {at: edits for at, edits in distances if edits <= budgets[at]}

@@ -32,7 +32,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
 @pytest.mark.parametrize("job", JOBS)
 def test_every_row_gets_a_result_when_no_text_has_a_word(spark, tmp_path, job):
     rows = [(1, None, None, None), (1, None, None, None), (None, ""), (2, " ")]
-    result = job(spark, write_corpus(tmp_path, documents=rows, labels=[(1, None, None), (2, 1, 1)], benchmark=[(1, "")]))
+    labels = [(1, None, None), (2, 1, 1)]
+    result = job(spark, write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, "")]))
     assert_same_rows([row[:1] for row in result.collect()], [row[:1] for row in rows])
     assert not re.search("Cartesian|NestedLoop" + "|Python|Arrow|Pandas" * (job in NATIVE_JOBS), executed_plan(result))
 
@@ -41,7 +42,8 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     languages = ["north", "north", "north", "north", "south"]
     clean = [(n, prose(n, 150, languages[n % 5]), languages[n % 5]) for n in range(300)]
     item = prose("item", 30)
-    planted = [(400, "### ".join(words("junk", 90))), (401, reworded(clean[0][1], 70)), (402, f"{prose('leak')} {item}")]
+    planted = [(400, "### ".join(words("junk", 90))), (401, reworded(clean[0][1], 70))]
+    planted += [(402, f"{prose('leak')} {item}")]
     labels = [(n, 1, 0) for n in range(100)]
     data_dir = write_corpus(tmp_path, documents=clean + planted + odd_rows(), labels=labels, benchmark=[(1, item)])
 

@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pytest
 
 from cartable.llm.banding import Bands

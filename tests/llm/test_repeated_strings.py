@@ -62,4 +62,5 @@ def test_exactly_the_bytes_of_repeated_strings_go(spark, length, block_contexts)
     texts += ["q" * length, "w" * (length + 1), "ab" * length + "c", plain[900:1100], plain[1100:1300], plain[900:1300]]
     rows = [*enumerate(texts), *odd_rows()]
     result = remove_repeated_strings(frame(spark, rows), length=length, block_contexts=block_contexts)
-    assert_same_rows(result.selectExpr("doc_id", "n_bytes", "n_removed", "size(removed)", "kept"), counted(rows, length))
+    found = result.selectExpr("doc_id", "n_bytes", "n_removed", "size(removed)", "kept")
+    assert_same_rows(found, counted(rows, length))

@@ -40,7 +40,9 @@ def test_held_out_texts_are_scored_right_and_their_labels_play_no_part(spark):
     labels = [(n, 1, int(n % 10 < 2)) for n in range(400)] + [(0, None, None), (None, 1, 1), (9000, 1, 0)]
     flipped = [(n, 1, 1 - toxic if zlib.crc32(str(n).encode()) % 3 == 1 else toxic) for n, _, toxic in labels[:400]]
     docs = frame(spark, rows + odd_rows())
-    scored, again = (score_held_out(docs, frame(spark, own, "labels")).collect() for own in (labels, flipped + labels[400:]))
+    scored, again = (
+        score_held_out(docs, frame(spark, own, "labels")).collect() for own in (labels, flipped + labels[400:])
+    )
     assert len(scored) == len(rows + odd_rows()) and all(0 < row.score < 1 for row in scored)
     assert {row.doc_id for row in scored if row.predicted} == {n for n in range(600) if n % 10 < 2}
     assert_same_rows(*([(row.doc_id, round(row.score, 3)) for row in result] for result in (scored, again)))
