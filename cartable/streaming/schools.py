@@ -42,7 +42,7 @@ def publish_live_dimension(lakehouse: Lakehouse) -> DataFrame:
     school = ", ".join(DIM_ECOLE.columns)
     times = {STARTING_TABLE: "CAST(NULL AS TIMESTAMP_NTZ)"}
     times |= {table: "first_received_at" for table in (OFFERS_TABLE, OFFERS_TABLE + WAITING) if lakehouse.exists(table)}
-    parts = (f"SELECT {school}, {time} AS offered_at FROM {lakehouse.full_name(table)}" for table, time in times.items())
+    parts = (f"SELECT {school}, {time} AS offered_at FROM {lakehouse.full_name(name)}" for name, time in times.items())
     lakehouse.spark.sql(
         f"""CREATE OR REPLACE VIEW {lakehouse.full_name(LIVE_DIMENSION_TABLE)} AS
         SELECT {school}, if(count(offered_at) = count(*), min(offered_at), NULL) AS first_received_at

@@ -21,7 +21,8 @@ def test_missing_empty_and_unreadable_values_are_told_apart(run):
 
 
 def test_lenient_silver_compares_numbers_by_value_and_nulls_as_equal(run):
-    rows = [*(index_row(ips=ips, secteur=None) for ips in ("98,7", "98.70", "NS")), index_row(uai=""), index_row(uai=None)]
+    rows = [index_row(ips=ips, secteur=None) for ips in ("98,7", "98.70", "NS")]
+    rows += [index_row(uai=""), index_row(uai=None)]
     kept = run("silver_critical_columns", ips_ecole=rows).select("uai", "secteur", "ips_indice", "copies")
     assert_same_rows(kept, [("0750001Z", None, 98.7, 2), ("", "public", 100.0, 1)])
 
@@ -50,7 +51,8 @@ def test_the_first_geographic_fault_is_named(run):
 
 
 def test_sectors_that_differ_in_case_make_a_link_ambiguous(run):
-    rows = [*(index_row(secteur=name, effectifs="10") for name in ("public", "PUBLIC", "privé")), index_row(academie="X")]
+    rows = [index_row(secteur=name, effectifs="10") for name in ("public", "PUBLIC", "privé")]
+    rows += [index_row(academie="X")]
     links = run("fact_link_ambiguity", ips_ecole=rows, effectifs_ecole=[enrolment_row()] * 2)
     assert_same_rows(links, [("ECOLE PRIMAIRE", "ORVÈNE", "VALÉON", 3, 6, 60, 120)])
 

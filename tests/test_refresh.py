@@ -93,12 +93,12 @@ def test_no_layer_starts_after_a_failed_one(lakehouse, sources):
     assert not any(lakehouse.exists(table) for tables in LAYERS.values() for table in tables)
 
 
-@pytest.mark.parametrize("lines", [[";".join(IPS_ECOLE.headers), "2020;cut short"], [";".join(IPS_ECOLE.headers[::-1])]])
+@pytest.mark.parametrize("lines", [[IPS_ECOLE.headers, ["2020", "cut short"]], [IPS_ECOLE.headers[::-1]]])
 def test_a_damaged_second_file_leaves_the_earlier_rows_readable(spark, lakehouse, sources, tmp_path, lines):
     load_bronze(lakehouse, {IPS_ECOLE: sources[IPS_ECOLE]})
     write_delimited(tmp_path / "next" / "a.csv", IPS_ECOLE, [index_row(uai="next")] * 9)
     # Made-up damage: a short line, or a header in another order.
-    (tmp_path / "next" / "b.csv").write_text("\n".join(lines), encoding="utf-8")
+    (tmp_path / "next" / "b.csv").write_text("\n".join(map(";".join, lines)), encoding="utf-8")
     with pytest.raises(Py4JJavaError):
         load_bronze(lakehouse, {IPS_ECOLE: DelimitedFiles(str(tmp_path / "next"))})
     for known in (lakehouse, Lakehouse.open(spark, f"{lakehouse.database}_again", lakehouse.location)):

@@ -68,8 +68,8 @@ def test_a_sector_gap_needs_both_sectors(run):
 
 
 def test_a_commune_takes_its_commonest_spelling_and_a_zero_index_gives_no_ratio(run):
-    def in_commune(code, *names_and_indexes):
-        return [school(f"{code}{n}", ips, code_insee=code, nom_commune=name) for n, (name, ips) in enumerate(names_and_indexes)]
+    def in_commune(code, *schools):
+        return [school(f"{code}{n}", ips, code_insee=code, nom_commune=name) for n, (name, ips) in enumerate(schools)]
 
     ecoles = [*in_commune("1", ("b", 70), ("b", 90)), *in_commune("2", ("é", 0)), *in_commune("", ("x", 90))]
     colleges = [*in_commune("1", ("a", 100)), *in_commune("2", ("z", 100)), *in_commune("3", ("c", 110))]
@@ -131,13 +131,16 @@ def test_a_cohort_may_vanish_or_grow_but_needs_pupils_to_start(run):
 def test_coverage_counts_exact_statuses_and_needs_low_schools(run):
     cases = [(70, "REP+", 2020), (70, "HORS EP", 2020), (90, "REP", 2020), (70, "rep", 2020), (90, "HORS EP", 2021)]
     index = [school(str(n), ips, year=year) for n, (ips, _, year) in enumerate(cases)]
-    enrolment = [enrolled(str(n), 33, 2, year, education_prioritaire=status) for n, (_, status, year) in enumerate(cases)]
+    enrolment = [
+        enrolled(str(n), 33, 2, year, education_prioritaire=status) for n, (_, status, year) in enumerate(cases)
+    ]
     coverage = run("priority_education_coverage", ips_ecole=index, effectifs_ecole=enrolment).drop("niveau", "academie")
     assert_same_rows(coverage, [(2020, 3, 2, 2, 1, 33, 0.5), (2021, 1, 0, 0, 0, 0, None)])
 
 
 def test_a_return_to_an_old_name_starts_a_version_and_a_missing_year_does_not(run):
     names = {2016: "A", 2018: "A", 2019: "B", 2022: "A"}
-    history = run("dim_school_history", ips_ecole=[school("a", 90, 9, y, nom_etablissement=n) for y, n in names.items()])
+    rows = [school("a", 90, 9, year, nom_etablissement=name) for year, name in names.items()]
+    history = run("dim_school_history", ips_ecole=rows)
     versions = history.select("version_no", "nom_etablissement", "valid_from", "valid_to", "years_seen")
     assert_same_rows(versions, [(1, "A", 2016, 2019, 2), (2, "B", 2019, 2022, 1), (3, "A", 2022, None, 1)])

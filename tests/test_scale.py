@@ -92,7 +92,8 @@ def test_narrowing_splits_a_key_that_holds_most_of_the_table(spark, configure):
 @pytest.mark.parametrize("settings", [{}, ONLY_STORED_STEPS_ARE_SMALL])
 def test_silver_reads_each_index_table_once(spark, configure, sample_data, settings):
     configure(settings)
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(SchoolData.from_folder(spark, sample_data).silver_rows))
+    plan = executed_plan(SchoolData.from_folder(spark, sample_data).silver_rows)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert sum("code_insee" in columns for columns in scans) == 2
 
 

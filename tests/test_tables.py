@@ -128,7 +128,7 @@ def test_many_small_merges_leave_few_files(spark, lakehouse, monkeypatch):
 
 
 @pytest.mark.parametrize("partition_by", [[], ["annee"]])
-def test_a_failed_overwrite_leaves_the_old_table_and_a_retry_leaves_nothing_of_it(spark, lakehouse, years, partition_by):
+def test_a_failed_overwrite_leaves_the_old_table_and_a_retry_no_trace(spark, lakehouse, years, partition_by):
     lakehouse.overwrite("t", years, partition_by)
     with pytest.raises(PySparkException):
         lakehouse.overwrite("t", years.withColumn("id", F.expr("if(id = 3, raise_error('fault'), id)")), partition_by)
