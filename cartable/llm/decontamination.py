@@ -97,6 +97,11 @@ def _normalise(text: bytes) -> str:
     return " ".join(text.decode(errors="replace").lower().split())
 
 
+def _overlapping_pieces(text: str, overlap: int) -> Iterator[str]:
+    """The text in pieces of bounded length, one of which holds any stretch of `overlap` characters."""
+    return (text[start : start + CHARACTERS_AT_ONCE + overlap] for start in range(0, len(text), CHARACTERS_AT_ONCE))
+
+
 def _search(passages: list[tuple], rule: LeakRule, rows: Iterator[tuple]) -> Iterator[tuple]:
     by_q = defaultdict(list)
     for item_id, passage in passages:
@@ -105,9 +110,10 @@ def _search(passages: list[tuple], rule: LeakRule, rows: Iterator[tuple]) -> Ite
     indexes = [(group, QGramIndex(*list(zip(*group))[1:], q)) for q, group in by_q.items()]
     # Many texts are searched as one. No passage holds a line end, and no band reaches across this many of them.
     wall = "\n" * (6 * max((rule.budget(passage) for _, passage in passages), default=0) + 2)
+    overlap = max((len(passage) + rule.budget(passage) for _, passage in passages), default=0)
 
-    normalised = ((key, _normalise(text)) for key, text in rows)
-    for chunk in chunks(normalised, lambda row: len(row[1]) + len(wall), CHARACTERS_AT_ONCE):
+    pieces = ((key, piece) for key, text in rows for piece in _overlapping_pieces(_normalise(text), overlap))
+    for chunk in chunks(pieces, lambda row: len(row[1]) + len(wall), CHARACTERS_AT_ONCE):
         keys, texts = zip(*chunk)
         starts = list(accumulate((len(text) + len(wall) for text in texts), initial=len(wall)))
         joined = code_points(wall.join(["", *texts, ""]))

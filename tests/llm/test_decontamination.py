@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cartable.llm import qgrams
+from cartable.llm import decontamination, qgrams
 from cartable.llm.decontamination import LeakRule, drop_leaks, find_leaks
 from cartable.llm.qgrams import QGramIndex, code_points
 from tests.llm.brute_force import fewest_edits
@@ -35,7 +35,8 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, hits_at_once):
 
 
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(edit_rate=0.2, passage_length=50, block_characters=200)])
-def test_leaks_are_those_of_a_full_alignment(spark, rule):
+def test_leaks_are_those_of_a_full_alignment(spark, monkeypatch, rule):
+    monkeypatch.setattr(decontamination, "CHARACTERS_AT_ONCE", 150)
     dice = random.Random(7)
     items = {n: prose(f"item {n}", size, "south") for n, size in enumerate([2, 7, 16, 40])}
     texts = [f"{prose(n, n % 7)}\n{edited(dice, items[1 + n % 3], n)}  {prose(-n, n % 4)}".upper() for n in range(36)]
