@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,15 @@ class SchoolData:
         """The stored bronze tables."""
         return cls(cache(lambda name: lakehouse.read(f"bronze_{name}")))
 
+    def optional_table(self, name: str) -> DataFrame | None:
+        """A raw table that a folder need not hold."""
+        try:
+            return self.table(name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     @cached_property
     def raw_index(self) -> DataFrame:
         """Every index row of both levels, as text."""

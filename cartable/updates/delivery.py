@@ -81,9 +81,18 @@ def delivered_index(loaded: DataFrame) -> DataFrame:
     return standardise(project_as(loaded, {"niveau": "niveau", **SOURCE_NAMES}))
 
 
-def resent_rows(loaded: DataFrame) -> DataFrame:
-    """Per file: its rows, the records that it is the first to bring, in the order of file names, and the rest."""
-    first_senders = loaded.groupBy(*IPS_ECOLE.columns, "niveau").agg(F.min("file_name").alias("file_name"))
+def resent_rows(loaded: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
+    """Per file: its rows, the records that it is the first to bring, and the rest.
+
+    Files are ordered by their earliest receipt, with those that have none last, and then by name.
+    """
+    if receipts is None:
+        dated = loaded.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    else:
+        arrivals = receipts.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+        dated = lookup(loaded, arrivals, ["file_name"], "left")
+    first = F.min(F.struct(F.isnull("received_at"), "received_at", "file_name"))["file_name"]
+    first_senders = dated.groupBy(*IPS_ECOLE.columns, "niveau").agg(first.alias("file_name"))
     files = side_counts(loaded, first_senders, ["file_name"]).toDF("file_name", "row_count", "new_rows")
     new_rows = F.col("new_rows")
     return files.withColumns({"resent_rows": F.col("row_count") - new_rows, "is_resend": new_rows == 0})

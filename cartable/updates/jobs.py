@@ -63,9 +63,10 @@ def delivery_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery and count, per file, the rows that an earlier file or line already brought.
 
     Silver counts a record that is delivered twice as two, so a file sent again under another name should be taken
-    out before the delivery is applied.
+    out before the delivery is applied. Files count in the order of `delivery_receipts`, if there is one, else by name.
     """
-    return delivery.resent_rows(csv_delivery_load(spark, data_dir))
+    receipts = SchoolData.from_folder(spark, data_dir).optional_table("delivery_receipts")
+    return delivery.resent_rows(csv_delivery_load(spark, data_dir), receipts)
 
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ SCHEMAS = {
         for dataset in DATASETS
     },
     "delivery_lines": {"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.string()},
+    "delivery_receipts": {"file_name": pa.string(), "received_at": pa.timestamp("us")},
     "ips_feed": _ENVELOPE | dict.fromkeys(["topic", "op", "payload"], pa.string()),
     "effectifs_feed": _ENVELOPE
     | {"uai": pa.string()}

@@ -1,5 +1,7 @@
 """Audits and delivery checks on a few made-up, deliberately faulty rows, with results worked out by hand."""
 
+from datetime import datetime
+
 from cartable.functions.text import BYTE_ORDER_MARK
 from cartable.sources.datasets import IPS_COLLEGE, IPS_ECOLE
 from tests.made_up import OFFICIAL_LIST, delimited_line, delivery_of, enrolment_row, index_row
@@ -107,3 +109,11 @@ def test_a_delivery_is_compared_only_in_its_own_years(run):
     ]
     changes = run("delivery_diff", ips_ecole=stored, delivery_lines=delivery_of(*sent))
     assert_same_rows(changes.drop("niveau", "annee"), expected)
+
+
+def test_the_file_that_was_received_first_is_not_the_resent_one(run):
+    lines = [(name, line_no, text) for name in "abcd" for _, line_no, text in delivery_of(index_row())]
+    days = [("b", None), ("c", 2), ("d", 1), ("d", 9), ("never delivered", 1)]
+    receipts = [(name, day and datetime(2024, 11, day)) for name, day in days]
+    files = run("delivery_resent_rows", delivery_lines=lines, delivery_receipts=receipts)
+    assert_same_rows(files.select("file_name", "is_resend"), [("a", True), ("b", True), ("c", True), ("d", False)])
