@@ -63,7 +63,7 @@ def fit_toxicity(
     labelled = examples.dropna(subset="toxic")
     lexicons = with_mined(mine_terms(docs, labelled, max_terms, precision=0.9, evidence=12.0))
 
-    votes = vote(with_texts(docs, examples.select("key")), lexicons).select("key", "votes").distinct()
+    votes = vote(keyed_texts(docs), lexicons).select("key", "votes").distinct()
     voted = materialise(votes.join(examples, "key"))
     label_model, posteriors = _fit_label_model(voted, voter_names(lexicons))
     belief = F.coalesce(F.col("toxic").cast("double"), "posterior").alias("belief")
@@ -106,7 +106,8 @@ def _one_of_each_family(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _fit_label_model(voted: DataFrame, voters: Sequence[str]) -> tuple[LabelModel, DataFrame]:
     """The label model, and the `posterior` of each pattern of `votes`."""
     patterns = voted.groupBy("votes", F.col("toxic").cast("double").alias("toxic")).count().toArrow()
-    bits, known, counts = (column.to_numpy() for column in patterns.sort_by([("votes", "ascending")]).columns)
+    patterns = patterns.sort_by([("votes", "ascending"), ("toxic", "ascending")])
+    bits, known, counts = (column.to_numpy() for column in patterns.columns)
     votes = bits[:, None] >> np.arange(len(voters)) & 1
     accusing = [name not in PATTERNS and name != "courtesy" for name in voters]
     guess = np.where(votes[:, accusing].any(axis=1), 0.99, 0.001)
@@ -127,9 +128,10 @@ def _fit_logistic(examples: DataFrame, signs: list[str]) -> tuple[list[float], f
     rows, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("belief"), F.lit(0.0))).first()
     if min(toxic, rows - toxic) < 0.5:
         return [0.0] * len(signs), math.log((toxic + 1) / (rows - toxic + 1))
-    vectors = CountVectorizerModel.from_vocabulary(signs, "signs", "features", binary=True).transform(examples)
+    ordered = examples.coalesce(math.ceil(rows / EXAMPLES_PER_TASK)).sortWithinPartitions("key.text_hash")
+    vectors = CountVectorizerModel.from_vocabulary(signs, "signs", "features", binary=True).transform(ordered)
     sides = F.posexplode(F.array(1 - F.col("belief"), "belief")).alias("label", "weight")
-    weighted = vectors.select("features", sides).where("weight > 0").coalesce(math.ceil(rows / EXAMPLES_PER_TASK))
+    weighted = vectors.select("features", sides).where("weight > 0")
     learner = LogisticRegression(regParam=RIDGE / rows, standardization=False, weightCol="weight", maxIter=60, tol=1e-5)
     model = learner.fit(weighted)
     return model.coefficients.toArray().tolist(), model.intercept
