@@ -6,6 +6,7 @@ The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, qua
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,17 @@ from cartable.llm.token_files import TokenLayout, read_documents, write_token_fi
 from cartable.llm.toxicity import score_held_out
 from cartable.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
+TOKEN_FOLDER_SETTING = "spark.cartable.tokenFolder"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
-def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_file_index(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and list from the files where each one starts, with a checksum."""
-    return export_tokens(table(spark, data_dir, "documents"))
+    return export_tokens(table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def lattice_scores(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
@@ -93,11 +97,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_held_out(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
 
 
-def export_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files, by default to a new place in the shared folder, and read back their documents and `folder`."""
-    folder = folder or new_folder(docs.sparkSession, "tokens")
+def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files to the folder that the session names, or else to a new shared one, and list their documents."""
+    spark = docs.sparkSession
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or new_folder(spark, "tokens")
     write_token_files(docs, folder, _tokenizer_file(tokenizer_dir, TOKENIZER_FILE), TokenLayout(END_ID))
-    return read_documents(docs.sparkSession, folder).withColumn("folder", F.lit(folder))
+    logger.info("wrote the token files to %s", folder)
+    return read_documents(spark, folder)
 
 
 def fit_language_mixture(docs: DataFrame, labels: DataFrame) -> tuple[Mixture, DataFrame]:

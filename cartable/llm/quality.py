@@ -49,7 +49,8 @@ def judge_quality(
     not needed. A null language or source is a group like any other, null text has no words, and repeated rows each get
     the same verdict.
     """
-    counted = docs.select(row_key().alias("key"), "lang", "source", F.inline(F.array(text_statistics(whole_text()))))
+    origin = (F.col(name).cast("string") for name in GROUPINGS[0])
+    counted = docs.select(row_key().alias("key"), *origin, F.inline(F.array(text_statistics(whole_text()))))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     groups = F.array(*(F.to_json(F.array(*names).cast("array<string>")) for names in GROUPINGS))
     failed = (F.col("n_words") < MIN_WORDS) | repetitive

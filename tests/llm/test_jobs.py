@@ -5,7 +5,7 @@ import re
 import pytest
 
 import corpus_pipeline
-from cartable.llm import jobs
+from cartable.llm import corpus, jobs
 from cartable.llm.corpus import table
 from cartable.sources.scratch import materialise
 from tests.llm.made_up import odd_rows, prose, reworded, words, write_corpus
@@ -38,7 +38,20 @@ def test_every_row_gets_a_result_when_no_text_has_a_word(spark, tmp_path, job):
     assert not re.search("Cartesian|NestedLoop" + "|Python|Arrow|Pandas" * (job in NATIVE_JOBS), executed_plan(result))
 
 
-def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
+@pytest.mark.parametrize("job", [jobs.repeated_paragraphs, jobs.repeated_strings])
+def test_the_plan_without_broadcasts_gives_the_same_rows(spark, configure, monkeypatch, tmp_path, job):
+    rows = [(n, f"{prose(n)}\n{reworded(prose(n % 3, 200), n)}") for n in range(12)]
+    data_dir = write_corpus(tmp_path, documents=rows + odd_rows())
+    expected = job(spark, data_dir).collect()
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", -1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    result = job(spark, data_dir)
+    assert "Broadcast" not in executed_plan(result)
+    assert_same_rows(result, expected)
+
+
+def test_the_decisions_of_each_stage_take_effect(spark, configure, tmp_path):
+    configure({jobs.TOKEN_FOLDER_SETTING: str(tmp_path / "token files")})
     languages = ["north", "north", "north", "north", "south"]
     clean = [(n, prose(n, 150, languages[n % 5]), languages[n % 5]) for n in range(300)]
     item = prose("item", 30)
@@ -61,3 +74,4 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     assert_same_rows(zip(uncontaminated), zip(sound))
     assert set(mixed) < set(sound) and sum(doc_id in range(4, 300, 5) for doc_id in mixed) > 90
     assert_same_rows(zip(written), zip(mixed))
+    assert list((tmp_path / "token files").glob("*.arrows"))
