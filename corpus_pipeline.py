@@ -39,7 +39,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return each document's place in them, its checksum and their folder."""
+    """Write token files to `spark.cartable.tokenFolder`, and return each document's place in them and its checksum."""
     return export_tokens(docs)
 
 
