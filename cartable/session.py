@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Silver has some dozens of partitions, which are listed sooner in a loop than by a job for every read.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A refresh or a batch generates more classes than the default cache holds, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building wide plans.
