@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartable.llm.corpus import join_side, sharing_a_value
 from cartable.llm.hashing import odd_numbers, scramble
-from cartable.llm.tasks import map_rows
+from cartable.llm.tasks import chunks, map_rows
 from cartable.llm.union_find import linked_groups
 from cartable.operators.joins import lookup
 from cartable.sources.scratch import materialise
@@ -70,15 +70,8 @@ def similar_groups(
     cells = _cells(distinct)
     colliding = sketches.join(join_side(cells.select("node").distinct()), "node", "left_semi")
     sets = materialise(sets_of(colliding).dropDuplicates(["node"]))
-    members = materialise(cells.join(colliding.select("node", (F.col("size") + SET_WEIGHT).alias("weight")), "node"))
-    blocks = members.groupBy("cell").agg(_blocks(F.sum("weight"), block_shingles).alias("blocks"))
-    split = join_side(blocks.where("blocks > 1"))
-
-    links = _verified_links(_tiles_within_blocks(members, split), sets, similarity)
-    roots = join_side(linked_groups(links))
-    if not split.isEmpty():
-        tiles = _tiles_across_blocks(members.join(split, "cell", "left_semi"), roots, block_shingles)
-        roots = join_side(linked_groups(links.union(_verified_links(tiles, sets, similarity))))
+    members = materialise(cells.join(colliding.select("node", "size"), "node"))
+    roots = _verified_groups(members, sets, Fraction(similarity).limit_denominator(10_000), block_shingles)
 
     grouped = roots.union(roots.select("root", "root").distinct())
     copies = copied.join(roots.toDF("original", "root"), "original", "left")
@@ -97,6 +90,42 @@ def _cells(sketches: DataFrame) -> DataFrame:
     return materialise(lookup(shared, least, ["bucket"]).select("cell", "node").distinct())
 
 
+def _verified_groups(members: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+    """The `linked_groups` of all links inside cells: first those inside blocks, then those that are still open."""
+    members = members.withColumn("weight", F.col("size") + SET_WEIGHT)
+    blocks = members.groupBy("cell").agg(_blocks(F.sum("weight"), block_shingles).alias("blocks"))
+    split = join_side(blocks.where("blocks > 1"))
+    links = _verified_links(_tiles_within_blocks(members, split), sets, threshold)
+    roots = join_side(linked_groups(links))
+    if split.isEmpty():
+        return roots
+    contenders = _able_to_link(members.join(split, "cell", "left_semi"), sets, threshold)
+    across = _verified_links(_tiles_across_blocks(contenders, roots, block_shingles), sets, threshold)
+    return join_side(linked_groups(links.union(across)))
+
+
+def _able_to_link(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members without so many shingles that no other member has that they can have no link.
+
+    Texts that only share a common passage collide in great numbers. This sets them aside in linear time.
+    """
+
+    def owners(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """The different shingles of many sets, each with the one node that has it, or with -1."""
+        for chunk in chunks(rows, lambda row: len(row[1]) // 8, BLOCK_SHINGLES):
+            nodes, values = zip(*chunk)
+            hashes = np.frombuffer(b"".join(values), np.int64)
+            different, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+            yield different, np.where(counts == 1, np.repeat(nodes, [len(own) // 8 for own in values])[firsts], -1)
+
+    lists = map_rows(sets.join(members, "node", "left_semi"), owners, "shingle array<long>, node array<long>")
+    holders = lists.select(F.inline(F.arrays_zip("shingle", "node"))).groupBy("shingle")
+    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("chunks")).where("chunks = 1 AND node >= 0")
+    shared = F.col("size") - F.coalesce("count", F.lit(0))
+    able = shared * threshold.denominator >= F.col("size").cast("long") * threshold.numerator
+    return materialise(members.join(private.groupBy("node").count(), "node", "left").where(able).drop("count"))
+
+
 def _blocks(weight: Column, block_shingles: int) -> Column:
     return F.ceil(weight / block_shingles).cast("int")
 
@@ -131,9 +160,7 @@ def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_shingles: i
     )
 
 
-def _verified_links(tiles: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    threshold = Fraction(similarity).limit_denominator(10_000)
-
+def _verified_links(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (_, low, high), members in groupby(rows, lambda row: row[:3]):
             nodes, roots, blocks, shingles = zip(*(row[3:] for row in members))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cartable.llm import banding
 from cartable.llm.banding import Bands
 from cartable.llm.hashing import odd_numbers, scramble
 from cartable.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups, super_minhash
@@ -57,6 +58,21 @@ def test_groups_are_those_of_all_pairs_however_cells_are_split(spark, block_shin
     assert_same_rows(groups, by_sql("near_duplicates", rows))
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, monkeypatch):
+    compared, tiles_across_blocks = [], banding._tiles_across_blocks
+
+    def counting(members, *arguments):
+        compared.append(members.select("node").distinct().count())
+        return tiles_across_blocks(members, *arguments)
+
+    monkeypatch.setattr(banding, "_tiles_across_blocks", counting)
+    rows = [(n, f"{prose('common', 100)} {prose(n, 30)}") for n in range(150)]
+    docs = frame(spark, [*rows, (150, reworded(rows[7][1], 110))])
+    groups = near_duplicate_groups(docs, Likeness(3, 0.85, block_shingles=1_500))
+    assert_same_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(150, 7)])
+    assert compared == [2]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [*enumerate(variants(2, 25, 5)), *odd_rows()]
     firsts = first_of_group([shingles(row[1], 5) for row in rows], "0.8")
