@@ -18,24 +18,28 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, filterfalse
+from itertools import chain, filterfalse, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartable.llm.corpus import row_key, text_bytes
-from cartable.llm.tasks import map_rows
+from cartable.llm.corpus import keyed_texts, text_bytes
+from cartable.llm.tasks import chunks, map_rows
 from cartable.sources.folders import Folder
 
 MANIFEST = "shard int, file string, n_tokens long, n_sequences long, batch_sequences int, batch_offsets array<long>"
-CACHED_WORDS = 690_000
-WORDS_AT_ONCE = 1024
+CACHED_WORDS = 1_350_000
+BYTES_AT_ONCE = 2 << 20
+WORDS_AT_ONCE = 256
+# New words are encoded many at a time, each followed by this rare word, whose id shows where it ends.
+DIVIDER = " \x01 "
 # A tokenizer that encodes this like its words one by one takes no notice of white space.
 PROBE = " One  two's\tthree,\n\n4 56\r\n(été)\x0b-\x0cend. "
 
@@ -68,12 +72,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, layout:
             shard = TaskContext.get().partitionId()
             name = f"tokens-{shard:06d}-{uuid.uuid4().hex}.arrows"
             encoder = _Encoder(definition, layout.end_id)
-            encoded = ((doc_id, encoder.encode(text)) for doc_id, text in chain([first], rows))
+            encoded = encoder.encode(chain([first], rows))
             n_tokens, offsets = _write_stream(f"{folder}/{name}", _batches(encoded, encoder.id_type, layout))
             yield shard, name, n_tokens, -(-n_tokens // layout.sequence_length), layout.batch_sequences, offsets
 
-    keyed = docs.select(row_key().alias("key"), text_bytes().alias("text")).select("key.*", "text")
-    ordered = keyed.repartitionByRange(shards, "doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
+    # The input partition tells copies of one row apart, so that even those can be spread over shards.
+    keyed = keyed_texts(docs).select("key.*", F.spark_partition_id().alias("origin"), "text")
+    order = ("doc_id", "text_hash")
+    ordered = keyed.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order)
     map_rows(ordered.select("doc_id", "text"), write, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
@@ -132,29 +138,44 @@ class _Encoder:
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.id_type).tobytes()
-        self._by_words = self._whole(PROBE) == b"".join(map(self._whole, PROBE.split()))
+        self._divider = self._ids(DIVIDER)
+        one_by_one = np.concatenate([self._ids(word) for word in PROBE.split()])
+        self._by_words = len(self._divider) == 1 and np.array_equal(self._ids(PROBE), one_by_one)
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        if not self._by_words:
-            return self._whole(text.decode(errors="replace")) + self._end
+    def encode(self, rows: Iterable[tuple]) -> Iterator[tuple]:
+        """For each id and text: the id, and the bytes of the text's ids and the end id."""
+        for chunk in chunks(rows, lambda row: len(row[1]) + 64, BYTES_AT_ONCE):
+            doc_ids, texts = zip(*chunk)
+            encoded = self._word_by_word(texts) if self._by_words else map(self._whole, texts)
+            yield from zip(doc_ids, (ids + self._end for ids in encoded))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
+
+    def _whole(self, text: bytes) -> bytes:
+        return self._ids(text.decode(errors="replace")).tobytes()
+
+    def _word_by_word(self, texts: tuple[bytes, ...]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        words = text.split()
-        new = list(set(filterfalse(self._known.__contains__, words)))
+            # The words that came first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
+        new = list(filterfalse(self._known.__contains__, different))
         for start in range(0, len(new), WORDS_AT_ONCE):
             self._learn(new[start : start + WORDS_AT_ONCE])
-        return b"".join(map(self._known.__getitem__, words)) + self._end
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
+        ids = pa.array(list(map(self._known.__getitem__, different)), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
     def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.id_type).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self.id_type.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(bounds, bounds[1:]))))
+        ids = self._ids(DIVIDER.encode().join([*words, b""]).decode(errors="replace"))
+        ends = (np.flatnonzero(ids == self._divider[0]) * ids.itemsize).tolist()
+        data, size = ids.tobytes(), ids.itemsize
+        pieces = [data[before + size : end] for before, end in zip([-size, *ends], ends)]
+        # If a word gave the divider's id itself, the cuts are not to be trusted.
+        self._known.update(zip(words, pieces if len(pieces) == len(words) else map(self._whole, words)))
 
 
 def _batches(encoded: Iterable[tuple], id_type: np.dtype, layout: TokenLayout) -> Iterator[pa.RecordBatch]:

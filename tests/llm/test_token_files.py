@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cartable.llm.token_files import TokenFile, TokenLayout, read_documents, read_manifest, write_token_files
+from cartable.llm import token_files
+from cartable.llm.token_files import DIVIDER, TokenFile, TokenLayout, read_documents, read_manifest, write_token_files
 from tests.llm.made_up import frame, odd_rows, prose
 
 LAYOUT = TokenLayout(end_id=1, sequence_length=16, batch_sequences=4)
-ROWS = [*((n * 7 % 40, prose(n, n) + ' ""!') for n in range(40)), *odd_rows()]
+ROWS = [*((n * 7 % 40, prose(n, n) + ' ""!') for n in range(40)), (41, f"a{DIVIDER}b"), *odd_rows()]
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -20,7 +21,9 @@ def tokenizer_file(name="word_bpe_49k.json"):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_documents_come_back_whole_and_in_order(spark, tmp_path, name):
+def test_documents_come_back_whole_and_in_order(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
+    monkeypatch.setattr(token_files, "BYTES_AT_ONCE", 500)
     write_token_files(frame(spark, ROWS), str(tmp_path), tokenizer_file(name), LAYOUT)
     found = read_documents(spark, str(tmp_path), with_ids=True).orderBy("start").collect()
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
