@@ -14,6 +14,10 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 Item = TypeVar("Item")
 
+# Spark's default batches of long texts cost each task some hundred MB outside the heap, in the JVM and in Python.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 INPUT_ROWS = 1024
 OUTPUT_ELEMENTS = 1 << 18
 
@@ -22,7 +26,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Turn the rows of each partition into rows of `schema`. `work` sees tuples; they travel as Arrow batches."""
+    """Turn the rows of each partition into rows of `schema`. `work` sees tuples; they travel as Arrow batches.
+
+    A session that has not set the size of those batches gets a small one, and keeps it.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
     sized = [at for at, field in enumerate(fields) if isinstance(field.dataType, (ArrayType, BinaryType, StringType))]
@@ -34,6 +43,7 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]]
         for chunk in chunks(work(_tuples(batches)), elements, OUTPUT_ELEMENTS):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), arrow_schema)]
             yield pa.record_batch(columns, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.toDF(*(f"input_{at}" for at in range(len(rows.columns)))).mapInArrow(run, fields)
 
