@@ -18,7 +18,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, filterfalse, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -141,7 +141,7 @@ class _Encoder:
         self._divider = self._ids(DIVIDER)
         one_by_one = np.concatenate([self._ids(word) for word in PROBE.split()])
         self._by_words = len(self._divider) == 1 and np.array_equal(self._ids(PROBE), one_by_one)
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, rows: Iterable[tuple]) -> Iterator[tuple]:
         """For each id and text: the id, and the bytes of the text's ids and the end id."""
@@ -159,23 +159,33 @@ class _Encoder:
     def _word_by_word(self, texts: tuple[bytes, ...]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array(texts).view(pa.string()))
         words = split.values.view(pa.binary()).dictionary_encode()
-        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > CACHED_WORDS:
-            # The words that came first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        new = list(filterfalse(self._known.__contains__, different))
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            self._learn(new[start : start + WORDS_AT_ONCE])
-        ids = pa.array(list(map(self._known.__getitem__, different)), pa.binary()).take(words.indices)
+        ids = self._ids_of(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _ids_of(self, different: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each of these words. Those that are new are encoded and remembered."""
+        places = pc.index_in(self._known_words, value_set=different)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(different), bool)
+        is_new[known] = False
+        new = different.filter(is_new)
+        runs = (new[start : start + WORDS_AT_ONCE].to_pylist() for start in range(0, len(new), WORDS_AT_ONCE))
+        new_ids = pa.array([ids for run in runs for ids in self._each(run)], pa.binary())
+        found = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+
+        # When there are too many, the words that came first stay, as they are mostly the frequent ones.
+        staying = CACHED_WORDS if len(places) <= CACHED_WORDS else CACHED_WORDS // 2
+        self._known_words = pa.concat_arrays([self._known_words[:staying], new])
+        self._known_ids = pa.concat_arrays([self._known_ids[:staying], new_ids])
+        return found.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
+
+    def _each(self, words: list[bytes]) -> list[bytes]:
         ids = self._ids(DIVIDER.encode().join([*words, b""]).decode(errors="replace"))
         ends = (np.flatnonzero(ids == self._divider[0]) * ids.itemsize).tolist()
+        if len(ends) != len(words):
+            # One of the words gave the divider's id itself.
+            return [self._whole(word) for word in words]
         data, size = ids.tobytes(), ids.itemsize
-        pieces = [data[before + size : end] for before, end in zip([-size, *ends], ends)]
-        # If a word gave the divider's id itself, the cuts are not to be trusted.
-        self._known.update(zip(words, pieces if len(pieces) == len(words) else map(self._whole, words)))
+        return [data[before + size : end] for before, end in zip([-size, *ends], ends)]
 
 
 def _batches(encoded: Iterable[tuple], id_type: np.dtype, layout: TokenLayout) -> Iterator[pa.RecordBatch]:
