@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import ahocorasick
 import numpy as np
@@ -31,18 +31,19 @@ SEED_WORDS = {
 }
 SEED_LEXICONS = {name: [f" {word.replace('_', ' ')} " for word in words.split()] for name, words in SEED_WORDS.items()}
 
-# Ways of writing that often go with abuse, as Java patterns on the raw text.
+# Ways of writing that often go with abuse, as RE2 patterns on the raw bytes.
 PATTERNS = {
     "name_calling": r"[Yy]ou(?: are|'re) (?:such an?|nothing but|a total|an absolute) ",
     "shouting": r"[A-Z]{4}[ ,!]{1,3}[A-Z]{2,20}[ ,!]{1,3}[A-Z]{3}",
     "exclaiming": r"!!!|\?!\?",
-    "masked_word": r"[*#@$](?<=[a-z].)[*#@$]{0,2}[a-z]{1,4}(?![\w.])",
+    "masked_word": r"[a-z][*#@$]{1,3}[a-z]{1,4}(?:[^\w.]|$)",
 }
 
 MINED_VOTERS = 8
 STEM_LENGTHS = range(3, 9)
 LONGEST_WORD = 40
 WORDS_AT_ONCE = 1_500_000
+BYTES_AT_ONCE = 1 << 20
 
 # What separates words: ASCII other than letters, and the blocks of Unicode that hold punctuation, symbols and emoji.
 ASCII_SEPARATORS = bytes(value if value > 127 or chr(value).isalpha() else ord(" ") for value in range(256))
@@ -78,15 +79,23 @@ def vote(texts: DataFrame, lexicons: Mapping[str, Sequence[str]], watched: Seque
         for term in bits:
             automaton.add_word(term, term)
         automaton.make_automaton()
-        for key, text, votes in rows:
+        for key, text, votes in with_pattern_votes(rows):
             found = {term for _, term in automaton.iter(spaced(text))}
             for term in found:
                 votes |= bits[term]
             yield key, votes, sorted(found & listed)
 
-    fired = (F.col("text").cast("string").rlike(pattern).cast("long") for pattern in PATTERNS.values())
-    by_pattern = sum(F.shiftleft(vote, number) for number, vote in enumerate(fired))
-    return map_rows(texts.select("key", "text", by_pattern), match, f"{KEY}, votes long, terms array<string>")
+    return map_rows(texts.select("key", "text"), match, f"{KEY}, votes long, terms array<string>")
+
+
+def with_pattern_votes(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Each key and text with one bit per pattern. Arrow's matcher reads every byte once, where Java's backtracks."""
+    for chunk in chunks(rows, lambda row: len(row[1]) + 64, BYTES_AT_ONCE):
+        keys, texts = zip(*chunk)
+        column, votes = pa.array(texts, pa.large_binary()), np.zeros(len(texts), np.int64)
+        for number, pattern in enumerate(PATTERNS.values()):
+            votes[pc.match_substring_regex(column, pattern).to_numpy(zero_copy_only=False)] |= 1 << number
+        yield from zip(keys, texts, votes.tolist())
 
 
 def mine_terms(docs: DataFrame, examples: DataFrame, count: int, precision: float, evidence: float) -> list[str]:

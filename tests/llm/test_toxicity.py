@@ -8,6 +8,7 @@ import pytest
 
 from cartable.llm.label_model import LabelModel
 from cartable.llm.toxicity import fit_toxicity, score_held_out
+from cartable.llm.voters import PATTERNS, with_pattern_votes
 from tests.llm.made_up import frame, odd_rows, words
 from tests.support import assert_same_rows
 
@@ -21,6 +22,24 @@ def text(seed, abuse=()):
     return " ".join(own)
 
 
+def test_each_pattern_fires_on_its_own_way_of_writing():
+    expected = {
+        "": set(),
+        "You're such a grux": {"name_calling"},
+        "you are such fun": set(),
+        "STOP IT NOW!!!": {"shouting", "exclaiming"},
+        "NASA and the ESA!!": set(),
+        "what?!?": {"exclaiming"},
+        "a gr**x": {"masked_word"},
+        "a gr#xé here": {"masked_word"},
+        "write to me@host.example, 2*x or #tag": set(),
+        "calm " * 300_000 + "!!!": {"exclaiming"},
+        "after the long one": set(),
+    }
+    voted = with_pattern_votes((own, own.encode()) for own in expected)
+    assert {own: {name for at, name in enumerate(PATTERNS) if bits >> at & 1} for own, _, bits in voted} == expected
+
+
 def test_accuracies_and_a_correlation_are_learned_without_labels():
     dice = np.random.default_rng(0)
     truth = dice.random(40_000) < 0.3
