@@ -12,16 +12,26 @@ from tests.llm.made_up import odd_rows, prose, reworded, words, write_corpus
 from tests.support import assert_same_rows, executed_plan
 
 NATIVE_JOBS = [jobs.language_mix, jobs.quality_verdicts]
-JOBS = [
-    *NATIVE_JOBS,
-    jobs.token_file_index,
-    jobs.lattice_scores,
+# These join lists of documents, which are broadcast only while they are small.
+JOBS_WITH_LISTS = [
     jobs.repeated_paragraphs,
     jobs.near_duplicates,
     jobs.repeated_strings,
     jobs.benchmark_leaks,
     jobs.toxicity_scores,
 ]
+JOBS = [*NATIVE_JOBS, jobs.token_file_index, jobs.lattice_scores, *JOBS_WITH_LISTS]
+
+
+@pytest.fixture
+def forbid_broadcasts(configure, monkeypatch):
+    """Once called, joins take the plans that they take on a large corpus."""
+
+    def forbid():
+        monkeypatch.setattr(corpus, "BROADCAST_ROWS", -1)
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+    return forbid
 
 
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
@@ -38,19 +48,23 @@ def test_every_row_gets_a_result_when_no_text_has_a_word(spark, tmp_path, job):
     assert not re.search("Cartesian|NestedLoop" + "|Python|Arrow|Pandas" * (job in NATIVE_JOBS), executed_plan(result))
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_paragraphs, jobs.repeated_strings])
-def test_the_plan_without_broadcasts_gives_the_same_rows(spark, configure, monkeypatch, tmp_path, job):
+@pytest.mark.parametrize("job", JOBS_WITH_LISTS)
+def test_the_plan_without_broadcasts_gives_the_same_rows(spark, forbid_broadcasts, tmp_path, job):
     rows = [(n, f"{prose(n)}\n{reworded(prose(n % 3, 200), n)}") for n in range(12)]
-    data_dir = write_corpus(tmp_path, documents=rows + odd_rows())
+    labels = [(n, 1, int(n % 3 == 0)) for n in range(12)]
+    benchmark = [(1, prose(5)), (2, prose("no id")), (3, prose("twice"))]
+    data_dir = write_corpus(tmp_path, documents=rows + odd_rows(), labels=labels, benchmark=benchmark)
     expected = job(spark, data_dir).collect()
-    monkeypatch.setattr(corpus, "BROADCAST_ROWS", -1)
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    forbid_broadcasts()
     result = job(spark, data_dir)
     assert "Broadcast" not in executed_plan(result)
     assert_same_rows(result, expected)
 
 
-def test_the_decisions_of_each_stage_take_effect(spark, configure, tmp_path):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_the_decisions_of_each_stage_take_effect(spark, configure, forbid_broadcasts, tmp_path, as_if_large):
+    if as_if_large:
+        forbid_broadcasts()
     configure({jobs.TOKEN_FOLDER_SETTING: str(tmp_path / "token files")})
     languages = ["north", "north", "north", "north", "south"]
     clean = [(n, prose(n, 150, languages[n % 5]), languages[n % 5]) for n in range(300)]

@@ -2,6 +2,7 @@
 
 import math
 import os
+import struct
 import zlib
 from collections import Counter
 
@@ -42,6 +43,19 @@ def test_the_recursions_sum_over_all_segmentations():
     assert lattice.expected_counts(matrix, np.array(counts), weights) == pytest.approx([uses[p] for p in ALL_PIECES])
 
 
+def test_the_scores_of_a_unigram_file_are_used_as_they_are(tmp_path):
+    def entry(piece, score, kind=1):
+        """A piece as SentencePiece stores it, in protocol buffers. Kinds: 1 normal, 2 unknown, 3 control."""
+        text = piece.encode()
+        fields = bytes([0x0A, len(text)]) + text + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    pieces = [entry(piece.decode().replace(" ", "▁"), score) for piece, score in VOCABULARY.items()]
+    model_file = tmp_path / "unigram.model"
+    model_file.write_bytes(b"".join([entry("<unk>", 0.0, 2), entry("</s>", 0.0, 3), *pieces]))
+    assert read_vocabulary(str(model_file)) == VOCABULARY
+
+
 def test_without_training_the_score_is_the_marginal_under_the_vocabulary(spark):
     total = sum(map(math.exp, ALL_PIECES.values())) + math.exp(-4.0)
     marginal = sum(weight(pieces, total) for pieces in segmentations(b" abab a bab")) * math.exp(-4.0) / total
