@@ -25,11 +25,11 @@ CHARACTERS_AT_ONCE = 1 << 19
 class LeakRule:
     """What counts as a leak. Texts are compared in lower case, with each run of white space as one space.
 
-    An item is cut into as many equal passages of `passage_length` characters or more as fit, so a part of a long item
-    is found too; a shorter item is one passage. A document leaks the item if some stretch of it is within `edit_rate`
-    edits per character of a passage. An item under `min_length` characters would be found by chance, and is no
-    evidence. The benchmark is searched in blocks of about `block_characters`, each in one pass over the corpus.
-    Neither that nor `q` changes the result.
+    Every stretch of an item with `passage_length` characters or more is a passage, wherever it starts; a shorter item
+    is one passage. A document leaks the item if some stretch of it is within `edit_rate` edits per character of a
+    passage. An item under `min_length` characters would be found by chance, and is no evidence. The benchmark is
+    searched in blocks of about `block_characters`, each in one pass over the corpus. Neither that nor `q` changes the
+    result.
     """
 
     edit_rate: float = 0.1
@@ -42,12 +42,16 @@ class LeakRule:
         if not 0 <= self.edit_rate < 1 or min(self.passage_length, self.min_length, self.q) < 1:
             raise ValueError("the edit rate must be from 0 to below 1, and lengths must be positive")
 
-    def passages(self, item: str) -> list[str]:
-        parts = max(len(item) // self.passage_length, 1) if len(item) >= self.min_length else 0
-        return [item[part * len(item) // parts : (part + 1) * len(item) // parts] for part in range(parts)]
+    def lengths(self) -> list[int]:
+        """The lengths of passage that decide for all others: the shortest with each budget, below twice the least.
 
-    def budget(self, passage: str) -> int:
-        return math.floor(self.edit_rate * len(passage) + 1e-9)
+        A passage of twice `passage_length` or more that is within the rate has a half that is within it too.
+        """
+        longer = range(self.passage_length + 1, 2 * self.passage_length)
+        return [self.passage_length, *(size for size in longer if self.budget(size) > self.budget(size - 1))]
+
+    def budget(self, length: int) -> int:
+        return math.floor(self.edit_rate * length + 1e-9)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -78,15 +82,18 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    def cut(items: Iterator[tuple]) -> Iterator[tuple]:
-        return ((item_id, passage) for item_id, text in items for passage in rule.passages(_normalise(text)))
+    def normalised(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for item_id, text in rows:
+            if len(item := _normalise(text)) >= rule.min_length:
+                pieces = _overlapping_pieces(item, 2 * rule.passage_length)
+                yield from ((item_id, piece) for piece in pieces if len(piece) >= min(len(item), rule.passage_length))
 
-    items = benchmark.select(F.col("item_id").cast("long"), text_bytes())
-    passages = materialise(map_rows(items, cut, "item_id long, passage string").distinct())
-    blocks = math.ceil((passages.agg(F.sum(F.length("passage"))).first()[0] or 1) / rule.block_characters)
+    texts = benchmark.select(F.col("item_id").cast("long"), text_bytes())
+    items = materialise(map_rows(texts, normalised, "item_id long, item string").distinct())
+    blocks = math.ceil((items.agg(F.sum(F.length("item"))).first()[0] or 1) / rule.block_characters)
 
     def search(block: int) -> DataFrame:
-        own = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == block).collect()
+        own = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block).collect()
         work = partial(_search, [tuple(row) for row in own], rule)
         return materialise(map_rows(keyed_texts(docs), work, f"{KEY}, item_id long, edits int"))
 
@@ -102,15 +109,21 @@ def _overlapping_pieces(text: str, overlap: int) -> Iterator[str]:
     return (text[start : start + CHARACTERS_AT_ONCE + overlap] for start in range(0, len(text), CHARACTERS_AT_ONCE))
 
 
-def _search(passages: list[tuple], rule: LeakRule, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _search(items: list[tuple], rule: LeakRule, rows: Iterator[tuple]) -> Iterator[tuple]:
+    deciding = rule.lengths()
     by_q = defaultdict(list)
-    for item_id, passage in passages:
-        budget = rule.budget(passage)
-        by_q[min(rule.q, len(passage) // (budget + 1))].append((item_id, passage, budget))
-    indexes = [(group, QGramIndex(*list(zip(*group))[1:], q)) for q, group in by_q.items()]
-    # Many texts are searched as one. No passage holds a line end, and no band reaches across this many of them.
-    wall = "\n" * (6 * max((rule.budget(passage) for _, passage in passages), default=0) + 2)
-    overlap = max((len(passage) + rule.budget(passage) for _, passage in passages), default=0)
+    for item_id, item in items:
+        lengths = [min(length, len(item)) for length in deciding]
+        budgets = [rule.budget(length) for length in lengths]
+        q = min(rule.q, *(length // (budget + 1) for length, budget in zip(lengths, budgets)))
+        by_q[q].append((item_id, item, budgets, lengths))
+    indexes = []
+    for q, group in by_q.items():
+        item_ids, patterns, budgets, lengths = zip(*group)
+        indexes.append((item_ids, QGramIndex(patterns, budgets, q, lengths)))
+    # Many texts are searched as one. No passage holds a line end, and no match reaches across this many of them.
+    wall = "\n" * (6 * rule.budget(deciding[-1]) + 2)
+    overlap = deciding[-1] + rule.budget(deciding[-1])
 
     pieces = ((key, piece) for key, text in rows for piece in _overlapping_pieces(_normalise(text), overlap))
     for chunk in chunks(pieces, lambda row: len(row[1]) + len(wall), CHARACTERS_AT_ONCE):
@@ -118,8 +131,8 @@ def _search(passages: list[tuple], rule: LeakRule, rows: Iterator[tuple]) -> Ite
         starts = list(accumulate((len(text) + len(wall) for text in texts), initial=len(wall)))
         joined = code_points(wall.join(["", *texts, ""]))
         fewest: dict[tuple, int] = {}
-        for group, index in indexes:
+        for item_ids, index in indexes:
             for pattern, end, edits in index.search(joined):
-                leak = bisect_left(starts, end) - 1, group[pattern][0]
+                leak = bisect_left(starts, end) - 1, item_ids[pattern]
                 fewest[leak] = min(edits, fewest.get(leak, edits))
         yield from ((keys[row], item_id, edits) for (row, item_id), edits in fewest.items())

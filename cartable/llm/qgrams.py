@@ -2,6 +2,7 @@
 
 An edit spoils at most q of a pattern's q-grams. So a stretch of text within k edits of a pattern of m characters
 shares m + 1 - q(k + 1) of them or more, all on k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991).
+The same holds for any window of a pattern, so the shared q-grams are counted in windows that slide along each band.
 """
 
 from __future__ import annotations
@@ -22,35 +23,47 @@ def code_points(text: str) -> np.ndarray:
 
 
 class QGramIndex:
-    """Patterns with their edit budgets, for a `q` that leaves each of them a q-gram whatever the edits."""
+    """Patterns with their edit budgets, for a `q` that leaves each of them a q-gram whatever the edits.
 
-    def __init__(self, patterns: Sequence[str], budgets: Sequence[int], q: int):
+    Patterns are matched whole, unless each has a row of `lengths` and a row of as many `budgets`. Then every window
+    of one of those lengths is matched, at any offset in the pattern, within the budget for that length.
+    """
+
+    def __init__(self, patterns: Sequence[str], budgets: Sequence, q: int, lengths: Sequence | None = None):
         self._factors = odd_numbers(q, seed=5).astype(np.uint32)
-        self._sizes = np.array([len(pattern) for pattern in patterns])
-        self._budgets = np.array(budgets)
-        self._needed = self._sizes + 1 - q * (self._budgets + 1)
-        self._letters = np.array(patterns).view(np.uint32).reshape(len(patterns), -1).T
+        sizes = np.array([len(pattern) for pattern in patterns])
+        self._lengths = np.reshape(sizes if lengths is None else lengths, (len(patterns), -1)).T
+        self._budgets = np.reshape(budgets, (len(patterns), -1)).T
+        self._needed = self._lengths + 1 - q * (self._budgets + 1)
+        # An offset counts characters through all patterns, one after the other.
+        self._letters = code_points("".join(patterns))
+        self._owners = np.repeat(np.arange(len(patterns)), sizes)
+        self._ends = np.cumsum(sizes)
+        self._starts = self._ends - sizes
         # Diagonals are counted in strips. A band is two strips, so any alignment within budget lies in one band.
-        self._strip_bits = max(budgets).bit_length()
+        self._strip_bits = int(self._budgets.max()).bit_length()
 
-        grams = self._sizes - q + 1
+        grams = sizes - q + 1
         self._slot_bits = (int(grams.sum()) * SLOTS_PER_GRAM).bit_length()
         slots = np.concatenate([self._slots(code_points(pattern)) for pattern in patterns])
-        order = np.argsort(slots)
-        # An entry holds the pattern in its high half, and the offset in it taken from 2³¹ in its low half.
-        patterns_of = np.repeat(np.arange(len(patterns)), grams)
-        self._entries = ((patterns_of << 32) + (1 << 31) - _ranges(np.zeros_like(grams), grams))[order]
+        self._offsets = _ranges(self._starts, grams)[np.argsort(slots)]
         self._bounds = np.zeros((1 << self._slot_bits) + 1, np.int32)
         np.add.at(self._bounds, slots + 1, 1)
         self._taken = self._bounds[1:] > 0
         np.cumsum(self._bounds, out=self._bounds)
 
     def search(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Matches within budget as (pattern, end in the text, edits): the best of each band, so none is missed."""
-        for patterns, diagonals in self._regions(text):
-            for start in range(0, len(patterns), REGIONS_AT_ONCE):
-                part = slice(start, start + REGIONS_AT_ONCE)
-                yield from self._align(text, patterns[part], diagonals[part])
+        """Matches within budget as (pattern, end in the text, edits): the best from each offset in each band."""
+        for hits in self._hits(text):
+            for windows in self._windows(hits):
+                offsets, diagonals = self._with_matching_core(text, *windows)
+                for start in range(0, len(offsets), REGIONS_AT_ONCE):
+                    part = slice(start, start + REGIONS_AT_ONCE)
+                    patterns = self._owners[offsets[part]]
+                    lengths = self._lengths[:, patterns]
+                    budgets = np.where(offsets[part] + lengths <= self._ends[patterns], self._budgets[:, patterns], -1)
+                    ends, edits = self._align(text, offsets[part], diagonals[part], lengths, budgets)
+                    yield from zip(*(values[edits >= 0].tolist() for values in (patterns, ends, edits)))
 
     def _slots(self, text: np.ndarray) -> np.ndarray:
         """The slot of each q-gram. Different ones may share a slot, which only lets more regions through."""
@@ -60,39 +73,85 @@ class QGramIndex:
             hashes += text[offset : offset + count] * factor
         return hashes >> 32 - self._slot_bits
 
-    def _regions(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pattern and first diagonal of each band that holds enough shared q-grams."""
+    def _hits(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """Shared q-grams in order, once in each of their two bands: the band in the high half, then the offset."""
         slots = self._slots(text)
         places = np.flatnonzero(self._taken.take(slots))
         firsts = self._bounds.take(slots[places])
         counts = self._bounds.take(slots[places] + 1) - firsts
-        cuts = np.flatnonzero(changes(np.cumsum(counts) // HITS_AT_ONCE)).tolist()
-        reach = int((self._sizes + self._budgets).max())
+        cuts = np.flatnonzero(changes(2 * np.cumsum(counts) // HITS_AT_ONCE)).tolist()
+        reach = int((self._lengths + self._budgets).max())
         for start, stop in zip(cuts, [*cuts[1:], len(places)]):
             part = slice(start, np.searchsorted(places, places[stop - 1] + reach))
-            hits = self._entries[_ranges(firsts[part], counts[part])] + np.repeat(places[part], counts[part])
-            strips, shared = np.unique(hits >> self._strip_bits, return_counts=True)
-            shared[:-1] += shared[1:] * (np.diff(strips) == 1)
-            bands = strips[shared >= self._needed[strips >> 32 - self._strip_bits]] << self._strip_bits
-            yield bands >> 32, (bands & 0xFFFFFFFF) - (1 << 31)
-
-    def _align(self, text: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Edit distance inside each band, one pattern character at a time; a region leaves once it is over budget."""
+            offsets = self._offsets[_ranges(firsts[part], counts[part])]
+            hits = (np.repeat(places[part], counts[part]) - offsets >> self._strip_bits << 32) + offsets
+            yield np.sort(np.concatenate([hits, hits - (1 << 32)]))
+
+    def _windows(self, hits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The offset, first diagonal and highest budget of the windows that hold enough q-grams of a band."""
+        q, fewest = len(self._factors), int(self._needed.min())
+        spread = hits[fewest - 1 :] - hits[: max(len(hits) - fewest + 1, 0)]
+        leading = np.flatnonzero(spread <= self._lengths.max() - q)
+        for start in range(0, len(leading), REGIONS_AT_ONCE):
+            # A window belongs to its first hit: it starts after the hit before, and reaches the last that it needs.
+            own = leading[start : start + REGIONS_AT_ONCE]
+            offsets = hits[own] & 0xFFFFFFFF
+            patterns = self._owners[offsets]
+            lengths, lasts = self._lengths[:, patterns], own + self._needed[:, patterns] - 1
+            slack = np.where(lasts < len(hits), lengths - q - (hits.take(lasts, mode="clip") - hits[own]), -1)
+            free = np.where(own > 0, hits[own] - hits[own - 1] - 1, offsets)
+            lows = np.maximum(offsets - np.minimum(slack.max(axis=0), free), self._starts[patterns])
+            highs = np.minimum(offsets, self._ends[patterns] - lengths.min(axis=0))
+            counts = np.maximum(highs - lows + 1, 0)
+            if counts.any():
+                diagonals = hits[own] >> 32 << self._strip_bits
+                budgets = np.where(slack >= 0, self._budgets[:, patterns], -1).max(axis=0)
+                yield _ranges(lows, counts), np.repeat(diagonals, counts), np.repeat(budgets, counts)
+
+    def _with_matching_core(
+        self, text: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray, budgets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Neighbouring windows share a core. If that alone is over budget, one alignment rules them all out."""
+        patterns = self._owners[offsets]
+        shortest = self._lengths.min(axis=0)[patterns]
+        opens = changes(diagonals) | changes(patterns) | changes(2 * offsets // shortest)
+        firsts = np.flatnonzero(opens)
+        cores = np.maximum.reduceat(offsets, firsts)
+        lengths, limits = offsets[firsts] + shortest[firsts] - cores, np.maximum.reduceat(budgets, firsts)
+        _, edits = self._align(text, cores, diagonals[firsts], lengths[None], limits[None])
+        possible = edits[np.cumsum(opens) - 1] >= 0
+        return offsets[possible], diagonals[possible]
+
+    def _align(
+        self, text: np.ndarray, offsets: np.ndarray, diagonals: np.ndarray, lengths: np.ndarray, budgets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per offset and band, the end and the edits at the first of its lengths that is within budget, or else -1.
+
+        The edit distance advances one pattern character at a time; a window leaves once it is over all its budgets.
+        """
         band = np.arange(2 << self._strip_bits, dtype=np.int32)[:, None]
-        costs = np.zeros((len(band), len(patterns)), np.int32)
+        costs = np.zeros((len(band), len(offsets)), np.int32)
+        ends, fewest = np.full((2, len(offsets)), -1)
+        active = np.arange(len(offsets))
         done = 0
-        while len(patterns):
-            step = costs + (text.take(diagonals + done + band, mode="clip") != self._letters[done, patterns])
+        while len(active):
+            at = offsets[active] + done
+            step = costs + (text.take(diagonals[active] + at + band, mode="clip") != self._letters[at])
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            costs = np.minimum.accumulate(step - band) + band
+            for shift in (1 << bit for bit in range(self._strip_bits)):
+                np.minimum(step[shift:], step[:-shift] + shift, out=step[shift:])
+            costs = step
             done += 1
             edits = costs.min(axis=0)
-            within, ended = edits <= self._budgets[patterns], self._sizes[patterns] == done
-            if ended.any() or not within.all():
-                found, going = within & ended, within & ~ended
-                ends = diagonals[found] + done + costs[:, found].argmin(axis=0)
-                yield from zip(patterns[found].tolist(), ends.tolist(), edits[found].tolist())
-                patterns, diagonals, costs = patterns[going], diagonals[going], costs[:, going]
+            within = edits <= budgets
+            found = (within & (lengths == done)).any(axis=0)
+            going = (within & (lengths > done)).any(axis=0) & ~found
+            if not going.all():
+                ends[active[found]] = diagonals[active[found]] + at[found] + 1 + costs[:, found].argmin(axis=0)
+                fewest[active[found]] = edits[found]
+                active = active[going]
+                costs, lengths, budgets = (rows.compress(going, axis=1) for rows in (costs, lengths, budgets))
+        return ends, fewest
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

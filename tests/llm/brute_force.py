@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import duckdb
+import numpy as np
 
 from cartable.definitions import definition
 from tests.llm.made_up import as_table
@@ -39,3 +40,17 @@ def fewest_edits(pattern: str, text: str) -> int:
         for at, other in enumerate(text):
             costs.append(min(above[at] + (letter != other), above[at + 1] + 1, costs[-1] + 1))
     return min(costs)
+
+
+def fewest_passage_edits(item: str, text: str, shortest: int, rate: float) -> int | None:
+    """The fewest edits of any stretch of the item, of any length from `shortest`, that the text holds at that rate."""
+    letters, places = np.array(list(item))[:, None], np.arange(len(text) + 1)
+    costs, found = np.zeros((len(item), len(places)), int), []
+    for length in range(1, len(item) + 1):
+        above = costs[: len(item) - length + 1]
+        costs = above + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], above[:, :-1] + (letters[length - 1 :] != np.array(list(text))))
+        costs = np.minimum.accumulate(costs - places, axis=1) + places
+        if length >= min(shortest, len(item)) and costs.min() <= Fraction(str(rate)) * length:
+            found.append(int(costs.min()))
+    return min(found, default=None)

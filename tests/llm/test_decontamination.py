@@ -7,7 +7,7 @@ import pytest
 from cartable.llm import decontamination, qgrams
 from cartable.llm.decontamination import LeakRule, drop_leaks, find_leaks
 from cartable.llm.qgrams import QGramIndex, code_points
-from tests.llm.brute_force import fewest_edits
+from tests.llm.brute_force import fewest_edits, fewest_passage_edits
 from tests.llm.made_up import frame, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -44,8 +44,9 @@ def test_leaks_are_those_of_a_full_alignment(spark, monkeypatch, rule):
     expected = []
     for doc_id, text in enumerate(texts):
         plain = " ".join(text.lower().split())
-        tried = [(n, part, fewest_edits(part, plain)) for n, item in items.items() for part in rule.passages(item)]
-        leaks = [(n, edits) for n, part, edits in tried if edits <= rule.edit_rate * len(part)]
+        evidence = [n for n, item in items.items() if len(item) >= rule.min_length]
+        tried = {n: fewest_passage_edits(item, plain, rule.passage_length, rule.edit_rate) for n, item in items.items()}
+        leaks = [(n, tried[n]) for n in evidence if tried[n] is not None]
         ids = sorted({n for n, _ in leaks})
         expected.append((doc_id, bool(ids), ids, len(ids), min((edits for _, edits in leaks), default=None)))
     assert 10 < sum(row[1] for row in expected) < 35
@@ -53,6 +54,19 @@ def test_leaks_are_those_of_a_full_alignment(spark, monkeypatch, rule):
     assert_same_rows(find_leaks(frame(spark, list(enumerate(texts))), benchmark, rule), expected)
 
 
+def test_a_quote_is_found_at_every_offset(spark):
+    dice, item = random.Random(9), prose("quoted", 40, "south")
+    quotes = [item[at : at + 80] for at in range(len(item) - 79)]
+    altered = [edited(dice, item[at : at + dice.randint(70, 130)], dice.randint(4, 16)) for at in range(len(quotes))]
+    # Too many edits for any 80 characters, but few enough for all 100.
+    crowded = f"{item[30:75]}{'#' * 10}{item[85:130]}"
+    texts = [f"{prose(n, n % 5)} ({quote}) {prose(-n, n % 3)}" for n, quote in enumerate([*quotes, *altered, crowded])]
+    expected = [fewest_passage_edits(item, " ".join(text.split()), 80, 0.1) for text in texts]
+    assert set(expected[: len(quotes)]) == {0} and None in expected and expected[-1] == 10
+    leaks = find_leaks(frame(spark, list(enumerate(texts))), frame(spark, [(1, item)], "benchmark"))
+    assert_same_rows(leaks.select("doc_id", "edits"), list(enumerate(expected)))
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, None), (2, ""), *[(3, prose("long", 30_000)[-200:])] * 2, (None, prose("twice", 20)), (4, "z" * 90)]
     docs = frame(spark, odd_rows())
