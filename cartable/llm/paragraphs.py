@@ -5,25 +5,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cartable.llm.banding import BLOCK_SHINGLES, Bands, similar_groups
-from cartable.llm.corpus import KEY, join_side, keyed_texts, sharing_a_value, with_long_notes
-from cartable.llm.hashing import odd_numbers, run_hashes, shingle_set, sliding, word_hashes
+from cartable.llm.corpus import KEY, keyed_texts, with_long_notes
+from cartable.llm.hashing import odd_numbers, shingle_set, word_hashes
+from cartable.llm.passages import PassageRule, layout, repeated_passages
 from cartable.llm.spans import cut_spans
 from cartable.llm.tasks import map_rows
 from cartable.operators.joins import lookup
 from cartable.sources.scratch import materialise
 
-IN_WORD = np.array([not bytes([value]).isspace() for value in range(256)])
 SHINGLES_AT_ONCE = 4096
 
-# One pass over the texts gives a row per paragraph, and a row with the excerpts of each document.
+# One pass over the texts gives a row per paragraph, and a row with the seeds of each document.
 SKETCH = f"""{KEY}, start int, end int, size int, digest binary, buckets array<long>,
-    excerpts array<long>, checks array<int>, starts array<int>, ends array<int>"""
+    seeds array<long>, places array<int>"""
 
 
 def remove_repeated_paragraphs(
@@ -43,11 +42,12 @@ def remove_repeated_paragraphs(
     at `similarity` collides with probability `recall`. Colliding paragraphs are linked if the exact Jaccard similarity
     of their shingles reaches `similarity`. Of each component, only the first paragraph by id and position stays.
 
-    A passage pasted into the middle of other text, or made of short lines, resembles no whole paragraph. So every
-    window of `min_words` words also gets a one-value MinHash, over its runs of `excerpt_words` words. Windows that
-    collide and agree on a second hash share that excerpt, which is removed wherever it comes after its first
-    occurrence. A passage of `min_words` is thus always found; at most `min_words - excerpt_words` of its words remain
-    at either end. A repeat shorter than `excerpt_words` is never removed on its own.
+    A passage pasted into the middle of other text, or made of short lines, resembles no whole paragraph. So sliding
+    windows also get a one-value MinHash, over runs short enough to survive an edit. Each collision is extended both
+    ways against the first occurrence of its run, past any edit of up to twice `shingle_words` words that a common
+    shingle follows. A passage of `min_words` or more whose aligned shingles reach `similarity` is removed from its
+    first common shingle to its last, and so is an exact repeat of `excerpt_words` or more. A shorter repeat inside
+    a line stays, and so does a whole line that the original lacks.
 
     Null text counts as empty, and null ids come first. A repeated row is one document listed twice: it is no copy of
     itself, and each listing gets the same result.
@@ -57,21 +57,19 @@ def remove_repeated_paragraphs(
     bands = Bands.tuned(hashes, similarity, recall)
     factors = odd_numbers(shingle_words)
     permutations = odd_numbers(bands.count * bands.rows, seed=3)
-    excerpt_factors = odd_numbers(2 * excerpt_words, seed=4).reshape(2, -1)
+    rule = PassageRule(min_words, shingle_words, similarity, excerpt_words)
 
     def sketch(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text in rows:
             words = word_hashes(text)
-            if len(words) < min_words:
-                continue
-            offsets, lines = _layout(text)
-            excerpts, checks, firsts = _excerpts(words, excerpt_factors, min_words)
-            yield key, *[None] * 5, excerpts, checks, offsets[firsts], offsets[firsts + excerpt_words]
+            if len(words) >= excerpt_words:
+                yield key, *[None] * 5, *rule.seeds(words)
+            offsets, lines = layout(text)
             paragraphs = [(first, stop) for first, stop in zip(lines, lines[1:]) if stop - first >= min_words]
             if sets := [shingle_set(words[first:stop], factors) for first, stop in paragraphs]:
                 signatures = np.array([minhash(own, permutations) for own in sets])
                 for (first, stop), own, buckets in zip(paragraphs, sets, bands.buckets(signatures)):
-                    yield key, offsets[first], offsets[stop], len(own), xxh3_128_digest(own), buckets, *[None] * 4
+                    yield key, offsets[first], offsets[stop], len(own), xxh3_128_digest(own), buckets, None, None
 
     def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, places in rows:
@@ -85,7 +83,7 @@ def remove_repeated_paragraphs(
     rows = map_rows(keyed_texts(docs), sketch, SKETCH)
     sketches = materialise(rows.withColumn("node", F.monotonically_increasing_id()))
     linked = similar_groups(sketches.where("size > 0"), sets_of, similarity, block_shingles)
-    spans = _after_the_first(linked, "root").union(_repeated_excerpts(sketches.where("size IS NULL")))
+    spans = _after_the_first(linked, "root").union(repeated_passages(docs, sketches.where("size IS NULL"), rule))
     return cut_spans(docs, spans).withColumn("text", F.col("kept").cast("string")).drop("kept")
 
 
@@ -95,37 +93,6 @@ def minhash(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:
     return np.minimum.reduce([np.multiply.outer(part, permutations).min(axis=0) for part in parts])
 
 
-def _layout(text: bytes) -> tuple[np.ndarray, list[int]]:
-    """The byte at which each word starts and the word at which each line starts, both followed by their end."""
-    data = np.frombuffer(b" " + text, np.uint8)
-    inside = IN_WORD[data]
-    offsets = np.flatnonzero(inside[1:] > inside[:-1])
-    breaks = np.searchsorted(offsets, np.flatnonzero(data == ord("\n")))
-    return np.append(offsets, len(text)).astype(np.int32), [0, *breaks.tolist(), len(offsets)]
-
-
-def _excerpts(words: np.ndarray, factors: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both hashes and the first word of each run that is the least of some window, or starts or ends the text."""
-    runs = run_hashes(words, factors[0])
-    width = min_words - factors.shape[1] + 1
-    edge = np.zeros(width - 1, np.uint64)
-    chosen = runs == sliding(np.maximum, np.concatenate([edge, sliding(np.minimum, runs, width), edge]), width)
-    chosen[[0, -1]] = True
-    firsts = np.flatnonzero(chosen)
-    # Where one word repeats, all runs tie; one in every `width` of them covers the same text.
-    needed = (runs[firsts[1:-1]] != runs[firsts[:-2]]) | (firsts[1:-1] // width != firsts[:-2] // width)
-    firsts = np.delete(firsts, 1 + np.flatnonzero(~needed))
-    checks = sliding_window_view(words, factors.shape[1])[firsts] @ factors[1] >> 32
-    return runs[firsts].view(np.int64), checks.astype(np.int32), firsts
-
-
-def _repeated_excerpts(documents: DataFrame) -> DataFrame:
-    excerpts = documents.select("node", F.inline(F.arrays_zip("excerpts", "checks", "starts", "ends")))
-    excerpts = excerpts.toDF("node", "excerpt", "check", "start", "end")
-    shared = sharing_a_value(excerpts, "excerpt")
-    return _after_the_first(shared.join(join_side(documents.select("node", "key")), "node"), "excerpt", "check")
-
-
 def _after_the_first(places: DataFrame, *group: str) -> DataFrame:
     """The ranges that start after the first range of their group has ended."""
     places = materialise(places.select(*group, "key", "start", "end"))

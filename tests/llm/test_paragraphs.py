@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cartable.llm import passages
 from cartable.llm.paragraphs import remove_repeated_paragraphs
 from tests.llm.brute_force import first_of_group, shingles
 from tests.llm.made_up import frame, odd_rows, prose, reworded
@@ -42,6 +43,20 @@ def test_a_passage_inside_other_text_is_found_and_a_short_repeat_is_not(spark):
         assert row.n_bytes - row.n_removed == len(row.text.encode())
 
 
+def test_no_word_of_a_pasted_passage_remains_even_with_an_edit(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 20_000)
+    # The passages and their edits are made up for the test.
+    exact = [prose(f"exact {size}", size, "south") for size in (32, 40, 49, 51, 64, 100, 700)]
+    near = prose("near", 60, "east")
+    words = near.split()
+    edits = [(at, new) for at in range(5, 55) for new in ([], ["changed"], ["added", words[at]])]
+    pasted = [*exact, near, *exact, *(" ".join([*words[:at], *new, *words[at + 1 :]]) for at, new in edits)]
+    around = [(f"{prose(n, 3 * n)} start{n} ", f"end{n} {prose(-n - 1, 130)}") for n in range(len(pasted))]
+    rows = [(n, f"{before}{pasted[n]} {after}") for n, (before, after) in enumerate(around)]
+    expected = [(n, text if n <= len(exact) else "".join(around[n])) for n, text in rows]
+    assert_same_rows(remove_repeated_paragraphs(frame(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_odd_rows_stay_whole_and_a_later_copy_goes(spark):
     short_lines = "\n".join(prose(n, 9) for n in range(12))
     rows = [*odd_rows(), (2, short_lines), (1, short_lines.upper())]
