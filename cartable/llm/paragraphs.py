@@ -28,6 +28,7 @@ SKETCH = f"""{KEY}, start int, end int, size int, digest binary, buckets array<l
 def remove_repeated_paragraphs(
     docs: DataFrame,
     *,
+    paragraph_words: int = 20,
     min_words: int = 50,
     shingle_words: int = 5,
     similarity: float = 0.8,
@@ -38,9 +39,11 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, `n_removed`, the `removed` byte ranges and the remaining `text`.
 
-    A paragraph is a line. Those of `min_words` or more get a MinHash signature, whose bands are tuned so that a pair
-    at `similarity` collides with probability `recall`. Colliding paragraphs are linked if the exact Jaccard similarity
-    of their shingles reaches `similarity`. Of each component, only the first paragraph by id and position stays.
+    A paragraph is a line. Those of `paragraph_words` or more get a MinHash signature, and so does a shorter one that
+    is its document's whole text; other short lines, such as headings, recur without being copies. The bands are tuned
+    so that a pair at `similarity` collides with probability `recall`. Colliding paragraphs are linked if the exact
+    Jaccard similarity of their shingles reaches `similarity`. Of each component, only the first paragraph by id and
+    position stays.
 
     A passage pasted into the middle of other text, or made of short lines, resembles no whole paragraph. So sliding
     windows also get a one-value MinHash, over runs short enough to survive an edit. Each collision is extended both
@@ -65,7 +68,8 @@ def remove_repeated_paragraphs(
             if len(words) >= excerpt_words:
                 yield key, *[None] * 5, *rule.seeds(words)
             offsets, lines = layout(text)
-            paragraphs = [(first, stop) for first, stop in zip(lines, lines[1:]) if stop - first >= min_words]
+            floor = max(min(paragraph_words, len(words)), 1)
+            paragraphs = [(first, stop) for first, stop in zip(lines, lines[1:]) if stop - first >= floor]
             if sets := [shingle_set(words[first:stop], factors) for first, stop in paragraphs]:
                 signatures = np.array([minhash(own, permutations) for own in sets])
                 for (first, stop), own, buckets in zip(paragraphs, sets, bands.buckets(signatures)):

@@ -57,6 +57,14 @@ def test_no_word_of_a_pasted_passage_remains_even_with_an_edit(spark, monkeypatc
     assert_same_rows(remove_repeated_paragraphs(frame(spark, rows)).select("doc_id", "text"), expected)
 
 
+def test_copies_of_short_paragraphs_and_of_short_documents_go(spark):
+    twenty, forty, heading, tiny = (prose(f"line {size}", size, "south") for size in (20, 40, 19, 10))
+    firsts = [(1, f"{heading}\n{twenty}\n{forty}"), (2, tiny)]
+    copies = [(3, twenty), (4, f"{heading}\n{reworded(forty, 0, 39)}\nlast"), (5, tiny), (6, reworded(twenty, 19))]
+    cleaned = remove_repeated_paragraphs(frame(spark, firsts + copies)).select("doc_id", "text")
+    assert_same_rows(cleaned, [*firsts, (3, ""), (4, f"{heading}\nlast"), (5, ""), (6, "")])
+
+
 def test_odd_rows_stay_whole_and_a_later_copy_goes(spark):
     short_lines = "\n".join(prose(n, 9) for n in range(12))
     rows = [*odd_rows(), (2, short_lines), (1, short_lines.upper())]
