@@ -70,6 +70,13 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return without_keys(docs, leaving.union(repeated)).union(once)
 
 
+def families(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """Per row: its `key` and a `family`, a number that only its group shares. Texts without words are one family."""
+    sketches, linked = _linked(docs, likeness)
+    family = F.when(F.col("size") == 0, -1).otherwise(F.coalesce("root", "node"))
+    return sketches.join(join_side(linked.select("node", "root")), "node", "left").select("key", family.alias("family"))
+
+
 def super_minhash(sets: Sequence[np.ndarray], hashes: int) -> np.ndarray:
     """One signature per non-empty set of 64-bit elements.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +13,12 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.llm.corpus import KEY, constant, is_held_out, join_side, keyed_texts, with_texts
-from cartable.llm.hashing import odd_numbers, run_hashes, word_hashes
+from cartable.llm.corpus import constant, is_held_out, join_side, keyed_texts, with_texts
 from cartable.llm.label_model import LabelModel
-from cartable.llm.tasks import map_rows
+from cartable.llm.near_duplicates import families
 from cartable.llm.voters import PATTERNS, mine_terms, vote, voter_names, with_mined
 from cartable.sources.scratch import materialise
 
-FAMILY_WORDS = 8
 EXAMPLES_PER_TASK = 25_000
 # The weight of the squared coefficients against the summed loss of all examples.
 RIDGE = 0.1
@@ -88,18 +86,10 @@ def score_held_out(docs: DataFrame, labels: DataFrame, *, folds: int = 3, thresh
 
 
 def _one_of_each_family(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `key` and `toxic` label of one text, labelled if possible, of all that share their least run of words."""
-    factors = odd_numbers(FAMILY_WORDS)
-
-    def least_run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, text in rows:
-            runs = run_hashes(word_hashes(text), factors).view(np.int64)
-            yield key, int(runs.min()) if len(runs) else 0
-
-    families = map_rows(keyed_texts(docs), least_run, f"{KEY}, family long")
+    """The `key` and `toxic` label of one text, labelled if possible, of each group of confirmed near copies."""
     known = join_side(labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
     choice = F.min(F.struct(F.col("toxic").isNull(), "key.text_hash", "key", "toxic")).alias("choice")
-    chosen = families.join(known, F.col("key.doc_id") == known["doc_id"], "left").groupBy("family").agg(choice)
+    chosen = families(docs).join(known, F.col("key.doc_id") == known["doc_id"], "left").groupBy("family").agg(choice)
     return materialise(chosen.select("choice.key", "choice.toxic"))
 
 

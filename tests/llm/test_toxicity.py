@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from cartable.llm.label_model import LabelModel
-from cartable.llm.toxicity import fit_toxicity, score_held_out
+from cartable.llm.toxicity import _one_of_each_family, fit_toxicity, score_held_out
 from cartable.llm.voters import PATTERNS, with_pattern_votes
-from tests.llm.made_up import frame, odd_rows, words
+from tests.llm.made_up import frame, odd_rows, prose, reworded, words
 from tests.support import assert_same_rows
 
 KNOWN = ["idiot", "moron", "pathetic", "scum", "shut up", "bastard"]
@@ -67,6 +67,14 @@ def test_held_out_texts_are_scored_right_and_their_labels_play_no_part(spark):
     assert_same_rows(*([(row.doc_id, round(row.score, 3)) for row in result] for result in (scored, again)))
 
 
+def test_only_real_copies_count_once_and_a_shared_passage_merges_nothing(spark):
+    rows = [(n, f"{prose('footer', 60, 'east')}\n{prose(n, 40)}") for n in range(40)]
+    copies = [(100, rows[0][1]), (101, reworded(rows[1][1], 80)), (102, ""), (103, "")]
+    labels = frame(spark, [(n, 1, n % 2) for n in (*range(2, 40), 100, 101, 102)], "labels")
+    examples = _one_of_each_family(frame(spark, rows + copies), labels).select("key.doc_id", "toxic")
+    assert_same_rows(examples, [(n, n % 2 == 1) for n in (*range(2, 40), 100, 101, 102)])
+
+
 def test_the_voters_alone_are_enough_to_train_the_classifier(spark):
     rows = [(n, text(n, KNOWN if n % 5 == 0 else ())) for n in range(400)]
     model = fit_toxicity(frame(spark, rows), frame(spark, [], "labels"))
