@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartable.operators.conform import unite_tagged
+from cartable.operators.conform import unite, unite_tagged
 from cartable.operators.copies import expand_copies
 from cartable.operators.profiling import preview
 from cartable.operators.star import Dimension, star_join
@@ -215,13 +215,17 @@ def gold_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lakehouse = Lakehouse.of_session(spark)
     BY_ACADEMIE.overwrite(lakehouse, gold.enrich(_silver_rows(spark, data_dir)))
-    stored = lakehouse.read(BY_ACADEMIE.name).withColumn("file", F.input_file_name())
-    return stored.groupBy("academie", "departement").agg(
-        F.count("*").alias("row_count"),
-        F.sum("effectifs").alias("total_eleves"),
+    stored, zone = lakehouse.read(BY_ACADEMIE.name), ("academie", "departement")
+    # The least and greatest text are found by a sort, so only one row per school and one per file get that far.
+    schools = stored.groupBy(*zone, "uai").agg(F.count("*").alias("rows"), F.sum("effectifs").alias("pupils"))
+    files = stored.select(*zone, F.input_file_name().alias("file")).distinct()
+    parts = unite([schools, files], allow_missing=True)
+    return parts.groupBy(*zone).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("pupils").alias("total_eleves"),
         F.min("uai").alias("min_uai"),
         F.max("uai").alias("max_uai"),
-        F.count_distinct("file").alias("file_count"),
+        F.count("file").alias("file_count"),
     )
 
 
