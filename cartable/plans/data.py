@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartable.operators.cleaning import require_complete
+from cartable.operators.joins import is_known_small
 from cartable.plans import records, silver
 from cartable.plans.standardise import standardise, unite_enrolment, unite_index
 from cartable.plans.stored_records import ENROLMENT_RECORDS_TABLE, INDEX_RECORDS_TABLE, record_store
+from cartable.session import default_settings
 from cartable.sources.datasets import DATASETS, IPS_FEED_SCHEMA
 from cartable.sources.folders import Folder
 from cartable.sources.lakehouse import Lakehouse, session_format
@@ -119,7 +121,12 @@ class SchoolData:
 
     def store_silver(self, lakehouse: Lakehouse) -> None:
         """Overwrite the lakehouse's silver table, along with the deliveries that were applied to it."""
-        lakehouse.overwrite(silver.SILVER_TABLE, silver.by_level_and_year(self.silver_rows), silver.SILVER_PARTITIONS)
+        if is_known_small(self.raw_index):
+            rows, settings = silver.by_level_and_year(self.silver_rows), {}
+        else:
+            rows, settings = silver.gather_small_partitions(self.silver_rows, self.raw_index), silver.UNSORTED_WRITES
+        with default_settings(lakehouse.spark, settings):
+            lakehouse.overwrite(silver.SILVER_TABLE, rows, silver.SILVER_PARTITIONS)
         record_origin(lakehouse, silver.SILVER_TABLE, self.version)
 
     def _stored_records(self, table: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cartable.plans.data import SchoolData
 from cartable.plans.gold import GOLD_TABLES, check_star, profile_tables
 from cartable.plans.journal import Journal
 from cartable.plans.silver import SILVER_TABLE, read_silver
-from cartable.session import for_each_concurrently
+from cartable.session import default_settings, for_each_concurrently
 from cartable.sources.datasets import DATASETS
 from cartable.sources.lakehouse import Lakehouse
 
@@ -27,6 +27,9 @@ LAYERS = {
     "gold": tuple(GOLD_TABLES),
 }
 
+# A refresh writes every table whole, beside its earlier version, so it uses a denser codec than Spark's default.
+DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def refresh(
     lakehouse: Lakehouse, sources: Sources | None = None, layers: Collection[str] = tuple(LAYERS), resume: bool = False
@@ -45,9 +48,10 @@ def refresh(
 
     journal = Journal(lakehouse)
     run = journal.begin_run(resume)
-    for layer in LAYERS:
-        if layer in layers and (tables := _pending_tables(lakehouse, journal, layer)):
-            _write(lakehouse, tables, _table_writer(lakehouse, sources, layer, tables), journal, run)
+    with default_settings(lakehouse.spark, DENSE_FILES):
+        for layer in LAYERS:
+            if layer in layers and (tables := _pending_tables(lakehouse, journal, layer)):
+                _write(lakehouse, tables, _table_writer(lakehouse, sources, layer, tables), journal, run)
     if "gold" in layers:
         check_star(lakehouse)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartable.functions.rows import all_of, any_of
 from cartable.functions.text import folder_name, null_as_empty
 from cartable.operators.cleaning import require_complete
 from cartable.operators.copies import COPIES, COPIES_IN_PLACE, count_copies, expand_copies
@@ -23,6 +24,13 @@ SILVER_TABLE = "final_silver"
 # Silver is stored with one partition per level and school year, so that a delivery can replace its own.
 SILVER_PARTITIONS = ("niveau", "rentree_folder")
 
+# So many of the largest partitions are written by the tasks that compute their rows, each with one open file for each.
+PARTITIONS_IN_PLACE = 24
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(PARTITIONS_IN_PLACE + 1)}
+
+# A partition with less than this share of the largest one's rows would only get tiny files that way.
+LEAST_SHARE_IN_PLACE = 0.05
+
 # The key of the match, and where each side takes it from. Only écoles compare names. A null place counts
 # as empty text, while a null anywhere else never matches.
 MATCH_KEY = ("niveau", "departement", "name_key", "place_key")
@@ -83,8 +91,19 @@ def silver_rows(index: DataFrame, counts: DataFrame) -> DataFrame:
 
 def by_level_and_year(rows: DataFrame) -> DataFrame:
     """The rows with the columns of `SILVER_PARTITIONS`, dealt out so that each partition gets well-sized files."""
-    placed = rows.withColumn("rentree_folder", folder_name(F.col("rentree_scolaire")))
-    return placed.hint("rebalance", *SILVER_PARTITIONS)
+    return _with_year_folder(rows).hint("rebalance", *SILVER_PARTITIONS)
+
+
+def gather_small_partitions(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Like `by_level_and_year`, but the levels and years that hold the bulk of `index` are not shuffled.
+
+    Written under `UNSORTED_WRITES`, their rows are not sorted either. Stray years still get few files.
+    """
+    key = ("niveau", "rentree_scolaire")
+    largest = count_copies(index.select(*key)).orderBy(F.desc(COPIES), *key).take(PARTITIONS_IN_PLACE)
+    bulk = [part for part in largest if part[COPIES] >= LEAST_SHARE_IN_PLACE * largest[0][COPIES]]
+    in_bulk = any_of(all_of(F.col(name).eqNullSafe(part[name]) for name in key) for part in bulk)
+    return _with_year_folder(rows.where(in_bulk)).unionByName(by_level_and_year(rows.where(~in_bulk)))
 
 
 def read_silver(lakehouse: Lakehouse) -> DataFrame:
@@ -97,6 +116,10 @@ def lenient_silver(index: DataFrame) -> DataFrame:
     return count_copies(require_complete(index, CRITICAL_COLUMNS))
 
 
+def _with_year_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("rentree_folder", folder_name(F.col("rentree_scolaire")))
+
+
 def _with_match_key(rows: DataFrame, name: str, place: str) -> DataFrame:
     name_key = F.when(F.col("niveau") == ECOLE, F.col(name)).otherwise("")
     return rows.withColumns({"name_key": name_key, "place_key": null_as_empty(F.col(place))})
