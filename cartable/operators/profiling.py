@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartable.functions.aggregates import sum_if, weighted_sum
+from cartable.functions.aggregates import sum_if
 from cartable.operators.conform import column
 from cartable.operators.copies import COPIES, count_copies
+from cartable.operators.joins import is_known_small
+
+# Repeated rows are looked for by a hash of this many bits, and noted in a bitmap of at most this many 64-bit words.
+# Neither number changes a result: a collision only has a row compared in full that need not have been.
+HASH_BITS = 40
+BITMAP_WORDS = 1 << 19
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
@@ -43,10 +49,27 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def profile_rows(rows: DataFrame, measure: str | None = None) -> DataFrame:
-    """One row: `row_count`, `distinct_rows` and the `total` of a whole-number column, if one is named."""
-    total = weighted_sum(measure, COPIES) if measure else F.lit(None).cast("long")
-    return count_copies(rows).agg(
+    """One row: `row_count`, the exact `distinct_rows` and the `total` of a whole-number column, if one is named.
+
+    A large table is read twice, so that only the rows which may have a copy are shuffled whole.
+    """
+    amount = column(measure) if measure else F.lit(None)
+    marked = rows.withColumn("_compare", F.lit(True)) if is_known_small(rows) else _mark_possible_copies(rows)
+    compared = (F.when(F.col("_compare"), column(name)) for name in rows.columns)
+    groups = marked.groupBy("_compare", *compared).agg(F.count("*").alias(COPIES), F.sum(amount).alias("total"))
+    return groups.agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        total.alias("total"),
+        (F.count_if("_compare") + sum_if(~F.col("_compare"), COPIES)).alias("distinct_rows"),
+        F.sum("total").cast("long").alias("total"),
     )
+
+
+def _mark_possible_copies(rows: DataFrame) -> DataFrame:
+    """Add `_compare`. Where it is false, no other row has the same hash, so the row certainly occurs once."""
+    hashed = rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*map(column, rows.columns)), 64 - HASH_BITS))
+    word, bit = F.shiftright("_hash", 6) % BITMAP_WORDS, F.expr("shiftleft(1L, int(_hash % 64))")
+    repeated = count_copies(hashed.select("_hash")).where(F.col(COPIES) > 1)
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+    marked = hashed.join(F.broadcast(bitmap), word == F.col("_word"), "left").withColumn("_compare", is_set)
+    return marked.drop("_hash", "_word", "_bits")
