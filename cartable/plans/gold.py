@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartable.functions.aggregates import weighted_mean, weighted_sum
 from cartable.functions.labels import social_band
 from cartable.operators.conform import unite_tagged
-from cartable.operators.copies import COPIES, as_counted
+from cartable.operators.copies import COPIES, as_counted, count_copies
 from cartable.operators.profiling import profile_rows
 from cartable.operators.star import Dimension, IntegrityError, star_join
 from cartable.plans.silver import SILVER_TABLE, read_silver
@@ -115,11 +115,22 @@ def publish_gold(lakehouse: Lakehouse) -> None:
 
 
 def check_star(lakehouse: Lakehouse) -> None:
-    """Raise if joining the stored dimensions would lose or multiply rows of the banded table."""
+    """Raise if joining a stored dimension would lose or multiply rows of the banded table.
+
+    Each dimension is joined to the number of rows per value of its columns, so the rows themselves are not shuffled.
+    """
     enriched = lakehouse.read(ENRICHED_TABLE)
-    joined, stored = star_join(enriched, map(lakehouse.read, DIMENSION_TABLES)).count(), enriched.count()
-    if joined != stored:
-        raise IntegrityError(f"the star join returns {joined} rows for {stored} rows of {ENRICHED_TABLE}")
+
+    def matched(dimension: DataFrame) -> DataFrame:
+        counted = count_copies(enriched.select(*(name for name in dimension.columns if name in enriched.columns)))
+        # Both sides are about as large as the dimension, so a broadcast would spare little.
+        return star_join(counted, [dimension.hint("merge")]).select(COPIES)
+
+    matches = unite_tagged({table: matched(lakehouse.read(table)) for table in DIMENSION_TABLES}, "dimension")
+    totals, stored = dict(matches.groupBy("dimension").sum(COPIES).collect()), enriched.count()
+    for table in DIMENSION_TABLES:
+        if (joined := totals.get(table, 0)) != stored:
+            raise IntegrityError(f"the join to {table} returns {joined} rows for {stored} rows of {ENRICHED_TABLE}")
 
 
 def read_published(lakehouse: Lakehouse, table: str) -> DataFrame:
