@@ -7,9 +7,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import functions as F
 
+from cartable.operators.conform import column
 from cartable.sources.lakehouse import FILE_FORMATS, Lakehouse
 
+# A file is full at either size. One task sorts it, and rows that compress well take far more memory than storage.
 FILE_BYTES = 128 << 20
+FILE_ROWS = 1_000_000
 
 # A stream lets a partition gather this many files before it merges them.
 CROWDED = 16
@@ -38,10 +41,16 @@ def compact(
     if values is None:
         values = (int(name.removeprefix(prefix)) for name in lakehouse.folder(table).names() if name.startswith(prefix))
     listed = ((value, lakehouse.folder(f"{table}/{prefix}{value}").file_sizes()) for value in values)
-    crowded = {
-        value: sum(sizes) for value, sizes in listed if len(sizes) >= max(min_files, 4 * sum(sizes) / FILE_BYTES)
-    }
+    small = {value: sizes for value, sizes in listed if len(sizes) >= max(min_files, 4 * sum(sizes) / FILE_BYTES)}
+    if not small:
+        return
+    stored = lakehouse.read(table)
+    counts = dict(stored.where(F.col(partition).isin(*small)).groupBy(partition).count().collect())
+    full = {value: max(sum(sizes) / FILE_BYTES, counts.get(value, 0) / FILE_ROWS) for value, sizes in small.items()}
+    crowded = {value: needed for value, needed in full.items() if len(small[value]) >= 4 * needed}
     if crowded:
-        rows = lakehouse.read(table).where(F.col(partition).isin(*crowded))
-        files = rows.repartitionByRange(math.ceil(sum(crowded.values()) / FILE_BYTES), partition, *order_by)
+        rows = stored.where(F.col(partition).isin(*crowded))
+        # Rows that tie in the order, such as those of one large batch, must not all go to one task.
+        tiebreak = F.xxhash64(*map(column, rows.columns))
+        files = rows.repartitionByRange(math.ceil(sum(crowded.values())), partition, *order_by, tiebreak)
         lakehouse.replace_partitions(table, files.sortWithinPartitions(partition, *order_by), [partition])
