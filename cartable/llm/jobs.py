@@ -21,6 +21,7 @@ from cartable.llm.near_duplicates import Likeness, near_duplicate_groups
 from cartable.llm.paragraphs import remove_repeated_paragraphs
 from cartable.llm.quality import judge_quality
 from cartable.llm.repeated_strings import remove_repeated_strings
+from cartable.llm.shared_words import count_shared_words
 from cartable.llm.token_files import TokenLayout, read_documents, write_token_files
 from cartable.llm.toxicity import score_held_out
 from cartable.sources.scratch import new_folder
@@ -56,14 +57,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 400 bytes that occur twice, and a digest of what remains."""
-    return remove_repeated_strings(table(spark, data_dir, "documents"), length=400).select(
+    """What each document loses to strings of 400 bytes that occur twice, and a digest of what remains.
+
+    `n_shared_words` counts its words in passages of over 50 words that another document has too. Such a passage can be
+    shorter than 400 bytes, and then stays.
+    """
+    docs = table(spark, data_dir, "documents")
+    shared = join_side(count_shared_words(docs, min_words=51))
+    losses = remove_repeated_strings(docs, length=400).select(
+        "key",
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return losses.join(shared, "key", "left").fillna(0, "n_shared_words").drop("key")
 
 
 def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:

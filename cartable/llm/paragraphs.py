@@ -88,7 +88,7 @@ def remove_repeated_paragraphs(
     sketches = materialise(rows.withColumn("node", F.monotonically_increasing_id()))
     linked = similar_groups(sketches.where("size > 0"), sets_of, similarity, block_shingles)
     spans = _after_the_first(linked, "root").union(repeated_passages(docs, sketches.where("size IS NULL"), rule))
-    return cut_spans(docs, spans).withColumn("text", F.col("kept").cast("string")).drop("kept")
+    return cut_spans(docs, spans).withColumn("text", F.col("kept").cast("string")).drop("kept", "key")
 
 
 def minhash(shingles: np.ndarray, permutations: np.ndarray) -> np.ndarray:

@@ -24,8 +24,8 @@ PARSE = f"""{KEY}, phrase array<long>, context array<long>, start array<int>, le
 def remove_repeated_strings(docs: DataFrame, *, length: int = 400, block_contexts: int = 16_384) -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts anywhere else in the corpus.
 
-    Per row: `doc_id`, `n_bytes`, `n_removed`, the `removed` ranges, and `kept`, the remaining UTF-8 bytes, which may
-    end inside a character. All occurrences go, the first too. They may overlap, but never cross documents.
+    Per row: `doc_id`, `n_bytes`, `n_removed`, the `removed` ranges, `kept`, the remaining UTF-8 bytes, which may end
+    inside a character, and `key`. All occurrences go, the first too. They may overlap, but never cross documents.
 
     Each text is parsed into phrases, and each string belongs to the context of its first whole phrase. The suffix
     order is built only where neighbours in it can be equal, so the work follows the variety of the repeats rather

@@ -15,12 +15,10 @@ from cartable.llm.tasks import map_rows
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Remove the ranges (`key`, `start`, `end`), which may overlap or repeat, from the documents' UTF-8 bytes.
 
-    Per row of `docs`: `doc_id`, `n_bytes`, `n_removed`, `removed` (the maximal runs, from 0, end excluded) and
-    `kept`, the remaining bytes.
+    Per row of `docs`: `doc_id`, `n_bytes`, `n_removed`, `removed` (the maximal runs, from 0, end excluded),
+    `kept`, the remaining bytes, and `key`.
     """
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    gathered = spans.groupBy("key").agg(F.collect_set(packed))
-    runs = map_rows(gathered, _runs, f"{KEY}, start array<int>, end array<int>")
+    runs = merged_runs(spans)
     none = F.array().cast("array<int>")
     start, end = F.coalesce("start", none), F.coalesce("end", none)
 
@@ -35,14 +33,25 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return with_long_notes(docs, runs, "left").select(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
-        F.aggregate(F.zip_with(end, start, lambda a, b: a - b), F.lit(0).cast("long"), lambda a, b: a + b).alias(
-            "n_removed"
-        ),
+        covered(start, end).alias("n_removed"),
         F.arrays_zip(start.alias("start"), end.alias("end")).alias("removed"),
         bind(F.col("text"), remainder).alias("kept"),
+        "key",
     )
 
 
+def merged_runs(spans: DataFrame) -> DataFrame:
+    """Per `key`, the lists of the `start` and `end` of the maximal runs that its ranges cover."""
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    gathered = spans.groupBy("key").agg(F.collect_set(packed))
+    return map_rows(gathered, _runs, f"{KEY}, start array<int>, end array<int>")
+
+
+def covered(start: Column, end: Column) -> Column:
+    """The total length of such runs."""
+    return F.aggregate(F.zip_with(end, start, lambda a, b: a - b), F.lit(0).cast("long"), lambda a, b: a + b)
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that ranges with ascending starts cover."""
     if not len(starts):

@@ -9,10 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartable.llm import prefix_free
+from cartable.llm import jobs, prefix_free
 from cartable.llm.prefix_free import Parsing
 from cartable.llm.repeated_strings import remove_repeated_strings
-from tests.llm.made_up import frame, odd_rows, prose, reworded
+from tests.llm.made_up import frame, odd_rows, prose, reworded, write_corpus
 from tests.support import assert_same_rows
 
 REPETITIVE = st.lists(st.sampled_from([b"a", b"\x00", b"abc" * 5, b"\x00" * 9, b"the same old words"]), min_size=40)
@@ -64,3 +64,16 @@ def test_exactly_the_bytes_of_repeated_strings_go(spark, length, block_contexts)
     result = remove_repeated_strings(frame(spark, rows), length=length, block_contexts=block_contexts)
     found = result.selectExpr("doc_id", "n_bytes", "n_removed", "size(removed)", "kept")
     assert_same_rows(found, counted(rows, length))
+
+
+def test_a_passage_of_over_fifty_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    passages = {count: prose(count, count) for count in (50, 51, 120)}
+    assert len(passages[51]) < 390 and len(passages[120]) > 400
+    # Each id has three texts, which must not get each other's counts.
+    ids = {"1": 1, "2": None}
+    rows = [(doc_id, f"{mark} {passage} {mark}") for mark, doc_id in ids.items() for passage in passages.values()]
+    result = jobs.repeated_strings(spark, write_corpus(tmp_path, documents=rows))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_shared_words"]
+    losses = [(0, 0), (0, 51), (len(passages[120]) + 2, 120)] * 2
+    expected = [(doc_id, len(text), *loss) for (doc_id, text), loss in zip(rows, losses)]
+    assert_same_rows(result.select("doc_id", "n_bytes", "n_removed", "n_shared_words"), expected)
